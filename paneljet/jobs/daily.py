@@ -109,3 +109,145 @@ def outer_activity_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def spine(spark: SparkSession, root: str) -> DataFrame:
     return spine_keys(read_table(spark, root, "daily_survey")).where(keys_present(KEY))
+
+
+# Reference SQL (DuckDB dialect) stating what each daily job returns. File
+# order is the scan order, numbered with row_number() over ().
+_KEYS_PRESENT = "id IS NOT NULL AND study_interval IS NOT NULL AND day_in_study IS NOT NULL"
+
+DAILY_HEART_RATE_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM heart_rate),
+f AS (SELECT * FROM r WHERE {_KEYS_PRESENT}
+      QUALIFY row_number() OVER (PARTITION BY id, study_interval, day_in_study, timestamp ORDER BY rn) = 1),
+c AS (SELECT id, study_interval, day_in_study,
+             CASE WHEN NOT isnan(bpm) AND bpm BETWEEN 30 AND 230 THEN bpm END AS bpm FROM f)
+SELECT id, study_interval, day_in_study, avg(bpm) AS hr_bpm_mean, count(bpm) AS hr_bpm_n
+FROM c GROUP BY id, study_interval, day_in_study
+"""
+
+DAILY_STRESS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM stress_score),
+f AS (SELECT * FROM r WHERE {_KEYS_PRESENT}
+      QUALIFY row_number() OVER (PARTITION BY id, study_interval, day_in_study ORDER BY rn) = 1),
+v AS (SELECT * FROM f WHERE calculation_failed = false AND status IS DISTINCT FROM 'NO_DATA')
+SELECT id, study_interval, day_in_study,
+       avg(CASE WHEN isnan(stress_score) THEN NULL ELSE stress_score END) AS stress_stress_score,
+       count(CASE WHEN isnan(stress_score) THEN NULL ELSE stress_score END) AS stress_n,
+       coalesce(sum(CASE WHEN isnan(sleep_points) THEN NULL ELSE sleep_points END), 0) AS stress_sleep_points,
+       coalesce(sum(CASE WHEN isnan(responsiveness_points) THEN NULL ELSE responsiveness_points END), 0)
+           AS stress_responsiveness_points,
+       coalesce(sum(CASE WHEN isnan(exertion_points) THEN NULL ELSE exertion_points END), 0) AS stress_exertion_points
+FROM v GROUP BY id, study_interval, day_in_study
+"""
+
+DAILY_GLUCOSE_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM glucose),
+f AS (SELECT * FROM r WHERE {_KEYS_PRESENT}
+      QUALIFY row_number() OVER (PARTITION BY id, study_interval, day_in_study, timestamp ORDER BY rn) = 1),
+u AS (SELECT id, study_interval, day_in_study,
+             CASE WHEN id IN (6, 11) THEN glucose_value / 18 ELSE glucose_value END AS g FROM f),
+c AS (SELECT id, study_interval, day_in_study, CASE WHEN NOT isnan(g) AND g > 0 AND g <= 30 THEN g END AS g FROM u)
+SELECT id, study_interval, day_in_study, quantile_cont(g, 0.5) AS glucose_median, avg(g) AS glucose_mean,
+       count(g) AS glucose_n
+FROM c GROUP BY id, study_interval, day_in_study
+"""
+
+DAILY_HRV_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM hrv_details),
+f AS (SELECT * FROM r WHERE {_KEYS_PRESENT}
+      QUALIFY row_number() OVER (PARTITION BY id, study_interval, day_in_study, timestamp ORDER BY rn) = 1),
+c AS (SELECT id, study_interval, day_in_study,
+             CASE WHEN isnan(rmssd) OR rmssd = 0 THEN NULL ELSE rmssd END AS r,
+             CASE WHEN isnan(high_frequency) THEN NULL ELSE high_frequency END AS hf,
+             CASE WHEN isnan(low_frequency) THEN NULL ELSE low_frequency END AS lf FROM f)
+SELECT id, study_interval, day_in_study, avg(r) AS hrv_rmssd_mean, quantile_cont(r, 0.5) AS hrv_rmssd_median,
+       avg(hf) AS hrv_hf_mean, quantile_cont(hf, 0.5) AS hrv_hf_median,
+       avg(lf) AS hrv_lf_mean, quantile_cont(lf, 0.5) AS hrv_lf_median, count(r) AS hrv_n_points
+FROM c GROUP BY id, study_interval, day_in_study
+"""
+
+DAILY_STEPS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM steps),
+f AS (SELECT * FROM r WHERE {_KEYS_PRESENT}
+      QUALIFY row_number() OVER (PARTITION BY id, study_interval, day_in_study, timestamp ORDER BY rn) = 1),
+d AS (SELECT id, study_interval, day_in_study,
+             sum(CASE WHEN NOT isnan(steps) AND steps BETWEEN 0 AND 5000 THEN steps END) AS steps_daily
+      FROM f GROUP BY id, study_interval, day_in_study)
+SELECT * FROM d WHERE steps_daily IS NULL OR steps_daily <= 200000
+"""
+
+DAILY_ZONE_MINUTES_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM active_zone_minutes),
+f AS (SELECT * FROM r WHERE {_KEYS_PRESENT}
+      QUALIFY row_number() OVER (PARTITION BY id, study_interval, day_in_study, timestamp ORDER BY rn) = 1),
+z AS (SELECT id, study_interval, day_in_study, lower(heart_zone_id) AS zone,
+             coalesce(CASE WHEN isnan(total_minutes) THEN NULL ELSE total_minutes END, 0) AS m
+      FROM f WHERE heart_zone_id IS NOT NULL),
+w AS (SELECT id, study_interval, day_in_study,
+             sum(CASE WHEN zone = 'fat_burn' THEN m END) AS azm_fat_burn_minutes,
+             sum(CASE WHEN zone = 'cardio' THEN m END) AS azm_cardio_minutes,
+             sum(CASE WHEN zone = 'peak' THEN m END) AS azm_peak_minutes
+      FROM z GROUP BY id, study_interval, day_in_study)
+SELECT *, CASE WHEN coalesce(azm_fat_burn_minutes, azm_cardio_minutes, azm_peak_minutes) IS NOT NULL
+               THEN coalesce(azm_fat_burn_minutes, 0) + coalesce(azm_cardio_minutes, 0)
+                    + coalesce(azm_peak_minutes, 0) END AS azm_total_minutes
+FROM w
+"""
+
+DAILY_EXERCISE_SQL = """
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM exercise_log),
+f AS (SELECT * FROM r WHERE id IS NOT NULL AND study_interval IS NOT NULL AND start_day_in_study IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id, study_interval, start_day_in_study, start_timestamp,
+                                              activitytypeid, duration ORDER BY rn) = 1),
+c AS (SELECT id, study_interval, start_day_in_study AS day_in_study,
+             CASE WHEN isnan(duration) THEN NULL ELSE duration END AS d FROM f)
+SELECT id, study_interval, day_in_study, count(d) AS exercise_workout_count,
+       coalesce(sum(d / 60000.0), 0) AS exercise_duration_minutes_sum
+FROM c GROUP BY id, study_interval, day_in_study
+"""
+
+DAILY_RESTING_HEART_RATE_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM resting_heart_rate),
+f AS (SELECT * FROM r WHERE {_KEYS_PRESENT}
+      QUALIFY row_number() OVER (PARTITION BY id, study_interval, day_in_study ORDER BY rn) = 1)
+SELECT id, study_interval, day_in_study,
+       avg(CASE WHEN isnan(value) OR value = 0 THEN NULL ELSE value END) AS rhr_value,
+       avg(CASE WHEN isnan(error) THEN NULL ELSE error END) AS rhr_error
+FROM f GROUP BY id, study_interval, day_in_study
+"""
+
+SUBJECT_PERIOD_ATTRS_SQL = """
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM body_measures),
+l AS (SELECT id, 2022 AS study_interval, CASE WHEN isnan(height_2022) THEN NULL ELSE height_2022 END AS height_cm,
+             CASE WHEN isnan(weight_2022) THEN NULL ELSE weight_2022 END AS weight_kg, rn * 2 AS o FROM r
+      UNION ALL
+      SELECT id, 2024, CASE WHEN isnan(height_2024) THEN NULL ELSE height_2024 END,
+             CASE WHEN isnan(weight_2024) THEN NULL ELSE weight_2024 END, rn * 2 + 1 FROM r)
+SELECT id, study_interval::INT AS study_interval, height_cm, weight_kg FROM l
+WHERE height_cm IS NOT NULL OR weight_kg IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id, study_interval ORDER BY o) = 1
+"""
+
+SPINE_SENSOR_JOIN_SQL = f"""
+WITH s AS (SELECT DISTINCT id, study_interval, day_in_study FROM daily_survey WHERE {_KEYS_PRESENT}),
+hr AS ({DAILY_HEART_RATE_SQL}), st AS ({DAILY_STEPS_SQL}), rhr AS ({DAILY_RESTING_HEART_RATE_SQL}),
+ss AS ({DAILY_STRESS_SQL})
+SELECT s.id, s.study_interval, s.day_in_study, hr.hr_bpm_mean, hr.hr_bpm_n, st.steps_daily, rhr.rhr_value,
+       ss.stress_stress_score, ss.stress_n
+FROM s LEFT JOIN hr USING (id, study_interval, day_in_study) LEFT JOIN st USING (id, study_interval, day_in_study)
+LEFT JOIN rhr USING (id, study_interval, day_in_study) LEFT JOIN ss USING (id, study_interval, day_in_study)
+"""
+
+STRESS_VALID_ROWS_SQL = """
+SELECT * FROM stress_score WHERE calculation_failed = false AND status IS DISTINCT FROM 'NO_DATA'
+"""
+
+DAILY_ACTIVITY_SUMS_SQL = f"""
+SELECT 'steps' AS table_name, id, study_interval, day_in_study,
+       coalesce(sum(CASE WHEN isnan(steps) THEN NULL ELSE steps END), 0) AS daily_sum
+FROM steps WHERE {_KEYS_PRESENT} GROUP BY id, study_interval, day_in_study
+UNION ALL
+SELECT 'active_zone_minutes', id, study_interval, day_in_study,
+       coalesce(sum(CASE WHEN isnan(total_minutes) THEN NULL ELSE total_minutes END), 0)
+FROM active_zone_minutes WHERE {_KEYS_PRESENT} GROUP BY id, study_interval, day_in_study
+"""
