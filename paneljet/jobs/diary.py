@@ -10,6 +10,7 @@ from paneljet.functions.columns import (
     is_bleeding, keys_present, nan_to_null, ordinal_code, period_label, safe_log,
 )
 from paneljet.operators import daily as D
+from paneljet.operators.clean import normalise_missing_tokens, spine_rules
 from paneljet.operators import missingness as M
 from paneljet.operators import sequence as S
 from paneljet.operators.percentiles import exact_percentiles
@@ -25,29 +26,6 @@ def survey(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "daily_survey")
 
 
-def normalise_missing_tokens(df: DataFrame, tokens=presets.NA_TOKENS) -> DataFrame:
-    """Text cells equal to a missing-value token become null; NaN doubles become null."""
-    out = []
-    for c, t in df.dtypes:
-        if t == "string":
-            out.append(F.when(F.col(c).isin(list(tokens)), F.lit(None)).otherwise(F.col(c)).alias(c))
-        elif t in ("double", "float"):
-            out.append(nan_to_null(c).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
-
-
-def spine_rules():
-    """Named rules a diary row must pass to enter the spine."""
-    return {
-        "id_null": F.col("id").isNull(),
-        "study_interval_null": F.col("study_interval").isNull(),
-        "day_in_study_null": F.col("day_in_study").isNull(),
-        "day_in_study_below_1": F.col("day_in_study") < 1,
-    }
-
-
 def ingest_daily_survey(spark: SparkSession, root: str) -> DataFrame:
     """Clean the diary export into the spine table and quarantine rows with bad keys."""
     cols = [f.split(" ")[0] for f in SCHEMAS["daily_survey"].split(", ")]
