@@ -9,6 +9,7 @@ from paneljet import presets
 from paneljet.functions.columns import (
     is_bleeding, keys_present, nan_to_null, ordinal_code, period_label, safe_log,
 )
+from paneljet.jobs.daily import DAILY_HEART_RATE_SQL, DAILY_HRV_SQL, DAILY_RESTING_HEART_RATE_SQL
 from paneljet.operators import daily as D
 from paneljet.operators.clean import normalise_missing_tokens, spine_rules
 from paneljet.operators import missingness as M
@@ -182,3 +183,189 @@ def block_overlap(spark: SparkSession, root: str) -> DataFrame:
     hrv = D.daily_hrv(read_table(spark, root, "hrv_details")).select(*KEY, "hrv_rmssd_mean")
     joined = days.join(hr, list(KEY), "left").join(rhr, list(KEY), "left").join(hrv, list(KEY), "left")
     return M.block_overlap(joined, presets.SELF_REPORT, ("hr_bpm_mean", "rhr_value", "hrv_rmssd_mean"))
+
+
+# Reference SQL (DuckDB dialect) stating what each diary job returns. File
+# order is the scan order, numbered with row_number() over ().
+_K = "id, study_interval, day_in_study"
+_KP = "id IS NOT NULL AND study_interval IS NOT NULL AND day_in_study IS NOT NULL"
+_SURVEY_COLUMNS = [f.split(" ")[0] for f in SCHEMAS["daily_survey"].split(", ")]
+_DOUBLES = {"lh", "estrogen", "pdg"}
+
+
+def _sql_missing(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in _DOUBLES else f"({c} IS NULL)"
+
+
+def _sql_label(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+_ORD_CASE = "CASE lower({c}) " + " ".join(
+    f"WHEN {_sql_label(k)} THEN {v}" for k, v in presets.ORDINAL_CODES.items()) + " END"
+_BLEED = ("CASE WHEN {c} IS NULL THEN false WHEN regexp_replace({c}, '^\\s+|\\s+$', '', 'g') IN ("
+          + ", ".join(_sql_label(x) for x in presets.OFF_FLOW_LABELS) + ") THEN false ELSE true END")
+
+SURVEY_ORDINAL_CODES_SQL = f"SELECT {_K}, " + ", ".join(
+    f"CAST({_ORD_CASE.format(c=c)} AS INTEGER) AS {c}__ord" for c in presets.ORDINAL_COLUMNS) + " FROM daily_survey"
+
+BLEEDING_STATE_SQL = f"SELECT {_K}, flow_volume, {_BLEED.format(c='flow_volume')} AS is_bleeding FROM daily_survey"
+
+PERIOD_LABELS_SQL = f"""
+SELECT {_K}, CASE WHEN day_in_study > 0 AND day_in_study <= 30 THEN 'Month 1'
+                  WHEN day_in_study > 30 AND day_in_study <= 60 THEN 'Month 2'
+                  WHEN day_in_study > 60 AND day_in_study <= 90 THEN 'Month 3' END AS period
+FROM daily_survey
+"""
+
+DAILY_SURVEY_FIRST_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM daily_survey)
+SELECT {_K}, """ + ", ".join(
+    f"first({c} ORDER BY rn) FILTER (WHERE NOT {_sql_missing(c)}) AS {c}"
+    for c in _SURVEY_COLUMNS if c not in KEY) + f"""
+FROM r WHERE {_KP} GROUP BY {_K}
+"""
+
+_FIRST_FLOW = f"""
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM daily_survey),
+d AS (SELECT {_K}, first(flow_volume ORDER BY rn) FILTER (WHERE flow_volume IS NOT NULL) AS flow_volume
+      FROM r WHERE {_KP} GROUP BY {_K}),
+b AS (SELECT *, {_BLEED.format(c='flow_volume')} AS bl FROM d)
+"""
+
+CYCLE_ONSETS_SQL = _FIRST_FLOW + f"""
+SELECT {_K}, CAST(bl AND NOT coalesce(lag(bl) OVER (PARTITION BY id, study_interval ORDER BY day_in_study), false)
+                  AS INTEGER) AS cycle_start_flag FROM b
+"""
+
+ELIGIBLE_PARTICIPANTS_SQL = _FIRST_FLOW + f""",
+f AS (SELECT id, CAST(bl AND NOT coalesce(lag(bl) OVER (PARTITION BY id, study_interval ORDER BY day_in_study),
+                                        false) AS INTEGER) AS flag FROM b),
+s AS (SELECT id, sum(flag) AS n FROM f GROUP BY id),
+ids AS (SELECT DISTINCT id FROM daily_survey WHERE id IS NOT NULL)
+SELECT ids.id, CAST(coalesce(s.n, 0) AS BIGINT) AS n_menses_starts, coalesce(s.n, 0) >= 3 AS keep
+FROM ids LEFT JOIN s USING (id)
+"""
+
+ONSET_COHORTS_SQL = _FIRST_FLOW + f""",
+f AS (SELECT id, CAST(bl AND NOT coalesce(lag(bl) OVER (PARTITION BY id ORDER BY study_interval, day_in_study),
+                                        false) AS INTEGER) AS flag FROM b),
+s AS (SELECT id, sum(flag) AS n FROM f GROUP BY id),
+ids AS (SELECT DISTINCT id FROM daily_survey WHERE id IS NOT NULL)
+SELECT ids.id, CAST(coalesce(s.n, 0) AS BIGINT) AS n_cycle_starts, coalesce(s.n, 0) >= 3 AS keep
+FROM ids LEFT JOIN s USING (id)
+"""
+
+HORMONE_LOG_TRANSFORM_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS variable, count(*) AS n_total, count(*) FILTER (WHERE {_sql_missing(c)}) AS n_na_before,
+       count(*) FILTER (WHERE {c} <= 0) AS n_nonpositive_to_nan,
+       count(*) FILTER (WHERE {_sql_missing(c)} OR {c} <= 0) AS n_na_after,
+       avg(CASE WHEN {c} > 0 AND NOT isnan({c}) THEN ln({c}) END) AS log_mean FROM daily_survey""" for c in presets.HORMONES)
+
+_TEXT = [c for c in _SURVEY_COLUMNS if c in ("phase",) + presets.SELF_REPORT]
+LABEL_VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS variable, {c} AS label, count(*) AS n FROM daily_survey WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in _TEXT)
+
+HORMONE_LOG_DOMAIN_SQL = " UNION ALL ".join(
+    f"SELECT {_K}, '{c}' AS variable, {c} AS value FROM daily_survey WHERE {c} <= 0" for c in presets.HORMONES)
+
+NUMERIC_ISSUES_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS variable, avg(CASE WHEN {_sql_missing(c)} THEN 1.0 ELSE 0.0 END) AS missing_frac,
+       count(*) FILTER (WHERE isinf({c})) AS n_inf, count(*) FILTER (WHERE {c} < 0) AS n_neg,
+       count(*) FILTER (WHERE {c} = 0) AS n_zero,
+       min({c}) FILTER (WHERE isfinite({c})) AS min,
+       quantile_cont({c}, 0.5) FILTER (WHERE isfinite({c})) AS p50,
+       quantile_cont({c}, 0.95) FILTER (WHERE isfinite({c})) AS p95,
+       max({c}) FILTER (WHERE isfinite({c})) AS max FROM daily_survey""" for c in presets.HORMONES)
+
+MISSING_BY_COLUMN_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS variable, count(*) FILTER (WHERE NOT {_sql_missing(c)}) AS n_present,
+       count(*) FILTER (WHERE {_sql_missing(c)}) AS n_missing,
+       count(*) FILTER (WHERE {_sql_missing(c)}) / count(*) AS missing_share,
+       count(*) FILTER (WHERE {_sql_missing(c)}) / count(*) > 0.40 AS high_missing FROM daily_survey"""
+                                   for c in _SURVEY_COLUMNS)
+
+_VARS = list(SURVEY_VARIABLES)
+_SHARE_LONG = " UNION ALL ".join(
+    f"SELECT {{g}}, '{c}' AS variable, avg(CASE WHEN {_sql_missing(c)} THEN 1.0 ELSE 0.0 END) AS missing_share "
+    f"FROM daily_survey WHERE {{w}} GROUP BY {{g}}" for c in _VARS)
+
+MISSING_BY_PARTICIPANT_SQL = f"""
+WITH l AS ({_SHARE_LONG.format(g='id', w='id IS NOT NULL')})
+SELECT id, variable, missing_share, avg(missing_share) OVER (PARTITION BY id) AS mean_missing_share,
+       avg(missing_share) OVER (PARTITION BY id) > 0.40 AS high_missing FROM l
+"""
+
+MISSING_BY_PHASE_SQL = f"""
+WITH l AS ({_SHARE_LONG.format(g='phase', w='phase IS NOT NULL')}),
+m AS (SELECT variable, avg(missing_share) AS variable_mean_share FROM l GROUP BY variable),
+r AS (SELECT *, CAST(dense_rank() OVER (ORDER BY variable_mean_share DESC) AS INTEGER) AS variable_rank FROM m)
+SELECT l.phase, l.variable, l.missing_share, r.variable_mean_share, r.variable_rank FROM l JOIN r USING (variable)
+"""
+
+MISSING_THRESHOLD_SUMMARY_SQL = f"""
+WITH l AS ({" UNION ALL ".join(
+    f"SELECT id, study_interval, '{c}' AS variable, avg(CASE WHEN {_sql_missing(c)} THEN 1.0 ELSE 0.0 END) AS s "
+    f"FROM daily_survey GROUP BY id, study_interval" for c in presets.HORMONES)}),
+t AS (SELECT unnest([0.5, 0.8, 0.95])::DOUBLE AS threshold)
+SELECT variable, threshold, count(*) FILTER (WHERE s >= threshold) AS n_groups,
+       100.0 * count(*) FILTER (WHERE s >= threshold) / count(*) AS pct_groups
+FROM l, t GROUP BY variable, threshold
+"""
+
+_ROW_SHARE = "(" + " + ".join(f"CASE WHEN {_sql_missing(c)} THEN 1.0 ELSE 0.0 END" for c in _VARS) + f") / {len(_VARS)}"
+
+COMPLETE_DAY_ELIGIBILITY_SQL = DAILY_SURVEY_FIRST_SQL.join(["WITH d AS (", ")"]) + """
+SELECT id, count(*) AS n_days,
+       count(*) FILTER (WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in COMPLETE_DAY_VARIABLES) + """) AS n_complete_days,
+       1 - count(*) FILTER (WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in COMPLETE_DAY_VARIABLES) + """) / count(*)
+           AS proportion_missing,
+       count(*) < 30 AS fails_min_days,
+       (1 - count(*) FILTER (WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in COMPLETE_DAY_VARIABLES) + """) / count(*)) > 0.50
+           OR count(*) < 30 AS exclude_primary,
+       (1 - count(*) FILTER (WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in COMPLETE_DAY_VARIABLES) + """) / count(*)) > 0.40
+           OR count(*) < 30 AS exclude_sensitivity
+FROM d GROUP BY id
+"""
+
+MISSING_ENTITY_DAY_GRID_SQL = f"""
+WITH s AS (SELECT id, day_in_study, avg({_ROW_SHARE}) AS mean_missing_share FROM daily_survey
+           WHERE id IS NOT NULL GROUP BY id, day_in_study),
+g AS (SELECT DISTINCT id, CAST(unnest(range(1, 91)) AS INTEGER) AS day_in_study FROM daily_survey WHERE id IS NOT NULL)
+SELECT g.id, g.day_in_study, s.mean_missing_share FROM g LEFT JOIN s USING (id, day_in_study)
+"""
+
+MISSING_OVER_TIME_SQL = f"""
+SELECT day_in_study, count(*) AS n_rows, avg({_ROW_SHARE}) AS mean_missing_share FROM daily_survey
+WHERE day_in_study IS NOT NULL GROUP BY day_in_study
+"""
+
+MISSING_PERIOD_BOX_SQL = f"""
+WITH p AS (SELECT CASE WHEN day_in_study > 0 AND day_in_study <= 30 THEN 'Month 1'
+                       WHEN day_in_study > 30 AND day_in_study <= 60 THEN 'Month 2'
+                       WHEN day_in_study > 60 AND day_in_study <= 90 THEN 'Month 3' END AS period,
+                  {_ROW_SHARE} AS v FROM daily_survey),
+q AS (SELECT period, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+      FROM p WHERE period IS NOT NULL GROUP BY period)
+SELECT q.period, q1, median, q3, min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM p JOIN q USING (period) GROUP BY q.period, q1, median, q3
+"""
+
+PHASE_BALANCE_SQL = """
+SELECT phase, count(*) AS n_days, count(DISTINCT id) AS n_participants, count(*) / count(DISTINCT id)
+       AS days_per_participant FROM daily_survey WHERE phase IS NOT NULL GROUP BY phase
+"""
+
+BLOCK_OVERLAP_SQL = DAILY_SURVEY_FIRST_SQL.join(["WITH d AS (", ")"]) + """,
+hr AS (""" + DAILY_HEART_RATE_SQL + """),
+rhr AS (""" + DAILY_RESTING_HEART_RATE_SQL + """),
+hrv AS (""" + DAILY_HRV_SQL + """)
+SELECT id, count(*) AS n_days, count(*) FILTER (WHERE (""" + " OR ".join(
+    f"{c} IS NOT NULL" for c in presets.SELF_REPORT) + """) AND (hr_bpm_mean IS NOT NULL OR rhr_value IS NOT NULL
+    OR hrv_rmssd_mean IS NOT NULL)) AS n_overlap_days
+FROM d LEFT JOIN hr USING (id, study_interval, day_in_study) LEFT JOIN rhr USING (id, study_interval, day_in_study)
+LEFT JOIN hrv USING (id, study_interval, day_in_study) GROUP BY id
+"""

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from paneljet import presets
 from paneljet.functions.columns import is_missing, keys_present, mask_range, nan_to_null
-from paneljet.jobs.daily import SPINE_SENSOR_COLUMNS, sensor_days
+from paneljet.jobs.daily import (
+    DAILY_EXERCISE_SQL, DAILY_GLUCOSE_SQL, DAILY_HEART_RATE_SQL, DAILY_HRV_SQL, DAILY_RESTING_HEART_RATE_SQL,
+    SPINE_SENSOR_COLUMNS, SPINE_SENSOR_JOIN_SQL, sensor_days,
+)
 from paneljet.operators import daily as D
 from paneljet.operators import quality as Q
 from paneljet.operators.assemble import expected_coverage as coverage
 from paneljet.operators.assemble import join_spine, spine_keys
 from paneljet.operators.dedup import keep_first
 from paneljet.operators.missingness import double_columns
-from paneljet.sources.schemas import DAY_COLUMN, RAW_TABLES
+from paneljet.sources.schemas import DAY_COLUMN, RAW_TABLES, SCHEMAS
 from paneljet.sources.tables import read_table
 from paneljet.spec import KEY, ORDER
 
@@ -271,3 +274,168 @@ def missing_across_tables(spark: SparkSession, root: str) -> DataFrame:
                       (F.lit(100.0) * F.col("missing_count") / F.col("_rows")).alias("missing_percent"))
 
 
+
+
+# Reference SQL (DuckDB dialect) for the quality reports.
+_K = "id, study_interval, day_in_study"
+_KP = "id IS NOT NULL AND study_interval IS NOT NULL AND day_in_study IS NOT NULL"
+
+
+def _nn(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _surplus_sql(table: str, ts: bool) -> str:
+    ts_dupes = (f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_K}, timestamp FROM {table}))" if ts
+                else "CAST(NULL AS BIGINT)")
+    return (f"SELECT count(*) AS n_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS ex, "
+            f"{ts_dupes} AS ts, count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_K} FROM {table})) AS dd "
+            f"FROM {table}")
+
+
+_SWEEP_SQL_RULES = {
+    "daily_survey": (False, f"NOT ({_KP}) OR day_in_study < 1"),
+    "resting_heart_rate": (False, f"{_nn('value')} < 30 OR {_nn('value')} > 120"),
+    "stress_score": (False, "upper(status) = 'NO_DATA' OR calculation_failed = true"),
+    "active_zone_minutes": (True, f"{_nn('total_minutes')} < 0 OR {_nn('total_minutes')} > 1440"),
+}
+
+RAW_TABLE_QUALITY_SWEEP_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, s.n_rows, s.ex AS n_exact_dupes, s.ts AS n_timestamp_dupes, s.dd AS n_day_dupes,
+       (SELECT count(*) FILTER (WHERE coalesce({rule}, false)) FROM (
+            SELECT * FROM (SELECT *, row_number() OVER () AS rn FROM {t})
+            QUALIFY row_number() OVER (PARTITION BY {_K}{', timestamp' if ts else ''} ORDER BY rn) = 1))
+           AS invalid_rows_flagged
+FROM ({_surplus_sql(t, ts)}) s""" for t, (ts, rule) in _SWEEP_SQL_RULES.items())
+
+INTRADAY_DUPLICATE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, n_rows, ex AS exact_surplus, ts AS timestamp_surplus, dd AS day_surplus "
+    f"FROM ({_surplus_sql(t, True)})" for t in INTRADAY)
+
+EXPECTED_COVERAGE_SQL = f"""
+WITH e AS (SELECT id, study_interval, count(DISTINCT day_in_study) AS expected_days FROM daily_survey
+           WHERE {_KP} GROUP BY id, study_interval),
+o AS (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{d}' AS day_col_used, id, study_interval, count(DISTINCT {d}) AS observed_days "
+    f"FROM {t} WHERE id IS NOT NULL AND study_interval IS NOT NULL AND {d} IS NOT NULL GROUP BY id, study_interval"
+    for t, d in [(t, DAY_COLUMN[t]) for t in COVERAGE_TABLES]) + """),
+n AS (""" + " UNION ALL ".join(f"SELECT '{t}' AS table_name, '{DAY_COLUMN[t]}' AS day_col_used" for t in COVERAGE_TABLES) + """)
+SELECT n.table_name, e.id, e.study_interval, e.expected_days, coalesce(o.observed_days, 0) AS observed_days,
+       100.0 * coalesce(o.observed_days, 0) / e.expected_days AS coverage_pct, n.day_col_used
+FROM e CROSS JOIN n LEFT JOIN o ON o.table_name = n.table_name AND o.id = e.id AND o.study_interval = e.study_interval
+"""
+
+INVALID_STATE_SCREENING_SQL = f"""
+SELECT 'heart_rate' AS table_name, 'bpm' AS variable, 'outside_30_230' AS rule,
+       count(*) FILTER (WHERE {_nn('bpm')} < 30 OR {_nn('bpm')} > 230) AS invalidated_n FROM heart_rate
+UNION ALL SELECT 'stress_score', 'calculation_failed', 'failed_or_null',
+       count(*) FILTER (WHERE calculation_failed IS DISTINCT FROM false) FROM stress_score
+UNION ALL SELECT 'stress_score', 'status', 'no_data', count(*) FILTER (WHERE status = 'NO_DATA') FROM stress_score
+"""
+
+CLEANER_EFFECT_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS rn FROM heart_rate),
+k AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY {_K}, timestamp ORDER BY rn) = 1)
+SELECT (SELECT count(*) FROM heart_rate) AS n_raw, count(*) AS n_after_dedup,
+       count(*) FILTER (WHERE {_nn('bpm')} < 30 OR {_nn('bpm')} > 230) AS n_out_of_range,
+       count(*) FILTER (WHERE bpm IS NULL OR isnan(bpm)) AS n_null FROM k
+"""
+
+HRV_NEAR_ZERO_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS variable, count({_nn(c)}) AS n_total, count(*) FILTER (WHERE {c} = 0) AS n_zero,
+       CASE WHEN count({_nn(c)}) > 0 THEN 100.0 * count(*) FILTER (WHERE {c} = 0) / count({_nn(c)}) ELSE 0 END
+           AS pct_zero,
+       count(*) FILTER (WHERE {_nn(c)} < 1) AS n_below_1,
+       CASE WHEN count({_nn(c)}) > 0 THEN 100.0 * count(*) FILTER (WHERE {_nn(c)} < 1) / count({_nn(c)}) ELSE 0 END
+           AS pct_below_1,
+       min({_nn(c)}) AS min_value FROM hrv_details""" for c in HRV_COLUMNS)
+
+STEPS_THRESHOLD_EXCEEDANCE_SQL = f"""
+SELECT 'all' AS level, CAST(NULL AS BIGINT) AS id, count(*) AS n_records,
+       count(*) FILTER (WHERE {_nn('steps')} < 0) AS n_negative,
+       count(*) FILTER (WHERE {_nn('steps')} > 5000) AS n_above_5000,
+       count(*) FILTER (WHERE {_nn('steps')} > 20000) AS n_above_20000 FROM steps
+UNION ALL
+SELECT 'id', id, count(*), count(*) FILTER (WHERE {_nn('steps')} < 0), count(*) FILTER (WHERE {_nn('steps')} > 5000),
+       count(*) FILTER (WHERE {_nn('steps')} > 20000) FROM steps WHERE id IS NOT NULL GROUP BY id
+"""
+
+GLUCOSE_SCREEN_SQL = f"""
+WITH g AS (SELECT {_K}, {_nn('glucose_value')} AS v FROM glucose WHERE {_KP}),
+a AS (SELECT {_K}, count(*) AS n_rows, count(*) FILTER (WHERE v IS NULL) AS n_null,
+             count(*) FILTER (WHERE v <= 0.1) AS n_low, count(*) FILTER (WHERE v > 30) AS n_high,
+             avg(v) FILTER (WHERE v > 0.1 AND v <= 30) AS day_mean,
+             quantile_cont(v, 0.5) FILTER (WHERE v > 0.1 AND v <= 30) AS day_median FROM g GROUP BY {_K})
+SELECT *, coalesce(day_mean > 15, false) OR coalesce(day_median > 15, false) AS high_day FROM a
+"""
+
+GLUCOSE_UNIT_SUSPECTS_SQL = f"""
+WITH g AS (SELECT id, {_nn('glucose_value')} AS v FROM glucose WHERE id IS NOT NULL AND {_nn('glucose_value')} IS NOT NULL),
+m AS (SELECT id, max(v) AS max_value FROM g GROUP BY id HAVING max(v) > 30),
+r AS (SELECT g.id, m.max_value, CAST(row_number() OVER (PARTITION BY g.id ORDER BY g.v DESC) AS INTEGER) AS rank,
+             g.v AS glucose_value FROM g JOIN m USING (id))
+SELECT * FROM r WHERE rank <= 10
+"""
+
+TIMELINE_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, id, min(day_in_study) AS min_day, max(day_in_study) AS max_day,
+       count(DISTINCT day_in_study) AS n_days, max(c) FILTER (WHERE day_in_study IS NOT NULL) AS max_rows_per_day
+FROM (SELECT id, day_in_study, count(*) AS c FROM {t} WHERE id IS NOT NULL GROUP BY id, day_in_study) GROUP BY id"""
+                                         for t in TIMELINE_TABLES)
+
+STATIC_CONSTANCY_SQL = f"""
+WITH l AS (SELECT id, 'height' AS variable, {_nn('height_2022')} AS v FROM body_measures
+           UNION ALL SELECT id, 'height', {_nn('height_2024')} FROM body_measures
+           UNION ALL SELECT id, 'weight', {_nn('weight_2022')} FROM body_measures
+           UNION ALL SELECT id, 'weight', {_nn('weight_2024')} FROM body_measures)
+SELECT id, variable, count(DISTINCT v) AS n_distinct FROM l GROUP BY id, variable HAVING count(DISTINCT v) > 1
+"""
+
+DUPLICATE_DAY_ROWS_SQL = f"""
+SELECT * FROM (SELECT {_K}, value, error, count(*) OVER (PARTITION BY {_K}) AS n_in_key FROM resting_heart_rate)
+WHERE n_in_key > 1
+"""
+
+MISSING_ACROSS_TABLES_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS variable, "
+    f"count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if ty.startswith('DOUBLE') else ''}) AS missing_count, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if ty.startswith('DOUBLE') else ''}) / count(*) "
+    f"AS missing_percent FROM {t}"
+    for t in RAW_TABLES for c, ty in [f.split(" ", 1) for f in SCHEMAS[t].split(", ")]) + ") WHERE missing_count > 0"
+
+RESTING_HR_FLAG_DIRECTION_SQL = f"""
+WITH d AS ({DAILY_RESTING_HEART_RATE_SQL}), f AS (SELECT rhr_value AS v FROM d WHERE rhr_value < 25 OR rhr_value > 120)
+SELECT count(*) AS n_flagged, count(*) FILTER (WHERE v < 25) AS n_below_25, count(*) FILTER (WHERE v > 120) AS n_above_120,
+       count(*) FILTER (WHERE v < 30) AS n_below_30, count(*) FILTER (WHERE v > 150) AS n_above_150,
+       min(v) AS min_flagged, max(v) AS max_flagged FROM f
+"""
+
+DAILY_RANGE_FLAGS_SQL = f"""
+WITH p AS ({SPINE_SENSOR_JOIN_SQL}), g AS ({DAILY_GLUCOSE_SQL}),
+j AS (SELECT p.*, g.glucose_median FROM p LEFT JOIN g USING (id, study_interval, day_in_study))
+SELECT 'hr_mean_out_of_range' AS "check", count(*) FILTER (WHERE hr_bpm_mean < 30 OR hr_bpm_mean > 230) AS n_flagged FROM j
+UNION ALL SELECT 'steps_negative', count(*) FILTER (WHERE steps_daily < 0) FROM j
+UNION ALL SELECT 'steps_too_high', count(*) FILTER (WHERE steps_daily > 200000) FROM j
+UNION ALL SELECT 'rhr_out_of_range', count(*) FILTER (WHERE rhr_value < 25 OR rhr_value > 120) FROM j
+UNION ALL SELECT 'glucose_out_of_range', count(*) FILTER (WHERE glucose_median <= 0 OR glucose_median > 30) FROM j
+"""
+
+DAILY_ZERO_SCAN_SQL = f"""
+WITH r AS ({DAILY_RESTING_HEART_RATE_SQL}), g AS ({DAILY_GLUCOSE_SQL}), h AS ({DAILY_HRV_SQL})
+SELECT 'rhr_value' AS variable, count(*) FILTER (WHERE rhr_value = 0) AS n_zero FROM r
+UNION ALL SELECT 'glucose_median', count(*) FILTER (WHERE glucose_median = 0) FROM g
+UNION ALL SELECT 'glucose_mean', count(*) FILTER (WHERE glucose_mean = 0) FROM g
+UNION ALL SELECT 'hrv_rmssd_mean', count(*) FILTER (WHERE hrv_rmssd_mean = 0) FROM h
+UNION ALL SELECT 'hrv_rmssd_median', count(*) FILTER (WHERE hrv_rmssd_median = 0) FROM h
+"""
+
+DAILY_CONSISTENCY_FLAGS_SQL = f"""
+WITH e AS ({DAILY_EXERCISE_SQL}), v AS ({DAILY_HRV_SQL}), h AS ({DAILY_HEART_RATE_SQL}), g AS ({DAILY_GLUCOSE_SQL}),
+j AS (SELECT * FROM e FULL JOIN v USING (id, study_interval, day_in_study)
+      FULL JOIN h USING (id, study_interval, day_in_study) FULL JOIN g USING (id, study_interval, day_in_study))
+SELECT 'workouts_without_duration' AS rule, count(*) FILTER (WHERE exercise_workout_count > 0
+       AND (exercise_duration_minutes_sum IS NULL OR exercise_duration_minutes_sum = 0)) AS n_flagged FROM j
+UNION ALL SELECT 'hrv_without_hr', count(*) FILTER (WHERE hrv_n_points IS NOT NULL AND hr_bpm_n IS NULL) FROM j
+UNION ALL SELECT 'glucose_few_points',
+       count(*) FILTER (WHERE glucose_median IS NOT NULL AND coalesce(glucose_n, 0) <= 5) FROM j
+"""
