@@ -251,3 +251,51 @@ SELECT 'active_zone_minutes', id, study_interval, day_in_study,
        coalesce(sum(CASE WHEN isnan(total_minutes) THEN NULL ELSE total_minutes END), 0)
 FROM active_zone_minutes WHERE {_KEYS_PRESENT} GROUP BY id, study_interval, day_in_study
 """
+
+SUBJECT_COVARIATES_SQL = f"""
+WITH a AS ({SUBJECT_PERIOD_ATTRS_SQL}),
+s AS (SELECT id, birth_year, CASE WHEN isnan(age_of_first_menarche) THEN NULL ELSE age_of_first_menarche END
+             AS age_of_first_menarche
+      FROM (SELECT *, row_number() OVER () AS rn FROM subject_info) WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY rn) = 1)
+SELECT d.id, d.study_interval, d.day_in_study, s.birth_year, s.age_of_first_menarche, a.height_cm, a.weight_kg,
+       CAST(d.study_interval - s.birth_year AS INTEGER) AS age,
+       CASE WHEN a.height_cm <> 0 THEN a.weight_kg / ((a.height_cm / 100) * (a.height_cm / 100)) END AS bmi
+FROM daily_survey d LEFT JOIN a ON a.id = d.id AND a.study_interval = d.study_interval LEFT JOIN s ON s.id = d.id
+"""
+
+OUTER_ACTIVITY_COVERAGE_SQL = f"""
+WITH st AS (SELECT id, study_interval, day_in_study, 1 AS p FROM steps WHERE {_KEYS_PRESENT} GROUP BY ALL),
+az AS (SELECT id, study_interval, day_in_study, 1 AS p FROM active_zone_minutes WHERE {_KEYS_PRESENT} GROUP BY ALL),
+ex AS (SELECT id, study_interval, start_day_in_study AS day_in_study, 1 AS p FROM exercise_log
+       WHERE id IS NOT NULL AND study_interval IS NOT NULL AND start_day_in_study IS NOT NULL GROUP BY ALL),
+u AS (SELECT st.p AS s, az.p AS z, ex.p AS e FROM st FULL JOIN az USING (id, study_interval, day_in_study)
+      FULL JOIN ex USING (id, study_interval, day_in_study))
+SELECT 'steps_sum' AS measure, count(*) AS n_days, count(s) AS n_present, count(s) / count(*) AS fraction_non_missing FROM u
+UNION ALL SELECT 'zone_minutes_sum', count(*), count(z), count(z) / count(*) FROM u
+UNION ALL SELECT 'exercise_duration_sum', count(*), count(e), count(e) / count(*) FROM u
+"""
+
+_LEVELS_JSON = "replace(levels, chr(39), chr(34))"
+_STAGE = ("CASE WHEN json_valid(" + _LEVELS_JSON + ") THEN CAST(json_extract(" + _LEVELS_JSON
+          + ", '$.summary.{s}.minutes') AS DOUBLE) END")
+
+DAILY_SLEEP_SQL = f"""
+WITH e AS (SELECT id, study_interval, sleep_end_day_in_study AS day_in_study,
+                  CASE WHEN isnan(duration) THEN NULL ELSE duration END / 3600000.0 AS sleep_hours,
+                  CASE WHEN isnan(minutesasleep) THEN NULL ELSE minutesasleep END AS minutesasleep,
+                  CASE WHEN isnan(minutesawake) THEN NULL ELSE minutesawake END AS minutesawake,
+                  CASE WHEN isnan(timeinbed) THEN NULL ELSE timeinbed END AS timeinbed,
+                  CASE WHEN isnan(efficiency) THEN NULL ELSE efficiency END AS efficiency,
+                  {_STAGE.format(s='deep')} AS deep_minutes, {_STAGE.format(s='light')} AS light_minutes,
+                  {_STAGE.format(s='rem')} AS rem_minutes, {_STAGE.format(s='wake')} AS wake_minutes
+           FROM sleep_episodes
+           WHERE id IS NOT NULL AND study_interval IS NOT NULL AND sleep_end_day_in_study IS NOT NULL)
+SELECT id, study_interval, day_in_study, avg(sleep_hours) AS sleep_hours, avg(minutesasleep) AS minutesasleep,
+       avg(minutesawake) AS minutesawake, avg(timeinbed) AS timeinbed, avg(efficiency) AS efficiency,
+       avg(deep_minutes) AS deep_minutes, avg(light_minutes) AS light_minutes, avg(rem_minutes) AS rem_minutes,
+       avg(wake_minutes) AS wake_minutes,
+       avg(CASE WHEN minutesasleep <> 0 THEN deep_minutes / minutesasleep END) AS deep_pct,
+       avg(CASE WHEN minutesasleep <> 0 THEN rem_minutes / minutesasleep END) AS rem_pct
+FROM e GROUP BY id, study_interval, day_in_study
+"""
