@@ -46,12 +46,12 @@ def missingness_chi2(df: DataFrame, cols: Sequence[str], phase: str = "phase") -
     long = _missing_long(df, cols, phase, None)
     cells = long.groupBy("variable", phase).agg(F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_miss"))
     per_var = Window.partitionBy("variable")
-    cells = cells.withColumn("_N", F.sum("_n").over(per_var)).withColumn("_M", F.sum("_miss").over(per_var)) \
+    cells = cells.withColumn("_rows_all", F.sum("_n").over(per_var)).withColumn("_miss_all", F.sum("_miss").over(per_var)) \
                  .withColumn("_k", F.count(F.lit(1)).over(per_var))
     df_ = F.col("_k") - 1
     c = F.when(df_ == 1, F.lit(0.5)).otherwise(F.lit(0.0))
-    e_miss = F.col("_n") * F.col("_M") / F.col("_N")
-    e_pres = F.col("_n") * (F.col("_N") - F.col("_M")) / F.col("_N")
+    e_miss = F.col("_n") * F.col("_miss_all") / F.col("_rows_all")
+    e_pres = F.col("_n") * (F.col("_rows_all") - F.col("_miss_all")) / F.col("_rows_all")
     o_miss = F.col("_miss")
     o_pres = F.col("_n") - F.col("_miss")
 
@@ -62,7 +62,7 @@ def missingness_chi2(df: DataFrame, cols: Sequence[str], phase: str = "phase") -
     cells = cells.withColumn("_chi", term(o_miss, e_miss) + term(o_pres, e_pres))
     tests = cells.groupBy("variable").agg(
         F.sum("_chi").alias("chi2_stat"), F.first(df_).cast("int").alias("df"),
-        (F.first("_M") / F.first("_N")).alias("overall_missing_rate"))
+        (F.first("_miss_all") / F.first("_rows_all")).alias("overall_missing_rate"))
     tests = tests.where((F.col("overall_missing_rate") > 0) & (F.col("overall_missing_rate") < 1))
     tests = tests.withColumn("p_value", F.when(F.col("df") == 0, F.lit(1.0)).otherwise(
         chi2_sf(F.col("chi2_stat"), F.col("df"))))
