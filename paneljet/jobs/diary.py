@@ -369,3 +369,11 @@ SELECT id, count(*) AS n_days, count(*) FILTER (WHERE (""" + " OR ".join(
 FROM d LEFT JOIN hr USING (id, study_interval, day_in_study) LEFT JOIN rhr USING (id, study_interval, day_in_study)
 LEFT JOIN hrv USING (id, study_interval, day_in_study) GROUP BY id
 """
+
+INGEST_DAILY_SURVEY_SQL = "SELECT " + ", ".join(
+    (f"CASE WHEN {c} IN (" + ", ".join(_sql_label(t) for t in presets.NA_TOKENS) + f") THEN NULL ELSE {c} END AS {c}")
+    if t.startswith("STRING") else (f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if t.startswith("DOUBLE")
+                                    else c)
+    for c, t in [f.split(" ", 1) for f in SCHEMAS["daily_survey"].split(", ")]) + f"""
+FROM daily_survey WHERE {_KP} AND day_in_study >= 1
+"""

@@ -4,6 +4,7 @@ from paneljet.jobs import daily, diary, quality
 from tests.oracle import assert_same
 
 CASES = [
+    (diary.ingest_daily_survey, diary.INGEST_DAILY_SURVEY_SQL),
     (daily.daily_survey_first, diary.DAILY_SURVEY_FIRST_SQL),
     (diary.survey_ordinal_codes, diary.SURVEY_ORDINAL_CODES_SQL),
     (diary.bleeding_state, diary.BLEEDING_STATE_SQL),
