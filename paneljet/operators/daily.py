@@ -82,11 +82,19 @@ def valid_stress_rows(stress: DataFrame) -> DataFrame:
 
 
 def daily_stress(stress: DataFrame) -> DataFrame:
-    """Device stress score mean and count, and the summed point components (0 when all null)."""
+    """Device stress score mean and count, and the summed point components (0 when all null).
+
+    The status text is reduced to a flag before deduplication (only the exact
+    ``NO_DATA`` test uses it), so keep-first runs as a hash aggregate.
+    """
     pts = ["sleep_points", "responsiveness_points", "exertion_points"]
-    first = keep_first(_rows(stress, ["status", "calculation_failed", "stress_score", *pts]), K)
+    rows = _rows(stress, ["status", "calculation_failed", "stress_score", *pts])
+    rows = rows.select(*K, F.col("status").eqNullSafe(F.lit("NO_DATA")).alias("_no_data"), "calculation_failed",
+                       "stress_score", *pts, ORDER)
+    first = keep_first(rows, K)
+    valid = first.where((F.col("calculation_failed") == F.lit(False)) & ~F.col("_no_data"))
     s = nan_to_null("stress_score")
-    return valid_stress_rows(first).groupBy(*K).agg(
+    return valid.groupBy(*K).agg(
         F.avg(s).alias("stress_stress_score"), F.count(s).alias("stress_n"),
         *[F.coalesce(F.sum(nan_to_null(p)), F.lit(0.0)).alias(f"stress_{p}") for p in pts])
 
@@ -94,14 +102,23 @@ def daily_stress(stress: DataFrame) -> DataFrame:
 def daily_zone_minutes(azm: DataFrame, zones: Sequence[str] = presets.ZONES, prefix: str = "azm") -> DataFrame:
     """Minutes per heart-rate zone as one column per zone plus their total.
 
-    The pivot values are a fixed list, so no extra pass discovers them; a zone
-    absent that day is null, a zone present with only null minutes is 0.
+    The zone label is lower-cased and coded as its position in ``zones`` (-1
+    for other labels) before deduplication, so keep-first stays a hash
+    aggregate. The pivot values are a fixed list: no extra pass discovers
+    them. A zone absent that day is null; a zone present with only null
+    minutes is 0.
     """
-    first = keep_first(_rows(azm, ["timestamp", "heart_zone_id", "total_minutes"]), [*K, "timestamp"])
     zone = F.lower(F.col("heart_zone_id"))
+    code = F.lit(-1)
+    for i, z in reversed(list(enumerate(zones))):
+        code = F.when(zone == F.lit(z), F.lit(i)).otherwise(code)
+    rows = _rows(azm, ["timestamp", "heart_zone_id", "total_minutes"])
+    rows = rows.select(*K, "timestamp", F.when(zone.isNotNull(), code).alias("_zone"), "total_minutes", ORDER)
+    first = keep_first(rows, [*K, "timestamp"])
     minutes = F.coalesce(nan_to_null("total_minutes"), F.lit(0.0))
-    named = first.where(F.col("heart_zone_id").isNotNull())
-    per_zone = [F.sum(F.when(zone == F.lit(z), minutes)).alias(f"{prefix}_{z}_minutes") for z in zones]
+    named = first.where(F.col("_zone").isNotNull())
+    per_zone = [F.sum(F.when(F.col("_zone") == F.lit(i), minutes)).alias(f"{prefix}_{z}_minutes")
+                for i, z in enumerate(zones)]
     wide = named.groupBy(*K).agg(*per_zone)
     cols = [F.col(f"{prefix}_{z}_minutes") for z in zones]
     present = F.lit(False)

@@ -16,12 +16,18 @@ from paneljet.spec import ORDER
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str = ORDER) -> DataFrame:
-    """First row in ``order`` per key; null key parts compare equal."""
+    """First row in ``order`` per key; null key parts compare equal.
+
+    One ``min_by`` per column (order values are unique, so all come from the
+    same row). With fixed-width payload columns the aggregation buffer is
+    fixed-width and Spark plans a hash aggregate with a map-side partial step;
+    callers therefore encode text they only test (zone, status) as numbers or
+    booleans before deduplicating.
+    """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != order]
-    payload = F.struct(*[F.col(c) for c in rest], F.col(order))
-    first = df.groupBy(*keys).agg(F.min_by(payload, F.col(order)).alias("_first"))
-    return first.select(*keys, *[F.col("_first")[c].alias(c) for c in rest + [order]])
+    aggs = [F.min_by(F.col(c), F.col(order)).alias(c) for c in rest] + [F.min(order).alias(order)]
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def drop_exact_duplicates(df: DataFrame, order: str = ORDER) -> DataFrame:
