@@ -5,8 +5,8 @@ full rows of the person-days it touched, and reading the table keeps, per
 key, the row of the latest committed batch. Nothing already written is
 rewritten or removed, and a key can never appear twice in what is read.
 
-Arrived raw rows are kept as an append-only log (partitioned by day, so a
-batch's recomputation reads only the days it touched). For every affected
+Arrived raw rows are kept as an append-only log, one folder per batch. For
+every affected
 person-day the daily signals are recomputed from all rows arrived so far,
 in their original order, so keep-first dedup stays exact across batches.
 A batch whose panel version is committed is skipped on restart; a batch
@@ -61,9 +61,7 @@ class PanelUpsert:
         if self._committed(f"raw/{table}", batch_id):
             return
         path = f"{self._batch_dir(f'raw/{table}', batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-        day = "day_in_study" if "day_in_study" in rows.columns else None
-        w = rows.write.mode("errorifexists")
-        (w.partitionBy(day) if day else w).parquet(path)
+        rows.write.mode("errorifexists").parquet(path)
 
     def merge_batch(self, batch_id: int, arrived: dict[str, DataFrame]) -> None:
         """Merge one batch of raw rows (each frame carrying its ``_seq`` file order)."""
