@@ -14,7 +14,7 @@ from paneljet.operators import daily as D
 from paneljet.operators.clean import normalise_missing_tokens, spine_rules
 from paneljet.operators import missingness as M
 from paneljet.operators import sequence as S
-from paneljet.operators.percentiles import exact_percentiles
+from paneljet.operators.percentiles import column_percentiles
 from paneljet.sources import sinks
 from paneljet.sources.schemas import SCHEMAS
 from paneljet.sources.tables import read_table
@@ -128,7 +128,7 @@ def numeric_issues(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(v < 0).cast("bigint").alias("n_neg"),
         F.count_if(v == 0).cast("bigint").alias("n_zero"),
         F.min(finite).alias("min"), F.max(finite).alias("max"))
-    pct = exact_percentiles(long.select("variable", finite.alias("value")), ["variable"], "value",
+    pct = column_percentiles(long.select("variable", finite.alias("value")), ["variable"], "value",
                             [0.5, 0.95], ["p50", "p95"])
     out = counts.join(pct, "variable", "left")
     return out.select("variable", "missing_frac", "n_inf", "n_neg", "n_zero", "min", "p50", "p95", "max")

@@ -136,9 +136,9 @@ def block_overlap(days: DataFrame, block_a: Sequence[str], block_b: Sequence[str
 
 def box_numbers(df: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles (interpolated), whiskers at the furthest values within 1.5 IQR, and outlier count."""
-    from paneljet.operators.percentiles import exact_percentiles
+    from paneljet.operators.percentiles import column_percentiles
 
-    q = exact_percentiles(df, [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    q = column_percentiles(df, [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     joined = df.join(q, group, "inner")
     v = F.col(value)

@@ -1,25 +1,134 @@
 """Exact percentiles with linear interpolation (position p * (n - 1)).
 
-Values are first counted per (group, value), a map-side-combined aggregation,
-and ``percentile`` then runs over the distinct values weighted by their counts:
-a group's buffer holds its distinct values, not its rows.
+Two strategies, both exact:
+
+* ``exact_percentiles`` for many small groups (one per person-day, say): values
+  are counted per (group, value), a map-side-combined aggregation, and
+  ``percentile`` then runs over the distinct values weighted by their counts,
+  so a group's buffer holds that group's distinct values.
+* ``column_percentiles`` for few, large groups (one per variable): a
+  distributed selection. Each target rank starts with the group's [min, max];
+  every pass counts the values inside the current range in equal-width
+  buckets (one aggregation; only buckets x targets rows reach the driver),
+  and the range shrinks to the bucket holding the rank. Once a range holds at
+  most ``final_distinct`` distinct values, a window over that slice alone
+  picks the value. No task or buffer ever holds a whole column.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _names(probs, names):
+    return list(names) if names else [f"p{int(round(p * 100)):02d}" for p in probs]
+
+
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
                       names: Sequence[str] | None = None) -> DataFrame:
     """One row per group with a column per probability (``names`` or p<int>)."""
     groups = list(groups)
-    names = list(names) if names else [f"p{int(round(p * 100)):02d}" for p in probs]
+    names = _names(probs, names)
     v = F.col(value)
     counted = df.where(v.isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w"))
     arr = F.percentile(v, F.array(*[F.lit(float(p)) for p in probs]), F.col("_w"))
     out = counted.groupBy(*groups).agg(arr.alias("_p"))
     return out.select(*groups, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
+def _key(row, groups):
+    return tuple(row[g] for g in groups)
+
+
+def column_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
+                       names: Sequence[str] | None = None, buckets: int = 1024, final_distinct: int = 100000,
+                       max_passes: int = 16) -> DataFrame:
+    """Exact interpolated percentiles per group by distributed rank selection."""
+    spark = df.sparkSession
+    groups = list(groups)
+    names = _names(probs, names)
+    v = F.col(value)
+    counted = df.where(v.isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w"))
+    inf = F.lit(float("inf"))
+    finite = F.when(F.abs(v) != inf, v)
+    totals = counted.groupBy(*groups).agg(
+        F.sum("_w").alias("_n"), F.min(finite).alias("_lo"), F.max(finite).alias("_hi"),
+        F.count(finite).alias("_nd"), F.coalesce(F.sum(F.when(v == -inf, F.col("_w"))), F.lit(0)).alias("_neg"),
+        F.coalesce(F.sum(F.when(v == inf, F.col("_w"))), F.lit(0)).alias("_pos")).collect()
+    if not totals:
+        schema = ", ".join([f"{g} {t}" for g, t in df.select(*groups).dtypes] + [f"{n} DOUBLE" for n in names])
+        return spark.createDataFrame([], schema)
+
+    # Target ranks (0-based) per group: floor and ceil of each interpolation position.
+    state = {}
+    for t in totals:
+        k = _key(t, groups)
+        for p in probs:
+            pos = p * (t["_n"] - 1)
+            for r in {math.floor(pos), math.ceil(pos)}:
+                s = {"lo": t["_lo"], "hi": t["_hi"], "below": t["_neg"], "nd": t["_nd"], "value": None}
+                if r < t["_neg"]:
+                    s["value"] = float("-inf")
+                elif r >= t["_n"] - t["_pos"]:
+                    s["value"] = float("inf")
+                state[(k, r)] = s
+
+    def targets_df(items):
+        rows = [(*k, r, s["lo"], s["hi"], s["below"]) for (k, r), s in items]
+        gtypes = dict(df.select(*groups).dtypes)
+        schema = ", ".join([f"{g} {gtypes[g]}" for g in groups] + ["_r BIGINT", "_a DOUBLE", "_b DOUBLE",
+                                                                   "_below BIGINT"])
+        return spark.createDataFrame(rows, schema)
+
+    for _ in range(max_passes):
+        open_items = [(key, s) for key, s in state.items()
+                      if s["value"] is None and s["nd"] > final_distinct and s["lo"] < s["hi"]]
+        if not open_items:
+            break
+        tg = targets_df(open_items)
+        inside = counted.join(F.broadcast(tg), groups).where((v >= F.col("_a")) & (v <= F.col("_b")))
+        width = (F.col("_b") - F.col("_a")) / F.lit(float(buckets))
+        bucket = F.least(F.floor((v - F.col("_a")) / width).cast("int"), F.lit(buckets - 1))
+        hist = inside.groupBy(*groups, "_r", bucket.alias("_bk")).agg(
+            F.sum("_w").alias("_c"), F.count(F.lit(1)).alias("_d"), F.min(v).alias("_mn"), F.max(v).alias("_mx"))
+        by_target = {}
+        for h in hist.collect():
+            by_target.setdefault((_key(h, groups), h["_r"]), []).append(h)
+        for key, s in open_items:
+            acc = s["below"]
+            for h in sorted(by_target.get(key, []), key=lambda x: x["_bk"]):
+                if acc + h["_c"] > key[1]:
+                    s.update(lo=h["_mn"], hi=h["_mx"], below=acc, nd=h["_d"])
+                    break
+                acc += h["_c"]
+        for key, s in open_items:
+            if s["lo"] == s["hi"]:
+                s["value"] = s["lo"]
+
+    rest = [(key, s) for key, s in state.items() if s["value"] is None]
+    if rest:
+        tg = targets_df(rest)
+        inside = counted.join(F.broadcast(tg), groups).where((v >= F.col("_a")) & (v <= F.col("_b")))
+        w = Window.partitionBy(*groups, "_r").orderBy(v).rowsBetween(Window.unboundedPreceding, 0)
+        ranked = inside.withColumn("_cum", F.col("_below") + F.sum("_w").over(w))
+        picked = ranked.where(F.col("_cum") > F.col("_r")).groupBy(*groups, "_r").agg(F.min(v).alias("_v"))
+        for row in picked.collect():
+            state[(_key(row, groups), row["_r"])]["value"] = row["_v"]
+
+    out = []
+    for t in totals:
+        k = _key(t, groups)
+        vals = []
+        for p in probs:
+            pos = p * (t["_n"] - 1)
+            lo, hi = state[(k, math.floor(pos))]["value"], state[(k, math.ceil(pos))]["value"]
+            frac = pos - math.floor(pos)
+            vals.append(float(lo if frac == 0 or lo == hi else lo + frac * (hi - lo)))
+        out.append((*k, *vals))
+    gtypes = dict(df.select(*groups).dtypes)
+    schema = ", ".join([f"{g} {gtypes[g]}" for g in groups] + [f"{n} DOUBLE" for n in names])
+    return spark.createDataFrame(out, schema)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paneljet.operators.percentiles import exact_percentiles
+from paneljet.operators.percentiles import column_percentiles
 
 DESCRIBE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -32,7 +32,7 @@ def describe(long: DataFrame, probs: Sequence[float] = DESCRIBE_PROBS) -> DataFr
                                            F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
                                            F.max(v).alias("max"))
     names = [f"p{int(round(p * 100)):02d}" for p in probs]
-    pct = exact_percentiles(long, ["variable"], "value", probs, names)
+    pct = column_percentiles(long, ["variable"], "value", probs, names)
     out = moments.join(pct, "variable", "left")
     return out.select("variable", "n", "mean", "std", "min", *names, "max")
 
@@ -65,7 +65,7 @@ def variable_diagnostics(wide: DataFrame, cols: Sequence[str], min_n: int = 10)
     m = long.groupBy("variable").agg(F.count(v).alias("n"), F.count_if(v == 0).alias("_zeros"),
                                      F.skewness(v).alias("_skew"), F.max(v).alias("_max"),
                                      F.stddev_pop(v).alias("_sd"))
-    med = exact_percentiles(long, ["variable"], "value", [0.5], ["_median"])
+    med = column_percentiles(long, ["variable"], "value", [0.5], ["_median"])
     out = m.where(F.col("n") >= min_n).join(med, "variable", "left")
     return out.select("variable", "n", (F.col("_zeros") / F.col("n")).alias("zero_frac"),
                       F.when(F.col("_sd") > 0, F.col("_skew")).alias("skewness"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paneljet import presets
 from paneljet.functions.columns import nan_to_null, safe_log, safe_log1p
-from paneljet.operators.percentiles import exact_percentiles
+from paneljet.operators.percentiles import column_percentiles
 from paneljet.spec import KEY
 
 NUMERIC = ("double", "float", "int", "bigint", "smallint", "tinyint")
@@ -65,7 +65,7 @@ def transform_audit(v2: DataFrame) -> DataFrame:
     v = F.col("value")
     stats = long.groupBy("stage", "variable").agg(F.min(v).alias("min"), F.max(v).alias("max"),
                                                   F.count(v).alias("n_present"), F.count(F.lit(1)).alias("n_total"))
-    pct = exact_percentiles(long, ["stage", "variable"], "value", [0.5, 0.95], ["p50", "p95"])
+    pct = column_percentiles(long, ["stage", "variable"], "value", [0.5, 0.95], ["p50", "p95"])
     stats = stats.join(pct, ["stage", "variable"], "left")
     wide = stats.groupBy("variable").pivot("stage", ["before", "after"]).agg(
         *[F.first(c).alias(c) for c in ["min", "p50", "p95", "max", "n_present", "n_total"]])

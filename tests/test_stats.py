@@ -109,3 +109,18 @@ def test_kernel_density_matches_numpy(spark):
     grid = np.linspace(v.min(), v.max(), 200)
     dens = np.exp(-(((grid[:, None] - v[None, :]) / h) ** 2) / 2).sum(1) / (h * math.sqrt(2 * math.pi))
     assert [r["count_density"] for r in out] == pytest.approx(dens.tolist(), rel=1e-9)
+
+
+def test_column_percentiles_exact_with_refinement_and_infinities(spark):
+    from paneljet.operators.percentiles import column_percentiles
+
+    rng = np.random.default_rng(3)
+    a = np.concatenate([rng.lognormal(size=3000), [1e9, -5.0], np.full(50, 2.0)])
+    b = np.concatenate([rng.integers(0, 50, size=500).astype(float), [float("inf"), float("-inf")]])
+    df = spark.createDataFrame([("a", float(x)) for x in a] + [("b", float(x)) for x in b], "g STRING, v DOUBLE")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.95, 1.0]
+    got = {r["g"]: r for r in column_percentiles(df, ["g"], "v", probs, buckets=8, final_distinct=50).collect()}
+    assert [got["a"][i + 1] for i in range(len(probs))] == pytest.approx(np.quantile(a, probs).tolist(), rel=1e-12)
+    fb = np.sort(b[np.isfinite(b)])
+    assert got["b"]["p00"] == float("-inf") and got["b"]["p100"] == float("inf")
+    assert got["b"]["p50"] == pytest.approx(float(np.quantile(np.concatenate([[-np.inf], fb, [np.inf]]), 0.5)))
