@@ -20,6 +20,11 @@ def daily_stress(spark: SparkSession, root: str) -> DataFrame:
     return D.daily_stress(read_table(spark, root, "stress_score"))
 
 
+def daily_stress_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Daily stress as the distribution checks build it: distinct rows, no status test, no count."""
+    return D.daily_stress_distinct(read_table(spark, root, "stress_score"))
+
+
 def daily_glucose(spark: SparkSession, root: str) -> DataFrame:
     return D.daily_glucose(read_table(spark, root, "glucose"))
 
@@ -238,6 +243,19 @@ FROM s LEFT JOIN hr USING (id, study_interval, day_in_study) LEFT JOIN st USING
 LEFT JOIN rhr USING (id, study_interval, day_in_study) LEFT JOIN ss USING (id, study_interval, day_in_study)
 """
 
+DAILY_STRESS_DISTINCT_SQL = f"""
+WITH d AS (SELECT DISTINCT id, study_interval, day_in_study, status, calculation_failed, stress_score,
+                           sleep_points, responsiveness_points, exertion_points
+           FROM stress_score WHERE {_KEYS_PRESENT} AND calculation_failed = false)
+SELECT id, study_interval, day_in_study,
+       avg(CASE WHEN isnan(stress_score) THEN NULL ELSE stress_score END) AS stress_stress_score,
+       coalesce(sum(CASE WHEN isnan(sleep_points) THEN NULL ELSE sleep_points END), 0) AS stress_sleep_points,
+       coalesce(sum(CASE WHEN isnan(responsiveness_points) THEN NULL ELSE responsiveness_points END), 0)
+           AS stress_responsiveness_points,
+       coalesce(sum(CASE WHEN isnan(exertion_points) THEN NULL ELSE exertion_points END), 0) AS stress_exertion_points
+FROM d GROUP BY id, study_interval, day_in_study
+"""
+
 STRESS_VALID_ROWS_SQL = """
 SELECT * FROM stress_score WHERE calculation_failed = false AND status IS DISTINCT FROM 'NO_DATA'
 """

@@ -54,6 +54,31 @@ def raw_to_final_panel(spark: SparkSession, root: str, run_dir: str | None = Non
     return _run(spark, root, "raw_to_final_panel", "final", run_dir)["final"]
 
 
+def post_transform_signs(spark: SparkSession, root: str) -> DataFrame:
+    """Sign counts of every transformed column of v3: zeros and negatives are valid only for
+    readings at or below 1, so they show how many logged values came from fractional inputs."""
+    from paneljet.plans.transform import plan_actions
+
+    v3 = _run(spark, root, "post_transform_signs", "v3")["v3"]
+    actions = [(c, a) for c, a, _ in plan_actions(v3) if a in ("log", "log1p")]
+    meta = spark.createDataFrame(actions, "variable STRING, action STRING")
+    counts = P.sign_counts(v3, [c for c, _ in actions])
+    return meta.join(counts, "variable").select("variable", "action", "n_rows", "n_missing", "n_zero",
+                                                 "n_positive", "n_negative")
+
+
+# Columns that identify or label a panel row rather than measure something.
+ROW_LABELS = ("id", "study_interval", "day_in_study", "is_weekend", "phase")
+
+
+def missing_matrix_ranked(spark: SparkSession, root: str) -> DataFrame:
+    """Participant x variable missing shares of the filtered panel (v2), both axes ranked."""
+    from paneljet.operators.missingness import missing_matrix_ranked as ranked
+
+    v2 = _run(spark, root, "missing_matrix_ranked", "v2")["v2"]
+    return ranked(v2, "id", [c for c in v2.columns if c not in ROW_LABELS])
+
+
 ANALYSIS_TABLES = ("daily_survey", "heart_rate", "glucose", "hrv_details", "steps", "resting_heart_rate",
                    "stress_score")
 
@@ -78,10 +103,15 @@ def analysis_columns(panel: DataFrame) -> list[str]:
 
 
 def analysis_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Transformed daily panel (filter and transform stages) over the diary and six sensor tables."""
+    """Transformed daily panel (filter and transform stages) over the diary and six sensor tables.
+
+    The built panel and the transformed one are checkpointed: the filter stage's
+    null-share pass and the collinearity jobs' passes read the person-day grain
+    instead of re-aggregating the raw readings each time.
+    """
     tables = _tables(spark, root, ANALYSIS_TABLES)
-    v2, _ = filter_stage(build(tables))
-    return transform_stage(v2)
+    v2, _ = filter_stage(sinks.checkpointed(build(tables)))
+    return sinks.checkpointed(transform_stage(v2))
 
 
 def high_correlations(spark: SparkSession, root: str, min_pairs: int = 200, min_abs_r: float = 0.80) -> DataFrame:

@@ -258,6 +258,18 @@ def daily_consistency_flags(spark: SparkSession, root: str) -> DataFrame:
                .withColumn("n_flagged", F.col("n_flagged").cast("bigint"))
 
 
+def table_keys(name: str) -> list[str]:
+    """Identifying columns of a raw table: participant, interval and its day column where present."""
+    cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
+    return [c for c in ("id", "study_interval", DAY_COLUMN.get(name)) if c in cols]
+
+
+def empty_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw table: rows, rows missing in every column, and key-only rows with no values."""
+    parts = [_named(Q.empty_row_counts(read_table(spark, root, n), table_keys(n)), n) for n in RAW_TABLES]
+    return _union(parts)
+
+
 def missing_across_tables(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for n in RAW_TABLES:
@@ -439,3 +451,19 @@ UNION ALL SELECT 'hrv_without_hr', count(*) FILTER (WHERE hrv_n_points IS NOT NU
 UNION ALL SELECT 'glucose_few_points',
        count(*) FILTER (WHERE glucose_median IS NOT NULL AND coalesce(glucose_n, 0) <= 5) FROM j
 """
+
+
+def _sql_missing(c: str, t: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if t == "DOUBLE" else f"{c} IS NULL"
+
+
+def _empty_rows_sql(name: str) -> str:
+    typed = [f.split(" ") for f in SCHEMAS[name].split(", ")]
+    keys = table_keys(name)
+    every = " AND ".join(_sql_missing(c, t) for c, t in typed)
+    values = " AND ".join(_sql_missing(c, t) for c, t in typed if c not in keys)
+    return (f"SELECT '{name}' AS table_name, count(*) AS n_rows, count(*) FILTER (WHERE {every}) AS n_empty_rows, "
+            f"count(*) FILTER (WHERE {values}) AS n_key_only_rows FROM {name}")
+
+
+EMPTY_ROWS_SQL = " UNION ALL ".join(_empty_rows_sql(n) for n in RAW_TABLES)

@@ -99,6 +99,25 @@ def daily_stress(stress: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(nan_to_null(p)), F.lit(0.0)).alias(f"stress_{p}") for p in pts])
 
 
+def daily_stress_distinct(stress: DataFrame) -> DataFrame:
+    """The distribution-check variant of the daily stress table.
+
+    Rows whose calculation did not fail (null drops) are reduced to distinct
+    value rows, not to the first row per day, and the status text is not
+    tested; then the score is averaged and the point components summed (0 when
+    all are null) per person-day. No count is kept. Both steps are hash
+    aggregates with a map-side partial step, so a repeated day never reaches
+    one task whole.
+    """
+    pts = ["sleep_points", "responsiveness_points", "exertion_points"]
+    values = ["status", "calculation_failed", "stress_score", *pts]
+    rows = stress.select(*K, *values).where(keys_present(K) & (F.col("calculation_failed") == F.lit(False)))
+    distinct = rows.distinct()
+    return distinct.groupBy(*K).agg(
+        F.avg(nan_to_null("stress_score")).alias("stress_stress_score"),
+        *[F.coalesce(F.sum(nan_to_null(p)), F.lit(0.0)).alias(f"stress_{p}") for p in pts])
+
+
 def daily_zone_minutes(azm: DataFrame, zones: Sequence[str] = presets.ZONES, prefix: str = "azm") -> DataFrame:
     """Minutes per heart-rate zone as one column per zone plus their total.
 

@@ -149,3 +149,24 @@ def box_numbers(df: DataFrame, group: str, value: str) -> DataFrame:
         F.max(F.when(v <= hi_fence, v)).alias("whisker_high"),
         F.count_if((v < lo_fence) | (v > hi_fence)).cast("bigint").alias("n_outliers"))
     return out.select(group, "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
+
+
+def missing_matrix_ranked(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
+    """Entity x variable missing shares with both axes ranked, most missing first.
+
+    Entities are ranked by the mean of their shares over the variables, and
+    variables by the unweighted mean of their shares over the entities (every
+    entity counts once, whatever its row count). Ties rank by name. Both
+    rankings run over the marginal tables, one row per entity or variable;
+    only those reach a single-partition window, never the panel rows.
+    """
+    cells = missing_by_group(df.where(F.col(by).isNotNull()), [by], cols)
+    ent = cells.groupBy(by).agg(F.avg("missing_share").alias("entity_mean_share"))
+    ent = ent.withColumn("entity_rank", F.row_number().over(
+        Window.orderBy(F.col("entity_mean_share").desc(), F.col(by))).cast("int"))
+    var = cells.groupBy("variable").agg(F.avg("missing_share").alias("variable_mean_share"))
+    var = var.withColumn("variable_rank", F.row_number().over(
+        Window.orderBy(F.col("variable_mean_share").desc(), F.col("variable"))).cast("int"))
+    return cells.join(ent, by).join(var, "variable") \
+        .select(by, "variable", "missing_share", "entity_mean_share", "entity_rank", "variable_mean_share",
+                "variable_rank")

@@ -118,3 +118,29 @@ def kernel_density(long: DataFrame, points: int = 200) -> DataFrame:
 def daily_mean_and_median(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     v = F.col("value")
     return long.groupBy("variable", *keys).agg(F.avg(v).alias("daily_mean"), F.median(v).alias("daily_median"))
+
+
+def sign_counts(wide: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column: rows, missing (null or NaN), zero, positive and negative counts, in one pass.
+
+    After a log transform, zeros are readings of exactly 1 and negatives are
+    readings below 1; after ``log1p`` a negative means a fractional reading
+    below 1, which counts like steps or minutes should never hold.
+    """
+    cols = list(cols)
+    if not cols:
+        return wide.sparkSession.createDataFrame(
+            [], "variable STRING, n_rows BIGINT, n_missing BIGINT, n_zero BIGINT, n_positive BIGINT, "
+                "n_negative BIGINT")
+    v = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in cols}
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(cols):
+        aggs += [F.count_if(v[c].isNull()).alias(f"_m{i}"), F.count_if(v[c] == 0).alias(f"_z{i}"),
+                 F.count_if(v[c] > 0).alias(f"_p{i}"), F.count_if(v[c] < 0).alias(f"_n{i}")]
+    row = wide.groupBy().agg(*aggs)
+    structs = [F.struct(F.lit(c).alias("variable"), F.col(f"_m{i}").alias("n_missing"), F.col(f"_z{i}").alias("n_zero"),
+                        F.col(f"_p{i}").alias("n_positive"), F.col(f"_n{i}").alias("n_negative"))
+               for i, c in enumerate(cols)]
+    long = row.select("_rows", F.inline(F.array(*structs)))
+    return long.select("variable", F.col("_rows").alias("n_rows"),
+                       *[F.col(c).cast("bigint").alias(c) for c in ["n_missing", "n_zero", "n_positive", "n_negative"]])

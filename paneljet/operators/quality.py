@@ -63,3 +63,28 @@ def rows_of_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         c = df[k].eqNullSafe(counts[f"_k_{k}"])
         cond = c if cond is None else cond & c
     return df.join(counts, cond, "inner").drop(*[f"_k_{k}" for k in keys])
+
+
+def empty_row_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: rows, rows missing in every column, and rows missing every non-key column.
+
+    Missing means null, or NaN in a floating column. A row with keys but no
+    values carries nothing into any daily aggregate, so the second count shows
+    how much of a table is key-only padding.
+    """
+    from paneljet.functions.columns import is_missing
+    from paneljet.operators.missingness import double_columns
+
+    cols = [c for c in df.columns if c != ORDER]
+    dbl = double_columns(df)
+    values = [c for c in cols if c not in keys]
+
+    def all_missing(names):
+        cond = F.lit(True)
+        for c in names:
+            cond = cond & is_missing(c, c in dbl)
+        return cond
+
+    return df.groupBy().agg(F.count(F.lit(1)).alias("n_rows"),
+                            F.count_if(all_missing(cols)).cast("bigint").alias("n_empty_rows"),
+                            F.count_if(all_missing(values)).cast("bigint").alias("n_key_only_rows"))

@@ -52,6 +52,19 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by
     return spark.read.parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's reliable checkpoint folder and cut its lineage.
+
+    For intermediate panels that several later passes read (null shares, ranges,
+    Gram matrices): each pass then scans the checkpoint instead of rebuilding
+    the panel from the raw tables, and a lost executor re-reads the checkpoint.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/paneljet/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,7 @@ from tests.oracle import assert_same
 CASES = [
     (daily.daily_heart_rate, daily.DAILY_HEART_RATE_SQL),
     (daily.daily_stress, daily.DAILY_STRESS_SQL),
+    (daily.daily_stress_distinct, daily.DAILY_STRESS_DISTINCT_SQL),
     (daily.daily_glucose, daily.DAILY_GLUCOSE_SQL),
     (daily.daily_hrv, daily.DAILY_HRV_SQL),
     (daily.daily_steps, daily.DAILY_STEPS_SQL),
