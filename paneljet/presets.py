@@ -19,6 +19,11 @@ HORMONES = ("lh", "estrogen", "pdg")
 # Missing-value tokens of the diary export (exact, case-sensitive, untrimmed); empty text too.
 NA_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null", "#N/A", "<NA>", "-NaN", "-nan")
 
+# Cells a headered CSV export reads as missing (exact, untrimmed): the common
+# spreadsheet and dataframe placeholders for "no value", plus the empty field.
+CSV_NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                 "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
 # Flow labels meaning "no bleeding", compared after stripping white space, case-sensitive.
 OFF_FLOW_LABELS = ("Not at all", "not at all", "None", "none", "")
 

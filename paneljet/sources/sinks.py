@@ -88,3 +88,10 @@ def write_quarantine(df: DataFrame, rules: dict, path: str) -> str:
     names = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()])
     tagged = df.withColumn("failed_rule", F.explode(F.array_compact(names)))
     return write_parquet(tagged, path, ["failed_rule"])
+
+
+def write_csv(df: DataFrame, path: str) -> str:
+    """Headered CSV with double-quote escaping; null is an empty field. The folder must not exist."""
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').option("nullValue", "") \
+        .option("emptyValue", '""').csv(path)
+    return path

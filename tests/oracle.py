@@ -41,8 +41,11 @@ def _rows(df: pd.DataFrame, cols):
 
 
 def assert_same(spark_df, root: str, sql: str, rel: float = 1e-7):
-    got = spark_df.toPandas()
-    want = duckdb_result(root, sql)
+    assert_frames_close(spark_df.toPandas(), duckdb_result(root, sql), rel)
+
+
+def assert_frames_close(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-7):
+    """Same columns and the same multiset of rows; floats equal within ``rel``."""
     assert sorted(got.columns) == sorted(want.columns), (list(got.columns), list(want.columns))
     cols = list(got.columns)
     a, b = _rows(got, cols), _rows(want, cols)
