@@ -30,3 +30,10 @@ def spine_rules():
         "day_in_study_null": F.col("day_in_study").isNull(),
         "day_in_study_below_1": F.col("day_in_study") < 1,
     }
+
+
+def coerce_numeric(df: DataFrame, cols) -> DataFrame:
+    """Listed columns as doubles: unparseable text and NaN become null; absent columns are skipped."""
+    present = set(df.columns)
+    out = {c: nan_to_null(F.col(c).try_cast("double")).alias(c) for c in cols if c in present}
+    return df.select(*[out.get(c, F.col(c)) for c in df.columns])

@@ -170,3 +170,13 @@ def missing_matrix_ranked(df: DataFrame, by: str, cols: Sequence[str]) -> DataFr
     return cells.join(ent, by).join(var, "variable") \
         .select(by, "variable", "missing_share", "entity_mean_share", "entity_rank", "variable_mean_share",
                 "variable_rank")
+
+
+def row_completeness(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per row: the share of the listed columns missing, whether any is present and whether all are."""
+    dbl = double_columns(df)
+    present = [~is_missing(c, c in dbl) for c in cols]
+    any_present, all_present = F.lit(False), F.lit(True)
+    for p in present:
+        any_present, all_present = any_present | p, all_present & p
+    return row_missing_share(df, cols).withColumn("any_present", any_present).withColumn("all_present", all_present)

@@ -10,7 +10,9 @@ Two strategies, both exact:
   distributed selection. Each target rank starts with the group's [min, max];
   every pass counts the values inside the current range in equal-width
   buckets (one aggregation; only buckets x targets rows reach the driver),
-  and the range shrinks to the bucket holding the rank. Once a range holds at
+  and the range shrinks to the bucket holding the rank. The target table
+  (a few rows per group) is built on the driver, so its size is known and it
+  is broadcast only under the lookup size limit. Once a range holds at
   most ``final_distinct`` distinct values, a window over that slice alone
   picks the value. No task or buffer ever holds a whole column.
 """
@@ -23,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paneljet.sources.tables import broadcast_if_small
+
 
 def _names(probs, names):
     return list(names) if names else [f"p{int(round(p * 100)):02d}" for p in probs]
@@ -40,6 +44,11 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
     return out.select(*groups, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
 
 
+def _size(items) -> int:
+    """Bytes of a target table: the group key's text plus four 8-byte numbers per row."""
+    return sum(len(repr(key)) + 32 for key, _ in items)
+
+
 def _key(row, groups):
     return tuple(row[g] for g in groups)
 
@@ -90,7 +99,8 @@ def column_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs:
         if not open_items:
             break
         tg = targets_df(open_items)
-        inside = counted.join(F.broadcast(tg), groups).where((v >= F.col("_a")) & (v <= F.col("_b")))
+        inside = counted.join(broadcast_if_small(tg, _size(open_items)), groups) \
+            .where((v >= F.col("_a")) & (v <= F.col("_b")))
         width = (F.col("_b") - F.col("_a")) / F.lit(float(buckets))
         bucket = F.least(F.floor((v - F.col("_a")) / width).cast("int"), F.lit(buckets - 1))
         hist = inside.groupBy(*groups, "_r", bucket.alias("_bk")).agg(
@@ -112,7 +122,8 @@ def column_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs:
     rest = [(key, s) for key, s in state.items() if s["value"] is None]
     if rest:
         tg = targets_df(rest)
-        inside = counted.join(F.broadcast(tg), groups).where((v >= F.col("_a")) & (v <= F.col("_b")))
+        inside = counted.join(broadcast_if_small(tg, _size(rest)), groups) \
+            .where((v >= F.col("_a")) & (v <= F.col("_b")))
         w = Window.partitionBy(*groups, "_r").orderBy(v).rowsBetween(Window.unboundedPreceding, 0)
         ranked = inside.withColumn("_cum", F.col("_below") + F.sum("_w").over(w))
         picked = ranked.where(F.col("_cum") > F.col("_r")).groupBy(*groups, "_r").agg(F.min(v).alias("_v"))

@@ -88,3 +88,22 @@ def empty_row_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy().agg(F.count(F.lit(1)).alias("n_rows"),
                             F.count_if(all_missing(cols)).cast("bigint").alias("n_empty_rows"),
                             F.count_if(all_missing(values)).cast("bigint").alias("n_key_only_rows"))
+
+
+def merge_residue(df: DataFrame, stems: Sequence[str] = ("lh", "estrogen", "pdg")) -> DataFrame:
+    """Columns an outside merge left with ``_x`` / ``_y`` suffixes, and the zeros they hold.
+
+    For panels imported from elsewhere: a suffixed column means two inputs
+    shared a name, and a suffixed hormone column holding exact zeros still
+    carries the export's placeholder. One row per suffixed column; zeros are
+    counted (in one pass over the panel) only for columns named after a stem.
+    """
+    suffixed = [c for c in df.columns if c.endswith("_x") or c.endswith("_y")]
+    schema = "column STRING, suffix STRING, is_hormone BOOLEAN, n_zero BIGINT"
+    if not suffixed:
+        return df.sparkSession.createDataFrame([], schema)
+    hormone = {c: any(c.lower().startswith(s) for s in stems) for c in suffixed}
+    zeros = [F.count_if(F.col(c).cast("double") == 0).alias(c) for c in suffixed if hormone[c]]
+    counts = df.groupBy().agg(*zeros).collect()[0].asDict() if zeros else {}
+    rows = [(c, c[-2:], hormone[c], counts.get(c)) for c in suffixed]
+    return df.sparkSession.createDataFrame(rows, schema)

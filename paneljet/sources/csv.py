@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from paneljet import presets
 from paneljet.sources.schemas import SCHEMAS
 from paneljet.sources.sinks import write_parquet
-from paneljet.sources.tables import _normalise_path, table_path
+from paneljet.sources.tables import _normalise_path, broadcast_if_small, table_path
 from paneljet.spec import ORDER
 
 
@@ -55,10 +55,10 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
         _normalise_path(F.col("_metadata.file_path")).alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_pos"))
     if len(files) > 1:
-        # One row per input file: its size is the file count, known here before the join.
+        # One row per input file: its size is known here, before the join.
         ranks = spark.createDataFrame(list(enumerate(files)), "_file_rank LONG, _file STRING") \
             .select("_file_rank", _normalise_path(F.col("_file")).alias("_file"))
-        scan = scan.join(F.broadcast(ranks), "_file", "left")
+        scan = scan.join(broadcast_if_small(ranks, sum(len(f) + 16 for f in files)), "_file", "left")
     else:
         scan = scan.withColumn("_file_rank", F.lit(0).cast("long"))
     tokens = list(na_tokens)

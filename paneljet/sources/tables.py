@@ -26,12 +26,25 @@ def _normalise_path(col):
     return F.regexp_replace(col, r"^file:/+", "/")
 
 
+# Largest lookup table, in bytes, shipped whole to every executor.
+BROADCAST_LIMIT = 256 * 1024 * 1024
+
+
+def broadcast_if_small(df: DataFrame, size_bytes: int, limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """Mark a driver-built lookup for broadcast when its known size is under ``limit``.
+
+    Beyond the limit the join stays a shuffle join, which AQE may still convert
+    after measuring both sides.
+    """
+    return F.broadcast(df) if size_bytes <= limit else df
+
+
 def with_file_order(spark: SparkSession, scan: DataFrame) -> DataFrame:
     """Add ``_seq`` (file rank * 2**40 + row index) to a fresh Parquet scan.
 
     A single-file table needs no lookup. For a folder of files the rank comes
-    from a broadcast join against the sorted file list, whose size is the file
-    count and so known on the driver before the join.
+    from a join against the sorted file list, whose size (file count times path
+    length) is known on the driver: it is broadcast below ``BROADCAST_LIMIT``.
     """
     files = sorted(scan.inputFiles())
     row = F.col("_metadata.row_index")
@@ -40,7 +53,7 @@ def with_file_order(spark: SparkSession, scan: DataFrame) -> DataFrame:
     ranks = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "_file STRING, _file_rank LONG")
     ranks = ranks.select(_normalise_path(F.col("_file")).alias("_file"), "_file_rank")
     tagged = scan.withColumn("_file", _normalise_path(F.col("_metadata.file_path"))).withColumn("_row", row)
-    joined = tagged.join(F.broadcast(ranks), "_file", "left")
+    joined = tagged.join(broadcast_if_small(ranks, sum(len(f) + 16 for f in files)), "_file", "left")
     seq = F.shiftleft(F.coalesce(F.col("_file_rank"), F.lit(len(files))), _ROW_BITS) + F.col("_row")
     return joined.withColumn(ORDER, seq).drop("_file", "_file_rank", "_row")
 

@@ -101,3 +101,31 @@ def test_post_transform_signs_matches_brute_force(spark, sf001):
         assert got[c] == want
     assert got["steps_daily"]["n_negative"] == 0
     assert np.isfinite([got[c]["n_rows"] for c in got]).all()
+
+
+def test_merge_residue_by_hand(spark):
+    from paneljet.operators.quality import merge_residue
+
+    # made-up imported panel whose merge duplicated two columns
+    df = spark.createDataFrame([(1, 0.0, 2.0, 0.0), (2, 0.0, None, 5.0)],
+                               "id BIGINT, lh_x DOUBLE, lh_y DOUBLE, bmi_x DOUBLE")
+    out = {r["column"]: r for r in merge_residue(df).collect()}
+    assert (out["lh_x"]["n_zero"], out["lh_y"]["n_zero"], out["bmi_x"]["n_zero"]) == (2, 0, None)
+    assert out["lh_y"]["suffix"] == "_y" and out["bmi_x"]["is_hormone"] is False
+    assert merge_residue(df.select("id")).count() == 0
+
+
+def test_coerce_numeric_and_row_completeness(spark):
+    from paneljet.operators.clean import coerce_numeric
+    from paneljet.operators.missingness import row_completeness
+
+    df = spark.createDataFrame([("1.5", "x", None), ("abc", None, 2.0), (None, None, float("nan"))],
+                               "a STRING, b STRING, c DOUBLE")
+    num = coerce_numeric(df, ["a", "c", "absent"])
+    assert [r["a"] for r in num.collect()] == [1.5, None, None]
+    assert [r["c"] for r in num.collect()] == [None, 2.0, None]
+    rows = row_completeness(df, ["a", "b", "c"]).collect()
+    assert [(round(r["row_share"], 6), r["any_present"], r["all_present"]) for r in rows] == [
+        (round(1 / 3, 6), True, False), (round(1 / 3, 6), True, False), (1.0, False, False)]
+    full = row_completeness(spark.createDataFrame([("a", 1.0)], "a STRING, c DOUBLE"), ["a", "c"]).collect()[0]
+    assert full["all_present"] and full["row_share"] == 0.0
