@@ -134,11 +134,11 @@ def log_candidates(spark: SparkSession, root: str, min_n: int = 20, min_abs_skew
     shape = long.groupBy("variable").agg(F.count("value").alias("n"), F.skewness("value").alias("skewness"),
                                          F.stddev_pop("value").alias("_sd"))
     cand = shape.where((F.col("n") >= min_n) & (F.col("_sd") > 0) & (F.abs("skewness") > min_abs_skew))
-    logged = long.join(cand.select("variable"), "variable", "left_semi") \
+    logged = long.join(P.per_variable(cand.select("variable")), "variable", "left_semi") \
         .where(F.col("value") > -1).select("variable", F.log1p("value").alias("value"))
     logged = logged.where(~F.isnan("value") & (F.abs("value") != F.lit(float("inf"))))
     enough = logged.groupBy("variable").agg(F.count(F.lit(1)).alias("n_log")).where(F.col("n_log") >= min_n)
-    hist = P.histogram(logged.join(enough.select("variable"), "variable", "left_semi"), bins)
+    hist = P.histogram(logged.join(P.per_variable(enough.select("variable")), "variable", "left_semi"), bins)
     return cand.drop("_sd").join(enough, "variable", "inner").join(hist, "variable", "inner") \
         .select("variable", "n", "skewness", "n_log", "bin", "bin_low", "bin_high", "count")
 

@@ -158,7 +158,8 @@ def missing_matrix_ranked(df: DataFrame, by: str, cols: Sequence[str]) -> DataFr
     variables by the unweighted mean of their shares over the entities (every
     entity counts once, whatever its row count). Ties rank by name. Both
     rankings run over the marginal tables, one row per entity or variable;
-    only those reach a single-partition window, never the panel rows.
+    only those reach a single-partition window, never the panel rows. The
+    variable table (one row per listed column) is broadcast to the cells.
     """
     cells = missing_by_group(df.where(F.col(by).isNotNull()), [by], cols)
     ent = cells.groupBy(by).agg(F.avg("missing_share").alias("entity_mean_share"))
@@ -167,7 +168,7 @@ def missing_matrix_ranked(df: DataFrame, by: str, cols: Sequence[str]) -> DataFr
     var = cells.groupBy("variable").agg(F.avg("missing_share").alias("variable_mean_share"))
     var = var.withColumn("variable_rank", F.row_number().over(
         Window.orderBy(F.col("variable_mean_share").desc(), F.col("variable"))).cast("int"))
-    return cells.join(ent, by).join(var, "variable") \
+    return cells.join(ent, by).join(F.broadcast(var), "variable") \
         .select(by, "variable", "missing_share", "entity_mean_share", "entity_rank", "variable_mean_share",
                 "variable_rank")
 

@@ -19,6 +19,16 @@ from paneljet.operators.percentiles import column_percentiles
 DESCRIBE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
+def per_variable(df: DataFrame) -> DataFrame:
+    """Broadcast a table holding at most one row per variable (or per variable and bin).
+
+    Its size is bounded by the column list the caller passed, never by the
+    data. Joining it to a long table by shuffle would hash every value of one
+    variable into a single task, so it always ships whole instead.
+    """
+    return F.broadcast(df)
+
+
 def long_values(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """Unpivot to (ids..., variable, value) with null and NaN values dropped."""
     long = df.select(*ids, *[F.col(c).cast("double").alias(c) for c in cols]) \
@@ -47,7 +57,7 @@ def shape_summary(wide: DataFrame, cols: Sequence[str]) -> DataFrame:
     m = long.groupBy("variable").agg(F.count(v).alias("_n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
                                      F.min(v).alias("min"), F.max(v).alias("max"),
                                      F.count_if(v == 0).alias("_zeros"), F.skewness(v).alias("_skew"))
-    extreme = long.join(m.select("variable", "mean", "std"), "variable") \
+    extreme = long.join(per_variable(m.select("variable", "mean", "std")), "variable") \
         .groupBy("variable").agg(F.count_if(F.abs(v - F.col("mean")) > F.lit(3.0) * F.col("std")).alias("_ext"))
     out = m.join(extreme, "variable").join(counts, "variable", "left")
     ok_std = F.col("std") > 0
@@ -81,7 +91,7 @@ def histogram(long: DataFrame, bins: int = 40) -> DataFrame:
                            F.when(const, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
                            F.when(const, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"))
     bounds = bounds.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    binned = long.join(bounds, "variable").select(
+    binned = long.join(per_variable(bounds), "variable").select(
         "variable", F.least(F.floor((v - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(bins)).alias("bin"))
     counts = binned.groupBy("variable", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select("variable", "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
@@ -104,7 +114,7 @@ def kernel_density(long: DataFrame, points: int = 200) -> DataFrame:
     params = params.withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2))) \
                    .withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1)))
     counted = long.groupBy("variable", "value").agg(F.count(F.lit(1)).alias("_w"))
-    both = counted.join(params, "variable", "inner")
+    both = counted.join(per_variable(params), "variable", "inner")
     grid = both.select("variable", v, "_w", "_h", "_lo", "_step",
                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i"))
     x = F.col("_lo") + F.col("_i") * F.col("_step")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paneljet.functions.columns import is_missing
 from paneljet.functions.distributions import chi2_sf, two_sided_normal_p
 from paneljet.operators.missingness import double_columns
-from paneljet.operators.profile import long_values
+from paneljet.operators.profile import long_values, per_variable
 from paneljet.operators.sequence import fdr_adjust
 
 
@@ -96,7 +96,7 @@ def missingness_gee(df: DataFrame, cols: Sequence[str], phase: str = "phase", en
     u = cnt.join(tot.select("variable", phase, "_Nk", "_pk"), ["variable", phase])
     u = u.withColumn("_u", F.try_divide(F.col("_yik") - F.col("_nik") * F.col("_pk"),
                                         F.col("_Nk") * F.col("_pk") * (F.lit(1.0) - F.col("_pk"))))
-    u = u.join(per_var.select("variable", "_base"), "variable")
+    u = u.join(per_variable(per_var.select("variable", "_base")), "variable")
     base_u = u.where(F.col(phase) == F.col("_base")).select("variable", entity, F.col("_u").alias("_u0"))
     s0 = base_u.groupBy("variable").agg(F.sum(F.col("_u0") * F.col("_u0")).alias("_S0"))
     other = u.where(F.col(phase) != F.col("_base")).join(base_u, ["variable", entity], "left") \
@@ -104,7 +104,7 @@ def missingness_gee(df: DataFrame, cols: Sequence[str], phase: str = "phase", en
     part = other.groupBy("variable", phase).agg(
         F.sum((F.col("_u") - F.col("_u0")) ** 2 - F.col("_u0") ** 2).alias("_part"))
     terms = part.join(s0, "variable", "left").join(tot.select("variable", phase, "_pk"), ["variable", phase]) \
-                .join(per_var.select("variable", "_p0"), "variable")
+                .join(per_variable(per_var.select("variable", "_p0")), "variable")
     def logit(p):
         return F.log(F.try_divide(p, F.lit(1.0) - p))
 
