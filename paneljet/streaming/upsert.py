@@ -5,10 +5,12 @@ full rows of the person-days it touched, and reading the table keeps, per
 key, the row of the latest committed batch. Nothing already written is
 rewritten or removed, and a key can never appear twice in what is read.
 
-Arrived raw rows are kept as an append-only log, one folder per batch. For
-every affected
+Arrived raw rows are kept as an append-only log, one folder per batch,
+partitioned by study week (interval and week of study). For every affected
 person-day the daily signals are recomputed from all rows arrived so far,
-in their original order, so keep-first dedup stays exact across batches.
+in their original order, so keep-first dedup stays exact across batches; a
+batch reads back only the weeks it touched (a partition filter on the log),
+so its cost follows the days it changed, not the length of the history.
 A batch whose panel version is committed is skipped on restart; a batch
 interrupted half way reuses the raw rows it had already committed.
 """
@@ -39,6 +41,17 @@ PANEL_SIGNALS: dict[str, tuple[Callable[[DataFrame], DataFrame], tuple[str, ...]
 PANEL_COLUMNS = tuple(c for _, cols in PANEL_SIGNALS.values() for c in cols)
 
 
+# Partition column of the raw log: study interval and week of study in one text key.
+WEEK = "study_week"
+
+
+def study_week():
+    """'<interval>w<(day - 1) div 7>', e.g. 2022w0 for days 1-7; null when either key part is null
+    (those rows never reach a daily aggregate, so no batch needs to read them back)."""
+    week = F.floor((F.col("day_in_study") - 1) / 7).cast("int")
+    return F.concat(F.col("study_interval").cast("string"), F.lit("w"), week.cast("string"))
+
+
 class PanelUpsert:
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
@@ -50,18 +63,19 @@ class PanelUpsert:
     def _committed(self, kind: str, batch_id: int) -> str | None:
         return committed_attempt(self.spark, self._batch_dir(kind, batch_id))
 
-    def _log(self, table: str, upto: int) -> DataFrame | None:
+    def _log(self, table: str, upto: int, weeks: list[str]) -> DataFrame | None:
+        """Rows of batches 0..upto in the given study weeks; other weeks' files are never read."""
         paths = [p for b in range(upto + 1) if (p := self._committed(f"raw/{table}", b))]
         if not paths:
             return None
         rows = self.spark.read.option("basePath", f"{self.dir}/raw/{table}").parquet(*paths)
-        return rows.drop("batch", "attempt")
+        return rows.where(F.col(WEEK).isin(weeks)).drop("batch", "attempt", WEEK)
 
     def _append_raw(self, table: str, batch_id: int, rows: DataFrame) -> None:
         if self._committed(f"raw/{table}", batch_id):
             return
         path = f"{self._batch_dir(f'raw/{table}', batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(path)
+        rows.withColumn(WEEK, study_week()).write.mode("errorifexists").partitionBy(WEEK).parquet(path)
 
     def merge_batch(self, batch_id: int, arrived: dict[str, DataFrame]) -> None:
         """Merge one batch of raw rows (each frame carrying its ``_seq`` file order)."""
@@ -76,13 +90,15 @@ class PanelUpsert:
         if touched is None:
             return
         touched = touched.distinct()
-        spine_log = self._log(SPINE, batch_id)
+        # One value per (interval, week) touched: a few dozen at most, whatever the batch size.
+        weeks = [r[0] for r in touched.select(study_week()).distinct().collect()]
+        spine_log = self._log(SPINE, batch_id, weeks)
         if spine_log is None:
             return
         spine = spine_log.select(*KEY).where(keys_present(KEY)).join(touched, list(KEY), "left_semi").distinct()
         daily = []
         for table, (build, cols) in PANEL_SIGNALS.items():
-            log = self._log(table, batch_id)
+            log = self._log(table, batch_id, weeks)
             if log is None:
                 empty = self.spark.createDataFrame([], "id BIGINT, study_interval INT, day_in_study INT")
                 daily.append(empty.select(*KEY, *[F.lit(None).cast("double").alias(c) for c in cols]))
