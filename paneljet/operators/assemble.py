@@ -49,6 +49,16 @@ def join_spine(spine: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str
     return unique_by_key(out, keys) if check_unique else out
 
 
+def join_base_wins(base: DataFrame, right: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """Left-join ``right`` onto ``base`` by key; where both carry a column, the base's value is kept.
+
+    The right side's copies of shared columns are dropped before the join, so
+    no suffixed duplicates appear, and a repeated key fails the job.
+    """
+    overlap = (set(base.columns) & set(right.columns)) - set(keys)
+    return join_spine(base, [right.drop(*sorted(overlap))], keys)
+
+
 def subject_period_attrs(body: DataFrame, years: Sequence[int] = (2022, 2024)) -> DataFrame:
     """Wide body measures -> one row per (id, study_interval) with height_cm and weight_kg."""
     rows = F.array(*[

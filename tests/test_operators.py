@@ -199,3 +199,16 @@ def test_chi2_tail():
     x = 7.3
     assert chi2_upper_tail(x, 3) == pytest.approx(0.06293, abs=1e-4)
     assert chi2_upper_tail(0.0, 3) == 1.0
+
+
+def test_join_base_wins_keeps_base_columns_and_rejects_repeats(spark):
+    from paneljet.operators.assemble import join_base_wins
+
+    base = spark.createDataFrame([(1, 2022, 1, 5.0), (1, 2022, 2, None)], K3 + ", lh DOUBLE")
+    right = spark.createDataFrame([(1, 2022, 1, 9.0, 60.0), (1, 2022, 2, 7.0, None)], K3 + ", lh DOUBLE, hr DOUBLE")
+    out = {r["day_in_study"]: r for r in join_base_wins(base, right).collect()}
+    assert join_base_wins(base, right).columns == [*KEY, "lh", "hr"]
+    assert (out[1]["lh"], out[1]["hr"], out[2]["lh"]) == (5.0, 60.0, None)
+    repeated = right.unionByName(right.limit(1))
+    with pytest.raises(Exception, match="repeated key"):
+        join_base_wins(base, repeated).collect()
