@@ -4,16 +4,16 @@ conversion to the Parquet layout the jobs read.
 The study's exports are CSV. A scan reads every cell as text, trims the header
 names, turns missing-value tokens into null and casts each column to its
 declared type with ``try_cast`` (an unparseable cell becomes null rather than
-failing the job). CSV has no row index, so the file-order column ``_seq`` is a
-struct (file rank, split start, position inside the task): rows of one split
-are read in file order and splits of one file are ordered by their start, so
-the struct orders rows exactly as the files list them, and ``min_by`` /
+failing the job). CSV has no row index, so the file-order column ``_seq`` packs
+(file rank, split start, position inside the task) into one decimal: rows of
+one split are read in file order and splits of one file are ordered by their
+start, so the key orders rows exactly as the files list them, and ``min_by`` /
 ``min`` over it keep the first row wherever a key repeats.
 
 Jobs can run on CSV scans directly, but ``csv_to_parquet`` is the intended
 path: it writes each table once, sorted by ``_seq`` through a range-partitioned
 shuffle, so the Parquet files list rows in export order and later scans get
-the packed numeric order key, column pruning and pushed filters.
+a long order key, column pruning and pushed filters.
 """
 
 from __future__ import annotations
@@ -38,6 +38,29 @@ def _declared_types(ddl: str) -> dict[str, str]:
     return {f.split(" ")[0]: f.split(" ")[1] for f in ddl.split(", ")}
 
 
+# Digits of each part of the packed order key: row position < 10**12, split start < 10**14.
+_ROW_DIGITS, _BLOCK_DIGITS = 12, 14
+
+
+def file_order(file_rank, block_start, task_position):
+    """(file rank, split start, row position in the task) packed into one DECIMAL(38,0).
+
+    Rows of one split are contiguous and in file order inside a task, so the
+    low 33 bits of ``monotonically_increasing_id`` (the row's position in its
+    task) order them; splits of a file are ordered by their start offset. A
+    decimal buffer is updated in place, so ``min_by`` over this key stays a
+    hash aggregate.
+    """
+    def dec(c, digits):
+        return c.cast(f"decimal({digits},0)")
+
+    row = task_position.bitwiseAND(F.lit((1 << 33) - 1))
+    key = (dec(file_rank, 12) * F.lit(str(10 ** (_ROW_DIGITS + _BLOCK_DIGITS))).cast("decimal(27,0)")
+           + dec(block_start, _BLOCK_DIGITS) * F.lit(str(10 ** _ROW_DIGITS)).cast("decimal(13,0)")
+           + dec(row, _ROW_DIGITS))
+    return key.cast("decimal(38,0)")
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None = None,
              na_tokens: Iterable[str] = presets.CSV_NA_TOKENS) -> DataFrame:
     """Scan a headered CSV file or folder; columns keep the header's order and trimmed names.
@@ -68,8 +91,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
         text = F.when(~F.col(c).isin(tokens), F.col(c))
         cols.append((text.try_cast(types[c]) if c in types and types[c] != "STRING" else text).alias(c))
     cols += [F.lit(None).cast(t).alias(c) for c, t in types.items() if c not in header]
-    order = F.struct(F.col("_file_rank").alias("file"), F.col("_block").alias("block"), F.col("_pos").alias("row"))
-    out = scan.select(*cols, order.alias(ORDER))
+    out = scan.select(*cols, file_order(F.col("_file_rank"), F.col("_block"), F.col("_pos")).alias(ORDER))
     return out.select(*[c for c in types if c in out.columns], *[c for c in header if c not in types], ORDER) \
         if types else out
 
