@@ -117,3 +117,10 @@ def null_share(cols: list[str], double_cols: set[str]) -> Column:
     for f in flags[1:]:
         total = total + f
     return total / F.lit(float(len(cols)))
+
+
+def parse_number(c, to: str = "double") -> Column:
+    """Text to a number, null where unparseable. ``try_cast`` also reads Java-style type suffixes
+    (``1d``, ``2f``, ``3L``) as numbers; such cells are not numbers in a CSV export, so they are nulled."""
+    text = col(c)
+    return F.when(~text.rlike(r"[0-9.][dDfFlL]\s*$"), text).try_cast(to)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paneljet import presets
-from paneljet.functions.columns import nan_to_null
+from paneljet.functions.columns import nan_to_null, parse_number
 
 
 def normalise_missing_tokens(df: DataFrame, tokens=presets.NA_TOKENS) -> DataFrame:
@@ -35,5 +35,5 @@ def spine_rules():
 def coerce_numeric(df: DataFrame, cols) -> DataFrame:
     """Listed columns as doubles: unparseable text and NaN become null; absent columns are skipped."""
     present = set(df.columns)
-    out = {c: nan_to_null(F.col(c).try_cast("double")).alias(c) for c in cols if c in present}
+    out = {c: nan_to_null(parse_number(F.col(c).cast("string"))).alias(c) for c in cols if c in present}
     return df.select(*[out.get(c, F.col(c)) for c in df.columns])

@@ -3,12 +3,13 @@ conversion to the Parquet layout the jobs read.
 
 The study's exports are CSV. A scan reads every cell as text, trims the header
 names, turns missing-value tokens into null and casts each column to its
-declared type with ``try_cast`` (an unparseable cell becomes null rather than
-failing the job). CSV has no row index, so the file-order column ``_seq`` packs
-(file rank, split start, position inside the task) into one decimal: rows of
-one split are read in file order and splits of one file are ordered by their
-start, so the key orders rows exactly as the files list them, and ``min_by`` /
-``min`` over it keep the first row wherever a key repeats.
+declared type with ``try_cast`` (an unparseable cell, including a number with a
+Java type suffix such as ``1d``, becomes null rather than failing the job). CSV
+has no row index, so the file-order column ``_seq`` packs (file rank, split
+start, position inside the task) into one decimal: rows of one split are read
+in file order and splits of one file are ordered by their start, so the key
+orders rows exactly as the files list them, and ``min_by`` / ``min`` over it
+keep the first row wherever a key repeats.
 
 Jobs can run on CSV scans directly, but ``csv_to_parquet`` is the intended
 path: it writes each table once, sorted by ``_seq`` through a range-partitioned
@@ -24,12 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet import presets
+from paneljet.functions.columns import parse_number
 from paneljet.sources.schemas import SCHEMAS
 from paneljet.sources.sinks import write_parquet
 from paneljet.sources.tables import _normalise_path, broadcast_if_small, table_path
 from paneljet.spec import ORDER
 
 
+NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
 def csv_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.csv"
 
@@ -89,7 +94,13 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
     cols = []
     for c in header:
         text = F.when(~F.col(c).isin(tokens), F.col(c))
-        cols.append((text.try_cast(types[c]) if c in types and types[c] != "STRING" else text).alias(c))
+        if c not in types or types[c] == "STRING":
+            value = text
+        elif types[c] in NUMERIC_TYPES:
+            value = parse_number(text, types[c])
+        else:
+            value = text.try_cast(types[c])
+        cols.append(value.alias(c))
     cols += [F.lit(None).cast(t).alias(c) for c, t in types.items() if c not in header]
     out = scan.select(*cols, file_order(F.col("_file_rank"), F.col("_block"), F.col("_pos")).alias(ORDER))
     return out.select(*[c for c in types if c in out.columns], *[c for c in header if c not in types], ORDER) \

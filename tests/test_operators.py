@@ -212,3 +212,9 @@ def test_join_base_wins_keeps_base_columns_and_rejects_repeats(spark):
     repeated = right.unionByName(right.limit(1))
     with pytest.raises(Exception, match="repeated key"):
         join_base_wins(base, repeated).collect()
+
+
+def test_parse_number_rejects_type_suffixes(spark):
+    df = spark.createDataFrame([("1.5",), ("1d",), ("2F",), ("3L",), (" 4 ",), ("inf",), ("x",), (None,)], "t STRING")
+    got = [r[0] for r in df.select(C.parse_number("t")).collect()]
+    assert got == [1.5, None, None, None, 4.0, float("inf"), None, None]

@@ -20,6 +20,7 @@ def test_late_sync_merges_by_key_and_reads_only_touched_weeks(spark):
     base = (spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()).replace("file:", "")
     table = tempfile.mkdtemp(prefix="upsert-", dir=base if os.path.isdir(base) else None)
     up = PanelUpsert(spark, table)
+    # made-up diary days and heart-rate readings
     up.merge_batch(0, {
         "daily_survey": _spine(spark, [(1, 2022, 1, 0), (1, 2022, 20, 1), (2, 2024, 3, 2)]),
         "heart_rate": _hr(spark, [(1, 2022, 1, "08:00", 60.0, 0), (1, 2022, 20, "08:00", 70.0, 1),
