@@ -218,3 +218,12 @@ def test_parse_number_rejects_type_suffixes(spark):
     df = spark.createDataFrame([("1.5",), ("1d",), ("2F",), ("3L",), (" 4 ",), ("inf",), ("x",), (None,)], "t STRING")
     got = [r[0] for r in df.select(C.parse_number("t")).collect()]
     assert got == [1.5, None, None, None, 4.0, float("inf"), None, None]
+
+
+def test_finalize_select_columns_reports_missing_names(spark):
+    from paneljet.plans.finalize import select_columns
+
+    df = spark.createDataFrame([(1, 2022, 1, True, 2, 5.0, 6.0)],
+                               K3 + ", cycle_start_flag BOOLEAN, cramps__ord INT, lh DOUBLE, pdg DOUBLE")
+    out, missing = select_columns(df, ["lh", "hr_bpm"])
+    assert out.columns == [*KEY, "cycle_start_flag", "cramps__ord", "lh"] and missing == ["hr_bpm"]
