@@ -1,8 +1,9 @@
 """Daily heart rate and steps maintained as readings arrive (Structured Streaming).
 
-The stream keeps, in Spark's state store, the first-arrived reading of every
-(person-day, timestamp) with no watermark, so late syncs for old days are
-still deduplicated and counted. ``min_by(..., _seq)`` makes "first" exact even
+The stream keeps, in Spark's state store (RocksDB by default, since the state
+grows with the readings), the first-arrived reading of every (person-day,
+timestamp) with no watermark, so late syncs for old days are still
+deduplicated and counted. ``min_by(..., _seq)`` makes "first" exact even
 inside one micro-batch, with ``_seq`` = (file modification time, file path,
 row index): the order in which the file source hands out files.
 
@@ -118,9 +119,26 @@ def make_batch_writer(state_dir: str, signal: DailySignal):
     return write_batch
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disk, with changelog checkpoints.
+
+    The keep-first state holds one entry per (person-day, timestamp) ever seen,
+    so it grows with the readings, not with the days; the default store keeps
+    all of it on the JVM heap. A query records its store in its checkpoint, so
+    a restarted query keeps the store it started with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def run_daily_stream(spark: SparkSession, source_dir: str, state_dir: str, signal: DailySignal,
-                     max_files_per_trigger: int = 1) -> None:
+                     max_files_per_trigger: int = 1, rocksdb_state: bool = True) -> None:
     """Process every file now in ``source_dir`` that earlier runs did not, then stop."""
+    if rocksdb_state:
+        use_rocksdb_state(spark)
     first = first_readings_stream(spark, source_dir, signal, max_files_per_trigger)
     query = (first.writeStream.outputMode("update").foreachBatch(make_batch_writer(state_dir, signal))
              .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
