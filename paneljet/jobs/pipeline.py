@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paneljet.operators import missingness as M
 from paneljet.operators import profile as P
 from paneljet.operators import stats as ST
 from paneljet.plans.build import build_daily_panel as build
 from paneljet.plans.filter import filter_panel as filter_stage
 from paneljet.plans.pipeline import run_to
+from paneljet.plans.transform import plan_actions
 from paneljet.plans.transform import transform_panel as transform_stage
 from paneljet.sources import sinks
 from paneljet.sources.schemas import RAW_TABLES
@@ -57,8 +59,6 @@ def raw_to_final_panel(spark: SparkSession, root: str, run_dir: str | None = Non
 def post_transform_signs(spark: SparkSession, root: str) -> DataFrame:
     """Sign counts of every transformed column of v3: zeros and negatives are valid only for
     readings at or below 1, so they show how many logged values came from fractional inputs."""
-    from paneljet.plans.transform import plan_actions
-
     v3 = _run(spark, root, "post_transform_signs", "v3")["v3"]
     actions = [(c, a) for c, a, _ in plan_actions(v3) if a in ("log", "log1p")]
     meta = spark.createDataFrame(actions, "variable STRING, action STRING")
@@ -73,10 +73,8 @@ ROW_LABELS = ("id", "study_interval", "day_in_study", "is_weekend", "phase")
 
 def missing_matrix_ranked(spark: SparkSession, root: str) -> DataFrame:
     """Participant x variable missing shares of the filtered panel (v2), both axes ranked."""
-    from paneljet.operators.missingness import missing_matrix_ranked as ranked
-
     v2 = _run(spark, root, "missing_matrix_ranked", "v2")["v2"]
-    return ranked(v2, "id", [c for c in v2.columns if c not in ROW_LABELS])
+    return M.missing_matrix_ranked(v2, "id", [c for c in v2.columns if c not in ROW_LABELS])
 
 
 ANALYSIS_TABLES = ("daily_survey", "heart_rate", "glucose", "hrv_details", "steps", "resting_heart_rate",

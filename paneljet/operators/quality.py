@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paneljet import presets
+from paneljet.functions.columns import is_missing
 from paneljet.operators.dedup import keep_first, surplus_counts
+from paneljet.operators.missingness import double_columns
 from paneljet.spec import KEY, ORDER
 
 
@@ -72,9 +75,6 @@ def empty_row_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     values carries nothing into any daily aggregate, so the second count shows
     how much of a table is key-only padding.
     """
-    from paneljet.functions.columns import is_missing
-    from paneljet.operators.missingness import double_columns
-
     cols = [c for c in df.columns if c != ORDER]
     dbl = double_columns(df)
     values = [c for c in cols if c not in keys]
@@ -90,7 +90,7 @@ def empty_row_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
                             F.count_if(all_missing(values)).cast("bigint").alias("n_key_only_rows"))
 
 
-def merge_residue(df: DataFrame, stems: Sequence[str] = ("lh", "estrogen", "pdg")) -> DataFrame:
+def merge_residue(df: DataFrame, stems: Sequence[str] = presets.HORMONES) -> DataFrame:
     """Columns an outside merge left with ``_x`` / ``_y`` suffixes, and the zeros they hold.
 
     For panels imported from elsewhere: a suffixed column means two inputs
