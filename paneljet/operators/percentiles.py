@@ -10,7 +10,9 @@ Two strategies, both exact:
   distributed selection. Each target rank starts with the group's [min, max];
   every pass counts the values inside the current range in equal-width
   buckets (one aggregation; only buckets x targets rows reach the driver),
-  and the range shrinks to the bucket holding the rank. The target table
+  and the range shrinks to the bucket holding the rank. Groups that start
+  with few distinct values skip the passes: Spark's weighted ``percentile``
+  finishes them in one aggregation with a bounded buffer. The target table
   (a few rows per group) is built on the driver, so its size is known and it
   is broadcast only under the lookup size limit. Once a range holds at
   most ``final_distinct`` distinct values, a window over that slice alone
@@ -53,6 +55,34 @@ def _key(row, groups):
     return tuple(row[g] for g in groups)
 
 
+def _join_groups(left: DataFrame, right: DataFrame, groups: Sequence[str], size: int, how: str = "inner"):
+    """Join on the group keys with null equal to null (a null group is still a group)."""
+    r = right.select(*[F.col(g).alias(f"_g_{g}") for g in groups], *[c for c in right.columns if c not in groups])
+    cond = None
+    for g in groups:
+        c = left[g].eqNullSafe(r[f"_g_{g}"])
+        cond = c if cond is None else cond & c
+    return left.join(broadcast_if_small(r, size), cond, how).drop(*[f"_g_{g}" for g in groups])
+
+
+def _small_group_percentiles(counted, groups, value, probs, totals, final_distinct, gtypes) -> dict:
+    """Percentiles of groups with few distinct values and no infinities, in one aggregation.
+
+    Spark's weighted ``percentile`` holds a group's distinct values in its
+    buffer, which ``final_distinct`` bounds here; it interpolates at
+    p * (n - 1) exactly as the selection does.
+    """
+    small = [_key(t, groups) for t in totals if t["_nd"] <= final_distinct and t["_neg"] == 0 and t["_pos"] == 0]
+    if not small:
+        return {}
+    spark = counted.sparkSession
+    keys = spark.createDataFrame(small, ", ".join(f"{g} {gtypes[g]}" for g in groups))
+    size = sum(len(repr(k)) + 16 for k in small)
+    arr = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]), F.col("_w"))
+    rows = _join_groups(counted, keys, groups, size, "left_semi").groupBy(*groups).agg(arr.alias("_p"))
+    return {_key(r, groups): [float(x) for x in r["_p"]] for r in rows.collect()}
+
+
 def column_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
                        names: Sequence[str] | None = None, buckets: int = 1024, final_distinct: int = 100000,
                        max_passes: int = 16) -> DataFrame:
@@ -72,10 +102,15 @@ def column_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs:
         schema = ", ".join([f"{g} {t}" for g, t in df.select(*groups).dtypes] + [f"{n} DOUBLE" for n in names])
         return spark.createDataFrame([], schema)
 
+    gtypes = dict(df.select(*groups).dtypes)
+    direct = _small_group_percentiles(counted, groups, value, probs, totals, final_distinct, gtypes)
+
     # Target ranks (0-based) per group: floor and ceil of each interpolation position.
     state = {}
     for t in totals:
         k = _key(t, groups)
+        if k in direct:
+            continue
         for p in probs:
             pos = p * (t["_n"] - 1)
             for r in {math.floor(pos), math.ceil(pos)}:
@@ -88,7 +123,6 @@ def column_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs:
 
     def targets_df(items):
         rows = [(*k, r, s["lo"], s["hi"], s["below"]) for (k, r), s in items]
-        gtypes = dict(df.select(*groups).dtypes)
         schema = ", ".join([f"{g} {gtypes[g]}" for g in groups] + ["_r BIGINT", "_a DOUBLE", "_b DOUBLE",
                                                                    "_below BIGINT"])
         return spark.createDataFrame(rows, schema)
@@ -99,7 +133,7 @@ def column_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs:
         if not open_items:
             break
         tg = targets_df(open_items)
-        inside = counted.join(broadcast_if_small(tg, _size(open_items)), groups) \
+        inside = _join_groups(counted, tg, groups, _size(open_items)) \
             .where((v >= F.col("_a")) & (v <= F.col("_b")))
         width = (F.col("_b") - F.col("_a")) / F.lit(float(buckets))
         bucket = F.least(F.floor((v - F.col("_a")) / width).cast("int"), F.lit(buckets - 1))
@@ -122,7 +156,7 @@ def column_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs:
     rest = [(key, s) for key, s in state.items() if s["value"] is None]
     if rest:
         tg = targets_df(rest)
-        inside = counted.join(broadcast_if_small(tg, _size(rest)), groups) \
+        inside = _join_groups(counted, tg, groups, _size(rest)) \
             .where((v >= F.col("_a")) & (v <= F.col("_b")))
         w = Window.partitionBy(*groups, "_r").orderBy(v).rowsBetween(Window.unboundedPreceding, 0)
         ranked = inside.withColumn("_cum", F.col("_below") + F.sum("_w").over(w))
@@ -133,6 +167,9 @@ def column_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs:
     out = []
     for t in totals:
         k = _key(t, groups)
+        if k in direct:
+            out.append((*k, *direct[k]))
+            continue
         vals = []
         for p in probs:
             pos = p * (t["_n"] - 1)
@@ -140,6 +177,5 @@ def column_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs:
             frac = pos - math.floor(pos)
             vals.append(float(lo if frac == 0 or lo == hi else lo + frac * (hi - lo)))
         out.append((*k, *vals))
-    gtypes = dict(df.select(*groups).dtypes)
     schema = ", ".join([f"{g} {gtypes[g]}" for g in groups] + [f"{n} DOUBLE" for n in names])
     return spark.createDataFrame(out, schema)

@@ -124,3 +124,22 @@ def test_column_percentiles_exact_with_refinement_and_infinities(spark):
     fb = np.sort(b[np.isfinite(b)])
     assert got["b"]["p00"] == float("-inf") and got["b"]["p100"] == float("inf")
     assert got["b"]["p50"] == pytest.approx(float(np.quantile(np.concatenate([[-np.inf], fb, [np.inf]]), 0.5)))
+
+
+def test_column_percentiles_small_groups_match_selection_path(spark):
+    from paneljet.operators.percentiles import column_percentiles
+
+    rng = np.random.default_rng(5)
+    c = rng.normal(size=400).round(2)          # repeated values, few distinct
+    d = np.array([7.0])                        # a single value
+    df = spark.createDataFrame([("c", float(x)) for x in c] + [("d", 7.0)] + [(None, 1.0), (None, 3.0)],
+                               "g STRING, v DOUBLE")
+    probs = [0.0, 0.1, 0.5, 0.95, 1.0]
+    fast = {r["g"]: list(r)[1:] for r in column_percentiles(df, ["g"], "v", probs).collect()}
+    slow = {r["g"]: list(r)[1:] for r in column_percentiles(df, ["g"], "v", probs, buckets=4,
+                                                            final_distinct=0).collect()}
+    assert fast["c"] == pytest.approx(np.quantile(c, probs).tolist(), rel=1e-12)
+    assert fast["d"] == [7.0] * len(probs)
+    assert fast["c"] == pytest.approx(slow["c"], rel=1e-12) and fast["d"] == slow["d"]
+    assert set(fast) == {"c", "d", None} and fast[None] == pytest.approx(slow[None], rel=1e-12)
+    assert fast[None] == pytest.approx([1.0, 1.2, 2.0, 2.9, 3.0])
