@@ -124,14 +124,19 @@ def vif(spark: SparkSession, root: str, intercept: bool = False) -> DataFrame:
 
 
 def log_candidates(spark: SparkSession, root: str, min_n: int = 20, min_abs_skew: float = 2.0,
-                   bins: int = 40) -> DataFrame:
-    """Variables with n >= min_n and |skew| > min_abs_skew, with a histogram of finite log1p values."""
+                   bins: int = 40, skewed_only: bool = True) -> DataFrame:
+    """Variables with n >= min_n and |skew| > min_abs_skew, with a histogram of finite log1p values.
+
+    ``skewed_only=False`` keeps every variable with enough values (and a spread), so
+    the log histograms of unskewed variables can be compared too.
+    """
     from paneljet.jobs.profiles import DAILY_VARIABLES, daily_variables_panel
 
     long = P.long_values(daily_variables_panel(spark, root), DAILY_VARIABLES)
     shape = long.groupBy("variable").agg(F.count("value").alias("n"), F.skewness("value").alias("skewness"),
                                          F.stddev_pop("value").alias("_sd"))
-    cand = shape.where((F.col("n") >= min_n) & (F.col("_sd") > 0) & (F.abs("skewness") > min_abs_skew))
+    skewed = (F.abs("skewness") > min_abs_skew) if skewed_only else F.lit(True)
+    cand = shape.where((F.col("n") >= min_n) & (F.col("_sd") > 0) & skewed)
     logged = long.join(P.per_variable(cand.select("variable")), "variable", "left_semi") \
         .where(F.col("value") > -1).select("variable", F.log1p("value").alias("value"))
     logged = logged.where(~F.isnan("value") & (F.abs("value") != F.lit(float("inf"))))

@@ -129,3 +129,12 @@ def test_coerce_numeric_and_row_completeness(spark):
         (round(1 / 3, 6), True, False), (round(1 / 3, 6), True, False), (1.0, False, False)]
     full = row_completeness(spark.createDataFrame([("a", 1.0)], "a STRING, c DOUBLE"), ["a", "c"]).collect()[0]
     assert full["all_present"] and full["row_share"] == 0.0
+
+
+def test_log_candidates_histograms_cover_every_logged_value(spark, sf001):
+    skewed = PJ.log_candidates(spark, sf001).toPandas()
+    every = PJ.log_candidates(spark, sf001, skewed_only=False).toPandas()
+    assert set(skewed["variable"]) <= set(every["variable"]) and len(every) > 0
+    for _, g in every.groupby("variable"):
+        assert len(g) == 40 and g["count"].sum() == g["n_log"].iloc[0]
+    assert (skewed.drop_duplicates("variable")["skewness"].abs() > 2.0).all()
