@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -83,10 +83,22 @@ def committed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     return None
 
 
-def write_quarantine(df: DataFrame, rules: dict, path: str) -> str:
-    """Rows failing any named rule, one output row per (row, failed rule), partitioned by rule."""
+def write_quarantine(df: DataFrame, rules: dict, path: str, examples_per_rule: int | None = None,
+                     order: str = "_seq") -> str:
+    """Rows failing any named rule, one output row per (row, failed rule), partitioned by rule.
+
+    With ``examples_per_rule`` only the first rows in ``order`` of each rule are
+    written, as examples to inspect. That ``row_number() <= n`` filter is planned
+    as a window group limit: every map task keeps its own first n per rule
+    before the shuffle, so a rule that matches a third of the rows still sends
+    at most n rows per task.
+    """
     names = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()])
     tagged = df.withColumn("failed_rule", F.explode(F.array_compact(names)))
+    if examples_per_rule is not None:
+        first = Window.partitionBy("failed_rule").orderBy(order)
+        tagged = tagged.withColumn("_example", F.row_number().over(first)) \
+            .where(F.col("_example") <= examples_per_rule).drop("_example")
     return write_parquet(tagged, path, ["failed_rule"])
 
 

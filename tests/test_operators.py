@@ -227,3 +227,20 @@ def test_finalize_select_columns_reports_missing_names(spark):
                                K3 + ", cycle_start_flag BOOLEAN, cramps__ord INT, lh DOUBLE, pdg DOUBLE")
     out, missing = select_columns(df, ["lh", "hr_bpm"])
     assert out.columns == [*KEY, "cycle_start_flag", "cramps__ord", "lh"] and missing == ["hr_bpm"]
+
+
+def test_quarantine_examples_keep_first_rows_per_rule(spark):
+    import os
+    import tempfile
+
+    from paneljet.sources.sinks import write_quarantine
+
+    base = (spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()).replace("file:", "")
+    out = os.path.join(tempfile.mkdtemp(prefix="quarantine-", dir=base if os.path.isdir(base) else None), "q")
+    df = rows(spark, "id BIGINT, bpm DOUBLE", [(1, 250.0), (2, 10.0), (3, 260.0), (4, -5.0), (5, 270.0)])
+    rules = {"high": F.col("bpm") > 230, "low": F.col("bpm") < 30, "negative": F.col("bpm") < 0}
+    write_quarantine(df, rules, out, examples_per_rule=2)
+    got = spark.read.parquet(out)
+    by_rule = {r["failed_rule"]: sorted(x["id"] for x in got.where(F.col("failed_rule") == r["failed_rule"]).collect())
+               for r in got.select("failed_rule").distinct().collect()}
+    assert by_rule == {"high": [1, 3], "low": [2, 4], "negative": [4]}
