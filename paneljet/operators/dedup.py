@@ -41,27 +41,37 @@ def drop_exact_duplicates(df: DataFrame, order: str = ORDER) -> DataFrame:
 def surplus_counts(df: DataFrame, grains: dict[str, Sequence[str] | None]) -> DataFrame:
     """Rows minus distinct rows at each grain, in one row.
 
-    Grains must be nested (each a subset of the previous one), which lets each
-    level aggregate the previous level's distinct rows instead of the raw table.
-    A grain of None gives a null count. Nulls compare equal; so does NaN.
+    Grains must be nested (each a subset of the previous one). One chain of
+    aggregations serves them all: the finest grain counts rows per group, and
+    each coarser grain sums those counts and counts the finer groups inside
+    it, so the table is scanned once and each grain shuffles only the previous
+    grain's groups. A grain of None gives a null count. Nulls compare equal;
+    so does NaN.
     """
     data = df.select(*[c for c in df.columns if c != ORDER])
-    n_rows = data.groupBy().agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_rows").alias("metric"), "v")
-    parts = [n_rows]
-    level = data
-    for name, cols in grains.items():
-        if cols is None:
-            continue
-        level = level.groupBy(*cols).agg(F.sum(F.lit(1)).alias("_n")) if level is data else \
-            level.groupBy(*cols).agg(F.sum("_n").alias("_n"))
-        parts.append(level.groupBy().agg(F.count(F.lit(1)).alias("v")).select(F.lit(name).alias("metric"), "v"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    total = F.max(F.when(F.col("metric") == "n_rows", F.col("v")))
-    aggs = [total.alias("n_rows")]
-    for name, cols in grains.items():
-        distinct = F.max(F.when(F.col("metric") == name, F.col("v")))
-        aggs.append((total - distinct).cast("bigint").alias(name) if cols is not None
-                    else F.lit(None).cast("bigint").alias(name))
-    return out.groupBy().agg(*aggs)
+    active = [(name, list(cols)) for name, cols in grains.items() if cols is not None]
+    if not active:
+        level = data.groupBy().agg(F.count(F.lit(1)).alias("_rows"))
+    else:
+        level = None
+        for i, (_, cols) in enumerate(active):
+            if level is None:
+                level = data.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+            else:
+                level = level.groupBy(*cols).agg(F.sum("_rows").alias("_rows"),
+                                                 *[F.sum(f"_d{j}").alias(f"_d{j}") for j in range(i - 1)],
+                                                 F.count(F.lit(1)).alias(f"_d{i - 1}"))
+        last = len(active) - 1
+        level = level.groupBy().agg(F.sum("_rows").alias("_rows"),
+                                    *[F.sum(f"_d{j}").alias(f"_d{j}") for j in range(last)],
+                                    F.count(F.lit(1)).alias(f"_d{last}"))
+    index = {name: i for i, (name, _) in enumerate(active)}
+    total = F.coalesce(F.col("_rows"), F.lit(0))
+    out = [total.cast("bigint").alias("n_rows")]
+    for name in grains:
+        if name in index:
+            distinct = F.coalesce(F.col(f"_d{index[name]}"), F.lit(0))
+            out.append((total - distinct).cast("bigint").alias(name))
+        else:
+            out.append(F.lit(None).cast("bigint").alias(name))
+    return level.select(*out)
