@@ -67,15 +67,16 @@ def file_order(file_rank, block_start, task_position):
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None,
-             na_tokens: Iterable[str] = presets.CSV_NA_TOKENS) -> DataFrame:
+             na_tokens: Iterable[str] = presets.CSV_NA_TOKENS, multiline: bool = False) -> DataFrame:
     """Scan a headered CSV file or folder; columns keep the header's order and trimmed names.
 
     With ``schema`` (DDL), listed columns are cast to their types and columns
     the header lacks are added as nulls; without it every column stays text.
-    A missing path fails the job.
+    ``multiline`` reads quoted fields that hold line breaks; each file is then
+    read whole by one task. A missing path fails the job.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-           .option("mode", "PERMISSIVE").csv(path))
+           .option("mode", "PERMISSIVE").option("multiLine", multiline).csv(path))
     header = [c.strip() for c in raw.columns]
     files = sorted(raw.inputFiles())
     scan = raw.select(

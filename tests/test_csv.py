@@ -101,3 +101,13 @@ def test_sink_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     assert set(SCHEMAS) >= {"heart_rate", "daily_survey"}
     assert back.where(F.col("status").isNull()).count() == 1
+
+
+def test_multiline_fields(spark, scratch):
+    path = os.path.join(scratch, "notes.csv")
+    with open(path, "w") as f:
+        # made-up free-text labels, one holding a line break
+        f.write('id,label\n1,"first line\nsecond line"\n2,plain\n1,again\n')
+    df = C.read_csv(spark, path, "id BIGINT, label STRING", multiline=True)
+    got = [(r["id"], r["label"]) for r in df.orderBy("_seq").collect()]
+    assert got == [(1, "first line\nsecond line"), (2, "plain"), (1, "again")]
