@@ -12,15 +12,17 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.llm.tables import documents
+from paneljet.llm.words import by_bytes
 from paneljet.sources.sinks import fresh_dir, shared_dir
 
 END_ID = 2
@@ -33,11 +35,12 @@ FILE_OPTIONS = {
     "parquet.page.row.count.limit": "2000",
 }
 
-# The characters with the Unicode property White_Space. A token never runs on from another character into one of them.
+# The characters with the Unicode property White_Space.
 _SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# White space, marks, then letters and digits. Every token ends where a letter or digit meets a mark, or any character meets white space.
+_PIECE = re.compile(f"[{_SPACE}]*(?:[^\\w{_SPACE}]|_)*[^\\W_]+|[{_SPACE}]*(?:[^\\w{_SPACE}]|_)+|[{_SPACE}]+")
 # Encoded pieces that a worker remembers, and the longest piece among them.
-_KNOWN_PIECES, _LONGEST_KNOWN = 400_000, 40
+_KNOWN_PIECES, _LONGEST_KNOWN = 600_000, 40
 
 
 class _Encoder:
@@ -51,38 +54,38 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, text: str) -> bytes:
-        pieces = _PIECE.findall(text)
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers."""
+        texts = [_PIECE.findall(t) for t in texts]
         known = self.known
-        new = [p for p in set(pieces) if p not in known]
-        ids = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        new = list(set().union(*texts) - known.keys())
+        ids = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         known.update(zip(new, ids))
-        out = b"".join(map(known.__getitem__, pieces))
-        for piece in new:
-            if len(piece) > _LONGEST_KNOWN:
+        out = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
+        room = _KNOWN_PIECES - len(known) + len(new)
+        for i, piece in enumerate(new):
+            if i >= room or len(piece) > _LONGEST_KNOWN:
                 del known[piece]
-        if len(known) > _KNOWN_PIECES:
-            known.clear()
         return out
 
 
-def _encode(vocabulary: str, end_id: int):
-    end = np.array([end_id], "<u4").tobytes()
-
+def _encode(shared: Broadcast, end_id: int):
+    """``shared`` holds the vocabulary; a worker process keeps its encoder there from one task to the next."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = _Encoder(vocabulary), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for row in range(0, batch.num_rows, 200):
-                some = batch.slice(row, 200)
-                ids = [encoder(text or "") + end for text in some.column("text").to_pylist()]
-                counts = np.array([len(x) // 4 for x in ids], np.int64)
-                ends = np.cumsum(counts)
-                yield pa.RecordBatch.from_arrays([
-                    some.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(start + ends - counts),
-                    pa.array(counts), pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)),
-                                                               pa.array(np.frombuffer(b"".join(ids), np.int32)))],
-                    ["doc_id", "part", "start_in_part", "n_tokens", "ids"])
-                start += int(ends[-1])
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = _Encoder(held["vocabulary"])
+        part, start, end = TaskContext.get().partitionId(), 0, array("I", [end_id]).tobytes()
+        for some in (rows for b in batches for rows in by_bytes(b)):
+            ids = [x + end for x in held["encoder"]([t or "" for t in some.column("text").to_pylist()])]
+            counts = np.array([len(x) // 4 for x in ids], np.int64)
+            ends = np.cumsum(counts)
+            yield pa.RecordBatch.from_arrays([
+                some.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(start + ends - counts),
+                pa.array(counts), pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)),
+                                                           pa.array(np.frombuffer(b"".join(ids), np.int32)))],
+                ["doc_id", "part", "start_in_part", "n_tokens", "ids"])
+            start += int(ends[-1])
 
     return run
 
@@ -99,15 +102,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ``ids``. Null and empty texts are written as the end id alone; a null doc_id
     comes first; rows that repeat a doc_id follow each other in order of their
     texts. ``tokenizer_file`` is a JSON file of the tokenizers library, with a
-    pre-tokenizer that starts a new token at white space.
+    pre-tokenizer that separates words, marks and white space.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        vocabulary = f.read()
+        shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": f.read()})
     ids = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     if sort:
         docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encoded = docs.mapInArrow(_encode(vocabulary, end_id), f"doc_id {ids}, part INT, start_in_part BIGINT, n_tokens BIGINT, ids ARRAY<INT>")
+    encoded = docs.mapInArrow(_encode(shared, end_id), f"doc_id {ids}, part INT, start_in_part BIGINT, n_tokens BIGINT, ids ARRAY<INT>")
     encoded.write.options(**FILE_OPTIONS).parquet(path)
     return path
 
