@@ -24,7 +24,7 @@ from paneljet.llm.labels import fold
 from paneljet.llm.tables import documents, stored
 from paneljet.llm.words import LOWER_ASCII, NON_SPACE, by_bytes, utf8_bytes, words
 
-ORDER = 4
+ORDER = 5
 BLOCK_CHARS = 1 << 25
 # Closes every text; never part of UTF-8. It also fills contexts before a text's first byte.
 END = 0xFF
@@ -129,13 +129,13 @@ def _sum_up(order: int, ids: pa.DataType):
         out = []
         for batch in (part for b in table.to_batches() for part in by_bytes(b)):
             grams, bounds = byte_grams(batch.column("text"), order)
-            score = np.add.reduceat(log_of[grams], bounds[:-1])
+            score = np.add.reduceat(log_of[grams], bounds[:-1], dtype=float)
             keys, bounds = _word_keys(batch.column("text"))
             counts = count_of[keys >> np.uint64(1)]
             out.append(pa.table({
                 "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": np.diff(bounds),
                 "n_known": np.add.reduceat(counts > 0, bounds[:-1], dtype=np.int64),
-                "known_log": np.add.reduceat(np.log10(counts + 0.1), bounds[:-1]), "score": score}))
+                "known_log": np.add.reduceat(np.log10(counts.astype(float) + 0.1), bounds[:-1]), "score": score}))
         return pa.concat_tables(out) if out else pa.table({
             "doc_id": pa.array([], ids), "held_out": pa.array([], pa.bool_()), "n_tokens": pa.array([], pa.int64()),
             "n_known": pa.array([], pa.int64()), "known_log": pa.array([], pa.float64()), "score": pa.array([], pa.float64())})
@@ -143,46 +143,72 @@ def _sum_up(order: int, ids: pa.DataType):
     return run
 
 
-def gram_logs(grams: DataFrame, order: int) -> DataFrame:
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted key in sorted ``keys``, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def predict(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray, order: int) -> np.ndarray:
     """log10 probability of the last byte of each gram after the bytes before it.
 
-    ``grams`` holds distinct grams of ``order`` + 1 bytes as ``key`` and their
-    training count ``n``, which may be 0.
+    ``counts`` are training counts, 0 for grams that training texts lack.
+    ``grams`` must hold all grams that end in the same context bytes; ``pairs``
+    counts every pair of bytes in the training texts.
     """
-    def tail(column, n_bytes):
-        return F.col(column).bitwiseAND(F.lit((1 << 8 * n_bytes) - 1))
-
-    levels = [grams.where("n > 0").select(F.col("key").alias("gram"), "n")]
-    for size in range(order, 0, -1):
-        levels.append(levels[-1].groupBy(tail("gram", size).alias("gram")).agg(F.sum("n").alias("n")))
-    levels = [stored(level, "trie") for level in levels]
-
-    state = grams.select("key", F.lit(0.0).alias("log"), F.lit(False).alias("found"), F.lit(0).cast("bigint").alias("gone"),
-                         F.lit(0).cast("bigint").alias("gone_bytes"))
-    for size, level, shorter in zip(range(order + 1, 0, -1), levels, [*levels[1:], None]):
-        context = F.shiftright("gram", 8).alias("context")
-        if shorter is not None:  # counts, one order down, of the bytes that followed a context
-            below = level.select("gram", "n", tail("gram", size - 1).alias("short")).join(
-                shorter.select(F.col("gram").alias("short"), F.col("n").alias("below")), "short")
-        else:
-            below = level.withColumn("below", F.lit(0).cast("bigint"))
-        contexts = below.groupBy(context).agg(F.sum("n").alias("all"), F.count("*").alias("bytes"), F.sum("below").alias("below"))
-        state = state.withColumn("gram", tail("key", size)).withColumn("context", F.shiftright("gram", 8)) \
-            .join(level, "gram", "left").join(contexts, "context", "left")
-        left = F.col("all") - F.col("gone") + F.col("bytes") - F.col("gone_bytes")
-        open_ = ~F.col("found") & (left > 0)
-        state = state.select(
-            "key",
-            F.when(open_ & F.col("n").isNotNull(), F.col("log") + F.log10(F.col("n") / left))
-            .when(open_, F.col("log") + F.log10((F.col("bytes") - F.col("gone_bytes")) / left)).otherwise(F.col("log")).alias("log"),
-            (F.col("found") | F.col("n").isNotNull()).alias("found"),
-            F.coalesce("below", "gone").alias("gone"), F.coalesce("bytes", "gone_bytes").alias("gone_bytes"))
-    new_byte = F.when(F.col("found"), 0.0).otherwise(F.log10(256 - F.col("gone_bytes")))
-    return state.select("key", (F.col("log") - new_byte).alias("value"))
+    def tail(keys, n_bytes):
+        return keys & np.uint64((1 << 8 * n_bytes) - 1)
+
+    levels = {order + 1: _tallied(grams[counts > 0], counts[counts > 0])}
+    for size in range(order, 2, -1):
+        levels[size] = _tallied(tail(levels[size + 1][0], size), levels[size + 1][1])
+    seen = np.flatnonzero(pairs)
+    levels[2] = seen.astype(np.uint64), pairs[seen]
+    levels[1] = _tallied(tail(levels[2][0], 1), levels[2][1])
+
+    log, found = np.zeros(len(grams)), np.zeros(len(grams), bool)
+    gone, gone_bytes = np.zeros(len(grams), np.int64), np.zeros(len(grams), np.int64)
+    for size in range(order + 1, 0, -1):
+        own, n = levels[size]
+        if not len(own):
+            continue
+        contexts, starts = np.unique(own >> np.uint64(8), return_index=True)
+        total, different = np.add.reduceat(n, starts), np.diff(np.append(starts, len(own)))
+        shorter = np.add.reduceat(levels[size - 1][1][_find(levels[size - 1][0], tail(own, size - 1))[0]], starts) if size > 1 else total
+        at, known = _find(contexts, tail(grams, size) >> np.uint64(8))
+        place, follows = _find(own, tail(grams, size))
+        left = total[at] - gone + different[at] - gone_bytes
+        open_ = known & ~found & (left > 0)
+        share = np.where(follows, n[place], different[at] - gone_bytes)
+        log[open_] += np.log10(share[open_] / left[open_])
+        found |= follows
+        gone, gone_bytes = np.where(known, shorter[at], gone), np.where(known, different[at], gone_bytes)
+    return np.where(found, log, log - np.log10(np.maximum(1, 256 - gone_bytes)))
+
+
+def gram_logs(grams: DataFrame, order: int) -> DataFrame:
+    """Add to distinct grams (``key``) with training counts (``n``) the log10 probability ``value`` of their last byte.
+
+    Grams are grouped by their last two context bytes: all longer contexts of a
+    byte are in its group. What shorter ones need is a table of byte pairs, of at
+    most 65,536 rows.
+    """
+    counted = grams.where("n > 0").groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(1 << 16, np.int64)
+    pairs[counted["pair"].to_numpy()] = counted["n"].to_numpy()
+
+    def run(table: pa.Table) -> pa.Table:
+        keys, n = table["key"].to_numpy(), table["n"].to_numpy()
+        return pa.table({"key": keys, "value": predict(keys.view(np.uint64), n, pairs, order).astype(np.float32)})
+
+    context = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    return grams.select("key", "n", context.alias("context")).groupBy("context").applyInArrow(run, "key BIGINT, value FLOAT")
 
 
 def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
-    """Score every text by a model of the texts where ``held_out`` is false.
+    """Score every text by a model of the texts where ``held_out`` is false. ``order`` is 2 to 6.
 
     Returns, for each row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens``
     (words and one end), ``n_known`` (those that training texts hold),
@@ -204,7 +230,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
     tokens, different = asked.where("kind = 1 AND first").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
 
     logs = stored(gram_logs(asked.where("kind = 0 AND first").select("key", F.col("total").alias("n")), order), "gram-logs")
-    values = asked.where("kind = 1").select("block", "kind", "key", F.col("total").cast("double").alias("value")).unionByName(
+    values = asked.where("kind = 1").select("block", "kind", "key", F.col("total").cast("float").alias("value")).unionByName(
         asked.where("kind = 0").select("block", "kind", "key").join(logs, "key"))
     kind = pa.int64() if ids == "bigint" else pa.string()
     scored = docs.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(_sum_up(order, kind), f"doc_id {ids}, {SCORES}")

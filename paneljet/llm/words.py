@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes worked on at a time: keeps temporary arrays of a task to some tens of MB.
-SLICE_BYTES = 1 << 21
-BATCH_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 1 << 21
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
