@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ _SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(
 # White space, marks, then letters and digits. Every token ends where a letter or digit meets a mark, or any character meets white space.
 _PIECE = re.compile(f"[{_SPACE}]*(?:[^\\w{_SPACE}]|_)*[^\\W_]+|[{_SPACE}]*(?:[^\\w{_SPACE}]|_)+|[{_SPACE}]+")
 # Encoded pieces that a worker remembers, and the longest piece among them.
-_KNOWN_PIECES, _LONGEST_KNOWN = 600_000, 40
+_KNOWN_PIECES, _LONGEST_KNOWN = 500_000, 40
 
 
 class _Encoder:
@@ -58,7 +59,7 @@ class _Encoder:
         """Ids of each text as little-endian 32-bit integers."""
         texts = [_PIECE.findall(t) for t in texts]
         known = self.known
-        new = list(set().union(*texts) - known.keys())
+        new = list(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
         ids = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         known.update(zip(new, ids))
         out = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
