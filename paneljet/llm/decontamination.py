@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paneljet.llm.tables import documents, stored, without
+from paneljet.llm.tables import documents, stored, texts, without
 from paneljet.llm.words import ALPHANUMERIC, Words, by_bytes, grams, words
 
 GRAM = 5
@@ -107,7 +107,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     with equal texts are all named; an item without an id marks words but is not
     named.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = texts(docs)
     ids = docs.schema["doc_id"].dataType.simpleString()
     benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     windows = stored(benchmark.mapInArrow(_benchmark_windows(window, gram), "item_id STRING, window BIGINT, length INT, spot BIGINT"),

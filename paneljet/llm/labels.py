@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.llm.words import slices
+from paneljet.llm.tables import texts
 from paneljet.sources.tables import broadcast_if_small
 
 # Largest label table, in bytes, sent to every executor; beyond it the join is shuffled.
@@ -30,7 +31,7 @@ def fold(column: str, folds: int) -> Column:
 def with_labels(docs: DataFrame, labels: DataFrame, n_labels: int, how: str = "inner") -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of documents; an id labelled more than once has its smallest label."""
     labels = labels.groupBy("doc_id").agg(F.min("label").alias("label"))
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = texts(docs)
     return docs.join(broadcast_if_small(labels, 16 * n_labels, BROADCAST_LABELS), "doc_id", how)
 
 
@@ -41,8 +42,8 @@ def sampled(rows: DataFrame, share: float) -> DataFrame:
 
 def text_score(score: Callable[[pa.Array], np.ndarray], text: str = "text") -> Column:
     """A model's score of each text, as a column."""
-    def run(texts: pa.Array) -> pa.Array:
-        parts = [score(texts[rows]) for rows in slices(texts)]
+    def run(column: pa.Array) -> pa.Array:
+        parts = [score(column[rows]) for rows in slices(column)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return F.arrow_udf(run, "double")(F.col(text).cast("string"))
@@ -50,5 +51,5 @@ def text_score(score: Callable[[pa.Array], np.ndarray], text: str = "text") -> C
 
 def scored_by_fold(docs: DataFrame, score: Column, held_out: Column, least: float) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from ``least`` on) of each document."""
-    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")) \
+    return texts(docs).select("doc_id", held_out.alias("held_out"), score.alias("score")) \
         .withColumn("predicted", (F.col("score") >= least).cast("int"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paneljet.llm.labels import fold
-from paneljet.llm.tables import documents, stored
+from paneljet.llm.tables import documents, stored, texts
 from paneljet.llm.words import LOWER_ASCII, NON_SPACE, by_bytes, utf8_bytes, words
 
 ORDER = 5
@@ -35,12 +35,12 @@ _SPACE_OR_FOLDED = np.where(NON_SPACE > 0, LOWER_ASCII, 32).astype(np.uint8)
 SCORES = ("held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, known_log DOUBLE, score DOUBLE")
 
 
-def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+def byte_grams(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each byte with the ``order`` bytes before it, packed into an integer, and each text's first position.
 
     A text reads as its lower-cased words, each followed by one space, and the end mark.
     """
-    data, bounds = utf8_bytes(pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(""), *_BREAK))
+    data, bounds = utf8_bytes(pc.binary_join_element_wise(column.cast(pa.large_string()).fill_null(""), *_BREAK))
     inside = NON_SPACE[data] > 0
     keep = inside.copy()
     keep[1:] |= inside[:-1]
@@ -60,9 +60,9 @@ def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the words of each text, its end among them."""
-    found = words(texts)
+    found = words(column)
     keys = np.insert(found.hashes, found.bounds[1:], _END_WORD)
     return keys, found.bounds + np.arange(len(found.bounds))
 
@@ -220,7 +220,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
     count and are scored each. Without training texts every byte is equally likely.
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), held_out.alias("held_out"))
+    docs = texts(docs, held_out.alias("held_out")).fillna("", "text")
     blocks = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.llm.notices import NOTICES
-from paneljet.llm.tables import documents
+from paneljet.llm.tables import documents, texts
 from paneljet.llm.words import ALPHANUMERIC, by_bytes, grams, words
 
 SHINGLE = 5
@@ -119,7 +119,7 @@ def scan_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] = NOTICES,
     ``text`` only; null and empty texts have no rows, and repeated rows are
     reported each.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = texts(docs)
     ids = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(_scan(list(notices), shingle, least), f"doc_id {ids}, {FOUND}")
 

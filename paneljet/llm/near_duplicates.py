@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.llm.components import components
-from paneljet.llm.tables import BROADCAST_IDS, documents, stored, without
+from paneljet.llm.tables import BROADCAST_IDS, documents, stored, texts, without
 from paneljet.llm.words import Words, by_bytes, mix, shingles, words
 from paneljet.sources.tables import broadcast_if_small
 
@@ -39,9 +39,9 @@ _SEEDS = np.random.default_rng(20).integers(1, 1 << 32, (SAMPLES, 2), np.uint32)
 SIGNATURES = "doc_id BIGINT, n_shingles BIGINT, set_a BIGINT, set_b BIGINT, bands ARRAY<BIGINT>, sketch BINARY"
 
 
-def shingle_sets(texts: pa.Array, k: int) -> Words:
+def shingle_sets(column: pa.Array, k: int) -> Words:
     """Distinct ``k``-word shingles of each text, sorted by hash."""
-    found = shingles(words(texts), k)
+    found = shingles(words(column), k)
     for a, b in zip(found.bounds[:-1], found.bounds[1:]):
         found.hashes[a:b].sort()
     first = np.ones(len(found.hashes), bool)
@@ -225,7 +225,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
     doc_id is linked with nothing. Rows that repeat a doc_id are told apart by
     their texts only.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = texts(docs).withColumn("doc_id", F.col("doc_id").cast("bigint"))
     signed = stored(docs.mapInArrow(_sign(words_per_shingle), SIGNATURES), "signatures")
     with_words = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = stored(with_words.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("of"))
@@ -239,10 +239,10 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
                              _link_by_sketch(most_differing_bits(percent / 100))))
 
     groups = stored(alike.unionByName(alike.select(F.col("component").alias("node"), "component").distinct()), "groups")
-    texts = docs.join(broadcast_if_small(groups.withColumnRenamed("node", "doc_id"), 16 * groups.count(), BROADCAST_IDS), "doc_id")
-    texts = stored(texts.withColumn("chars", F.length("text")), "candidates")
-    sizes = texts.groupBy("component").agg(F.ceil((F.sum("chars") + 1) / BLOCK_CHARS).alias("blocks"))
-    linked = components(_meet(_in_blocks(texts.join(sizes, "component"), "component", "blocks").select("doc_id", "text", "piece"),
+    involved = docs.join(broadcast_if_small(groups.withColumnRenamed("node", "doc_id"), 16 * groups.count(), BROADCAST_IDS), "doc_id")
+    involved = stored(involved.withColumn("chars", F.length("text")), "candidates")
+    sizes = involved.groupBy("component").agg(F.ceil((F.sum("chars") + 1) / BLOCK_CHARS).alias("blocks"))
+    linked = components(_meet(_in_blocks(involved.join(sizes, "component"), "component", "blocks").select("doc_id", "text", "piece"),
                               _link_by_sets(words_per_shingle, percent)))
 
     named = sets.select("set_a", "set_b", F.col("doc_id").alias("node")).join(linked, "node", "left") \

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.llm.labels import fold, read_labels, sampled, scored_by_fold, text_score, with_labels
-from paneljet.llm.tables import documents
+from paneljet.llm.tables import documents, texts
 from paneljet.llm.words import WORDS_AND_MARKS, Words, by_bytes, words
 
 ROWS, SIZE = 1 << 14, 32
@@ -60,7 +60,7 @@ def _added(batches):
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """Word vectors of unit length over all texts, one for each hash row."""
     schema = "part INT, sums BINARY"
-    parts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_neighbour_sums, schema) \
+    parts = texts(docs).mapInArrow(_neighbour_sums, schema) \
         .repartition(_PARTS, "part").mapInArrow(_added, schema).collect()
     vectors = np.zeros((_PARTS, ROWS * SIZE // _PARTS))
     for part, sums in parts:
@@ -69,10 +69,10 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return (vectors / np.maximum(1e-9, np.linalg.norm(vectors, axis=1, keepdims=True))).astype(np.float32)
 
 
-def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+def pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Mean and spread of each text's word vectors, and the logarithm of its length; zeros without words."""
-    found = words(texts, WORDS_AND_MARKS, lower=False)
-    out = np.zeros((len(texts), 2 * SIZE + 1), np.float32)
+    found = words(column, WORDS_AND_MARKS, lower=False)
+    out = np.zeros((len(column), 2 * SIZE + 1), np.float32)
     full, n = found.counts > 0, found.counts[found.counts > 0, None]
     if len(n):
         own = vectors[_rows(found)]
@@ -129,8 +129,8 @@ class QualityModel:
             self.temperature = float(temperatures[int(np.argmin(losses))])
         return self
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        out = self._forward((pooled(texts, self.vectors) - self.center) / self.scale)[1]
+    def scores(self, column: pa.Array) -> np.ndarray:
+        out = self._forward((pooled(column, self.vectors) - self.center) / self.scale)[1]
         return 1 / (1 + np.exp(-out / self.temperature))
 
 

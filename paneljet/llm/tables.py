@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from paneljet.sources.sinks import fresh_dir, shared_dir, write_and_reload
 from paneljet.sources.tables import broadcast_if_small
@@ -10,6 +11,8 @@ from paneljet.sources.tables import broadcast_if_small
 # Largest list of document ids, in bytes, sent to every executor; beyond it the join is shuffled.
 BROADCAST_IDS = 64 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
@@ -29,3 +32,15 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose doc_id is not among ``ids``. Rows without one stay."""
     ids = stored(ids.select("doc_id").distinct(), "dropped")
     return docs.join(broadcast_if_small(ids, 16 * ids.count(), BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
+
+
+def texts(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """``doc_id``, ``text`` (as a string) and further columns of documents, to be read in Python.
+
+    Texts can be long, so the session hands them over in batches of 4 MB unless it
+    has a limit of its own; a batch of 10,000 rows would take many times that.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(_BATCH_BYTES, None) is None:
+        conf.set(_BATCH_BYTES, "4m")
+    return docs.select("doc_id", F.col("text").cast("string").alias("text"), *columns)

@@ -22,7 +22,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneljet.llm.tables import documents
+from paneljet.llm.tables import documents, texts
 from paneljet.llm.words import by_bytes
 from paneljet.sources.sinks import fresh_dir, shared_dir
 
@@ -41,7 +41,7 @@ _SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(
 # White space, marks, then letters and digits. Every token ends where a letter or digit meets a mark, or any character meets white space.
 _PIECE = re.compile(f"[{_SPACE}]*(?:[^\\w{_SPACE}]|_)*[^\\W_]+|[{_SPACE}]*(?:[^\\w{_SPACE}]|_)+|[{_SPACE}]+")
 # Encoded pieces that a worker remembers, and the longest piece among them.
-_KNOWN_PIECES, _LONGEST_KNOWN = 500_000, 40
+_KNOWN_PIECES, _LONGEST_KNOWN = 300_000, 40
 
 
 class _Encoder:
@@ -55,14 +55,14 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def __call__(self, batch: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        texts = [_PIECE.findall(t) for t in texts]
+        found = [_PIECE.findall(text) for text in batch]
         known = self.known
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
+        new = list(set(filterfalse(known.__contains__, chain.from_iterable(found))))
         ids = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         known.update(zip(new, ids))
-        out = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
+        out = [b"".join(map(known.__getitem__, pieces)) for pieces in found]
         room = _KNOWN_PIECES - len(known) + len(new)
         for i, piece in enumerate(new):
             if i >= room or len(piece) > _LONGEST_KNOWN:
@@ -108,7 +108,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": f.read()})
     ids = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = texts(docs)
     if sort:
         docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     encoded = docs.mapInArrow(_encode(shared, end_id), f"doc_id {ids}, part INT, start_in_part BIGINT, n_tokens BIGINT, ids ARRAY<INT>")
