@@ -317,3 +317,11 @@ SELECT id, study_interval, day_in_study, avg(sleep_hours) AS sleep_hours, avg(mi
        avg(CASE WHEN minutesasleep <> 0 THEN rem_minutes / minutesasleep END) AS rem_pct
 FROM e GROUP BY id, study_interval, day_in_study
 """
+
+
+def daily_wrist_temperature(spark: SparkSession, root: str) -> DataFrame:
+    return D.daily_wrist_temperature(read_table(spark, root, "wrist_temperature"))
+
+
+def daily_respiration(spark: SparkSession, root: str) -> DataFrame:
+    return D.daily_respiration(read_table(spark, root, "respiratory_rate_summary"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paneljet.operators import missingness as M
 from paneljet.operators import profile as P
 from paneljet.operators import stats as ST
+from paneljet.operators.daily import daily_stress_distinct
 from paneljet.plans.build import build_daily_panel as build
 from paneljet.plans.filter import filter_panel as filter_stage
 from paneljet.plans.pipeline import run_to
@@ -132,7 +133,7 @@ def log_candidates(spark: SparkSession, root: str, min_n: int = 20, min_abs_skew
     """
     from paneljet.jobs.profiles import DAILY_VARIABLES, daily_variables_panel
 
-    long = P.long_values(daily_variables_panel(spark, root), DAILY_VARIABLES)
+    long = P.long_values(sinks.checkpointed(daily_variables_panel(spark, root)), DAILY_VARIABLES)
     shape = long.groupBy("variable").agg(F.count("value").alias("n"), F.skewness("value").alias("skewness"),
                                          F.stddev_pop("value").alias("_sd"))
     skewed = (F.abs("skewness") > min_abs_skew) if skewed_only else F.lit(True)
@@ -149,7 +150,6 @@ def log_candidates(spark: SparkSession, root: str, min_n: int = 20, min_abs_skew
 def diagnostic_panel(spark: SparkSession, root: str, bins: int = 40) -> DataFrame:
     """Spine + uncleaned daily means of each intraday signal, as per-variable histograms."""
     from paneljet.operators.assemble import join_spine, spine_keys
-    from paneljet.operators.dedup import drop_exact_duplicates
 
     t = _tables(spark, root, ("daily_survey", "heart_rate", "glucose", "hrv_details", "stress_score"))
     spine = spine_keys(t["daily_survey"])
@@ -161,10 +161,6 @@ def diagnostic_panel(spark: SparkSession, root: str, bins: int = 40) -> DataFram
     hr = raw_means(t["heart_rate"], ["bpm"], "hr")
     glu = raw_means(t["glucose"], ["glucose_value"], "glucose")
     hrv = raw_means(t["hrv_details"], ["rmssd", "coverage", "high_frequency", "low_frequency"], "hrv")
-    stress = drop_exact_duplicates(t["stress_score"].drop("_seq"))
-    pts = ["sleep_points", "responsiveness_points", "exertion_points"]
-    stress = stress.groupBy(*KEY).agg(F.avg(F.nanvl("stress_score", F.lit(None))).alias("stress_stress_score"),
-                                      *[F.sum(F.nanvl(p, F.lit(None))).alias(f"stress_{p}") for p in pts])
-    panel = join_spine(spine, [hr, glu, hrv, stress])
+    panel = sinks.checkpointed(join_spine(spine, [hr, glu, hrv, daily_stress_distinct(t["stress_score"])]))
     cols = [c for c in panel.columns if c not in KEY]
     return P.histogram(P.long_values(panel, cols), bins)

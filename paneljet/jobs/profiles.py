@@ -16,6 +16,7 @@ from paneljet.operators import daily as D
 from paneljet.operators import profile as P
 from paneljet.operators import stats as ST
 from paneljet.operators.assemble import join_spine, spine_keys
+from paneljet.sources.sinks import checkpointed
 from paneljet.sources.tables import read_table
 from paneljet.spec import KEY
 
@@ -46,11 +47,11 @@ def daily_variables_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distribution_summary(spark: SparkSession, root: str) -> DataFrame:
-    return P.shape_summary(daily_variables_panel(spark, root), DAILY_VARIABLES)
+    return P.shape_summary(checkpointed(daily_variables_panel(spark, root)), DAILY_VARIABLES)
 
 
 def variable_diagnostics(spark: SparkSession, root: str) -> DataFrame:
-    return P.variable_diagnostics(daily_variables_panel(spark, root), DAILY_VARIABLES)
+    return P.variable_diagnostics(checkpointed(daily_variables_panel(spark, root)), DAILY_VARIABLES)
 
 
 def icc_by_participant(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +63,8 @@ def _histogram_inputs(spark, root):
     hr = D.daily_heart_rate(read_table(spark, root, "heart_rate")).select(*KEY, "hr_bpm_mean")
     st = D.daily_steps(read_table(spark, root, "steps"))
     rhr = D.daily_resting_heart_rate(read_table(spark, root, "resting_heart_rate")).select(*KEY, "rhr_value")
-    return (P.long_values(hr, ["hr_bpm_mean"]).unionByName(P.long_values(st, ["steps_daily"]))
-            .unionByName(P.long_values(rhr, ["rhr_value"])))
+    return checkpointed(P.long_values(hr, ["hr_bpm_mean"]).unionByName(P.long_values(st, ["steps_daily"]))
+                        .unionByName(P.long_values(rhr, ["rhr_value"])))
 
 
 def signal_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +73,7 @@ def signal_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def density_curve(spark: SparkSession, root: str) -> DataFrame:
     hr = D.daily_heart_rate(read_table(spark, root, "heart_rate"))
-    return P.kernel_density(P.long_values(hr, ["hr_bpm_mean"]), 200).drop("variable")
+    return P.kernel_density(checkpointed(P.long_values(hr, ["hr_bpm_mean"])), 200).drop("variable")
 
 
 def mean_vs_median_daily(spark: SparkSession, root: str) -> DataFrame:

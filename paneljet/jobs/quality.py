@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paneljet import presets
@@ -467,3 +467,15 @@ def _empty_rows_sql(name: str) -> str:
 
 
 EMPTY_ROWS_SQL = " UNION ALL ".join(_empty_rows_sql(n) for n in RAW_TABLES)
+
+
+def resting_hr_extremes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` lowest and the ``k`` highest daily resting heart rates outside the soft range."""
+    d = D.daily_resting_heart_rate(read_table(spark, root, "resting_heart_rate")).select(*KEY, "rhr_value")
+    flagged = d.where((F.col("rhr_value") < 25) | (F.col("rhr_value") > 120))
+    ends = []
+    for direction, order in (("lowest", F.asc("rhr_value")), ("highest", F.desc("rhr_value"))):
+        rank = F.row_number().over(Window.partitionBy("direction").orderBy(order, *KEY))
+        top = flagged.orderBy(order, *KEY).limit(k).withColumn("direction", F.lit(direction))
+        ends.append(top.select("direction", rank.alias("rank"), *KEY, "rhr_value"))
+    return ends[0].unionByName(ends[1])

@@ -19,6 +19,7 @@ from paneljet.functions.columns import (
     keys_present, mask_equal, mask_range, nan_to_null, stage_minutes,
 )
 from paneljet.operators.dedup import keep_first
+from paneljet.sources.schemas import BREATHING_MEASURES
 from paneljet.spec import KEY, ORDER
 
 K = list(KEY)
@@ -217,3 +218,18 @@ def daily_sum(df: DataFrame, value: str, keys: Sequence[str] = KEY) -> DataFrame
     """Raw sum per key, repeats included, no cleaning; 0 when every value is null."""
     return (df.where(keys_present(keys)).groupBy(*keys)
             .agg(F.coalesce(F.sum(nan_to_null(value)), F.lit(0.0)).alias("daily_sum")))
+
+
+def daily_wrist_temperature(readings: DataFrame, low: float = -15.0, high: float = 15.0) -> DataFrame:
+    """Mean and count of a day's valid wrist-temperature deviations, first reading per timestamp."""
+    value = "temperature_diff_from_baseline"
+    first = keep_first(_rows(readings, ["timestamp", value]), [*K, "timestamp"])
+    v = mask_range(value, low, high)
+    return first.groupBy(*K).agg(F.avg(v).alias(f"temp_{value}_mean"), F.count(v).alias(f"temp_{value}_n"))
+
+
+def daily_respiration(nights: DataFrame) -> DataFrame:
+    """Mean of each breathing measure per day. 0 stands for no estimate; a night sent twice counts once."""
+    rows = nights.where(keys_present(K)).select(*K, "status", *[nan_to_null(m).alias(m) for m in BREATHING_MEASURES]).distinct()
+    rows = rows.where(~F.col("status").eqNullSafe(F.lit("NO_DATA")))
+    return rows.groupBy(*K).agg(*[F.avg(F.when(F.col(m) != 0, F.col(m))).alias(f"resp_{m}") for m in BREATHING_MEASURES])

@@ -39,7 +39,7 @@ def missing_by_column(df: DataFrame, cols: Sequence[str] | None = None, flag_sha
     return long.select(
         "variable", F.col("n_present").cast("bigint").alias("n_present"),
         (F.col("_rows") - F.col("n_present")).cast("bigint").alias("n_missing"),
-        ((F.col("_rows") - F.col("n_present")) / F.col("_rows")).alias("missing_share"),
+        F.try_divide(F.col("_rows") - F.col("n_present"), F.col("_rows")).alias("missing_share"),
     ).withColumn("high_missing", F.col("missing_share") > F.lit(flag_share))
 
 

@@ -106,7 +106,8 @@ def kernel_density(long: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian KDE per variable: bandwidth s * n^(-1/5), an even grid from min to max, scaled to counts.
 
     Equal values are counted first; each distinct value then adds its weighted
-    kernel at every grid point, and the per-point sums are merged map-side.
+    kernel at every grid point, and the per-point sums are merged map-side. A
+    variable whose values are all equal has no density: its counts are null.
     """
     v = F.col("value")
     params = long.groupBy("variable").agg(F.count(v).alias("_n"), F.stddev_samp(v).alias("_s"),
@@ -118,8 +119,8 @@ def kernel_density(long: DataFrame, points: int = 200) -> DataFrame:
     grid = both.select("variable", v, "_w", "_h", "_lo", "_step",
                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i"))
     x = F.col("_lo") + F.col("_i") * F.col("_step")
-    z = (x - v) / F.col("_h")
-    contrib = F.col("_w") * F.exp(-z * z / 2.0) / (F.col("_h") * F.lit(math.sqrt(2.0 * math.pi)))
+    z = F.try_divide(x - v, F.col("_h"))
+    contrib = F.try_divide(F.col("_w") * F.exp(-z * z / 2.0), F.col("_h") * F.lit(math.sqrt(2.0 * math.pi)))
     out = grid.groupBy("variable", "_i", "_lo", "_step").agg(F.sum(contrib).alias("count_density"))
     return out.select("variable", (F.col("_i") + 1).cast("int").alias("point"),
                       (F.col("_lo") + F.col("_i") * F.col("_step")).alias("x"), "count_density")

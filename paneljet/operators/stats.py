@@ -168,13 +168,22 @@ def gram_matrix(complete: DataFrame, cols: Sequence[str], intercept: bool) -> tu
     return n, g
 
 
+def inflation_factors(scaled: np.ndarray) -> np.ndarray:
+    """Diagonal of the inverse of a correlation-like matrix; infinity for predictors in an exact linear dependency."""
+    values, vectors = np.linalg.eigh(scaled)
+    null = values <= 1e-11 * len(values)
+    factors = (vectors[:, ~null] ** 2 / values[~null]).sum(1)
+    dependent = (vectors[:, null] ** 2).sum(1) > 1e-8
+    return np.where(dependent, np.inf, np.maximum(1.0, factors))
+
+
 def vif(spark: SparkSession, wide: DataFrame, cols: Sequence[str], max_null_share: float = 0.40,
         min_rows: int = 300, intercept: bool = False) -> DataFrame:
     """Variance inflation factor per predictor over complete rows: VIF_i = G_ii (G⁻¹)_ii.
 
     Predictors above ``max_null_share`` missing are left out (two are needed),
     complete rows must number ``min_rows``, and constant predictors are
-    dropped. A guard that fails yields an empty result with the usual schema.
+    dropped. A predictor that others determine exactly has an infinite factor. A guard that fails yields an empty result with the usual schema.
     """
     schema = "variable STRING, vif DOUBLE, n_rows BIGINT"
     cols = list(cols)
@@ -194,17 +203,6 @@ def vif(spark: SparkSession, wide: DataFrame, cols: Sequence[str], max_null_shar
         return spark.createDataFrame([], schema)
     d = np.sqrt(np.diag(g))
     scaled = g / np.outer(d, d)
-    try:
-        inv = np.linalg.inv(scaled)
-        vifs = np.diag(inv).tolist()
-    except np.linalg.LinAlgError:
-        vifs = []
-        for i in range(len(keep)):
-            others = [j for j in range(len(keep)) if j != i]
-            a = scaled[np.ix_(others, others)]
-            b = scaled[others, i]
-            coef, *_ = np.linalg.lstsq(a, b, rcond=None)
-            resid = 1.0 - float(b @ coef)
-            vifs.append(float("inf") if resid <= 1e-12 else 1.0 / resid)
+    vifs = inflation_factors(scaled)
     rows = sorted(zip(keep, vifs), key=lambda r: -r[1])
     return spark.createDataFrame([(c, float(v), n) for c, v in rows], schema)

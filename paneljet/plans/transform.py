@@ -1,13 +1,16 @@
 """Stage 3: v2 -> v3 and the transform audit.
 
-The first matching rule picks each numeric column's action: keys, count-like
-names and baseline covariates are skipped; hormones get ``ln``; exposure and
-load columns get ``ln(1 + x)``; everything else is left alone. Values are
-replaced under the same name, in one ``select``.
+A table of rules, which another panel can replace by its own, says which columns
+get ``ln`` or ``ln(1 + x)`` and which stay as they are. Values are replaced under
+the same name, in one ``select``.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,31 +22,41 @@ from paneljet.spec import KEY
 NUMERIC = ("double", "float", "int", "bigint", "smallint", "tinyint")
 
 
-def is_count_like(name: str) -> bool:
-    n = name.lower()
-    return any(n.endswith(s) for s in presets.COUNT_LIKE_SUFFIXES) or "count" in n
+@dataclass(frozen=True)
+class Rule:
+    """What to do with the columns whose whole name matches ``pattern``, and why."""
+
+    action: str
+    pattern: str
+    why: str
+
+
+def one_of(names) -> str:
+    return "|".join(map(re.escape, names))
 
 
-def choose_action(name: str) -> tuple[str, str]:
-    if name in KEY:
-        return "skip", "identifier/timeline"
-    if is_count_like(name):
-        return "skip", "qc_or_count_like_pattern"
-    if name in presets.BASELINE_COVARIATES:
-        return "skip", "baseline_covariate"
-    if name in presets.LOG_COLUMNS:
-        return "log", "hormone_concentration"
-    if name in presets.LOG1P_COLUMNS:
-        return "log1p", "exposure_or_load"
-    return "none", "phys_state_or_score_or_other"
+# Read from the top; a numeric column that no rule names stays as it is.
+PANEL_RULES = (
+    Rule("skip", one_of(KEY), "row key"),
+    Rule("skip", f"(?i).*(count.*|{one_of(presets.COUNT_LIKE_SUFFIXES)})", "number of readings or error estimate"),
+    Rule("skip", one_of(presets.BASELINE_COVARIATES), "constant per person"),
+    Rule("log", one_of(presets.LOG_COLUMNS), "hormone level"),
+    Rule("log1p", one_of(presets.LOG1P_COLUMNS), "minutes or steps, zero on quiet days"),
+)
+UNNAMED = Rule("none", "", "no rule")
 
 
-def plan_actions(panel: DataFrame) -> list[tuple[str, str, str]]:
-    return [(c, *choose_action(c)) for c, t in panel.dtypes if t in NUMERIC]
+def plan_actions(panel: DataFrame, rules: Sequence[Rule] = PANEL_RULES) -> list[tuple[str, str, str]]:
+    """(column, action, why) of each numeric column."""
+    plan = []
+    for name in (c for c, t in panel.dtypes if t in NUMERIC):
+        rule = next((r for r in rules if re.fullmatch(r.pattern, name)), UNNAMED)
+        plan.append((name, rule.action, rule.why))
+    return plan
 
 
-def transform_panel(v2: DataFrame) -> DataFrame:
-    actions = {c: a for c, a, _ in plan_actions(v2)}
+def transform_panel(v2: DataFrame, rules: Sequence[Rule] = PANEL_RULES) -> DataFrame:
+    actions = {c: a for c, a, _ in plan_actions(v2, rules)}
     cols = []
     for c in v2.columns:
         a = actions.get(c)
@@ -51,12 +64,12 @@ def transform_panel(v2: DataFrame) -> DataFrame:
     return v2.select(*cols)
 
 
-def transform_audit(v2: DataFrame) -> DataFrame:
+def transform_audit(v2: DataFrame, rules: Sequence[Rule] = PANEL_RULES) -> DataFrame:
     """One row per numeric column: action, reason, before/after min, p50, p95, max and masked counts."""
-    plan = plan_actions(v2)
+    plan = plan_actions(v2, rules)
     spark = v2.sparkSession
     before = v2.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c, _, _ in plan])
-    after = transform_panel(v2).select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c, _, _ in plan])
+    after = transform_panel(v2, rules).select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c, _, _ in plan])
     changed = [c for c, a, _ in plan if a in ("log", "log1p")]
     long_b = before.unpivot([], [c for c, _, _ in plan], "variable", "value").withColumn("stage", F.lit("before"))
     long_a = after.select(*changed).unpivot([], changed, "variable", "value").withColumn("stage", F.lit("after")) \

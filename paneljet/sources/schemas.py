@@ -6,6 +6,10 @@ skip schema inference. Every column but ``id`` may be null.
 
 K = "id BIGINT, study_interval INT, day_in_study INT"
 
+# Rate, spread and signal quality of breathing, in all of the night and in each sleep stage.
+BREATHING_MEASURES = tuple(f"{part}_sleep_{measure}" for part in ("full", "deep", "light", "rem")
+                           for measure in ("breathing_rate", "standard_deviation", "signal_to_noise"))
+
 SCHEMAS = {
     "daily_survey": K + ", is_weekend BOOLEAN, phase STRING, lh DOUBLE, estrogen DOUBLE, pdg DOUBLE, "
     "flow_volume STRING, flow_color STRING, appetite STRING, exerciselevel STRING, headaches STRING, "
@@ -27,6 +31,9 @@ SCHEMAS = {
     "resting_heart_rate": K + ", value DOUBLE, error DOUBLE",
     "hrv_details": K + ", timestamp STRING, rmssd DOUBLE, coverage DOUBLE, high_frequency DOUBLE, "
     "low_frequency DOUBLE",
+    "wrist_temperature": K + ", timestamp STRING, temperature_diff_from_baseline DOUBLE",
+    "respiratory_rate_summary": K + ", timestamp STRING, status STRING, "
+    + ", ".join(f"{m} DOUBLE" for m in BREATHING_MEASURES),
 }
 
 # Day column of each dated table: episodes are filed under their end or start day.
@@ -43,4 +50,4 @@ DAY_COLUMN = {
     "exercise_log": "start_day_in_study",
 }
 
-RAW_TABLES = tuple(SCHEMAS)
+RAW_TABLES = tuple(t for t in SCHEMAS if t not in ("wrist_temperature", "respiratory_rate_summary"))

@@ -4,8 +4,9 @@ The stream keeps, in Spark's state store (RocksDB by default, since the state
 grows with the readings), the first-arrived reading of every (person-day,
 timestamp) with no watermark, so late syncs for old days are still
 deduplicated and counted. ``min_by(..., _seq)`` makes "first" exact even
-inside one micro-batch, with ``_seq`` = (file modification time, file path,
-row index): the order in which the file source hands out files.
+inside one micro-batch, with ``_seq`` = (time of the micro-batch, file path,
+row index). File times play no part: a file older than any before it, by an
+hour or by years, counts when it arrives.
 
 In update mode each micro-batch emits the (person-day, timestamp) keys it
 touched. A key whose first reading came from this batch has a ``_seq`` above
@@ -42,8 +43,13 @@ HEART_RATE = DailySignal("heart_rate", "bpm", *presets.HR_RANGE)
 STEPS = DailySignal("steps", "steps", *presets.STEPS_RECORD_RANGE)
 
 
+# The file source skips files older than this, counted back from the newest one; its default is a week.
+NO_FILE_TOO_OLD = "36500d"
+
+
 def _arrival_order() -> Column:
-    return F.struct(F.col("_metadata.file_modification_time").alias("mtime"),
+    # In a stream, current_timestamp is the start of the micro-batch, also when the batch is replayed.
+    return F.struct(F.current_timestamp().alias("arrived"),
                     F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
 
 
@@ -51,7 +57,7 @@ def first_readings_stream(spark: SparkSession, source_dir: str, signal: DailySig
                           max_files_per_trigger: int = 1) -> DataFrame:
     """Streaming aggregation: first-arrived reading per (person-day, timestamp)."""
     stream = (spark.readStream.schema(SCHEMAS[signal.table]).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("recursiveFileLookup", "true")
+              .option("recursiveFileLookup", "true").option("maxFileAge", NO_FILE_TOO_OLD)
               .parquet(source_dir))
     rows = stream.select(*KEY, "timestamp", signal.value, _arrival_order().alias("_seq")).where(keys_present(KEY))
     return rows.groupBy(*KEY, "timestamp").agg(
@@ -92,7 +98,7 @@ def committed_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
 
 
 def _seq_literal(seq) -> Column:
-    return F.struct(F.lit(seq["mtime"]).alias("mtime"), F.lit(seq["path"]).alias("path"),
+    return F.struct(F.lit(seq["arrived"]).alias("arrived"), F.lit(seq["path"]).alias("path"),
                     F.lit(seq["row"]).cast("bigint").alias("row"))
 
 

@@ -44,3 +44,17 @@ def test_late_sync_counts_once_and_first_arrival_wins(spark):
     # a run with nothing new changes nothing
     again = stream_daily_heart_rate(spark, source, state)
     assert_frames_close(again.toPandas(), batch.toPandas())
+
+
+def test_files_older_than_earlier_arrivals_count(spark):
+    run = tempfile.mkdtemp(prefix="stream-")
+    source, state = os.path.join(run, "source"), os.path.join(run, "state")
+    # made-up readings; the files of the later arrivals are an hour and ten days older than the first
+    for name, age, rows in (("c", 0, [(1, 2022, 1, "08:00", 60.0)]), ("b", 3600, [(2, 2022, 1, "08:00", 70.0), (1, 2022, 1, "08:00", 99.0)]),
+                            ("a", 864000, [(3, 2022, 1, "08:00", 80.0)])):
+        folder = os.path.join(source, name)
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(folder)
+        for file in os.listdir(folder):
+            os.utime(os.path.join(folder, file), (time.time() - age,) * 2)
+        now = stream_daily_heart_rate(spark, source, state)
+    assert {r["id"]: (r["hr_bpm_mean"], r["hr_bpm_n"]) for r in now.collect()} == {1: (60.0, 1), 2: (70.0, 1), 3: (80.0, 1)}
