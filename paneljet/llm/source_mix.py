@@ -103,8 +103,11 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float
         own, own_words = block[order[a:b]], words[order[a:b]]
         passes = int(wanted[i] // sizes[i]) if sizes[i] else 0
         drawn = [rng.permutation(len(own)) for _ in range(passes + 1)]
-        partial, rest = _fill(drawn[-1], own_words, float(wanted[i] - passes * sizes[i]))
-        open_blocks = np.setdiff1d(drawn[-1], partial)
+        rest = float(wanted[i] - passes * sizes[i])
+        partial, open_blocks = drawn[-1][:0], drawn[-1][:0]
+        if rest > 0:
+            partial, rest = _fill(drawn[-1], own_words, rest)
+            open_blocks = np.setdiff1d(drawn[-1], partial)
         cut = open_blocks[np.argsort(own_words[open_blocks], kind="stable")[:1]]
         last.append((i, int(own[cut[0]]), rest) if len(cut) else (i, -1, 0.0))
         draws.append(own[np.concatenate([*drawn[:-1], partial, cut])])

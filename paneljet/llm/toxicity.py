@@ -63,7 +63,7 @@ def telling_grams(docs: DataFrame, n: int, n_toxic: int) -> np.ndarray:
     counts = docs.mapInArrow(_gram_counts, "gram BIGINT, n BIGINT, n_toxic BIGINT").groupBy("gram") \
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
     share = F.col("n") / n
-    z = (F.col("n_toxic") - n_toxic * share) / F.sqrt(n_toxic * share * (1 - share))
+    z = F.try_divide(F.col("n_toxic") - n_toxic * share, F.sqrt(n_toxic * share * (1 - share)))  # null for a gram of every document
     best = counts.where("n_toxic > 2").withColumn("z", z).where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "gram").limit(MOST_FEATURES)
     return np.sort(np.array([r["gram"] for r in best.select("gram").collect()], np.uint64))
 
