@@ -10,11 +10,9 @@ counts alone, without touching other ids.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.llm.tables import documents, texts
-from paneljet.llm.words import by_bytes
+from paneljet.llm.words import SLICE_BYTES, by_bytes, run_hashes, utf8_bytes
 from paneljet.sources.sinks import fresh_dir, shared_dir
 
 END_ID = 2
@@ -36,16 +34,43 @@ FILE_OPTIONS = {
     "parquet.page.row.count.limit": "2000",
 }
 
-# The characters with the Unicode property White_Space.
-_SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-# White space, marks, then letters and digits. Every token ends where a letter or digit meets a mark, or any character meets white space.
-_PIECE = re.compile(f"[{_SPACE}]*(?:[^\\w{_SPACE}]|_)*[^\\W_]+|[{_SPACE}]*(?:[^\\w{_SPACE}]|_)+|[{_SPACE}]+")
-# Encoded pieces that a worker remembers, and the longest piece among them.
-_KNOWN_PIECES, _LONGEST_KNOWN = 300_000, 40
+# Encoded pieces that a worker remembers, and the bytes of the longest piece among them.
+_KNOWN_PIECES, _LONGEST_KNOWN = 1_000_000, 40
+
+# Kinds of bytes: white space, ASCII letters and digits, other ASCII characters, parts of characters beyond ASCII.
+_SPACE, _LETTER, _MARK, _WIDE = range(4)
+_KINDS = np.array([_SPACE if b == 32 or 9 <= b <= 13 else _WIDE if b > 127 else _LETTER if chr(b).isalnum() else _MARK for b in range(256)], np.uint8)
+# Last bytes of white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+_WIDE_SPACE_ENDS = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+
+
+def piece_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where the pieces of UTF-8 texts start; ``rows`` holds the texts' own starts.
+
+    A piece ends where white space follows another character and where an ASCII
+    mark follows an ASCII letter or digit. No token reaches over such a place.
+    """
+    kinds = _KINDS[data]
+    before, kind = kinds[:-1], kinds[1:]
+    cuts = np.flatnonzero((kind == _SPACE) & (before != _SPACE) | (kind == _MARK) & (before == _LETTER)) + 1
+    # White space may go on from a character beyond ASCII; then the run stays whole.
+    wide = np.flatnonzero((kinds[cuts - 1] == _WIDE) & _WIDE_SPACE_ENDS[data[cuts - 1]])
+    lead, middle = data[cuts[wide] - 3], data[cuts[wide] - 2]
+    cuts = np.delete(cuts, wide[(middle == 0xC2) | (lead >= 0xE1) & (lead <= 0xE3) & np.isin(middle, [0x80, 0x81, 0x9A])])
+    starts = np.zeros(len(data), bool)
+    starts[cuts] = True
+    starts[rows[:-1][np.diff(rows) > 0]] = True
+    return np.flatnonzero(starts)
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, one range after the other."""
+    ends = np.cumsum(counts)
+    return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class _Encoder:
-    """Encodes texts piece by piece; a piece that came before is looked up."""
+    """Encodes texts piece by piece; a piece that came before is looked up by its 64-bit hash."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
@@ -53,22 +78,54 @@ class _Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, batch: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        found = [_PIECE.findall(text) for text in batch]
-        known = self.known
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(found))))
-        ids = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        known.update(zip(new, ids))
-        out = [b"".join(map(known.__getitem__, pieces)) for pieces in found]
-        room = _KNOWN_PIECES - len(known) + len(new)
-        for i, piece in enumerate(new):
-            if i >= room or len(piece) > _LONGEST_KNOWN:
-                del known[piece]
+        self.known, self.starts, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's ids start and end."""
+        data, rows = utf8_bytes(texts)
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(rows), np.int64)
+        edges = np.append(piece_starts(data, rows), len(data))
+        ids, counts, piece = [], [], 0
+        while piece < len(edges) - 1:
+            end = max(piece + 1, int(np.searchsorted(edges, edges[piece] + SLICE_BYTES, "right")) - 1)
+            some, n = self._pieces(data, edges[piece:end + 1])
+            ids.append(some)
+            counts.append(n)
+            piece = end
+        before = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+        return np.concatenate(ids), before[np.searchsorted(edges, rows)]
+
+    def _pieces(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of neighbouring pieces and their number in each piece."""
+        pieces, first, which = np.unique(run_hashes(data, edges), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.known, pieces)
+        new = np.ones(len(pieces), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != pieces[inside]
+        starts, counts = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        starts[~new], counts[~new] = self.starts[at[~new]], self.counts[at[~new]]
+        a, b = edges[first[new]], edges[first[new] + 1]
+        found = self.tokenizer.encode_batch_fast([data[i:j].tobytes().decode() for i, j in zip(a, b)], add_special_tokens=False)
+        lists = [e.ids for e in found]
+        counts[new] = [len(x) for x in lists]
+        starts[new] = len(self.ids) + np.cumsum(counts[new]) - counts[new]
+        ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(lists), np.int32)))
+        out = ids[_ranges(starts[which], counts[which])], counts[which]
+        self._remember(pieces[new], at[new], counts[new], ids, b - a <= _LONGEST_KNOWN)
         return out
 
+    def _remember(self, pieces: np.ndarray, at: np.ndarray, counts: np.ndarray, ids: np.ndarray, short: np.ndarray) -> None:
+        keep = np.flatnonzero(short)[:max(0, _KNOWN_PIECES - len(self.known))]
+        if len(keep):
+            starts = len(self.ids) + np.cumsum(counts) - counts
+            kept = ids[_ranges(starts[keep], counts[keep])]
+            self.known = np.insert(self.known, at[keep], pieces[keep])
+            self.starts = np.insert(self.starts, at[keep], len(self.ids) + np.cumsum(counts[keep]) - counts[keep])
+            self.counts = np.insert(self.counts, at[keep], counts[keep])
+            self.ids = np.concatenate((self.ids, kept))
+
 
 def _encode(shared: Broadcast, end_id: int):
     """``shared`` holds the vocabulary; a worker process keeps its encoder there from one task to the next."""
@@ -76,17 +133,16 @@ def _encode(shared: Broadcast, end_id: int):
         held = shared.value
         if "encoder" not in held:
             held["encoder"] = _Encoder(held["vocabulary"])
-        part, start, end = TaskContext.get().partitionId(), 0, array("I", [end_id]).tobytes()
+        part, start = TaskContext.get().partitionId(), 0
         for some in (rows for b in batches for rows in by_bytes(b)):
-            ids = [x + end for x in held["encoder"]([t or "" for t in some.column("text").to_pylist()])]
-            counts = np.array([len(x) // 4 for x in ids], np.int64)
-            ends = np.cumsum(counts)
+            ids, edges = held["encoder"](some.column("text"))
+            ids = np.insert(ids, edges[1:], end_id)
+            edges = edges + np.arange(len(edges))
             yield pa.RecordBatch.from_arrays([
-                some.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(start + ends - counts),
-                pa.array(counts), pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)),
-                                                           pa.array(np.frombuffer(b"".join(ids), np.int32)))],
+                some.column("doc_id"), pa.array(np.full(some.num_rows, part, np.int32)), pa.array(start + edges[:-1]),
+                pa.array(np.diff(edges)), pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids))],
                 ["doc_id", "part", "start_in_part", "n_tokens", "ids"])
-            start += int(ends[-1])
+            start += int(edges[-1])
 
     return run
 
@@ -103,7 +159,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ``ids``. Null and empty texts are written as the end id alone; a null doc_id
     comes first; rows that repeat a doc_id follow each other in order of their
     texts. ``tokenizer_file`` is a JSON file of the tokenizers library, with a
-    pre-tokenizer that separates words, marks and white space.
+    pre-tokenizer that separates words, marks and white space. Two pieces of text
+    that share a 64-bit hash would get the same ids; among a billion different
+    pieces, the chance that a worker meets such a pair is about one in 20,000.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": f.read()})

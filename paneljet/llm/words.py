@@ -59,6 +59,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+# A random number for each byte.
+_CODES = mix(np.arange(1, 257, dtype=_U))
 _POWERS = _powers(_BASE, SLICE_BYTES + 1)
 _INVERSES = _powers(_BASE_INVERSE, SLICE_BYTES + 1)
 
@@ -89,8 +91,7 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def words(column: pa.Array, kinds: np.ndarray = NON_SPACE, lower: bool = True) -> Words:
     """Words of each text: maximal runs of bytes of one non-zero kind."""
     data, bounds = utf8_bytes(column)
-    codes = mix(np.arange(1, 257, dtype=_U))
-    codes = codes[LOWER_ASCII] if lower else codes
+    codes = _CODES[LOWER_ASCII] if lower else _CODES
     codes = np.where(kinds > 0, codes, _U(0))
     heads, tails, values = [], [], []
     carry, before = 0, 0
@@ -121,6 +122,14 @@ def words(column: pa.Array, kinds: np.ndarray = NON_SPACE, lower: bool = True) -
     return Words(hashes, np.searchsorted(starts, bounds))
 
 
+def run_hashes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Hash of each run of bytes between neighbouring ``edges``."""
+    lengths = np.diff(edges)
+    powers = _POWERS if lengths.max() <= len(_POWERS) else _powers(_BASE, int(lengths.max()))
+    place = np.arange(edges[0], edges[-1]) - np.repeat(edges[:-1], lengths)
+    return mix(np.add.reduceat(_CODES[data[edges[0]:edges[-1]]] * powers[place], edges[:-1] - edges[0]))
+
+
 def grams(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hash of every run of ``k`` words, across document borders too."""
     n = max(0, len(hashes) - k + 1)
