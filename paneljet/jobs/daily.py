@@ -96,6 +96,25 @@ def daily_activity_sums(spark: SparkSession, root: str) -> DataFrame:
     return steps.unionByName(azm)
 
 
+def sleep_modality(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sleep with the device's sleep scores and the skin temperature of the night."""
+    return D.sleep_with_scores(*[read_table(spark, root, n) for n in ("sleep_episodes", "sleep_score", "computed_temperature")])
+
+
+def device_summary_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Every diary day with the device's sleep scores, breathing rate and wrist temperature. A repeated key fails the job."""
+    return join_spine(spine(spark, root), [
+        D.daily_sleep_scores(read_table(spark, root, "sleep_score")), daily_respiration(spark, root), daily_wrist_temperature(spark, root)])
+
+
+def activity_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Person-days on which step or zone-minute records, or their sums, break plausibility limits."""
+    steps = D.limit_breaches(read_table(spark, root, "steps"), "steps", (5000, 20000), 200000.0)
+    minutes = D.limit_breaches(read_table(spark, root, "active_zone_minutes"), "total_minutes")
+    return steps.select(F.lit("steps").alias("table_name"), "*") \
+        .unionByName(minutes.select(F.lit("active_zone_minutes").alias("table_name"), "*"))
+
+
 def outer_activity_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of days in the union of activity records on which each measure exists."""
     steps = D.daily_sum(read_table(spark, root, "steps"), "steps").withColumnRenamed("daily_sum", "steps_sum")
@@ -325,3 +344,28 @@ def daily_wrist_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_respiration(spark: SparkSession, root: str) -> DataFrame:
     return D.daily_respiration(read_table(spark, root, "respiratory_rate_summary"))
+
+
+SLEEP_MODALITY_SQL = f"""
+WITH d AS ({DAILY_SLEEP_SQL}), sc AS (SELECT DISTINCT * FROM sleep_score),
+t AS (SELECT id, study_interval, sleep_end_day_in_study AS day_in_study,
+             avg(nightly_temperature) FILTER (WHERE NOT isnan(nightly_temperature)) AS sleep_temp_nightly,
+             avg(temperature_samples) FILTER (WHERE NOT isnan(temperature_samples)) AS sleep_temp_samples
+      FROM (SELECT DISTINCT * FROM computed_temperature) GROUP BY ALL)
+SELECT d.*, overall_score AS sleep_score_overall, restlessness AS sleep_score_restlessness,
+       resting_heart_rate AS sleep_score_resting_hr, sleep_temp_nightly, sleep_temp_samples
+FROM d LEFT JOIN sc USING (id, study_interval, day_in_study) LEFT JOIN t USING (id, study_interval, day_in_study)
+"""
+
+ACTIVITY_LIMIT_BREACHES_SQL = f"""
+WITH s AS (SELECT id, study_interval, day_in_study, sum(steps) AS total, count(*) FILTER (WHERE steps > 5000) AS a,
+                  count(*) FILTER (WHERE steps > 20000) AS b
+           FROM steps WHERE {_KEYS_PRESENT} AND NOT isnan(steps) GROUP BY ALL),
+z AS (SELECT id, study_interval, day_in_study, sum(total_minutes) AS total
+      FROM active_zone_minutes WHERE {_KEYS_PRESENT} AND NOT isnan(total_minutes) GROUP BY ALL)
+SELECT 'steps' AS table_name, id, study_interval, day_in_study, 'record_above_5000' AS rule, a::DOUBLE AS value FROM s WHERE a > 0
+UNION ALL SELECT 'steps', id, study_interval, day_in_study, 'record_above_20000', b FROM s WHERE b > 0
+UNION ALL SELECT 'steps', id, study_interval, day_in_study, 'daily_negative', total FROM s WHERE total < -1e-6
+UNION ALL SELECT 'steps', id, study_interval, day_in_study, 'daily_above_200000', total FROM s WHERE total > 200000.000001
+UNION ALL SELECT 'active_zone_minutes', id, study_interval, day_in_study, 'daily_negative', total FROM z WHERE total < -1e-6
+"""

@@ -185,6 +185,22 @@ def block_overlap(spark: SparkSession, root: str) -> DataFrame:
     return M.block_overlap(joined, presets.SELF_REPORT, ("hr_bpm_mean", "rhr_value", "hrv_rmssd_mean"))
 
 
+def complete_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Complete cycles per participant; writes the diary days with their day of the cycle."""
+    run = sinks.fresh_dir(sinks.job_dir(spark, "complete_cycles", root))
+    days = S.with_cycle_days(S.cycle_onsets(first_days(spark, root)))
+    return S.complete_cycles(sinks.write_and_reload(spark, days, f"{run}/cycle_days"))
+
+
+def symptom_dynamics(spark: SparkSession, root: str) -> DataFrame:
+    """Level, spread, instability and carry-over of each participant's coded symptoms."""
+    clean = normalise_missing_tokens(survey(spark, root)).where(keys_present(KEY) & (F.col("day_in_study") >= 1))
+    codes = D.daily_first(clean.select(*KEY, *presets.ORDINAL_COLUMNS, ORDER)) \
+        .select(*KEY, *[ordinal_code(c).alias(f"{c}__ord") for c in presets.ORDINAL_COLUMNS])
+    values = codes.unpivot(list(KEY), [f"{c}__ord" for c in presets.ORDINAL_COLUMNS], "variable", "value")
+    return S.day_to_day(values.where(F.col("value").isNotNull()))
+
+
 # Reference SQL (DuckDB dialect) stating what each diary job returns. File
 # order is the scan order, numbered with row_number() over ().
 _K = "id, study_interval, day_in_study"
@@ -377,3 +393,18 @@ INGEST_DAILY_SURVEY_SQL = "SELECT " + ", ".join(
     for c, t in [f.split(" ", 1) for f in SCHEMAS["daily_survey"].split(", ")]) + f"""
 FROM daily_survey WHERE {_KP} AND day_in_study >= 1
 """
+
+COMPLETE_CYCLES_SQL = f"""
+WITH d AS ({DAILY_SURVEY_FIRST_SQL}), f AS ({CYCLE_ONSETS_SQL}), b AS ({BLEEDING_STATE_SQL}),
+s AS (SELECT {_K}, lead(day_in_study) OVER (PARTITION BY id, study_interval ORDER BY day_in_study) AS next_start,
+             row_number() OVER (PARTITION BY id, study_interval ORDER BY day_in_study) AS cycle_number
+      FROM f WHERE cycle_start_flag = 1),
+flow AS (SELECT DISTINCT flow_volume, is_bleeding FROM b)
+SELECT s.id, s.study_interval, s.cycle_number::INT AS cycle_number, s.day_in_study AS start_day, next_start - 1 AS end_day,
+       next_start - s.day_in_study AS length_days, count(*) AS n_diary_days,
+       count(*) FILTER (WHERE flow.is_bleeding) AS n_bleeding_days,
+       (array_agg(d.day_in_study ORDER BY d.lh DESC, d.day_in_study) FILTER (WHERE d.lh > 0))[1] AS lh_peak_day
+FROM s JOIN d ON d.id = s.id AND d.study_interval = s.study_interval AND d.day_in_study BETWEEN s.day_in_study AND next_start - 1
+LEFT JOIN flow ON flow.flow_volume IS NOT DISTINCT FROM d.flow_volume
+WHERE next_start IS NOT NULL GROUP BY ALL
+"""

@@ -15,16 +15,16 @@ from paneljet.plans.pipeline import run_to
 from paneljet.plans.transform import plan_actions
 from paneljet.plans.transform import transform_panel as transform_stage
 from paneljet.sources import sinks
-from paneljet.sources.schemas import RAW_TABLES
+from paneljet.sources.schemas import DEVICE_SUMMARIES
 from paneljet.sources.tables import read_tables
 from paneljet.spec import KEY
 
 PANEL_TABLES = ("daily_survey", "subject_info", "body_measures", "heart_rate", "glucose", "steps", "stress_score",
-                "active_zone_minutes", "exercise_log", "resting_heart_rate", "hrv_details")
+                "active_zone_minutes", "exercise_log", "resting_heart_rate", "hrv_details", *DEVICE_SUMMARIES)
 
 
 def _tables(spark, root, names=PANEL_TABLES):
-    return read_tables(spark, root, [n for n in names if n in RAW_TABLES])
+    return read_tables(spark, root, names)
 
 
 def _run(spark, root, job, until, run_dir=None):

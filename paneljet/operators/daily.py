@@ -220,6 +220,49 @@ def daily_sum(df: DataFrame, value: str, keys: Sequence[str] = KEY) -> DataFrame
             .agg(F.coalesce(F.sum(nan_to_null(value)), F.lit(0.0)).alias("daily_sum")))
 
 
+SLEEP_SCORES = ("overall_score", "duration_score", "deep_sleep_in_minutes", "restlessness", "resting_heart_rate")
+
+
+def daily_sleep_scores(scores: DataFrame) -> DataFrame:
+    """Mean of each sleep score and its parts per day, first row per timestamp, nothing masked."""
+    first = keep_first(_rows(scores, ["timestamp", *SLEEP_SCORES]), [*K, "timestamp"])
+    return first.groupBy(*K).agg(*[F.avg(nan_to_null(c)).alias(f"sleep_score_{c}") for c in SLEEP_SCORES])
+
+
+def sleep_with_scores(sleep: DataFrame, scores: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """Daily sleep measures, one row per sleep score of the day, with the mean skin temperature of its sleeps.
+
+    Rows repeated in all columns count once. A day without a score stays, once.
+    """
+    scored = scores.select(*K, "timestamp", *SLEEP_SCORES).where(keys_present(K)).distinct().select(
+        *K, F.col("overall_score").alias("sleep_score_overall"), F.col("restlessness").alias("sleep_score_restlessness"),
+        F.col("resting_heart_rate").alias("sleep_score_resting_hr"))
+    nights = temperatures.withColumnRenamed("sleep_end_day_in_study", "day_in_study").where(keys_present(K)) \
+        .select(*K, "nightly_temperature", "temperature_samples").distinct().groupBy(*K).agg(
+            F.avg(nan_to_null("nightly_temperature")).alias("sleep_temp_nightly"),
+            F.avg(nan_to_null("temperature_samples")).alias("sleep_temp_samples"))
+    return daily_sleep(sleep).join(nights, K, "left").join(scored, K, "left").select(
+        *K, *SLEEP_MEASURES, "sleep_score_overall", "sleep_score_restlessness", "sleep_score_resting_hr",
+        "sleep_temp_nightly", "sleep_temp_samples")
+
+
+def limit_breaches(readings: DataFrame, value: str, record_limits: Sequence[int] = (), high: float | None = None) -> DataFrame:
+    """Person-days whose raw records or daily sum break a limit, one row per broken rule.
+
+    ``value`` of a record rule is the number of records above the limit, that of a
+    daily rule the day's sum. A sum within a millionth of its limit is in bounds.
+    """
+    v = nan_to_null(value)
+    days = readings.where(keys_present(K)).groupBy(*K).agg(
+        F.sum(v).alias("_sum"), *[F.count_if(v > n).cast("double").alias(f"_above_{n}") for n in record_limits])
+    rules = [(f"record_above_{n}", F.col(f"_above_{n}"), F.col(f"_above_{n}") > 0) for n in record_limits]
+    rules.append(("daily_negative", F.col("_sum"), F.col("_sum") < -1e-6))
+    if high is not None:
+        rules.append((f"daily_above_{high:.0f}", F.col("_sum"), F.col("_sum") > high + 1e-6))
+    found = F.array_compact(F.array(*[F.when(broken, F.struct(F.lit(name).alias("rule"), n.alias("value"))) for name, n, broken in rules]))
+    return days.select(*K, F.inline(found))
+
+
 def daily_wrist_temperature(readings: DataFrame, low: float = -15.0, high: float = 15.0) -> DataFrame:
     """Mean and count of a day's valid wrist-temperature deviations, first reading per timestamp."""
     value = "temperature_diff_from_baseline"

@@ -75,3 +75,47 @@ def fdr_adjust(tests: DataFrame, p: str = "p_value", tiebreak: str = "variable",
         "*", F.lit(None).cast("double").alias("q_fdr_bh"), F.lit(None).cast("double").alias("q_monotone"),
         F.lit(None).cast("boolean").alias("significant"))
     return ranked.drop("_rank", "_m").unionByName(untested)
+
+
+def with_cycle_days(flags: DataFrame, by: Sequence[str] = ("id", "study_interval"), day: str = "day_in_study") -> DataFrame:
+    """Add the latest cycle start, its number and the day counted from it (1 on the start); null before the first start."""
+    w = Window.partitionBy(*by).orderBy(day)
+    start = F.when(F.col("cycle_start_flag") == 1, F.col(day))
+    out = flags.withColumn("start_day", F.max(start).over(w)).withColumn("cycle_number", F.count(start).over(w).cast("int"))
+    return out.withColumn("cycle_day", F.col(day) - F.col("start_day") + 1)
+
+
+def complete_cycles(days: DataFrame, by: Sequence[str] = ("id", "study_interval"), day: str = "day_in_study") -> DataFrame:
+    """Cycles that a later start closes: length, diary and bleeding days, and the day of the highest LH (earliest on ties).
+
+    ``days`` is the result of ``with_cycle_days``, one row per person-day.
+    """
+    lh = F.when(F.col("lh") > 0, F.struct("lh", -F.col(day)))
+    cycles = days.where(F.col("start_day").isNotNull()).groupBy(*by, "cycle_number", "start_day").agg(
+        F.count(F.lit(1)).alias("n_diary_days"), F.count_if(is_bleeding("flow_volume")).alias("n_bleeding_days"),
+        F.max_by(day, lh).alias("lh_peak_day"))
+    end = F.lead("start_day").over(Window.partitionBy(*by).orderBy("start_day")) - 1
+    return cycles.withColumn("end_day", end).where(F.col("end_day").isNotNull()).select(
+        *by, "cycle_number", "start_day", "end_day", (F.col("end_day") - F.col("start_day") + 1).alias("length_days"),
+        "n_diary_days", "n_bleeding_days", "lh_peak_day")
+
+
+def day_to_day(values: DataFrame, entity: str = "id", period: str = "study_interval", day: str = "day_in_study") -> DataFrame:
+    """Level, spread, instability and carry-over of (``entity``, ``period``, ``day``, variable, value) rows.
+
+    ``mssd`` is the mean squared change from one day to the next and ``inertia``
+    the correlation of neighbouring days (three pairs at least). Days further apart make no pair.
+    """
+    w = Window.partitionBy(entity, "variable", period).orderBy(day)
+    later = F.when(F.lead(day).over(w) == F.col(day) + 1, F.lead("value").over(w))
+    v = F.col("value").cast("double")
+    pairs = values.withColumn("_later", later.cast("double"))
+    earlier = F.when(F.col("_later").isNotNull(), v)
+    out = pairs.groupBy(entity, "variable").agg(
+        F.count("value").alias("n_days"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.count("_later").alias("n_pairs"), F.avg((F.col("_later") - v) ** 2).alias("mssd"),
+        F.regr_sxy("_later", v).alias("_sxy"), F.regr_sxx("_later", v).alias("_sxx"), F.regr_syy("_later", v).alias("_syy"),
+        (F.min(earlier) < F.max(earlier)).alias("_moves"), (F.min("_later") < F.max("_later")).alias("_later_moves"))
+    inertia = F.when((F.col("n_pairs") >= 3) & F.col("_moves") & F.col("_later_moves"),
+                     F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))))
+    return out.select(entity, "variable", "n_days", "mean", "std", "n_pairs", "mssd", inertia.alias("inertia"))

@@ -21,14 +21,16 @@ from paneljet.operators.profile import long_values, per_variable
 from paneljet.operators.sequence import fdr_adjust
 
 
-def icc(wide: DataFrame, cols: Sequence[str], entity: str = "id", min_ids: int = 5) -> DataFrame:
-    """Between-entity variance of entity means vs mean within-entity variance."""
+def icc(wide: DataFrame, cols: Sequence[str], entity: str = "id", min_ids: int = 5, least: float = 0.0) -> DataFrame:
+    """Between-entity variance of entity means vs mean within-entity variance; variances below ``least`` are rounding, so 0."""
     long = long_values(wide, cols, [entity])
     per = long.groupBy("variable", entity).agg(F.avg("value").alias("_m"), F.var_samp("value").alias("_v"),
                                                F.count("value").alias("_c"))
     out = per.groupBy("variable").agg(F.count(F.lit(1)).alias("n_ids"), F.var_samp("_m").alias("var_between"),
                                       F.avg(F.when(F.col("_c") >= 2, F.col("_v"))).alias("var_within"))
     out = out.where(F.col("n_ids") >= min_ids)
+    for c in ("var_between", "var_within"):
+        out = out.withColumn(c, F.when(F.col(c) < least, 0.0).otherwise(F.col(c)))
     total = F.col("var_between") + F.col("var_within")
     return out.withColumn("icc", F.when(total != 0, F.col("var_between") / total))
 

@@ -15,8 +15,7 @@ from paneljet.functions.columns import keys_present, mask_nonpositive
 from paneljet.operators.clean import normalise_missing_tokens
 from paneljet.operators import daily as D
 from paneljet.operators.assemble import attach_subject, join_spine
-from paneljet.operators.dedup import keep_first
-from paneljet.spec import KEY, ORDER
+from paneljet.spec import KEY
 
 # Daily builders by raw table, in join order.
 SIGNALS = (
@@ -28,15 +27,18 @@ SIGNALS = (
     ("steps", D.daily_steps),
     ("active_zone_minutes", D.daily_zone_minutes),
     ("exercise_log", D.daily_exercise),
+    ("sleep_score", D.daily_sleep_scores),
+    ("respiratory_rate_summary", D.daily_respiration),
+    ("wrist_temperature", D.daily_wrist_temperature),
 )
 
 
 def panel_spine(survey: DataFrame) -> DataFrame:
-    """Diary rows with valid keys, missing-value tokens cleared, first row per person-day kept,
-    and non-positive hormone readings (placeholders) masked."""
+    """Diary rows with valid keys, missing-value tokens cleared, the first value of
+    each column kept per person-day, and non-positive hormone readings (placeholders) masked."""
     clean = normalise_missing_tokens(survey)
     clean = clean.where(keys_present(KEY) & (F.col("day_in_study") >= 1))
-    first = keep_first(clean, KEY).drop(ORDER)
+    first = D.daily_first(clean)
     return first.select(*[mask_nonpositive(c).alias(c) if c in presets.HORMONES else F.col(c)
                           for c in first.columns])
 

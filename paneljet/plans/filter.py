@@ -18,6 +18,7 @@ from paneljet.functions.columns import is_missing
 from paneljet.operators.assemble import derive_covariates, overlay, subject_period_attrs
 from paneljet.operators.missingness import double_columns
 from paneljet.operators.sequence import fill_within_group
+from paneljet.spec import KEY
 
 BODY = ("height_cm", "weight_kg")
 
@@ -72,15 +73,35 @@ def sparse_columns(panel: DataFrame, threshold: float = presets.SPARSE_DROP_THRE
     return [c for c in cols if row[c] is not None and row[c] > threshold]
 
 
-def filter_panel(v1: DataFrame, body: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """v2 and the masking audit. Row count is unchanged."""
+def with_body(v1: DataFrame, body: DataFrame | None = None) -> DataFrame:
+    """The panel before masking, with body measures filled in and BMI recomputed."""
     p = overlay_body(v1, body)
     if all(c in p.columns for c in BODY):
         p = fill_within_group(p, BODY, ["id", "study_interval"], ["day_in_study"])
         p = derive_covariates(p.drop("age", "bmi")) if "birth_year" in p.columns else \
             p.withColumn("bmi", F.when(F.col("height_cm") != 0,
                                        F.col("weight_kg") / ((F.col("height_cm") / 100.0) ** 2)))
-    p = p.select(*[c for c in v1.columns if c in p.columns], *[c for c in p.columns if c not in v1.columns])
-    masked, audit = recode_implausible(p)
+    return p.select(*[c for c in v1.columns if c in p.columns], *[c for c in p.columns if c not in v1.columns])
+
+
+def column_account(panel: DataFrame, rules=presets.IMPLAUSIBLE_RULES, threshold: float = presets.SPARSE_DROP_THRESHOLD,
+                   protected: Sequence[str] = presets.NEVER_DROP) -> DataFrame:
+    """Per column of the unmasked panel: values that the rules mask, missing percent afterwards, and whether it is dropped."""
+    dbl = double_columns(panel)
+    cols = [c for c in panel.columns if c not in KEY]
+    aggs = []
+    for c in cols:
+        bad = F.coalesce(implausible(c, *rules[c]), F.lit(False)) & ~is_missing(c, c in dbl) if c in rules else F.lit(False)
+        aggs.append(F.struct(F.lit(c).alias("variable"), F.count_if(bad).alias("n_masked"),
+                             F.count_if(is_missing(c, c in dbl) | bad).alias("_missing"), F.count(F.lit(1)).alias("_rows")))
+    account = panel.groupBy().agg(F.array(*aggs).alias("_columns")).select(F.inline("_columns"))
+    missing = F.try_divide(F.lit(100.0) * F.col("_missing"), F.col("_rows"))
+    return account.select("variable", "n_masked", missing.alias("missing_percent"),
+                          (F.coalesce(missing > 100 * threshold, F.lit(False)) & ~F.col("variable").isin(*protected)).alias("dropped"))
+
+
+def filter_panel(v1: DataFrame, body: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """v2 and the masking audit. Row count is unchanged."""
+    masked, audit = recode_implausible(with_body(v1, body))
     drop = sparse_columns(masked)
     return masked.drop(*drop), audit

@@ -32,6 +32,10 @@ SCHEMAS = {
     "hrv_details": K + ", timestamp STRING, rmssd DOUBLE, coverage DOUBLE, high_frequency DOUBLE, "
     "low_frequency DOUBLE",
     "wrist_temperature": K + ", timestamp STRING, temperature_diff_from_baseline DOUBLE",
+    "sleep_score": K + ", timestamp STRING, overall_score DOUBLE, duration_score DOUBLE, deep_sleep_in_minutes DOUBLE, "
+    "restlessness DOUBLE, resting_heart_rate DOUBLE",
+    "computed_temperature": "id BIGINT, study_interval INT, sleep_end_day_in_study INT, nightly_temperature DOUBLE, "
+    "temperature_samples DOUBLE",
     "respiratory_rate_summary": K + ", timestamp STRING, status STRING, "
     + ", ".join(f"{m} DOUBLE" for m in BREATHING_MEASURES),
 }
@@ -50,4 +54,7 @@ DAY_COLUMN = {
     "exercise_log": "start_day_in_study",
 }
 
-RAW_TABLES = tuple(t for t in SCHEMAS if t not in ("wrist_temperature", "respiratory_rate_summary"))
+# The device's own summaries of a night or day.
+DEVICE_SUMMARIES = ("sleep_score", "respiratory_rate_summary", "wrist_temperature")
+
+RAW_TABLES = tuple(t for t in SCHEMAS if t not in (*DEVICE_SUMMARIES, "computed_temperature"))

@@ -8,12 +8,12 @@ import os
 import duckdb
 import pandas as pd
 
-from paneljet.sources.schemas import RAW_TABLES
+from paneljet.sources.schemas import SCHEMAS
 
 
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in SCHEMAS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -1,6 +1,6 @@
 import pytest
 
-from paneljet.jobs import daily
+from paneljet.jobs import daily, diary
 from tests.oracle import assert_same
 
 CASES = [
@@ -17,6 +17,9 @@ CASES = [
     (daily.spine_sensor_join, daily.SPINE_SENSOR_JOIN_SQL),
     (daily.valid_stress_rows, daily.STRESS_VALID_ROWS_SQL),
     (daily.daily_activity_sums, daily.DAILY_ACTIVITY_SUMS_SQL),
+    (daily.sleep_modality, daily.SLEEP_MODALITY_SQL),
+    (daily.activity_limit_breaches, daily.ACTIVITY_LIMIT_BREACHES_SQL),
+    (diary.complete_cycles, diary.COMPLETE_CYCLES_SQL),
 ]
 
 
