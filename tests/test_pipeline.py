@@ -43,6 +43,6 @@ def test_transform_keeps_names_and_logs(spark, sf001):
     audit = {r["variable"]: r for r in out["v3_transform_audit"].collect()}
     assert audit["lh"]["action"] == "log" and audit["steps_daily"]["action"] == "log1p"
     assert audit["hr_bpm_n"]["reason"] == "number of readings or error estimate"
-    assert audit["id"]["action"] == "skip" and audit["bmi"]["reason"] == "baseline_covariate"
+    assert audit["id"]["action"] == "skip" and audit["bmi"]["reason"] == "constant per person"
     lh = audit["lh"]
     assert lh["n_na_after"] == lh["n_na_before"] + lh["n_nonpositive_to_nan"]
