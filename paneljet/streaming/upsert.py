@@ -6,11 +6,11 @@ key, the row of the latest committed batch. Nothing already written is
 rewritten or removed, and a key can never appear twice in what is read.
 
 Arrived raw rows are kept as an append-only log, one folder per batch,
-partitioned by study week (interval and week of study). For every affected
+partitioned by study week and a hash bucket of participants. For every affected
 person-day the daily signals are recomputed from all rows arrived so far,
 in their original order, so keep-first dedup stays exact across batches; a
-batch reads back only the weeks it touched (a partition filter on the log),
-so its cost follows the days it changed, not the length of the history.
+batch reads back only the weeks and buckets it touched (a partition filter on
+the log), so its cost follows the person-days it changed, not the history.
 A batch whose panel version is committed is skipped on restart; a batch
 interrupted half way reuses the raw rows it had already committed.
 """
@@ -19,14 +19,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paneljet.functions.columns import keys_present
 from paneljet.operators import daily as D
 from paneljet.operators.assemble import join_spine
-from paneljet.sources.sinks import committed_attempt
+from paneljet.sources.sinks import committed_attempt, write_and_reload
 from paneljet.spec import KEY, ORDER
 
 SPINE = "daily_survey"
@@ -41,20 +43,23 @@ PANEL_SIGNALS: dict[str, tuple[Callable[[DataFrame], DataFrame], tuple[str, ...]
 PANEL_COLUMNS = tuple(c for _, cols in PANEL_SIGNALS.values() for c in cols)
 
 
-# Partition column of the raw log: study interval and week of study in one text key.
-WEEK = "study_week"
+# Partition column of the raw log: study interval, week of study and participant bucket in one text key.
+PART = "log_part"
 
 
-def study_week():
-    """'<interval>w<(day - 1) div 7>', e.g. 2022w0 for days 1-7; null when either key part is null
+def log_part(buckets: int):
+    """'<interval>w<(day - 1) div 7>b<bucket of id>', e.g. 2022w0b5; null when a key part is null
     (those rows never reach a daily aggregate, so no batch needs to read them back)."""
     week = F.floor((F.col("day_in_study") - 1) / 7).cast("int")
-    return F.concat(F.col("study_interval").cast("string"), F.lit("w"), week.cast("string"))
+    bucket = F.pmod(F.xxhash64(F.col("id").cast("bigint")), F.lit(buckets))
+    return F.when(keys_present(KEY), F.format_string("%dw%db%d", "study_interval", week, bucket))
 
 
 class PanelUpsert:
-    def __init__(self, spark: SparkSession, table_dir: str):
-        self.spark = spark
+    """A panel table under ``table_dir``; ``buckets`` must stay the same for its whole life."""
+
+    def __init__(self, spark: SparkSession, table_dir: str, buckets: int = 16):
+        self.spark, self.buckets = spark, buckets
         self.dir = table_dir.rstrip("/")
 
     def _batch_dir(self, kind: str, batch_id: int) -> str:
@@ -63,19 +68,25 @@ class PanelUpsert:
     def _committed(self, kind: str, batch_id: int) -> str | None:
         return committed_attempt(self.spark, self._batch_dir(kind, batch_id))
 
-    def _log(self, table: str, upto: int, weeks: list[str]) -> DataFrame | None:
-        """Rows of batches 0..upto in the given study weeks; other weeks' files are never read."""
+    def _log(self, table: str, upto: int, parts: list[str]) -> DataFrame | None:
+        """Rows of batches 0..upto in the given parts of the log; other parts' files are never read."""
         paths = [p for b in range(upto + 1) if (p := self._committed(f"raw/{table}", b))]
         if not paths:
             return None
         rows = self.spark.read.option("basePath", f"{self.dir}/raw/{table}").parquet(*paths)
-        return rows.where(F.col(WEEK).isin(weeks)).drop("batch", "attempt", WEEK)
+        return rows.where(F.col(PART).isin(parts)).drop("batch", "attempt", PART)
 
     def _append_raw(self, table: str, batch_id: int, rows: DataFrame) -> None:
         if self._committed(f"raw/{table}", batch_id):
             return
         path = f"{self._batch_dir(f'raw/{table}', batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-        rows.withColumn(WEEK, study_week()).write.mode("errorifexists").partitionBy(WEEK).parquet(path)
+        rows.withColumn(PART, log_part(self.buckets)).write.mode("errorifexists").partitionBy(PART).parquet(path)
+
+    def _written_keys(self, table: str, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Person-days of the rows that the batch added to the log, with their part of it."""
+        schema = StructType([*rows.schema.fields, StructField(PART, StringType())])
+        log = self.spark.read.schema(schema).parquet(self._committed(f"raw/{table}", batch_id))
+        return log.select(*KEY, PART).where(keys_present(KEY))
 
     def merge_batch(self, batch_id: int, arrived: dict[str, DataFrame]) -> None:
         """Merge one batch of raw rows (each frame carrying its ``_seq`` file order)."""
@@ -83,22 +94,20 @@ class PanelUpsert:
             return
         for table, rows in arrived.items():
             self._append_raw(table, batch_id, rows)
-        touched = None
-        for table in arrived:
-            k = arrived[table].select(*KEY).where(keys_present(KEY))
-            touched = k if touched is None else touched.unionByName(k)
-        if touched is None:
+        if not arrived:
             return
-        touched = touched.distinct()
-        # One value per (interval, week) touched: a few dozen at most, whatever the batch size.
-        weeks = [r[0] for r in touched.select(study_week()).distinct().collect()]
-        spine_log = self._log(SPINE, batch_id, weeks)
+        keys = reduce(DataFrame.unionByName, [self._written_keys(t, batch_id, rows) for t, rows in arrived.items()])
+        touched = write_and_reload(self.spark, keys.distinct(), f"{self._batch_dir('touched', batch_id)}/attempt={uuid.uuid4().hex[:12]}")
+        # One value per week and bucket touched, whatever the batch size.
+        parts = [r[0] for r in touched.select(PART).distinct().collect()]
+        touched = touched.select(*KEY)
+        spine_log = self._log(SPINE, batch_id, parts)
         if spine_log is None:
             return
         spine = spine_log.select(*KEY).where(keys_present(KEY)).join(touched, list(KEY), "left_semi").distinct()
         daily = []
         for table, (build, cols) in PANEL_SIGNALS.items():
-            log = self._log(table, batch_id, weeks)
+            log = self._log(table, batch_id, parts)
             if log is None:
                 empty = self.spark.createDataFrame([], "id BIGINT, study_interval INT, day_in_study INT")
                 daily.append(empty.select(*KEY, *[F.lit(None).cast("double").alias(c) for c in cols]))
@@ -129,10 +138,3 @@ class PanelUpsert:
         versions = self.spark.read.option("basePath", base).parquet(*paths).drop("batch", "attempt")
         latest = versions.groupBy(*KEY).agg(F.max_by(F.struct(*PANEL_COLUMNS), F.col("_batch")).alias("_r"))
         return latest.select(*KEY, *[F.col("_r")[c].alias(c) for c in PANEL_COLUMNS])
-
-
-def with_order(rows: DataFrame) -> DataFrame:
-    """Rows keep their ``_seq`` if they have one (their place in the source file)."""
-    if ORDER not in rows.columns:
-        raise ValueError("arrived rows need their _seq file order")
-    return rows

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from paneljet.streaming.upsert import PanelUpsert
+from paneljet.streaming.upsert import PanelUpsert, log_part
 
 K3 = "id BIGINT, study_interval INT, day_in_study INT"
 
@@ -16,7 +16,7 @@ def _spine(spark, rows):
     return spark.createDataFrame(rows, K3 + ", _seq BIGINT")
 
 
-def test_late_sync_merges_by_key_and_reads_only_touched_weeks(spark):
+def test_late_sync_merges_by_key_and_reads_only_touched_parts(spark):
     base = (spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()).replace("file:", "")
     table = tempfile.mkdtemp(prefix="upsert-", dir=base if os.path.isdir(base) else None)
     up = PanelUpsert(spark, table)
@@ -37,10 +37,12 @@ def test_late_sync_merges_by_key_and_reads_only_touched_weeks(spark):
     assert now[(1, 1)]["hr_bpm_mean"] == 70.0 and now[(1, 1)]["hr_bpm_n"] == 2
     assert now[(1, 20)]["hr_bpm_mean"] == 70.0
 
-    # the log scan prunes to the touched week: a partition filter, not a scan of every batch's rows
-    plan = up._log("heart_rate", 1, ["2022w0"])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(study_week" in plan and "2022w0" in plan
-    assert up._log("heart_rate", 1, ["2022w0"]).count() == 4
+    # the log scan prunes to the touched week and participants: a partition filter, not a scan of every batch's rows
+    part = _spine(spark, [(1, 2022, 1, 0)]).select(log_part(up.buckets)).first()[0]
+    log = up._log("heart_rate", 1, [part])
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert part.startswith("2022w0b") and "PartitionFilters: [isnotnull(log_part" in plan and part in plan
+    assert log.count() == 3 and all(f"log_part={part}/" in f for f in log.inputFiles())
 
     # running a committed batch again changes nothing
     up.merge_batch(1, {"heart_rate": _hr(spark, [(1, 2022, 1, "08:10", 200.0, 12)])})
