@@ -20,6 +20,7 @@ a long order key, column pruning and pushed filters.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from paneljet import presets
 from paneljet.functions.columns import parse_number
 from paneljet.sources.schemas import SCHEMAS
-from paneljet.sources.sinks import write_parquet
+from paneljet.sources.sinks import list_names, write_parquet
 from paneljet.sources.tables import _normalise_path, broadcast_if_small, table_path
 from paneljet.spec import ORDER
 
@@ -117,6 +118,33 @@ def read_csv_tables(spark: SparkSession, root: str, names: Iterable[str] = tuple
     return {n: read_csv_table(spark, root, n) for n in names}
 
 
+def read_csv_folder(spark: SparkSession, folder: str, names: Iterable[str] | None = None,
+                    multiline: bool = True) -> dict[str, DataFrame]:
+    """Every CSV export in ``folder`` (or those in ``names``) as a table under its file name, all columns as text.
+
+    A requested file that is missing raises ``FileNotFoundError`` with the names there are.
+    """
+    there = [n.removesuffix(".csv") for n in list_names(spark, folder) if n.endswith(".csv")]
+    names = there if names is None else list(names)
+    if missing := sorted(set(names) - set(there)):
+        raise FileNotFoundError(f"no CSV export of {', '.join(missing)} in {folder}; available: {', '.join(there) or 'none'}")
+    return {n: read_csv(spark, csv_path(folder, n), multiline=multiline) for n in names}
+
+
+def folder_contents(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> DataFrame:
+    """Rows, columns and missing cells of every CSV export in a folder; one scan per file."""
+    reports = []
+    for name, table in read_csv_folder(spark, folder, names).items():
+        cells = [F.col(f"`{c}`") for c in table.columns if c != ORDER]
+        present = sum((F.count(c) for c in cells), F.lit(0))
+        reports.append(table.agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.lit(len(cells)).alias("n_columns"),
+            (F.count("*") * len(cells) - present).alias("n_missing")))
+    if not reports:
+        return spark.createDataFrame([], "table_name STRING, n_rows BIGINT, n_columns INT, n_missing BIGINT")
+    return reduce(DataFrame.unionByName, reports)
+
+
 def csv_to_parquet(spark: SparkSession, csv_root: str, parquet_root: str,
                    names: Iterable[str] = tuple(SCHEMAS)) -> dict[str, str]:
     """Write each ``<csv_root>/<name>.csv`` as ``<parquet_root>/<name>.parquet`` in export order.

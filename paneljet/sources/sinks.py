@@ -71,6 +71,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, sorted."""
+    fs, p, _ = _fs(spark, folder)
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
 def committed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     """The first committed attempt folder under ``stage_dir``, if any."""
     fs, p, jvm = _fs(spark, stage_dir)

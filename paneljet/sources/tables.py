@@ -67,8 +67,3 @@ def read_table(spark: SparkSession, root: str, name: str, schema: str | None = N
 
 def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}
-
-
-def data_columns(df: DataFrame) -> list[str]:
-    """Columns of a raw table without the ingest-order column."""
-    return [c for c in df.columns if c != ORDER]

@@ -111,3 +111,14 @@ def test_multiline_fields(spark, scratch):
     df = C.read_csv(spark, path, "id BIGINT, label STRING", multiline=True)
     got = [(r["id"], r["label"]) for r in df.orderBy("_seq").collect()]
     assert got == [(1, "first line\nsecond line"), (2, "plain"), (1, "again")]
+
+
+def test_every_export_of_a_folder(spark, tmp_path):
+    # made-up cells: a quoted comma and line break, missing-value tokens and look-alikes that are values
+    (tmp_path / "a.csv").write_text(' x , y\n"1,\n2",NA\nnone,\n NA,"q ""r"""\n NA,"q ""r"""\n')
+    (tmp_path / "b.csv").write_text("z,w\n")
+    (tmp_path / "notes.txt").write_text("not an export")
+    assert C.read_csv_folder(spark, str(tmp_path))["a"].columns == ["x", "y", "_seq"]
+    assert {tuple(r) for r in C.folder_contents(spark, str(tmp_path)).collect()} == {("a", 4, 2, 2), ("b", 0, 2, 0)}
+    with pytest.raises(FileNotFoundError, match="available: a, b"):
+        C.read_csv_folder(spark, str(tmp_path), ["a", "c"])
