@@ -151,9 +151,8 @@ def glucose_screen(spark: SparkSession, root: str) -> DataFrame:
 def glucose_unit_suspects(spark: SparkSession, root: str, limit: float = 30.0, k: int = 10) -> DataFrame:
     g = read_table(spark, root, "glucose").select("id", nan_to_null("glucose_value").alias("glucose_value"), ORDER)
     g = g.where(F.col("id").isNotNull() & F.col("glucose_value").isNotNull())
-    maxima = g.groupBy("id").agg(F.max("glucose_value").alias("max_value")).where(F.col("max_value") > limit)
-    cand = g.join(maxima, "id", "inner")
-    top = Q.top_k_per_group(cand, "id", "glucose_value", k)
+    top = Q.top_k_per_group(g, "id", "glucose_value", k) \
+        .withColumn("max_value", F.max("glucose_value").over(Window.partitionBy("id"))).where(F.col("max_value") > limit)
     return top.select("id", "max_value", "rank", "glucose_value")
 
 

@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneljet.functions.columns import is_missing, null_share
+from paneljet.sources.sinks import checkpointed
 
 
 def double_columns(df: DataFrame) -> set[str]:
     return {c for c, t in df.dtypes if t in ("double", "float")}
 
 
-def _missing_flag(df: DataFrame, c: str):
-    return is_missing(c, c in double_columns(df))
-
-
 def _stack(df: DataFrame, ids: Sequence[str], cols: Sequence[str], var: str = "variable",
            val: str = "value") -> DataFrame:
     return df.unpivot(list(ids), list(cols), var, val)
@@ -151,20 +148,29 @@ def box_numbers(df: DataFrame, group: str, value: str) -> DataFrame:
     return out.select(group, "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
 
 
+def with_rank(df: DataFrame, order: Sequence, name: str) -> DataFrame:
+    """Number the rows from 1 in this order: sorted ranges, each counting on from the rows of those before it."""
+    ranges = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_place")))
+    # One row per range, however many rows there are.
+    before = ranges.groupBy("_range").agg(F.count("*").alias("_n")).select("_range", (F.sum("_n").over(
+        Window.orderBy("_range")) - F.col("_n")).alias("_before"))
+    return ranges.join(F.broadcast(before), "_range") \
+        .withColumn(name, (F.col("_before") + F.col("_place") + 1).cast("int")).drop("_range", "_place", "_before")
+
+
 def missing_matrix_ranked(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
     """Entity x variable missing shares with both axes ranked, most missing first.
 
     Entities are ranked by the mean of their shares over the variables, and
     variables by the unweighted mean of their shares over the entities (every
-    entity counts once, whatever its row count). Ties rank by name. Both
-    rankings run over the marginal tables, one row per entity or variable;
-    only those reach a single-partition window, never the panel rows. The
-    variable table (one row per listed column) is broadcast to the cells.
+    entity counts once, whatever its row count). Ties rank by name. Entities are
+    ranked in ranges over many tasks; the variable table (one row per listed
+    column) is ranked in one and broadcast to the cells.
     """
-    cells = missing_by_group(df.where(F.col(by).isNotNull()), [by], cols)
+    cells = checkpointed(missing_by_group(df.where(F.col(by).isNotNull()), [by], cols))
     ent = cells.groupBy(by).agg(F.avg("missing_share").alias("entity_mean_share"))
-    ent = ent.withColumn("entity_rank", F.row_number().over(
-        Window.orderBy(F.col("entity_mean_share").desc(), F.col(by))).cast("int"))
+    ent = with_rank(ent, [F.col("entity_mean_share").desc(), F.col(by)], "entity_rank")
     var = cells.groupBy("variable").agg(F.avg("missing_share").alias("variable_mean_share"))
     var = var.withColumn("variable_rank", F.row_number().over(
         Window.orderBy(F.col("variable_mean_share").desc(), F.col("variable"))).cast("int"))

@@ -1,22 +1,14 @@
-"""Exact percentiles with linear interpolation (position p * (n - 1)).
-
-Two strategies, both exact:
-
-* ``exact_percentiles`` for many small groups (one per person-day, say): values
-  are counted per (group, value), a map-side-combined aggregation, and
-  ``percentile`` then runs over the distinct values weighted by their counts,
-  so a group's buffer holds that group's distinct values.
-* ``column_percentiles`` for few, large groups (one per variable): a
-  distributed selection. Each target rank starts with the group's [min, max];
-  every pass counts the values inside the current range in equal-width
-  buckets (one aggregation; only buckets x targets rows reach the driver),
-  and the range shrinks to the bucket holding the rank. Groups that start
-  with few distinct values skip the passes: Spark's weighted ``percentile``
-  finishes them in one aggregation with a bounded buffer. The target table
-  (a few rows per group) is built on the driver, so its size is known and it
-  is broadcast only under the lookup size limit. Once a range holds at
-  most ``final_distinct`` distinct values, a window over that slice alone
-  picks the value. No task or buffer ever holds a whole column.
+"""Exact percentiles with linear interpolation (position p * (n - 1)) of few, large groups.
+
+Rows are counted per group and distinct value once; all later steps read those
+counts. Each target rank starts with its group's [min, max]; every pass counts
+the values inside the current range in equal-width buckets (one aggregation; only
+buckets x targets rows reach the driver), and the range shrinks to the bucket that
+holds the rank. Once a range holds at most ``final_distinct`` distinct values, a
+window over that slice alone picks the value. Groups that start with so few
+finish in one aggregation by Spark's weighted ``percentile``, whose buffer that
+bounds. The target table (a few rows per group) is built on the driver, so its size
+is known and it is broadcast only under the lookup size limit.
 """
 
 from __future__ import annotations
@@ -27,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paneljet.sources.sinks import checkpointed
 from paneljet.sources.tables import broadcast_if_small
 
 
@@ -34,18 +27,6 @@ def _names(probs, names):
     return list(names) if names else [f"p{int(round(p * 100)):02d}" for p in probs]
 
 
-def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str] | None = None) -> DataFrame:
-    """One row per group with a column per probability (``names`` or p<int>)."""
-    groups = list(groups)
-    names = _names(probs, names)
-    v = F.col(value)
-    counted = df.where(v.isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w"))
-    arr = F.percentile(v, F.array(*[F.lit(float(p)) for p in probs]), F.col("_w"))
-    out = counted.groupBy(*groups).agg(arr.alias("_p"))
-    return out.select(*groups, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
-
-
 def _size(items) -> int:
     """Bytes of a target table: the group key's text plus four 8-byte numbers per row."""
     return sum(len(repr(key)) + 32 for key, _ in items)
@@ -83,15 +64,23 @@ def _small_group_percentiles(counted, groups, value, probs, totals, final_distin
     return {_key(r, groups): [float(x) for x in r["_p"]] for r in rows.collect()}
 
 
+def value_counts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Rows per group and distinct value (``_w``), computed once and kept for several passes."""
+    return checkpointed(df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w")))
+
+
 def column_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
                        names: Sequence[str] | None = None, buckets: int = 1024, final_distinct: int = 100000,
                        max_passes: int = 16) -> DataFrame:
-    """Exact interpolated percentiles per group by distributed rank selection."""
+    """Exact interpolated percentiles per group by distributed rank selection.
+
+    ``df`` holds rows, or their ``value_counts``.
+    """
     spark = df.sparkSession
     groups = list(groups)
     names = _names(probs, names)
     v = F.col(value)
-    counted = df.where(v.isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w"))
+    counted = df if "_w" in df.columns else value_counts(df, groups, value)
     inf = F.lit(float("inf"))
     finite = F.when(F.abs(v) != inf, v)
     totals = counted.groupBy(*groups).agg(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paneljet.operators.percentiles import column_percentiles
+from paneljet.operators.percentiles import column_percentiles, value_counts
 
 DESCRIBE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -37,12 +37,16 @@ def long_values(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = ()) ->
 
 
 def describe(long: DataFrame, probs: Sequence[float] = DESCRIBE_PROBS) -> DataFrame:
-    v = F.col("value")
-    moments = long.groupBy("variable").agg(F.count(v).alias("n"), F.avg(v).alias("mean"),
-                                           F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-                                           F.max(v).alias("max"))
+    """Count, mean, standard deviation, extremes and percentiles per variable, from one scan of ``long``."""
+    v, w = F.col("value"), F.col("_w")
+    counts = value_counts(long, ["variable"], "value")
+    sums = counts.groupBy("variable").agg(F.sum(w).alias("n"), (F.sum(v * w) / F.sum(w)).alias("mean"),
+                                          F.min(v).alias("min"), F.max(v).alias("max"))
+    apart = counts.join(per_variable(sums.select("variable", "n", "mean")), "variable") \
+        .groupBy("variable", "n").agg(F.sum(w * (v - F.col("mean")) ** 2).alias("_apart"))
+    moments = sums.join(apart.select("variable", F.sqrt(F.try_divide("_apart", F.col("n") - 1)).alias("std")), "variable")
     names = [f"p{int(round(p * 100)):02d}" for p in probs]
-    pct = column_percentiles(long, ["variable"], "value", probs, names)
+    pct = column_percentiles(counts, ["variable"], "value", probs, names)
     out = moments.join(pct, "variable", "left")
     return out.select("variable", "n", "mean", "std", "min", *names, "max")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from paneljet.functions.distributions import chi2_sf, two_sided_normal_p
 from paneljet.operators.missingness import double_columns
 from paneljet.operators.profile import long_values, per_variable
 from paneljet.operators.sequence import fdr_adjust
+from paneljet.sources.sinks import checkpointed
 
 
 def icc(wide: DataFrame, cols: Sequence[str], entity: str = "id", min_ids: int = 5, least: float = 0.0) -> DataFrame:
@@ -79,10 +81,11 @@ def missingness_gee(df: DataFrame, cols: Sequence[str], phase: str = "phase", en
     With one categorical predictor the model is saturated: beta_k is the
     difference of phase logits, and the sandwich variance is a sum over
     clusters of squared score contributions, all from per (participant, phase)
-    counts. Phases are ordered by name; the first is the baseline.
+    counts, which are computed once. Phases are ordered by name; the first is the
+    baseline.
     """
     long = _missing_long(df.where(F.col(entity).isNotNull()), cols, phase, entity)
-    cnt = long.groupBy("variable", entity, phase).agg(F.count(F.lit(1)).alias("_nik"), F.sum("_y").alias("_yik"))
+    cnt = checkpointed(long.groupBy("variable", entity, phase).agg(F.count(F.lit(1)).alias("_nik"), F.sum("_y").alias("_yik")))
     tot = cnt.groupBy("variable", phase).agg(F.sum("_nik").alias("_Nk"), F.sum("_yik").alias("_Yk"))
     tot = tot.withColumn("_pk", F.col("_Yk") / F.col("_Nk"))
     base_w = Window.partitionBy("variable").orderBy(phase)
@@ -122,51 +125,73 @@ def missingness_gee(df: DataFrame, cols: Sequence[str], phase: str = "phase", en
     return out
 
 
+def pair_moments(wide: DataFrame, cols: Sequence[str], centers: Sequence[float] | float = 0.0,
+                 scales: Sequence[float] | float = 1.0) -> DataFrame:
+    """Count, sums, squares and products of every two columns over the rows that hold both.
+
+    Each task adds up matrix products over its batches and returns one row per
+    pair, so the shuffle depends on the number of columns alone. ``var1`` is the
+    later column of the pair, and each column is also paired with itself. Null,
+    NaN and infinite values are missing. Values count as (value - center) / scale.
+    """
+    names = list(cols)
+    later, earlier = np.tril_indices(len(names))
+
+    def multiply(batches):
+        n, sums, squares, products = np.zeros((4, len(names), len(names)))
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            there = np.isfinite(values)
+            values = np.where(there, (values - centers) / scales, 0.0)
+            there = there.astype(float)
+            n += there.T @ there
+            sums += values.T @ there
+            squares += (values * values).T @ there
+            products += values.T @ values
+        yield pa.RecordBatch.from_pydict({
+            "var1": [names[i] for i in later], "var2": [names[i] for i in earlier], "n": n[later, earlier],
+            "sum1": sums[later, earlier], "sum2": sums[earlier, later], "square1": squares[later, earlier],
+            "square2": squares[earlier, later], "product": products[later, earlier]})
+
+    moments = ("n", "sum1", "sum2", "square1", "square2", "product")
+    parts = wide.select(*[F.col(c).cast("double").alias(c) for c in names]) \
+        .mapInArrow(multiply, "var1 STRING, var2 STRING, " + ", ".join(f"{m} DOUBLE" for m in moments))
+    return parts.groupBy("var1", "var2").agg(*[F.sum(m).alias(m) for m in moments])
+
+
 def pairwise_correlations(wide: DataFrame, cols: Sequence[str], min_pairs: int = 200,
                           min_abs_r: float = 0.80) -> DataFrame:
-    """Pairwise-complete Pearson r of every column pair in one aggregation.
+    """Pairwise-complete Pearson r of every column pair.
 
-    ``var1`` is the later column of the pair. A constant column gives a null r
-    (``regr_*`` never divides by zero) and is skipped.
+    ``var1`` is the later column of the pair. Values are standardised first, so
+    sums of squares stay exact for columns far from zero. A column that is
+    constant over the shared rows has no r and is skipped.
     """
     cols = list(cols)
-    aggs, pairs = [], []
-    for j in range(len(cols)):
-        for i in range(j):
-            y, x = F.col(cols[j]).cast("double"), F.col(cols[i]).cast("double")
-            tag = f"_{i}_{j}"
-            aggs += [F.regr_count(y, x).alias("n" + tag), F.regr_sxy(y, x).alias("sxy" + tag),
-                     F.regr_sxx(y, x).alias("sxx" + tag), F.regr_syy(y, x).alias("syy" + tag)]
-            pairs.append((cols[j], cols[i], tag))
-    if not pairs:
+    if len(cols) < 2:
         return wide.sparkSession.createDataFrame([], "var1 STRING, var2 STRING, n_shared BIGINT, r DOUBLE, abs_r DOUBLE")
-    wide_stats = wide.groupBy().agg(*aggs)
-    structs = [F.struct(F.lit(a).alias("var1"), F.lit(b).alias("var2"), F.col("n" + t).alias("n_shared"),
-                        F.try_divide(F.col("sxy" + t), F.sqrt(F.col("sxx" + t) * F.col("syy" + t))).alias("r"))
-               for a, b, t in pairs]
-    long = wide_stats.select(F.inline(F.array(*structs)))
-    long = long.withColumn("abs_r", F.abs("r"))
-    return long.where((F.col("n_shared") >= min_pairs) & (F.col("abs_r") >= min_abs_r))
+    finite = [F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double")) for c in cols]
+    spread = wide.agg(*[F.avg(v) for v in finite], *[F.stddev_pop(v) for v in finite]).first()
+    centers, scales = [x or 0.0 for x in spread[:len(cols)]], [x or 1.0 for x in spread[len(cols):]]
+
+    def left_over(square, total):
+        rest = F.col(square) - F.try_divide(F.col(total) * F.col(total), F.col("n"))
+        return F.when(rest > 1e-12 * F.col("n"), rest)
+
+    shared = F.col("product") - F.try_divide(F.col("sum1") * F.col("sum2"), F.col("n"))
+    r = shared / F.sqrt(left_over("square1", "sum1") * left_over("square2", "sum2"))
+    return pair_moments(wide, cols, centers, scales).where("var1 <> var2") \
+        .select("var1", "var2", F.col("n").cast("bigint").alias("n_shared"), r.alias("r")).withColumn("abs_r", F.abs("r")) \
+        .where((F.col("n_shared") >= min_pairs) & (F.col("abs_r") >= min_abs_r))
 
 
 def gram_matrix(complete: DataFrame, cols: Sequence[str], intercept: bool) -> tuple[int, np.ndarray]:
     """XᵀX of the complete rows (or their covariance with an intercept), in one pass."""
-    cols = list(cols)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i in range(len(cols)):
-        aggs.append(F.sum(F.col(cols[i])).alias(f"s{i}"))
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"g{i}_{j}"))
-    row = complete.groupBy().agg(*aggs).collect()[0]
-    n = int(row["_n"])
-    p = len(cols)
-    g = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            v = float(row[f"g{i}_{j}"] or 0.0)
-            if intercept:
-                v -= float(row[f"s{i}"] or 0.0) * float(row[f"s{j}"] or 0.0) / max(n, 1)
-            g[i, j] = g[j, i] = v
+    at = {c: i for i, c in enumerate(cols)}
+    n, g = 0, np.zeros((len(at), len(at)))
+    for row in pair_moments(complete, cols).collect():
+        n, i, j = int(row["n"]), at[row["var1"]], at[row["var2"]]
+        g[i, j] = g[j, i] = row["product"] - (row["sum1"] * row["sum2"] / max(n, 1) if intercept else 0.0)
     return n, g
 
 

@@ -10,9 +10,11 @@ import math
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from paneljet.jobs import pipeline as PJ
 from paneljet.jobs import quality
-from paneljet.operators.missingness import missing_matrix_ranked
+from paneljet.operators.missingness import missing_matrix_ranked, with_rank
 from paneljet.operators.profile import sign_counts
 from paneljet.operators.quality import empty_row_counts
 from paneljet.plans.transform import plan_actions
@@ -138,3 +140,15 @@ def test_log_candidates_histograms_cover_every_logged_value(spark, sf001):
     for _, g in every.groupby("variable"):
         assert len(g) == 40 and g["count"].sum() == g["n_log"].iloc[0]
     assert (skewed.drop_duplicates("variable")["skewness"].abs() > 2.0).all()
+
+
+def test_ranks_run_on_over_ranges(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    try:
+        ranked = with_rank(spark.range(2000).selectExpr("id", "id % 7 AS v"), [F.col("v").desc(), F.col("id")], "rank").collect()
+    finally:
+        spark.conf.unset(setting)
+    wanted = sorted(range(2000), key=lambda i: (-(i % 7), i))
+    assert [r["id"] for r in sorted(ranked, key=lambda r: r["rank"])] == wanted
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 2001))
