@@ -28,8 +28,8 @@ from paneljet.sources.tables import broadcast_if_small
 
 SAMPLES = 256
 SKETCH_BITS = 512
-# A pair at similarity 0.85 shares no band of five samples with a probability of 4 in 10 million.
-BANDS, BAND_ROWS = 25, 5
+# A pair at similarity 0.80 shares no band of five samples with a probability of 2 in a billion.
+BANDS, BAND_ROWS = 51, 5
 # Most candidates of a bucket, and most text of a group, that one block holds.
 BLOCK_MEMBERS = 4096
 BLOCK_CHARS = 1 << 24
@@ -71,9 +71,14 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
 
 
 def most_differing_bits(similarity: float) -> int:
-    """Bits in which the sketches of two sets of this similarity differ, five standard deviations of the samples included."""
-    low = similarity - 5 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
-    return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-4 * SAMPLES * (1 - low) / SKETCH_BITS)))
+    """Bits in which the sketches of two sets of this similarity differ: the mean and five standard deviations.
+
+    Each sample that differs flips two bits at random places, so both the number
+    of such samples and the places that meet add to the deviation.
+    """
+    one, two = ((similarity + (1 - similarity) * (1 - 2 * bits / SKETCH_BITS) ** 2) ** SAMPLES for bits in (1, 2))
+    variance = SKETCH_BITS / 4 * (1 - two + SKETCH_BITS * (two - one ** 2))
+    return math.ceil(SKETCH_BITS / 2 * (1 - one) + 5 * math.sqrt(variance))
 
 
 def _sign(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -211,7 +216,7 @@ def _meet(rows: DataFrame, link) -> DataFrame:
     return rows.repartition("piece").sortWithinPartitions("piece").mapInArrow(link, "a BIGINT, b BIGINT")
 
 
-def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 85) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """Component of near-duplicates of every document.
 
     Two documents are linked when their shingle sets have a Jaccard similarity
@@ -254,10 +259,10 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate components of the table ``documents``."""
-    return near_duplicate_groups(documents(spark, folder))
+    """Near-duplicate components of the table ``documents``, linked from a similarity of 0.85."""
+    return near_duplicate_groups(documents(spark, folder), percent=85)
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Documents with all but the one with the smallest doc_id of each near-duplicate component removed."""
     return without(docs, near_duplicate_groups(docs, percent=percent).where("NOT kept"))

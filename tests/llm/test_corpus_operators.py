@@ -43,6 +43,22 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_near_duplicates_from_four_fifths(spark):
+    text = [f"w{i}" for i in range(104)]  # 100 shingles; two changed words far apart leave 90 of 110
+    other = [w + "x" if i in (30, 70) else w for i, w in enumerate(text)]
+    pair = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(other))], "doc_id BIGINT, text STRING")
+    assert [r["doc_id"] for r in near_duplicates.drop_near_duplicates(pair).collect()] == [1]
+    assert near_duplicates.drop_near_duplicates(pair, percent=85).count() == 2
+
+
+def test_sketches_of_similar_sets_pass():
+    rng = np.random.default_rng(5)
+    a = rng.integers(0, 1 << 32, (100_000, near_duplicates.SAMPLES), np.uint32)
+    b = np.where(rng.random(a.shape) < 0.8, a, rng.integers(0, 1 << 32, a.shape, np.uint32))
+    apart = np.bitwise_count(near_duplicates.odd_sketches(a) ^ near_duplicates.odd_sketches(b)).sum(1)
+    assert (apart > near_duplicates.most_differing_bits(0.8)).sum() <= 1
+
+
 def test_benchmark_passages(spark, docs, rows, nothing):
     passage = " ".join(rows[3][1].split()[10:25])
     items = spark.createDataFrame([(1, passage), (2, "ONE, two"), (3, None), (4, "")], "item_id BIGINT, text STRING")
