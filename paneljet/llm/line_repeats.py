@@ -1,8 +1,9 @@
-"""Remove passages of three or more lines that stood in the corpus before.
+"""Remove passages that stood in the corpus before.
 
-Every three consecutive lines of a document are one window. A window that occurs
-more than once keeps its first occurrence, in order of doc_id and line; the lines
-that the later ones cover are removed.
+Texts are cut at line feeds and sentence ends. Every three consecutive pieces of a
+document are one window, and so are one or two pieces of 50 words or more. A window
+that occurs more than once keeps its first occurrence, in order of doc_id and place;
+the pieces that the later ones cover are removed.
 """
 
 from __future__ import annotations
@@ -12,44 +13,55 @@ from pyspark.sql import functions as F
 
 from paneljet.llm.tables import documents
 
-# Start and 96-bit hash of each window with a character that is not white space.
+# Each piece starts with the line feed or space that parts it from the one before; after full-width marks there may be none.
+CUTS = r"(?<=[.!?](?= )|[。！？](?=.))|(?=\n)"
+# 96-bit hash of each piece without its separator, and its number of words.
+HASHES = r"""
+transform(
+  transform(pieces, p -> IF(substr(p, 1, 1) IN ('\n', ' '), substr(p, 2), p)),
+  p -> struct(xxhash64(p) AS a, hash(p) AS b, regexp_count(p, '\\S+') AS words))
+"""
+# Start, length and 96-bit hash of each window. White space alone makes none.
 WINDOWS = """
-filter(
-  transform(
-    CASE WHEN size(lines) >= 3 THEN sequence(0, size(lines) - 3) ELSE array() END,
-    i -> struct(i AS line, xxhash64(lines[i], lines[i + 1], lines[i + 2]) AS window,
-                hash(lines[i], lines[i + 1], lines[i + 2]) AS more,
-                concat(lines[i], lines[i + 1], lines[i + 2]) RLIKE '[^ \\t\\r]' AS filled)),
-  w -> w.filled)
+flatten(transform(hashes, (h, i) -> transform(
+  filter(array(1, 2, 3), n -> i + n <= size(hashes) AND CASE n
+    WHEN 1 THEN h.words >= 50
+    WHEN 2 THEN h.words + hashes[i + 1].words >= 50
+    ELSE h.words + hashes[i + 1].words + hashes[i + 2].words > 0 END),
+  n -> struct(i AS piece, n AS length, xxhash64(slice(hashes, i + 1, n)) AS window, hash(slice(hashes, i + 1, n)) AS more))))
 """
-KEPT_LINES = """
+KEPT_PIECES = """
 transform(
-  array_except(sequence(0, size(lines) - 1), flatten(transform(starts, s -> array(s, s + 1, s + 2)))),
-  i -> lines[i])
+  array_except(sequence(0, size(pieces) - 1), flatten(transform(repeats, r -> sequence(r.piece, r.piece + r.length - 1)))),
+  i -> pieces[i])
 """
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Texts without the lines of repeated three-line windows.
-
-    Returns ``doc_id``, ``text`` and ``n_removed`` (lines removed) for each row
-    of ``docs``. Lines end with a line feed and are compared as they are; windows
-    of white space alone do not count. A null text stays null, one of fewer than
-    three lines stays as it is, and one that repeats earlier documents entirely
-    becomes empty. Rows that repeat a doc_id are one document; rows without one
-    stay unchanged.
+    """Texts without the lines and sentences of repeated windows.
+
+    Returns ``doc_id``, ``text`` and ``n_removed`` (pieces removed) for each row
+    of ``docs``. A piece ends with a line feed, with a full stop, exclamation or
+    question mark before a space, or with a full-width one. Pieces are compared
+    as they are; windows of white space alone do not count. A null text stays
+    null, and one that repeats earlier documents entirely becomes empty. Rows
+    that repeat a doc_id are one document; rows without one stay unchanged.
+
+    A repeated passage that holds no whole window stays, such as one that starts
+    and ends inside of two neighbouring sentences.
     """
-    docs = docs.select("doc_id", F.split(F.col("text").cast("string"), "\n").alias("lines"))
-    windows = docs.select("doc_id", F.inline(F.expr(WINDOWS))).drop("filled")
-    repeated = windows.groupBy("window", "more").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")) \
+    # The line feed in front gives the first piece a separator too.
+    docs = docs.select("doc_id", F.split(F.concat(F.lit("\n"), F.col("text").cast("string")), CUTS).alias("pieces"))
+    windows = docs.select("doc_id", F.expr(HASHES).alias("hashes")).select("doc_id", F.inline(F.expr(WINDOWS)))
+    repeated = windows.groupBy("window", "more").agg(F.min(F.struct("doc_id", "piece")).alias("first"), F.count("*").alias("n")) \
         .where("n > 1").drop("n")
-    later = windows.join(repeated, ["window", "more"]).where("NOT (struct(doc_id, line) <=> first)")
-    covered = later.groupBy("doc_id").agg(F.collect_set("line").alias("starts"))
+    later = windows.join(repeated, ["window", "more"]).where("NOT (struct(doc_id, piece) <=> first)")
+    covered = later.groupBy("doc_id").agg(F.collect_set(F.struct("piece", "length")).alias("repeats"))
     kept = docs.join(covered, "doc_id", "left").withColumn(
-        "kept", F.when(F.col("starts").isNotNull(), F.expr(KEPT_LINES)).otherwise(F.col("lines")))
+        "kept", F.when(F.col("repeats").isNotNull(), F.expr(KEPT_PIECES)).otherwise(F.col("pieces")))
     return kept.select(
-        "doc_id", F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).alias("text"),
-        F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("n_removed"))
+        "doc_id", F.when(F.col("kept").isNotNull(), F.regexp_replace(F.array_join("kept", ""), r"\A[\n ]", "")).alias("text"),
+        F.coalesce(F.size("pieces") - F.size("kept"), F.lit(0)).alias("n_removed"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

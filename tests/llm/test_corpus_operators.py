@@ -84,6 +84,16 @@ def test_repeated_lines(spark):
     assert got == {1: ("a\nb\nc\nd", 0), 2: ("x", 3), 3: ("a\nb", 0), 4: (None, 0), 5: ("q", 3)}
 
 
+def test_repeated_sentences(spark):
+    long = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([
+        (1, f"One a. Two b! Three c? Four d.\n{long}"), (2, "New e. Two b! Three c?\nFour d. Last  f. "), (3, f"{long}\nshort"), (4, "Two b! Three c?"),
+        (5, "\n\n x.  y \n")], "doc_id BIGINT, text STRING")
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_repeats.remove_repeated_lines(docs).collect()}
+    assert got == {1: (f"One a. Two b! Three c? Four d.\n{long}", 0), 2: ("New e. Last  f. ", 3), 3: ("short", 1), 4: ("Two b! Three c?", 0),
+                   5: ("\n\n x.  y \n", 0)}
+
+
 def test_tokens_round_trip(docs, rows, nothing):
     from tokenizers import Tokenizer
 
