@@ -10,6 +10,7 @@ counts alone, without touching other ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -44,11 +45,13 @@ _KINDS = np.array([_SPACE if b == 32 or 9 <= b <= 13 else _WIDE if b > 127 else
 _WIDE_SPACE_ENDS = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 
 
-def piece_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def piece_starts(data: np.ndarray, rows: np.ndarray, whole: re.Pattern | None = None) -> np.ndarray:
     """Where the pieces of UTF-8 texts start; ``rows`` holds the texts' own starts.
 
     A piece ends where white space follows another character and where an ASCII
-    mark follows an ASCII letter or digit. No token reaches over such a place.
+    mark follows an ASCII letter or digit. No token reaches over such a place, other
+    than the strings that ``whole`` matches: these stay in one piece with what
+    touches them, which may decide whether they count.
     """
     kinds = _KINDS[data]
     before, kind = kinds[:-1], kinds[1:]
@@ -59,6 +62,10 @@ def piece_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     cuts = np.delete(cuts, wide[(middle == 0xC2) | (lead >= 0xE1) & (lead <= 0xE3) & np.isin(middle, [0x80, 0x81, 0x9A])])
     starts = np.zeros(len(data), bool)
     starts[cuts] = True
+    found = whole and whole.search(data)
+    while found:
+        starts[found.start():found.end() + 1] = False
+        found = whole.search(data, found.start() + 1)
     starts[rows[:-1][np.diff(rows) > 0]] = True
     return np.flatnonzero(starts)
 
@@ -77,7 +84,8 @@ class _Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
         self.known, self.starts, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
@@ -86,7 +94,7 @@ class _Encoder:
         data, rows = utf8_bytes(texts)
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(rows), np.int64)
-        edges = np.append(piece_starts(data, rows), len(data))
+        edges = np.append(piece_starts(data, rows, self.added), len(data))
         ids, counts, piece = [], [], 0
         while piece < len(edges) - 1:
             end = max(piece + 1, int(np.searchsorted(edges, edges[piece] + SLICE_BYTES, "right")) - 1)
@@ -153,8 +161,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     With ``sort`` false the documents keep the order that they come in, which
     keeps a shuffled mix shuffled.
 
-    Each text is encoded whole, without special tokens, and closed by
-    ``end_id``. Columns of the files: ``doc_id``, ``part`` (number of the file),
+    Each text is encoded whole, with no special tokens put around it, and closed
+    by ``end_id``. The string of an added token in a text becomes that token. Columns of the files: ``doc_id``, ``part`` (number of the file),
     ``start_in_part`` (ids of the file before this document), ``n_tokens`` and
     ``ids``. Null and empty texts are written as the end id alone; a null doc_id
     comes first; rows that repeat a doc_id follow each other in order of their

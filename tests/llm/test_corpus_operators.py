@@ -106,6 +106,19 @@ def test_tokens_round_trip(docs, rows, nothing):
     assert token_files.token_checksums(token_files.encode_documents(nothing)).count() == 0
 
 
+def test_added_tokens_in_texts(spark):
+    from tokenizers import AddedToken, Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.add_special_tokens([AddedToken("<m-a>", lstrip=True, rstrip=True), AddedToken("<one>", single_word=True)])
+    encoder = token_files._Encoder(tokenizer.to_str())
+    # Made up for the test.
+    texts = ["<|endoftext|>", "a b.<|endoftext|>c  <|endoftext|><|endoftext|> d", "cut <|endof", "text|> here", "x  <m-a>  y", "x<one>y <one> z", "<|endoftext|"]
+    ids, edges = encoder(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(edges[:-1], edges[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids[0] == 50256
+
+
 def test_licenses(spark, docs):
     texts = spark.createDataFrame([(1, "x y. Released under the MIT license! z"), (2, None), (3, "the MIT")], "doc_id BIGINT, text STRING")
     assert [(r["doc_id"], r["license"], r["first_word"]) for r in license_scan.scan_licenses(texts).collect()] == [(1, "MIT", 2)]
