@@ -5,7 +5,8 @@ are at least twice as long as the notices of their group, so every notice lies w
 in some window. A window is compared with a notice when one of 64 MinHash samples
 agrees. A window shares at least a fifth of its shingles with a notice that it holds
 to 80 percent, so it is missed with a probability below one in a million. The share of
-the notice's shingles that the window really holds decides.
+the notice's shingles that the window really holds decides. Where notices of several
+licenses differ in a few words only, the one that fits best counts.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ class _Notices:
                 self.groups[k][1 << (len(shingles) - 1).bit_length()].append((name, shingles))
 
     def matches(self, found, least: float):
-        """(license, first shingle, end, containment) of each window that holds a notice."""
+        """(license, document, places of its shingles, end, containment) of each window that holds a notice."""
         for k, steps in self.groups.items():
             text = grams(found.hashes, k)
             if not len(text):
@@ -79,20 +80,34 @@ def _verified(text, bounds, start, end, k, group, least):
         for name, shingles in group:
             spots = start + np.flatnonzero(np.isin(text[start:stop], shingles)) if stop > start else ()
             if len(spots) and (share := len(np.unique(text[spots])) / len(shingles)) >= least:
-                yield name, doc, int(spots[0]), int(spots[-1]) + k, share
+                yield name, doc, spots, int(spots[-1]) + k, share
         start, doc = max(start, int(bounds[doc + 1])), doc + 1
 
 
+def _best(found: dict) -> dict:
+    """Leave out matches whose shingles all belong to another license that fits the document better."""
+    fits = defaultdict(list)
+    for (doc, name), own in found.items():
+        fits[doc].append((name, max(share for *_, share in own), np.concatenate([spots for spots, *_ in own])))
+    out = {}
+    for (doc, name), own in found.items():
+        kept = [(int(spots[0]), end, share) for spots, end, share in own
+                if not any(other != name and share < most and np.isin(spots, places).all() for other, most, places in fits[doc])]
+        if kept:
+            out[doc, name] = kept
+    return out
+
+
 def _scan(notices: list[tuple[str, str]], shingle: int, least: float):
     def run(batches):
         known = _Notices(notices, shingle)
         for batch in (part for b in batches for part in by_bytes(b)):
             found = words(batch.column("text"), ALPHANUMERIC)
             spans = defaultdict(list)
-            for name, doc, a, b, share in known.matches(found, least):
-                spans[doc, name].append((a, b, share))
+            for name, doc, spots, end, share in known.matches(found, least):
+                spans[doc, name].append((spots, end, share))
             rows = []
-            for (doc, name), own in sorted(spans.items()):
+            for (doc, name), own in sorted(_best(spans).items()):
                 own.sort()
                 ends = np.maximum.accumulate([b for _, b, _ in own])
                 apart = 1 + sum(a >= end for (a, _, _), end in zip(own[1:], ends))

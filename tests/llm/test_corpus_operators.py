@@ -125,6 +125,27 @@ def test_licenses(spark, docs):
     assert license_scan.scan_licenses(docs).count() == 0
 
 
+def test_licenses_with_like_notices(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of " \
+          "the License, or (at your option) any later version."
+    affero = "This program is free software: " + gnu.format("Affero General Public License", 3)
+    general = "This program is free software: " + gnu.format("General Public License", 3)
+    notices = {
+        "AGPL-3.0": affero, "GPL": general, "AGPL-3.0 GPL": f"{affero} {general}",
+        "GPL-2.0": "This program is free software; " + gnu.format("General Public License", 2),
+        "LGPL-2.1": "This library is free software; " + gnu.format("Lesser General Public License", "2.1"),
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+               "the above copyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Unlicense": "This is free and unencumbered software released into the public domain."}
+    docs = spark.createDataFrame(list(enumerate(notices.values())), "doc_id BIGINT, text STRING")
+    got = {}
+    for r in license_scan.scan_licenses(docs).orderBy("doc_id", "license").collect():
+        got.setdefault(r["doc_id"], []).append(r["license"])
+    assert [" ".join(got.get(i, [])) for i in range(len(notices))] == list(notices)
+
+
 def test_nearest_codes(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 32))
