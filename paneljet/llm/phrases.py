@@ -1,9 +1,9 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-Counting runs in three passes. Two find which words and word pairs are frequent, by
-hash; they fold into a bitmap, so that the third, exact pass keeps only phrases that
-can be frequent. There, each task puts its sorted phrases into acyclic automata whose
-states carry counts and are shared between equal endings. Automata of one range of
+Three passes find which words, then which pairs of them, then which longer phrases are
+frequent, by hash. These fold into bitmaps, so that the last, exact pass keeps only
+phrases that can be frequent. There, each task puts its sorted phrases into acyclic
+automata whose states carry counts and are shared between equal endings. Automata of one range of
 first words are united and their counts summed. A path through the result passes the
 counts of all beginnings of its phrase; automata of the reversed phrases give the
 counts of all endings.
@@ -27,7 +27,7 @@ from paneljet.llm.words import LOWER_ASCII, SLICE_BYTES, by_bytes, grams, mix, r
 
 LEAST = 100
 LONGEST = 5
-# Bitmap of frequent words or pairs: 16 bits for each up to 64 MB in all; beyond that more infrequent phrases pass it and are counted in vain.
+# Bitmap of frequent words, pairs or longer phrases: 16 bits for each up to 64 MB in all; beyond that more infrequent phrases pass it and are counted in vain.
 BITS_EACH, MOST_BITS = 16, 1 << 29
 # Frequent pairs whose phrases are united in one task, and automata that one task holds at a time.
 PAIRS_IN_RANGE, HELD = 1 << 14, 32
@@ -126,9 +126,8 @@ class _Words:
         out[:max(0, len(piece) - n + 1)] = piece[n - 1:] == piece[:len(piece) - n + 1]
         return out
 
-    def phrase(self, first: int, n: int) -> tuple[str, ...]:
-        ends = range(first, first + n)
-        return self.langs[self.row[first]], *(self.data[self.heads[i]:self.tails[i]].tobytes().decode() for i in ends)
+    def word(self, i: int) -> str:
+        return self.data[self.heads[i]:self.tails[i]].tobytes().decode()
 
 
 def _passes(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
@@ -147,8 +146,35 @@ def _sums(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     return hashes[first], np.add.reduceat(counts, first)
 
 
-def _hash_counts(words_bitmap: np.ndarray | None):
-    """Counts of words, or with a bitmap of frequent words those of word pairs, by hash; for words, also their number per language."""
+def _likely(found: _Words, a: int, starts: int, hashes: np.ndarray, bitmaps: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Length, places and hashes of phrases to count in a block.
+
+    ``bitmaps`` hold the frequent words, pairs and longer phrases found so far: with none,
+    one or two of them, these are the words, pairs or longer phrases whose parts are
+    frequent, and with all three, all phrases that can be frequent.
+    """
+    words = _passes(hashes, bitmaps[0]) if bitmaps else None
+    pairs = _passes(grams(hashes, 2), bitmaps[1]) if len(bitmaps) > 1 else None
+    for n in ([1], [2], range(3, longest + 1), range(1, longest + 1))[len(bitmaps)]:
+        keys = grams(hashes, n)[:starts] if n > 1 else hashes[:starts]
+        end = len(keys)
+        fits = found.together(a, n, starts)[:end]
+        if words is not None and n < 3:
+            for i in range(n):
+                fits &= words[i:i + end]
+        if pairs is not None:
+            for i in range(n - 1):
+                fits &= pairs[i:i + end]
+        at = np.flatnonzero(fits)
+        keys = keys[at]
+        if n > 2 and len(bitmaps) > 2:
+            passed = _passes(keys, bitmaps[2])
+            at, keys = at[passed], keys[passed]
+        yield n, at, keys
+
+
+def _hash_counts(bitmaps: list[np.ndarray], longest: int):
+    """Counts of the next phrases by hash and, with the words, their number per language."""
     def rows(lang, hashes, counts):
         return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(hashes.view(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
 
@@ -156,17 +182,10 @@ def _hash_counts(words_bitmap: np.ndarray | None):
         held, totals = [], {}
         for batch in (part for b in batches for part in by_bytes(b)):
             found = _Words(batch)
+            for lang, n in zip(found.langs, np.bincount(found.row, minlength=batch.num_rows).tolist()):
+                totals[lang] = totals.get(lang, 0) + n
             for a, starts, hashes in found.blocks():
-                if words_bitmap is None:
-                    some = hashes[:starts]
-                    for row, n in zip(*np.unique(found.row[a:a + starts], return_counts=True)):
-                        totals[found.langs[row]] = totals.get(found.langs[row], 0) + int(n)
-                else:
-                    passed = np.append(_passes(hashes, words_bitmap), False)
-                    pairs = grams(hashes, 2)[:starts]
-                    some = pairs[(found.together(a, 2, starts) & passed[:starts] & passed[1:starts + 1])[:len(pairs)]]
-                if len(some):
-                    held.append(np.unique(some, return_counts=True))
+                held += [np.unique(keys, return_counts=True) for _, _, keys in _likely(found, a, starts, hashes, bitmaps, longest) if len(keys)]
             if sum(len(h) for h, _ in held) > 1 << 21:
                 held = [_sums(held)]
                 if len(held[0][0]) > 1 << 20:
@@ -174,14 +193,15 @@ def _hash_counts(words_bitmap: np.ndarray | None):
         if held:
             hashes, counts = _sums(held)
             yield rows([None] * len(hashes), hashes, counts)
-        yield rows(list(totals), np.zeros(len(totals), np.uint64), np.array(list(totals.values()), np.int64))
+        if not bitmaps:
+            yield rows(list(totals), np.zeros(len(totals), np.uint64), np.array(list(totals.values()), np.int64))
 
     return run
 
 
-def _frequent(docs: DataFrame, least: int, words_bitmap: np.ndarray | None = None) -> DataFrame:
+def _frequent(docs: DataFrame, least: int, longest: int, bitmaps: list[np.ndarray]) -> DataFrame:
     """Hashes that occur ``least`` times, and rows with a ``lang`` that hold its number of words."""
-    counts = docs.mapInArrow(_hash_counts(words_bitmap), "lang STRING, gram BIGINT, n BIGINT")
+    counts = docs.mapInArrow(_hash_counts(bitmaps, longest), "lang STRING, gram BIGINT, n BIGINT")
     return stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("lang").isNotNull()), "frequent-grams")
 
 
@@ -213,42 +233,42 @@ def _states(row: dict) -> list[State]:
     return [(count, tuple(next(arcs) for _ in range(n))) for count, n in zip(row["counts"], row["arcs"])]
 
 
-def _automata(words_bitmap: np.ndarray, pairs_bitmap: np.ndarray, longest: int, range_bits: int):
+def _automata(bitmaps: list[np.ndarray], longest: int, range_bits: int):
     """Count phrases that may be frequent, in automata of one range of first words, or of last words for the reversed phrases."""
     schema = pa.schema([("backward", pa.bool_()), ("range", pa.int64()), ("counts", pa.list_(pa.int64())), ("arcs", pa.list_(pa.int32())),
                         ("words", pa.list_(pa.string())), ("targets", pa.list_(pa.int32()))])
 
-    def rows(phrases):
-        forward = sorted((first, words, count) for words, first, _, count in phrases.values())
-        backward = sorted((last, (words[0], *words[:0:-1]), count) for words, _, last, count in phrases.values())
+    def rows(phrases, held):
+        counts = dict(zip(*(x.tolist() for x in _sums(held)))) if held else {}
+        forward = sorted((first, words, counts[key]) for key, (words, first, _) in phrases.items())
+        backward = sorted((last, (words[0], *words[:0:-1]), counts[key]) for key, (words, _, last) in phrases.items())
         for reverse, some in ((False, forward), (True, backward)):
             for number, own in groupby(some, itemgetter(0)):
                 yield pa.RecordBatch.from_pylist([_row(reverse, number, build((w, n) for _, w, n in own))], schema)
 
     def run(batches):
-        phrases: dict[int, list] = {}
+        known: dict[int, str] = {}
+        phrases, seen, held = {}, np.zeros(0, np.uint64), []
         for batch in (part for b in batches for part in by_bytes(b)):
             found = _Words(batch)
             for a, starts, hashes in found.blocks():
-                number = (hashes >> np.uint64(64 - range_bits)).astype(np.int64)
-                pairs = _passes(grams(hashes, 2), pairs_bitmap)
-                likely = _passes(hashes, words_bitmap)
-                for n in range(1, longest + 1):
-                    if n == 2:
-                        likely = pairs
-                    elif n > 2:
-                        likely = likely[:-1] & pairs[n - 2:]
-                    at = np.flatnonzero(likely[:starts] & found.together(a, n, starts)[:len(likely)])
-                    some, first, counts = np.unique(grams(hashes, n)[at], return_index=True, return_counts=True)
-                    for key, i, count in zip(some.tolist(), at[first].tolist(), counts.tolist()):
-                        if key in phrases:
-                            phrases[key][3] += count
-                        else:
-                            phrases[key] = [found.phrase(a + i, n), int(number[i]), int(number[i + n - 1]), count]
+                for n, at, keys in _likely(found, a, starts, hashes, bitmaps, longest):
+                    keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                    held.append((keys, counts))
+                    new = ~np.isin(keys, seen, assume_unique=True)
+                    for key, i in zip(keys[new].tolist(), at[first[new]].tolist()):
+                        own = hashes[i:i + n].tolist()
+                        for j, word in enumerate(own, a + i):
+                            if word not in known:
+                                known[word] = found.word(j)
+                        phrases[key] = (found.langs[found.row[a + i]], *map(known.get, own)), own[0] >> 64 - range_bits, own[-1] >> 64 - range_bits
+                    seen = np.concatenate((seen, keys[new]))
+                if sum(len(h) for h, _ in held) > 1 << 22:
+                    held = [_sums(held)]
             if len(phrases) > _FLUSH:
-                yield from rows(phrases)
-                phrases = {}
-        yield from rows(phrases)
+                yield from rows(phrases, held)
+                phrases, seen, held = {}, np.zeros(0, np.uint64), []
+        yield from rows(phrases, held)
 
     return run
 
@@ -282,16 +302,17 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     if not 2 <= longest <= LONGEST:
         raise ValueError(f"longest must be from 2 to {LONGEST}")
     docs = texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    words = _frequent(docs, least)
-    words_bitmap = _bitmap(words)
-    pairs = _frequent(docs, least, words_bitmap)
-    range_bits = max(6, (pairs.count() // PAIRS_IN_RANGE).bit_length())
-    automata = docs.mapInArrow(_automata(words_bitmap, _bitmap(pairs), longest, range_bits), AUTOMATON)
+    bitmaps, frequent = [], []
+    for _ in range(3):
+        frequent.append(_frequent(docs, least, longest, bitmaps))
+        bitmaps = [*bitmaps, _bitmap(frequent[-1])]
+    range_bits = max(6, (frequent[1].count() // PAIRS_IN_RANGE).bit_length())
+    automata = docs.mapInArrow(_automata(bitmaps, longest, range_bits), AUTOMATON)
     counted = stored(automata.groupBy("backward", "range").applyInArrow(
         _united(least), "backward BOOLEAN, lang STRING, words ARRAY<STRING>, counts ARRAY<BIGINT>"), "phrases")
     beginnings, endings = (counted.where(F.col("backward") == b).select("lang", "words", F.col("counts").alias(name))
                            for b, name in ((False, "beginnings"), (True, "endings")))
-    return beginnings.join(endings, ["lang", "words"]).join(words.where("lang IS NOT NULL").select("lang", "n"), "lang")
+    return beginnings.join(endings, ["lang", "words"]).join(frequent[0].where("lang IS NOT NULL").select("lang", "n"), "lang")
 
 
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int | None = None) -> DataFrame:
