@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paneljet.llm.tables import documents, stored, texts, without
-from paneljet.llm.words import ALPHANUMERIC, Words, by_bytes, grams, words
+from paneljet.llm.words import ALPHANUMERIC, Words, text_parts, grams, words
 
 GRAM = 5
 WINDOW = 10
@@ -40,7 +40,7 @@ def _windows(found: Words, length: int, gram: int) -> tuple[np.ndarray, np.ndarr
 
 def _benchmark_windows(window: int, gram: int):
     def run(batches):
-        for batch in (part for b in batches for part in by_bytes(b)):
+        for batch in text_parts(batches):
             found = words(batch.column("text"), ALPHANUMERIC)
             for length in range(1, window + 1):
                 starts, hashes, prints = _windows(found, length, min(length, gram))
@@ -58,7 +58,7 @@ def _benchmark_windows(window: int, gram: int):
 
 def _document_windows(bitmap: np.ndarray, lengths: list[int], gram: int):
     def run(batches):
-        for batch in (part for b in batches for part in by_bytes(b)):
+        for batch in text_parts(batches):
             found = words(batch.column("text"), ALPHANUMERIC)
             parts = []
             for length in lengths:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneljet.llm.words import slices
+from paneljet.llm.words import release_memory, slices
 from paneljet.llm.tables import texts
 from paneljet.sources.tables import broadcast_if_small
 
@@ -42,9 +42,10 @@ def sampled(rows: DataFrame, share: float) -> DataFrame:
 
 def text_score(score: Callable[[pa.Array], np.ndarray], text: str = "text") -> Column:
     """A model's score of each text, as a column."""
-    def run(column: pa.Array) -> pa.Array:
-        parts = [score(column[rows]) for rows in slices(column)]
-        return pa.array(np.concatenate([np.zeros(0), *parts]))
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            yield pa.array(np.concatenate([np.zeros(0), *(score(column[rows]) for rows in slices(column))]))
+        release_memory()
 
     return F.arrow_udf(run, "double")(F.col(text).cast("string"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paneljet.llm.notices import NOTICES
 from paneljet.llm.tables import documents, texts
-from paneljet.llm.words import ALPHANUMERIC, by_bytes, grams, words
+from paneljet.llm.words import ALPHANUMERIC, text_parts, grams, words
 
 SHINGLE = 5
 SAMPLES = 64
@@ -101,7 +101,7 @@ def _best(found: dict) -> dict:
 def _scan(notices: list[tuple[str, str]], shingle: int, least: float):
     def run(batches):
         known = _Notices(notices, shingle)
-        for batch in (part for b in batches for part in by_bytes(b)):
+        for batch in text_parts(batches):
             found = words(batch.column("text"), ALPHANUMERIC)
             spans = defaultdict(list)
             for name, doc, spots, end, share in known.matches(found, least):

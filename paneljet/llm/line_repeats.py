@@ -3,7 +3,8 @@
 Texts are cut at line feeds and sentence ends. Every three consecutive pieces of a
 document are one window, and so are one or two pieces of 50 words or more. A window
 that occurs more than once keeps its first occurrence, in order of doc_id and place;
-the pieces that the later ones cover are removed.
+the pieces that the later ones cover are removed. Texts are hashed once; only hashes and
+places of repeats are shuffled, and no text unless the places outgrow a broadcast.
 """
 
 from __future__ import annotations
@@ -11,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneljet.llm.tables import documents
+from paneljet.llm.tables import documents, stored
+from paneljet.sources.tables import broadcast_if_small
+
+# Largest tables of repeated windows and of removed places, in bytes, sent to every executor; beyond it the join is shuffled.
+BROADCAST_REPEATS = 64 << 20
+# Of larger tables, the windows that occur this often are still sent; a corpus of n windows has at most n / 100,000 of them.
+FREQUENT = 100_000
 
 # Each piece starts with the line feed or space that parts it from the one before; after full-width marks there may be none.
 CUTS = r"(?<=[.!?](?= )|[。！？](?=.))|(?=\n)"
@@ -37,6 +44,18 @@ transform(
 """
 
 
+def _later(windows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Occurrences of repeated windows other than the first, with no task for a single frequent window."""
+    keys, size = ["window", "more"], 64 * repeated.count()
+    frequent = F.broadcast(repeated if size <= BROADCAST_REPEATS else repeated.where(F.col("n") >= FREQUENT))
+    if size <= BROADCAST_REPEATS:
+        found = windows.join(frequent, keys)
+    else:
+        rest = windows.join(frequent, keys, "left_anti").join(repeated.where(F.col("n") < FREQUENT), keys)
+        found = windows.join(frequent, keys).unionByName(rest)
+    return found.where("NOT (struct(doc_id, digest, piece) <=> first)").select("doc_id", "digest", "piece", "length")
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Texts without the lines and sentences of repeated windows.
 
@@ -45,22 +64,29 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     question mark before a space, or with a full-width one. Pieces are compared
     as they are; windows of white space alone do not count. A null text stays
     null, and one that repeats earlier documents entirely becomes empty. Rows
-    that repeat a doc_id are one document; rows without one stay unchanged.
+    that repeat both a doc_id and a text are one document; different texts under
+    one doc_id, or without one, are documents of their own. An array holds the
+    pieces of one text, so a text must fit in a row.
 
     A repeated passage that holds no whole window stays, such as one that starts
     and ends inside of two neighbouring sentences.
     """
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("digest", F.xxhash64("text"))
     # The line feed in front gives the first piece a separator too.
-    docs = docs.select("doc_id", F.split(F.concat(F.lit("\n"), F.col("text").cast("string")), CUTS).alias("pieces"))
-    windows = docs.select("doc_id", F.expr(HASHES).alias("hashes")).select("doc_id", F.inline(F.expr(WINDOWS)))
-    repeated = windows.groupBy("window", "more").agg(F.min(F.struct("doc_id", "piece")).alias("first"), F.count("*").alias("n")) \
-        .where("n > 1").drop("n")
-    later = windows.join(repeated, ["window", "more"]).where("NOT (struct(doc_id, piece) <=> first)")
-    covered = later.groupBy("doc_id").agg(F.collect_set(F.struct("piece", "length")).alias("repeats"))
-    kept = docs.join(covered, "doc_id", "left").withColumn(
-        "kept", F.when(F.col("repeats").isNotNull(), F.expr(KEPT_PIECES)).otherwise(F.col("pieces")))
-    return kept.select(
-        "doc_id", F.when(F.col("kept").isNotNull(), F.regexp_replace(F.array_join("kept", ""), r"\A[\n ]", "")).alias("text"),
+    pieces = F.split(F.concat(F.lit("\n"), F.col("text")), CUTS)
+    hashes = docs.where("text IS NOT NULL").select("doc_id", "digest", pieces.alias("pieces")).select("doc_id", "digest", F.expr(HASHES).alias("hashes"))
+    windows = stored(hashes, "piece-hashes").select("doc_id", "digest", F.inline(F.expr(WINDOWS)))
+    place = F.struct("doc_id", "digest", "piece")
+    repeated = stored(windows.groupBy("window", "more").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated-windows")
+    later = _later(windows, repeated).groupBy("doc_id", "digest").agg(F.collect_set(F.struct("piece", "length")).alias("repeats"))
+    later = stored(later, "repeats")
+    size = later.agg(F.sum(64 + 24 * F.size("repeats"))).first()[0] or 0
+    places = later.withColumnsRenamed({"doc_id": "in_doc", "digest": "in_digest"})
+    same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("digest") == F.col("in_digest"))
+    cut = docs.join(broadcast_if_small(places, size, BROADCAST_REPEATS), same, "left") \
+        .withColumn("pieces", F.when(F.col("repeats").isNotNull(), pieces)).withColumn("kept", F.expr(KEPT_PIECES))
+    return cut.select(
+        "doc_id", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.regexp_replace(F.array_join("kept", ""), r"\A[\n ]", "")).alias("text"),
         F.coalesce(F.size("pieces") - F.size("kept"), F.lit(0)).alias("n_removed"))
 
 

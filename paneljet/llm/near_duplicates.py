@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from paneljet.llm.components import components
 from paneljet.llm.tables import BROADCAST_IDS, documents, stored, texts, without
-from paneljet.llm.words import Words, by_bytes, mix, shingles, words
+from paneljet.llm.words import Words, text_parts, mix, shingles, words
 from paneljet.sources.tables import broadcast_if_small
 
 SAMPLES = 256
@@ -83,7 +83,7 @@ def most_differing_bits(similarity: float) -> int:
 
 def _sign(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sign(batches):
-        for batch in (part for b in batches for part in by_bytes(b)):
+        for batch in text_parts(batches):
             sets = shingle_sets(batch.column("text"), k)
             full = sets.counts > 0
             starts = sets.bounds[:-1][full]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paneljet.llm.tables import documents, stored, texts
-from paneljet.llm.words import LOWER_ASCII, SLICE_BYTES, by_bytes, grams, mix, run_hashes, utf8_bytes
+from paneljet.llm.words import LOWER_ASCII, SLICE_BYTES, text_parts, grams, mix, run_hashes, utf8_bytes
 
 LEAST = 100
 LONGEST = 5
@@ -180,7 +180,7 @@ def _hash_counts(bitmaps: list[np.ndarray], longest: int):
 
     def run(batches):
         held, totals = [], {}
-        for batch in (part for b in batches for part in by_bytes(b)):
+        for batch in text_parts(batches):
             found = _Words(batch)
             for lang, n in zip(found.langs, np.bincount(found.row, minlength=batch.num_rows).tolist()):
                 totals[lang] = totals.get(lang, 0) + n
@@ -240,16 +240,16 @@ def _automata(bitmaps: list[np.ndarray], longest: int, range_bits: int):
 
     def rows(phrases, held):
         counts = dict(zip(*(x.tolist() for x in _sums(held)))) if held else {}
-        forward = sorted((first, words, counts[key]) for key, (words, first, _) in phrases.items())
-        backward = sorted((last, (words[0], *words[:0:-1]), counts[key]) for key, (words, _, last) in phrases.items())
-        for reverse, some in ((False, forward), (True, backward)):
+        for reverse in (False, True):
+            some = sorted((last, (words[0], *words[:0:-1]), counts[key]) if reverse else (first, words, counts[key])
+                          for key, (words, first, last) in phrases.items())
             for number, own in groupby(some, itemgetter(0)):
                 yield pa.RecordBatch.from_pylist([_row(reverse, number, build((w, n) for _, w, n in own))], schema)
 
     def run(batches):
         known: dict[int, str] = {}
         phrases, seen, held = {}, np.zeros(0, np.uint64), []
-        for batch in (part for b in batches for part in by_bytes(b)):
+        for batch in text_parts(batches):
             found = _Words(batch)
             for a, starts, hashes in found.blocks():
                 for n, at, keys in _likely(found, a, starts, hashes, bitmaps, longest):
@@ -263,7 +263,7 @@ def _automata(bitmaps: list[np.ndarray], longest: int, range_bits: int):
                                 known[word] = found.word(j)
                         phrases[key] = (found.langs[found.row[a + i]], *map(known.get, own)), own[0] >> 64 - range_bits, own[-1] >> 64 - range_bits
                     seen = np.concatenate((seen, keys[new]))
-                if sum(len(h) for h, _ in held) > 1 << 22:
+                if sum(len(h) for h, _ in held) > 1 << 21:
                     held = [_sums(held)]
             if len(phrases) > _FLUSH:
                 yield from rows(phrases, held)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paneljet.llm.labels import fold, read_labels, sampled, scored_by_fold, text_score, with_labels
 from paneljet.llm.tables import documents, texts
-from paneljet.llm.words import WORDS_AND_MARKS, Words, by_bytes, words
+from paneljet.llm.words import WORDS_AND_MARKS, Words, text_parts, words
 
 ROWS, SIZE = 1 << 14, 32
 NEIGHBOURS = 2
@@ -34,7 +34,7 @@ def _rows(found: Words) -> np.ndarray:
 def _neighbour_sums(batches):
     """A task's part of the word vectors, in pieces that are summed apart from each other."""
     sums = np.zeros(ROWS * SIZE)
-    for batch in (part for b in batches for part in by_bytes(b)):
+    for batch in text_parts(batches):
         found = words(batch.column("text"), WORDS_AND_MARKS, lower=False)
         rows, doc = _rows(found) * SIZE, np.repeat(np.arange(batch.num_rows), found.counts)
         for bits in (0, 6):  # two elements of each index vector are not zero
@@ -145,7 +145,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     rows = with_labels(docs, sampled(labels, sample / max(1, n)), min(n, sample))
 
     def run(batches):
-        for batch in (part for b in batches for part in by_bytes(b)):
+        for batch in text_parts(batches):
             inputs = pooled(batch.column("text"), model.vectors)
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([x.tobytes() for x in inputs], pa.binary())], ["label", "inputs"])
 

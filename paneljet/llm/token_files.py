@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.llm.tables import documents, texts
-from paneljet.llm.words import SLICE_BYTES, by_bytes, run_hashes, utf8_bytes
+from paneljet.llm.words import SLICE_BYTES, text_parts, run_hashes, utf8_bytes
 from paneljet.sources.sinks import fresh_dir, shared_dir
 
 END_ID = 2
@@ -142,7 +142,7 @@ def _encode(shared: Broadcast, end_id: int):
         if "encoder" not in held:
             held["encoder"] = _Encoder(held["vocabulary"])
         part, start = TaskContext.get().partitionId(), 0
-        for some in (rows for b in batches for rows in by_bytes(b)):
+        for some in text_parts(batches):
             ids, edges = held["encoder"](some.column("text"))
             ids = np.insert(ids, edges[1:], end_id)
             edges = edges + np.arange(len(edges))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paneljet.llm.labels import fold, read_labels, sampled, scored_by_fold, text_score, with_labels
 from paneljet.llm.language_model import byte_grams
 from paneljet.llm.tables import documents
-from paneljet.llm.words import by_bytes
+from paneljet.llm.words import text_parts
 
 GRAM_BYTES = 5
 # Most grams that the classifier looks at, and how far their share must lie above chance, in standard deviations.
@@ -47,7 +47,7 @@ def _gram_counts(batches):
             pa.array((keys[starts] >> np.uint64(1)).view(np.int64)), pa.array(np.diff(np.append(starts, len(keys)))),
             pa.array(np.add.reduceat((keys & np.uint64(1)).astype(np.int64), starts))], ["gram", "n", "n_toxic"])
 
-    for batch in (part for b in batches for part in by_bytes(b)):
+    for batch in text_parts(batches):
         doc, grams = _document_grams(batch.column("text"))
         toxic = batch.column("label").to_numpy(zero_copy_only=False) == 1
         held.append(grams << np.uint64(1) | toxic[doc].astype(np.uint64))
@@ -78,7 +78,7 @@ def _active(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _extract(features: np.ndarray):
     def run(batches):
-        for batch in (part for b in batches for part in by_bytes(b)):
+        for batch in text_parts(batches):
             doc, feature = _active(batch.column("text"), features)
             ends = np.searchsorted(doc, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([

@@ -7,6 +7,7 @@ texts are read in slices; memory follows the number of words, not of bytes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -170,3 +171,18 @@ def by_bytes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Split a batch with a column ``text`` into batches of bounded text."""
     for rows in slices(batch.column("text")):
         yield batch.slice(rows.start, rows.stop - rows.start)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Worker processes live on after a task, and would hold it beside the next one's."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All texts of a task in batches of bounded text."""
+    for batch in batches:
+        yield from by_bytes(batch)
+    release_memory()

@@ -84,6 +84,44 @@ def test_repeated_lines(spark):
     assert got == {1: ("a\nb\nc\nd", 0), 2: ("x", 3), 3: ("a\nb", 0), 4: (None, 0), 5: ("q", 3)}
 
 
+def without_repeats(rows):
+    """Cut every text and look up every window among all earlier ones."""
+    first, out = {}, []
+    cut = lambda text: re.split(r"(?<=[.!?])(?= )|(?<=[。！？])(?=.)|(?=\n)", "\n" + text)[1:]  # nothing stands before the first cut
+    for doc_id, text in sorted((r for r in rows if r[1] is not None), key=lambda r: r[0]):
+        pieces = cut(text)
+        plain = [p[1:] if p[:1] in ("\n", " ") else p for p in pieces]
+        gone = set()
+        for i in range(len(plain)):
+            for n in (1, 2, 3):
+                window = tuple(plain[i:i + n])
+                n_words = sum(len(p.split()) for p in window)
+                if i + n <= len(plain) and n_words >= (1 if n == 3 else 50):
+                    if first.setdefault(window, (doc_id, i)) != (doc_id, i):
+                        gone.update(range(i, i + n))
+        out.append((doc_id, re.sub(r"\A[\n ]", "", "".join(p for i, p in enumerate(pieces) if i not in gone)), len(gone)))
+    return out
+
+
+@pytest.mark.parametrize("limit", [line_repeats.BROADCAST_REPEATS, 0])
+def test_repeats_equal_plain_search(spark, monkeypatch, limit):
+    monkeypatch.setattr(line_repeats, "BROADCAST_REPEATS", limit)
+    monkeypatch.setattr(line_repeats, "FREQUENT", 5)
+    rng = random.Random(8)
+    long = " ".join(f"w{i}" for i in range(55))
+    piece = lambda: rng.choice(["a b.", "c", "d e f!", "g?", "", long, "h。i"]) if rng.random() < 0.7 else f"{rng.random()}."
+    rows = [(i, "".join(piece() + rng.choice([" ", "\n"]) for _ in range(rng.randint(0, 9)))) for i in range(150)]
+    got = line_repeats.remove_repeated_lines(spark.createDataFrame([*rows, (999, None)], "doc_id BIGINT, text STRING").repartition(5))
+    assert sorted(tuple(r) for r in got.where("text IS NOT NULL").collect()) == without_repeats(rows)
+
+
+def test_repeats_under_one_id(spark):
+    rows = [(1, "a\nb\nc"), (1, "u v\nw\nz"), (1, "u v\nw\nz"), (None, "p\nq\nr"), (2, "x\nu v\nw\nz"), (None, "p\nq\nr")]
+    got = line_repeats.remove_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert sorted(((r.doc_id or 0), r.text) for r in got.collect()) == [(0, "p\nq\nr")] * 2 + [(1, "a\nb\nc")] + [(1, "u v\nw\nz")] * 2 + [(2, "x")]
+    assert line_repeats.remove_repeated_lines(spark.createDataFrame([], "doc_id BIGINT, text STRING")).count() == 0
+
+
 def test_repeated_sentences(spark):
     long = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([
