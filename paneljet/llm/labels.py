@@ -15,6 +15,8 @@ from paneljet.sources.tables import broadcast_if_small
 
 # Largest label table, in bytes, sent to every executor; beyond it the join is shuffled.
 BROADCAST_LABELS = 64 << 20
+# Text scored at a time. A model's arrays for so much text are small enough to be used again instead of asked for anew.
+SCORED_BYTES = 1 << 18
 
 
 def read_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,7 +46,7 @@ def text_score(score: Callable[[pa.Array], np.ndarray], text: str = "text") -> C
     """A model's score of each text, as a column."""
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array(np.concatenate([np.zeros(0), *(score(column[rows]) for rows in slices(column))]))
+            yield pa.array(np.concatenate([np.zeros(0), *(score(column[rows]) for rows in slices(column, SCORED_BYTES))]))
         release_memory()
 
     return F.arrow_udf(run, "double")(F.col(text).cast("string"))

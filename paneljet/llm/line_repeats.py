@@ -9,11 +9,10 @@ places of repeats are shuffled, and no text unless the places outgrow a broadcas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.llm.tables import documents, stored
-from paneljet.sources.tables import broadcast_if_small
 
 # Largest tables of repeated windows and of removed places, in bytes, sent to every executor; beyond it the join is shuffled.
 BROADCAST_REPEATS = 64 << 20
@@ -21,7 +20,9 @@ BROADCAST_REPEATS = 64 << 20
 FREQUENT = 100_000
 
 # Each piece starts with the line feed or space that parts it from the one before; after full-width marks there may be none.
-CUTS = r"(?<=[.!?](?= )|[。！？](?=.))|(?=\n)"
+# Texts without such marks take the first pattern, which looks at line feeds and spaces only and is several times faster.
+CUTS = r"(?=[\n ])(?:(?=\n)|(?<=[.!?]))"
+WIDE_CUTS = CUTS + "|(?<=[。！？])(?=.)"
 # 96-bit hash of each piece without its separator, and its number of words.
 HASHES = r"""
 transform(
@@ -30,12 +31,13 @@ transform(
 """
 # Start, length and 96-bit hash of each window. White space alone makes none.
 WINDOWS = """
-flatten(transform(hashes, (h, i) -> transform(
-  filter(array(1, 2, 3), n -> i + n <= size(hashes) AND CASE n
-    WHEN 1 THEN h.words >= 50
-    WHEN 2 THEN h.words + hashes[i + 1].words >= 50
-    ELSE h.words + hashes[i + 1].words + hashes[i + 2].words > 0 END),
-  n -> struct(i AS piece, n AS length, xxhash64(slice(hashes, i + 1, n)) AS window, hash(slice(hashes, i + 1, n)) AS more))))
+flatten(transform(hashes, (h, i) -> array_compact(array(
+  IF(h.words >= 50, struct(i AS piece, 1 AS length, xxhash64(h) AS window, hash(h) AS more), NULL),
+  IF(h.words + get(hashes, i + 1).words >= 50,
+    struct(i AS piece, 2 AS length, xxhash64(h, get(hashes, i + 1)) AS window, hash(h, get(hashes, i + 1)) AS more), NULL),
+  IF(h.words + get(hashes, i + 1).words + get(hashes, i + 2).words > 0,
+    struct(i AS piece, 3 AS length, xxhash64(h, get(hashes, i + 1), get(hashes, i + 2)) AS window,
+      hash(h, get(hashes, i + 1), get(hashes, i + 2)) AS more), NULL)))))
 """
 KEPT_PIECES = """
 transform(
@@ -73,18 +75,27 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("digest", F.xxhash64("text"))
     # The line feed in front gives the first piece a separator too.
-    pieces = F.split(F.concat(F.lit("\n"), F.col("text")), CUTS)
+    text = F.concat(F.lit("\n"), F.col("text"))
+    wide = F.contains("text", F.lit("。")) | F.contains("text", F.lit("！")) | F.contains("text", F.lit("？"))
+    pieces = F.when(wide, F.split(text, WIDE_CUTS)).otherwise(F.split(text, CUTS))
     hashes = docs.where("text IS NOT NULL").select("doc_id", "digest", pieces.alias("pieces")).select("doc_id", "digest", F.expr(HASHES).alias("hashes"))
     windows = stored(hashes, "piece-hashes").select("doc_id", "digest", F.inline(F.expr(WINDOWS)))
     place = F.struct("doc_id", "digest", "piece")
     repeated = stored(windows.groupBy("window", "more").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated-windows")
     later = _later(windows, repeated).groupBy("doc_id", "digest").agg(F.collect_set(F.struct("piece", "length")).alias("repeats"))
-    later = stored(later, "repeats")
-    size = later.agg(F.sum(64 + 24 * F.size("repeats"))).first()[0] or 0
-    places = later.withColumnsRenamed({"doc_id": "in_doc", "digest": "in_digest"})
+    later = stored(later.withColumnsRenamed({"doc_id": "in_doc", "digest": "in_digest"}), "repeats")
     same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("digest") == F.col("in_digest"))
-    cut = docs.join(broadcast_if_small(places, size, BROADCAST_REPEATS), same, "left") \
-        .withColumn("pieces", F.when(F.col("repeats").isNotNull(), pieces)).withColumn("kept", F.expr(KEPT_PIECES))
+    changed, size = later.select("in_doc", "in_digest"), 32 * later.count()
+    if size > BROADCAST_REPEATS:
+        return _cut(docs.join(later, same, "left"), pieces)
+    # Only texts that change are shuffled.
+    kept = docs.join(F.broadcast(changed), same, "left_anti").select("doc_id", "text", F.lit(0).alias("n_removed"))
+    return kept.unionByName(_cut(docs.join(F.broadcast(changed), same, "left_semi").join(later, same), pieces))
+
+
+def _cut(docs: DataFrame, pieces: Column) -> DataFrame:
+    """Take the pieces that ``repeats`` covers out of each text that has any."""
+    cut = docs.withColumn("pieces", F.when(F.col("repeats").isNotNull(), pieces)).withColumn("kept", F.expr(KEPT_PIECES))
     return cut.select(
         "doc_id", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.regexp_replace(F.array_join("kept", ""), r"\A[\n ]", "")).alias("text"),
         F.coalesce(F.size("pieces") - F.size("kept"), F.lit(0)).alias("n_removed"))
