@@ -124,3 +124,8 @@ def parse_number(c, to: str = "double") -> Column:
     (``1d``, ``2f``, ``3L``) as numbers; such cells are not numbers in a CSV export, so they are nulled."""
     text = col(c)
     return F.when(~text.rlike(r"[0-9.][dDfFlL]\s*$"), text).try_cast(to)
+
+
+def local_millis(c: str) -> Column:
+    """Milliseconds from 1970 to a local clock text, without clock changes; null for text that is no time."""
+    return F.expr(f"TIMESTAMPDIFF(MILLISECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', try_cast({c} AS TIMESTAMP_NTZ))")

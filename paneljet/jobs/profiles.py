@@ -77,7 +77,13 @@ def density_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mean_vs_median_daily(spark: SparkSession, root: str) -> DataFrame:
-    long = raw_signal_values(spark, root, KEY).where(keys_present(KEY))
+    """Mean and median of each intraday signal per person-day, over raw readings; of the stress scores only valid ones count."""
+    long = raw_signal_values(spark, root, KEY)
+    more = {"hrv_details": ["high_frequency", "low_frequency"], "wrist_temperature": ["temperature_diff_from_baseline"]}
+    for table, columns in more.items():
+        long = long.unionByName(P.long_values(read_table(spark, root, table), columns, list(KEY)))
+    stress = D.valid_stress_rows(read_table(spark, root, "stress_score"))
+    long = long.unionByName(P.long_values(stress, ["stress_score"], list(KEY))).where(keys_present(KEY))
     out = P.daily_mean_and_median(long, KEY)
     return out.select(F.col("variable").alias("signal"), *KEY, "daily_mean", "daily_median")
 
@@ -195,7 +201,13 @@ FROM g CROSS JOIN p CROSS JOIN v GROUP BY g.i, p.lo, p.step
 """
 
 MEAN_VS_MEDIAN_DAILY_SQL = f"""
-WITH l AS ({_RAW_LONG})
+WITH l AS ({_RAW_LONG}
+  UNION ALL SELECT id, study_interval, day_in_study, 'high_frequency', high_frequency FROM hrv_details WHERE NOT isnan(high_frequency)
+  UNION ALL SELECT id, study_interval, day_in_study, 'low_frequency', low_frequency FROM hrv_details WHERE NOT isnan(low_frequency)
+  UNION ALL SELECT id, study_interval, day_in_study, 'temperature_diff_from_baseline', temperature_diff_from_baseline
+    FROM wrist_temperature WHERE NOT isnan(temperature_diff_from_baseline)
+  UNION ALL SELECT id, study_interval, day_in_study, 'stress_score', stress_score FROM stress_score
+    WHERE NOT isnan(stress_score) AND NOT calculation_failed AND status IS DISTINCT FROM 'NO_DATA')
 SELECT variable AS signal, id, study_interval, day_in_study, avg(value) AS daily_mean,
        quantile_cont(value, 0.5) AS daily_median FROM l
 WHERE id IS NOT NULL AND study_interval IS NOT NULL AND day_in_study IS NOT NULL

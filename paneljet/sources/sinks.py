@@ -109,7 +109,7 @@ def write_quarantine(df: DataFrame, rules: dict, path: str, examples_per_rule: i
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Headered CSV with double-quote escaping; null is an empty field. The folder must not exist."""
+    """Headered CSV with double-quote escaping; null is an empty field, and white space in text stays. The folder must not exist."""
     df.write.mode("errorifexists").option("header", True).option("escape", '"').option("nullValue", "") \
-        .option("emptyValue", '""').csv(path)
+        .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path

@@ -5,6 +5,7 @@ and read in small splits), then check that every daily job over the CSV scan,
 and over its Parquet conversion, returns what it returns over the originals.
 """
 
+import csv
 import os
 import tempfile
 
@@ -122,3 +123,10 @@ def test_every_export_of_a_folder(spark, tmp_path):
     assert {tuple(r) for r in C.folder_contents(spark, str(tmp_path)).collect()} == {("a", 4, 2, 2), ("b", 0, 2, 0)}
     with pytest.raises(FileNotFoundError, match="available: a, b"):
         C.read_csv_folder(spark, str(tmp_path), ["a", "c"])
+
+
+def test_text_survives_writing(spark, tmp_path):
+    rows = [(1, " NA"), (2, "  two words  "), (3, 'a "b", c'), (4, "line\nbreak"), (5, None)]
+    path = write_csv(spark.createDataFrame(rows, "i INT, t STRING").coalesce(1), str(tmp_path / "out.csv"))
+    with open(next((tmp_path / "out.csv").glob("*.csv")), newline="") as f:
+        assert [tuple(r) for r in csv.reader(f)] == [("i", "t"), *((str(i), t or "") for i, t in rows)], path
