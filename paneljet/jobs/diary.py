@@ -14,6 +14,7 @@ from paneljet.operators import daily as D
 from paneljet.operators.clean import normalise_missing_tokens, spine_rules
 from paneljet.operators import missingness as M
 from paneljet.operators import sequence as S
+from paneljet.operators.symptoms import cycle_temperature_shift, next_day_network, phase_levels
 from paneljet.operators.percentiles import column_percentiles
 from paneljet.sources import sinks
 from paneljet.sources.schemas import SCHEMAS
@@ -192,13 +193,40 @@ def complete_cycles(spark: SparkSession, root: str) -> DataFrame:
     return S.complete_cycles(sinks.write_and_reload(spark, days, f"{run}/cycle_days"))
 
 
+def coded_symptoms(spark: SparkSession, root: str) -> DataFrame:
+    """Key, phase and the code of each self-rated label per person-day of the cleaned diary."""
+    clean = normalise_missing_tokens(survey(spark, root)).where(keys_present(KEY) & (F.col("day_in_study") >= 1))
+    return D.daily_first(clean.select(*KEY, "phase", *presets.ORDINAL_COLUMNS, ORDER)) \
+        .select(*KEY, "phase", *[ordinal_code(c).alias(f"{c}__ord") for c in presets.ORDINAL_COLUMNS])
+
+
+def _symptom_values(spark: SparkSession, root: str) -> DataFrame:
+    values = coded_symptoms(spark, root).unpivot([*KEY, "phase"], [f"{c}__ord" for c in presets.ORDINAL_COLUMNS], "variable", "value")
+    return values.where(F.col("value").isNotNull())
+
+
 def symptom_dynamics(spark: SparkSession, root: str) -> DataFrame:
     """Level, spread, instability and carry-over of each participant's coded symptoms."""
-    clean = normalise_missing_tokens(survey(spark, root)).where(keys_present(KEY) & (F.col("day_in_study") >= 1))
-    codes = D.daily_first(clean.select(*KEY, *presets.ORDINAL_COLUMNS, ORDER)) \
-        .select(*KEY, *[ordinal_code(c).alias(f"{c}__ord") for c in presets.ORDINAL_COLUMNS])
-    values = codes.unpivot(list(KEY), [f"{c}__ord" for c in presets.ORDINAL_COLUMNS], "variable", "value")
-    return S.day_to_day(values.where(F.col("value").isNotNull()))
+    return S.day_to_day(_symptom_values(spark, root).drop("phase"))
+
+
+def symptom_phase_model(spark: SparkSession, root: str) -> DataFrame:
+    """Mean level of each symptom per cycle phase, with a level of their own for every person."""
+    return phase_levels(_symptom_values(spark, root))
+
+
+NETWORK_SYMPTOMS = ("moodswing__ord", "fatigue__ord", "cramps__ord", "flow_volume__ord", "sleepissue__ord")
+
+
+def symptom_network(spark: SparkSession, root: str, symptoms=NETWORK_SYMPTOMS) -> DataFrame:
+    """Which symptoms go with which symptoms of the next day, within people."""
+    return next_day_network(coded_symptoms(spark, root), symptoms)
+
+
+def temperature_shift(spark: SparkSession, root: str, min_days: int = 3) -> DataFrame:
+    """Day of each complete cycle on which wrist temperature rises for good, as a sign of ovulation."""
+    temperatures = D.daily_wrist_temperature(read_table(spark, root, "wrist_temperature"))
+    return cycle_temperature_shift(complete_cycles(spark, root), temperatures, "temp_temperature_diff_from_baseline_mean", min_days=min_days)
 
 
 # Reference SQL (DuckDB dialect) stating what each diary job returns. File
