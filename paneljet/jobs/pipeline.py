@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paneljet.operators import missingness as M
 from paneljet.operators import profile as P
 from paneljet.operators import stats as ST
+from paneljet.operators.assemble import join_base_wins
 from paneljet.operators.daily import daily_stress_distinct
 from paneljet.plans.build import build_daily_panel as build
 from paneljet.plans.filter import filter_panel as filter_stage
@@ -164,3 +165,13 @@ def diagnostic_panel(spark: SparkSession, root: str, bins: int = 40) -> DataFram
     panel = sinks.checkpointed(join_spine(spine, [hr, glu, hrv, daily_stress_distinct(t["stress_score"])]))
     cols = [c for c in panel.columns if c not in KEY]
     return P.histogram(P.long_values(panel, cols), bins)
+
+
+def merge_corrected_diary(spark: SparkSession, diary: DataFrame, panel: DataFrame) -> DataFrame:
+    """Put a corrected diary in the place of an existing panel's diary columns, and write the merged panel.
+
+    The diary's days and columns come first; the panel adds the columns that the diary
+    lacks. A day that the merged panel would hold twice fails the job.
+    """
+    path = sinks.fresh_dir(f"{sinks.shared_dir(spark)}/paneljet/merged-panels")
+    return sinks.write_and_reload(spark, join_base_wins(diary, panel), path)
