@@ -23,21 +23,23 @@ FREQUENT = 100_000
 # Texts without such marks take the first pattern, which looks at line feeds and spaces only and is several times faster.
 CUTS = r"(?=[\n ])(?:(?=\n)|(?<=[.!?]))"
 WIDE_CUTS = CUTS + "|(?<=[。！？])(?=.)"
-# 96-bit hash of each piece without its separator, and its number of words.
+# Pieces without their separators, and the most words that each can have: one more than its white space.
+PLAIN = r"transform(pieces, p -> IF(substr(p, 1, 1) IN ('\n', ' '), substr(p, 2), p))"
+MOST_WORDS = r"transform(plain, p -> length(p) - length(translate(p, ' \t\r\u000B\u000C', '')) + 1)"
+# 96-bit hash of each piece, and its number of words. Where the piece and a neighbour can't have 50 together, 0 or 1 tells whether there are any.
 HASHES = r"""
-transform(
-  transform(pieces, p -> IF(substr(p, 1, 1) IN ('\n', ' '), substr(p, 2), p)),
-  p -> struct(xxhash64(p) AS a, hash(p) AS b, regexp_count(p, '\\S+') AS words))
+transform(plain, (p, i) -> struct(xxhash64(p) AS a, hash(p) AS b,
+  IF(most[i] + greatest(0, get(most, i - 1), get(most, i + 1)) >= 50, regexp_count(p, '\\S+'), IF(length(p) >= most[i], 1, 0)) AS words))
 """
 # Start, length and 96-bit hash of each window. White space alone makes none.
 WINDOWS = """
 flatten(transform(hashes, (h, i) -> array_compact(array(
-  IF(h.words >= 50, struct(i AS piece, 1 AS length, xxhash64(h) AS window, hash(h) AS more), NULL),
+  IF(h.words >= 50, struct(i AS piece, 1 AS length, xxhash64(h.a) AS window, hash(h.b) AS more), NULL),
   IF(h.words + get(hashes, i + 1).words >= 50,
-    struct(i AS piece, 2 AS length, xxhash64(h, get(hashes, i + 1)) AS window, hash(h, get(hashes, i + 1)) AS more), NULL),
+    struct(i AS piece, 2 AS length, xxhash64(h.a, get(hashes, i + 1).a) AS window, hash(h.b, get(hashes, i + 1).b) AS more), NULL),
   IF(h.words + get(hashes, i + 1).words + get(hashes, i + 2).words > 0,
-    struct(i AS piece, 3 AS length, xxhash64(h, get(hashes, i + 1), get(hashes, i + 2)) AS window,
-      hash(h, get(hashes, i + 1), get(hashes, i + 2)) AS more), NULL)))))
+    struct(i AS piece, 3 AS length, xxhash64(h.a, get(hashes, i + 1).a, get(hashes, i + 2).a) AS window,
+      hash(h.b, get(hashes, i + 1).b, get(hashes, i + 2).b) AS more), NULL)))))
 """
 KEPT_PIECES = """
 transform(
@@ -78,7 +80,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     text = F.concat(F.lit("\n"), F.col("text"))
     wide = F.contains("text", F.lit("。")) | F.contains("text", F.lit("！")) | F.contains("text", F.lit("？"))
     pieces = F.when(wide, F.split(text, WIDE_CUTS)).otherwise(F.split(text, CUTS))
-    hashes = docs.where("text IS NOT NULL").select("doc_id", "digest", pieces.alias("pieces")).select("doc_id", "digest", F.expr(HASHES).alias("hashes"))
+    hashes = docs.where("text IS NOT NULL").select("doc_id", "digest", pieces.alias("pieces")) \
+        .withColumn("plain", F.expr(PLAIN)).withColumn("most", F.expr(MOST_WORDS)).select("doc_id", "digest", F.expr(HASHES).alias("hashes"))
     windows = stored(hashes, "piece-hashes").select("doc_id", "digest", F.inline(F.expr(WINDOWS)))
     place = F.struct("doc_id", "digest", "piece")
     repeated = stored(windows.groupBy("window", "more").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated-windows")
