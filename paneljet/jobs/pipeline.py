@@ -46,7 +46,7 @@ def transform_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transform_audit(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root, "transform_audit", "v3")["v3_transform_audit"]
+    return _run(spark, root, "transform_audit", "v3_transform_audit")["v3_transform_audit"]
 
 
 def finalize_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -46,16 +46,10 @@ def raw_table_quality_sweep(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name, rule in SWEEP_RULES.items():
         df = read_table(spark, root, name)
-        dup = Q.duplicate_profile(df).select(
-            F.col("n_rows").cast("bigint").alias("n_rows"), F.col("exact_surplus").alias("n_exact_dupes"),
-            F.col("timestamp_surplus").alias("n_timestamp_dupes"), F.col("day_surplus").alias("n_day_dupes"))
-        keys = [*KEY, "timestamp"] if "timestamp" in df.columns else list(KEY)
-        bad = Q.rows_failing_after_dedup(df, keys, rule()).withColumnRenamed("n", "invalid_rows_flagged")
-        parts.append(_named(dup.unionByName(bad, allowMissingColumns=True)
-                            .groupBy().agg(*[F.max(c).alias(c) for c in
-                                             ["n_rows", "n_exact_dupes", "n_timestamp_dupes", "n_day_dupes",
-                                              "invalid_rows_flagged"]]), name))
-    return _union(parts)
+        parts.append(_named(Q.duplicate_profile(df, rule=rule()), name))
+    return _union(parts).withColumnsRenamed({
+        "exact_surplus": "n_exact_dupes", "timestamp_surplus": "n_timestamp_dupes", "day_surplus": "n_day_dupes",
+        "n_failing": "invalid_rows_flagged"})
 
 
 INTRADAY = ("heart_rate", "glucose", "steps", "hrv_details", "active_zone_minutes")
@@ -93,15 +87,10 @@ def invalid_state_screening(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaner_effect(spark: SparkSession, root: str) -> DataFrame:
     hr = read_table(spark, root, "heart_rate")
-    n_raw = hr.groupBy().agg(F.count(F.lit(1)).alias("n_raw"))
-    kept = keep_first(hr, [*KEY, "timestamp"])
     bpm = nan_to_null("bpm")
-    stats = kept.groupBy().agg(F.count(F.lit(1)).alias("n_after_dedup"),
-                               F.count_if((bpm < 30) | (bpm > 230)).alias("n_out_of_range"),
-                               F.count_if(bpm.isNull()).alias("n_null"))
-    both = n_raw.unionByName(stats, allowMissingColumns=True)
-    cols = ["n_raw", "n_after_dedup", "n_out_of_range", "n_null"]
-    return both.groupBy().agg(*[F.max(c).cast("bigint").alias(c) for c in cols])
+    return keep_first(hr, [*KEY, "timestamp"], count="_n").groupBy().agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_raw"), F.count(F.lit(1)).alias("n_after_dedup"),
+        F.count_if((bpm < 30) | (bpm > 230)).alias("n_out_of_range"), F.count_if(bpm.isNull()).alias("n_null"))
 
 
 HRV_COLUMNS = ("rmssd", "high_frequency", "low_frequency")

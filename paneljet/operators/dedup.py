@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paneljet.spec import ORDER
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: str = ORDER) -> DataFrame:
-    """First row in ``order`` per key; null key parts compare equal.
+def keep_first(df: DataFrame, keys: Sequence[str], order: str = ORDER, count: str | None = None) -> DataFrame:
+    """First row in ``order`` per key; null key parts compare equal. ``count`` names a column for the key's number of rows.
 
     One ``min_by`` per column (order values are unique, so all come from the
     same row). With fixed-width payload columns the aggregation buffer is
@@ -27,6 +27,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = ORDER) -> DataFr
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != order]
     aggs = [F.min_by(F.col(c), F.col(order)).alias(c) for c in rest] + [F.min(order).alias(order)]
+    if count:
+        aggs.append(F.count(F.lit(1)).alias(count))
     return df.groupBy(*keys).agg(*aggs)
 
 
@@ -38,7 +40,7 @@ def drop_exact_duplicates(df: DataFrame, order: str = ORDER) -> DataFrame:
     return df.groupBy(*cols).agg(F.min(order).alias(order))
 
 
-def surplus_counts(df: DataFrame, grains: dict[str, Sequence[str] | None]) -> DataFrame:
+def surplus_counts(df: DataFrame, grains: dict[str, Sequence[str] | None], failing: tuple[str, Column] | None = None) -> DataFrame:
     """Rows minus distinct rows at each grain, in one row.
 
     Grains must be nested (each a subset of the previous one). One chain of
@@ -47,24 +49,25 @@ def surplus_counts(df: DataFrame, grains: dict[str, Sequence[str] | None]) -> Da
     it, so the table is scanned once and each grain shuffles only the previous
     grain's groups. A grain of None gives a null count. Nulls compare equal;
     so does NaN.
+
+    ``failing`` is (grain, rule): ``n_failing`` then counts the groups of that grain
+    whose first row breaks the rule.
     """
-    data = df.select(*[c for c in df.columns if c != ORDER])
     active = [(name, list(cols)) for name, cols in grains.items() if cols is not None]
-    if not active:
-        level = data.groupBy().agg(F.count(F.lit(1)).alias("_rows"))
-    else:
-        level = None
-        for i, (_, cols) in enumerate(active):
-            if level is None:
-                level = data.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
-            else:
-                level = level.groupBy(*cols).agg(F.sum("_rows").alias("_rows"),
-                                                 *[F.sum(f"_d{j}").alias(f"_d{j}") for j in range(i - 1)],
-                                                 F.count(F.lit(1)).alias(f"_d{i - 1}"))
-        last = len(active) - 1
-        level = level.groupBy().agg(F.sum("_rows").alias("_rows"),
-                                    *[F.sum(f"_d{j}").alias(f"_d{j}") for j in range(last)],
-                                    F.count(F.lit(1)).alias(f"_d{last}"))
+    columns = [c for c in df.columns if c != ORDER]
+    rules = [] if failing is None else [F.coalesce(failing[1], F.lit(False)).alias("_bad"), F.col(ORDER).alias("_first")]
+    level, ruled = df.select(*columns, *rules, F.lit(1).cast("bigint").alias("_rows")), False
+    for i, (name, cols) in enumerate([*active, ("", [])]):
+        sums = [F.sum(c).alias(c) for c in ["_rows", *[f"_d{j}" for j in range(i - 1)]]]
+        if i:
+            sums.append(F.count(F.lit(1)).alias(f"_d{i - 1}"))
+        if ruled:
+            sums.append(F.sum("_failing").alias("_failing"))
+        elif rules:
+            sums += [F.min_by("_bad", "_first").alias("_bad"), F.min("_first").alias("_first")]
+        level = level.groupBy(*cols).agg(*sums)
+        if rules and name == failing[0]:
+            level, ruled = level.withColumn("_failing", F.col("_bad").cast("bigint")).drop("_bad", "_first"), True
     index = {name: i for i, (name, _) in enumerate(active)}
     total = F.coalesce(F.col("_rows"), F.lit(0))
     out = [total.cast("bigint").alias("n_rows")]
@@ -74,4 +77,6 @@ def surplus_counts(df: DataFrame, grains: dict[str, Sequence[str] | None]) -> Da
             out.append((total - distinct).cast("bigint").alias(name))
         else:
             out.append(F.lit(None).cast("bigint").alias(name))
+    if rules:
+        out.append(F.coalesce("_failing", F.lit(0)).cast("bigint").alias("n_failing"))
     return level.select(*out)

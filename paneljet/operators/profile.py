@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,12 +108,35 @@ def histogram(long: DataFrame, bins: int = 40) -> DataFrame:
                       F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
+def _kernel_sums(points: int):
+    """Per task: the weighted kernels of its values, added up at every grid point of each variable."""
+    def run(batches):
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            names, codes = np.unique(batch.column("variable").to_numpy(zero_copy_only=False), return_inverse=True)
+            value, weight, low, step, width = (batch.column(c).to_numpy() for c in ("value", "_w", "_lo", "_step", "_h"))
+            for i, name in enumerate(names):
+                own = np.flatnonzero(codes == i)
+                grid = low[own[0]] + np.arange(points) * step[own[0]]
+                total = sums.setdefault(name, np.zeros(points))
+                for part in np.array_split(own, len(own) // 1024 + 1):
+                    h = width[part]
+                    z = (grid[:, None] - value[part]) / h
+                    total += (np.exp(-z * z / 2) * (weight[part] / (h * math.sqrt(2 * math.pi)))).sum(1)
+        for name, total in sums.items():
+            yield pa.RecordBatch.from_pydict({
+                "variable": pa.array([name] * points), "_i": pa.array(np.arange(points, dtype=np.int32)), "_density": total})
+
+    return run
+
+
 def kernel_density(long: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian KDE per variable: bandwidth s * n^(-1/5), an even grid from min to max, scaled to counts.
 
-    Equal values are counted first; each distinct value then adds its weighted
-    kernel at every grid point, and the per-point sums are merged map-side. A
-    variable whose values are all equal has no density: its counts are null.
+    Equal values are counted first. Each task then adds up the weighted kernels of its
+    distinct values, so it passes on one row per variable and grid point, however many
+    values there are. A variable whose values are all equal has no density: its counts
+    are null.
     """
     v = F.col("value")
     params = long.groupBy("variable").agg(F.count(v).alias("_n"), F.stddev_samp(v).alias("_s"),
@@ -119,15 +144,12 @@ def kernel_density(long: DataFrame, points: int = 200) -> DataFrame:
     params = params.withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2))) \
                    .withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1)))
     counted = long.groupBy("variable", "value").agg(F.count(F.lit(1)).alias("_w"))
-    both = counted.join(per_variable(params), "variable", "inner")
-    grid = both.select("variable", v, "_w", "_h", "_lo", "_step",
-                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i"))
-    x = F.col("_lo") + F.col("_i") * F.col("_step")
-    z = F.try_divide(x - v, F.col("_h"))
-    contrib = F.try_divide(F.col("_w") * F.exp(-z * z / 2.0), F.col("_h") * F.lit(math.sqrt(2.0 * math.pi)))
-    out = grid.groupBy("variable", "_i", "_lo", "_step").agg(F.sum(contrib).alias("count_density"))
-    return out.select("variable", (F.col("_i") + 1).cast("int").alias("point"),
-                      (F.col("_lo") + F.col("_i") * F.col("_step")).alias("x"), "count_density")
+    both = counted.join(per_variable(params.where("_h > 0")), "variable").select("variable", "value", "_w", "_lo", "_step", "_h")
+    sums = both.mapInArrow(_kernel_sums(points), "variable STRING, _i INT, _density DOUBLE") \
+        .groupBy("variable", "_i").agg(F.sum("_density").alias("count_density"))
+    grid = params.select("variable", "_lo", "_step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i"))
+    return grid.join(sums, ["variable", "_i"], "left").select(
+        "variable", (F.col("_i") + 1).cast("int").alias("point"), (F.col("_lo") + F.col("_i") * F.col("_step")).alias("x"), "count_density")
 
 
 def daily_mean_and_median(long: DataFrame, keys: Sequence[str]) -> DataFrame:

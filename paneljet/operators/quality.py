@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneljet import presets
 from paneljet.functions.columns import is_missing
-from paneljet.operators.dedup import keep_first, surplus_counts
+from paneljet.operators.dedup import surplus_counts
 from paneljet.operators.missingness import double_columns
 from paneljet.spec import KEY, ORDER
 
 
-def duplicate_profile(df: DataFrame, timestamp: str | None = "timestamp") -> DataFrame:
-    """Surplus rows at whole-row, key+timestamp and key grain (timestamp grain null if absent)."""
+def duplicate_profile(df: DataFrame, timestamp: str | None = "timestamp", rule: Column | None = None) -> DataFrame:
+    """Surplus rows at whole-row, key+timestamp and key grain (timestamp grain null if absent).
+
+    With a ``rule``, ``n_failing`` counts the rows that break it once only the first row of each key
+    (and timestamp) is kept; a rule that evaluates to null does not fire.
+    """
     cols = [c for c in df.columns if c != ORDER]
     has_ts = timestamp is not None and timestamp in cols
     grains = {
@@ -23,16 +27,7 @@ def duplicate_profile(df: DataFrame, timestamp: str | None = "timestamp") -> Dat
         "timestamp_surplus": [*KEY, timestamp] if has_ts else None,
         "day_surplus": list(KEY),
     }
-    return surplus_counts(df, grains)
-
-
-def count_rule_hits(df: DataFrame, rule) -> DataFrame:
-    """Rows where the rule is true; a rule that evaluates to null does not fire."""
-    return df.groupBy().agg(F.count_if(F.coalesce(rule, F.lit(False))).cast("bigint").alias("n"))
-
-
-def rows_failing_after_dedup(df: DataFrame, keys: Sequence[str], rule) -> DataFrame:
-    return count_rule_hits(keep_first(df, keys), rule)
+    return surplus_counts(df, grains, None if rule is None else ("timestamp_surplus" if has_ts else "day_surplus", rule))
 
 
 def top_k_per_group(df: DataFrame, group: str, value: str, k: int, salt_buckets: int = 64,

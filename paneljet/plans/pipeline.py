@@ -61,9 +61,11 @@ def run_to(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str, unti
     if until == "v2":
         return out
     out["v3"] = run.output("v3", lambda: transform_panel(out["v2"]))
-    out["v3_transform_audit"] = run.output("v3_transform_audit", lambda: transform_audit(out["v2"]))
     if until == "v3":
         return out
+    out["v3_transform_audit"] = run.output("v3_transform_audit", lambda: transform_audit(out["v2"]))
+    if until == "v3_transform_audit":
+        return out
     out["final"], out["final_counts"] = run.outputs(["final", "final_counts"], lambda: finalize_panel(out["v3"]))
     out["_computed"] = run.computed
     return out

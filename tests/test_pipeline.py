@@ -38,7 +38,7 @@ def test_full_run_and_restart(spark, sf001):
 
 def test_transform_keeps_names_and_logs(spark, sf001):
     tables = read_tables(spark, sf001, PANEL_TABLES)
-    out = run_to(spark, tables, _run_dir(spark), "v3")
+    out = run_to(spark, tables, _run_dir(spark), "v3_transform_audit")
     assert out["v3"].columns == out["v2"].columns
     audit = {r["variable"]: r for r in out["v3_transform_audit"].collect()}
     assert audit["lh"]["action"] == "log" and audit["steps_daily"]["action"] == "log1p"
