@@ -126,6 +126,11 @@ def parse_number(c, to: str = "double") -> Column:
     return F.when(~text.rlike(r"[0-9.][dDfFlL]\s*$"), text).try_cast(to)
 
 
+def is_decimal(c) -> Column:
+    """Whether text is a decimal number, white space around it aside; words such as Infinity aren't."""
+    return col(c).rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+
+
 def local_millis(c: str) -> Column:
     """Milliseconds from 1970 to a local clock text, without clock changes; null for text that is no time."""
     return F.expr(f"TIMESTAMPDIFF(MILLISECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', try_cast({c} AS TIMESTAMP_NTZ))")

@@ -12,7 +12,8 @@ from paneljet.jobs.pipeline import PANEL_TABLES
 from paneljet.operators import missingness as M
 from paneljet.operators import sequence as S
 from paneljet.operators import stats as ST
-from paneljet.operators.profile import long_values
+from paneljet.operators.profile import long_values, per_variable
+from paneljet.operators.resampling import resampled_sums
 from paneljet.plans.filter import column_account, with_body
 from paneljet.plans.pipeline import run_to
 from paneljet.plans.transform import NUMERIC, transform_panel
@@ -29,6 +30,9 @@ MODEL_VARIABLES = (
     "hrv_rmssd_mean", BREATHING_RATE, "resp_full_sleep_standard_deviation", TEMPERATURE, "glucose_median",
     "sleep_score_overall_score", "sleep_score_deep_sleep_in_minutes", "sleep_score_restlessness", "steps_daily",
     "azm_total_minutes", "stress_stress_score")
+# Variances below this are rounding.
+VARIANCE_ROUNDING = 1e-12
+
 # Model variables that the reduced model leaves out.
 OPTIONAL_VARIABLES = ("pdg", "bmi", "glucose_median")
 
@@ -59,7 +63,7 @@ def icc_panel_versions(spark: SparkSession, root: str) -> DataFrame:
     """Between-person share of variance of each variable before and after the log transforms."""
     v2 = _panels(spark, root, "icc_panel_versions")[0]["v2"]
     cols = [c for c, t in v2.dtypes if t in NUMERIC and c not in KEY]
-    before, after = (ST.icc(panel, cols, least=1e-12).select(F.lit(name).alias("dataset"), "variable", "var_between", "var_within", "icc")
+    before, after = (ST.icc(panel, cols, least=VARIANCE_ROUNDING).select(F.lit(name).alias("dataset"), "variable", "var_between", "var_within", "icc")
                      for name, panel in (("v2_raw", v2), ("v3_transformed", transform_panel(v2))))
     return before.unionByName(after)
 
@@ -107,20 +111,72 @@ def eligibility_cohort_summary(spark: SparkSession, root: str, primary: float =
     return cohort.select(F.inline(F.array(*rules)))
 
 
-def phase_deviation_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Mean deviation from each person's own mean, by variable and cycle phase; every person counts once.
-
-    Writes the person means and deviations of each person-day.
-    """
-    panels, run = _panels(spark, root, "phase_deviation_profile")
-    panel = transform_panel(panels["v2"])
+def _phase_deviations(spark: SparkSession, panel: DataFrame, run: str) -> DataFrame:
+    """Mean deviation from their own mean of each person, by variable and phase; writes every person-day's."""
     labels = _held(panel, presets.ORDINAL_COLUMNS)
     panel = panel.select(*KEY, "phase", *_held(panel, PHASE_SIGNALS), *[ordinal_code(c).alias(f"{c}__ord") for c in labels])
     values = sinks.write_and_reload(spark, long_values(panel, panel.columns[4:], [*KEY, "phase"]), f"{run}/values")
     means = values.groupBy("id", "variable").agg(F.avg("value").alias("person_mean"))
     days = values.join(means, ["id", "variable"]).withColumn("deviation", F.col("value") - F.col("person_mean"))
     days = sinks.write_and_reload(spark, days, f"{run}/deviations")
-    people = days.where(F.col("phase").isNotNull()).groupBy("variable", "phase", "id").agg(
+    return days.where(F.col("phase").isNotNull()).groupBy("variable", "phase", "id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("deviation").alias("mean"))
+
+
+def phase_deviation_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean deviation from each person's own mean, by variable and cycle phase; every person counts once.
+
+    Writes the person means and deviations of each person-day.
+    """
+    panels, run = _panels(spark, root, "phase_deviation_profile")
+    people = _phase_deviations(spark, transform_panel(panels["v2"]), run)
     return people.groupBy("variable", "phase").agg(
         F.count(F.lit(1)).alias("n_ids"), F.sum("n").alias("n_days"), F.avg("mean").alias("mean_deviation"))
+
+
+def bootstrap_intervals(spark: SparkSession, root: str, n_resamples: int = 2000, seed: int = 1) -> DataFrame:
+    """95 percent intervals of the between-person shares of variance and of the phase shifts, by resampling participants."""
+    panels, run = _panels(spark, root, "bootstrap_intervals")
+    panel = transform_panel(panels["v2"])
+    cols = [c for c, t in panel.dtypes if t in NUMERIC and c not in KEY]
+    moments = sinks.write_and_reload(spark, ST.entity_moments(panel, cols), f"{run}/moments")
+    shifts = sinks.write_and_reload(spark, _phase_deviations(spark, panel, run), f"{run}/shifts")
+    return intervals(panel.select("id").distinct(), moments, shifts, n_resamples, seed)
+
+
+def intervals(people: DataFrame, moments: DataFrame, shifts: DataFrame, n_resamples: int = 2000, seed: int = 1) -> DataFrame:
+    """Estimates with the 2.5th and 97.5th percentile of their resamples; those without a value don't count.
+
+    ``moments`` holds each person's mean, variance and count per variable, ``shifts``
+    their mean deviation per variable and phase.
+    """
+    by = ["statistic", "variable", "phase"]
+    icc = ST.icc_of_moments(moments, least=VARIANCE_ROUNDING).where("icc IS NOT NULL").select(
+        F.lit("icc").alias("statistic"), "variable", F.lit(None).cast("string").alias("phase"), F.col("icc").alias("estimate"))
+    shift = shifts.groupBy("variable", "phase").agg(F.avg("mean").alias("estimate")).select(F.lit("phase_shift").alias("statistic"), "*")
+
+    # Distances from the mean of all people, whose squares add up without loss of digits.
+    centre = per_variable(moments.groupBy("variable").agg(F.avg("_m").alias("centre")))
+    far, varies = F.col("_m") - F.col("centre"), F.col("_c") >= 2
+    figures = moments.join(centre, "variable").select(
+        "id", F.lit("icc").alias("statistic"), "variable", F.lit(None).cast("string").alias("phase"), F.lit(1.0).alias("n"), far.alias("x"),
+        (far * far).alias("xx"), F.when(varies, F.col("_v")).otherwise(0.0).alias("within"), varies.cast("double").alias("n_within"))
+    zero = F.lit(0.0)
+    figures = figures.unionByName(shifts.select(
+        "id", F.lit("phase_shift").alias("statistic"), "variable", "phase", F.lit(1.0).alias("n"), F.col("mean").alias("x"),
+        zero.alias("xx"), zero.alias("within"), zero.alias("n_within")))
+    sums = resampled_sums(people, figures, by, ["n", "x", "xx", "within", "n_within"], n_resamples, seed)
+
+    def variance(value):
+        return F.when(value < VARIANCE_ROUNDING, 0.0).otherwise(value)
+
+    n, x = F.col("n"), F.col("x")
+    between = variance(F.when(n > 1, (F.col("xx") - x * x / n) / (n - 1)))
+    within = variance(F.try_divide("within", "n_within"))
+    value = F.when(F.col("statistic") == "icc", F.try_divide(between, between + within)).otherwise(F.try_divide(x, n))
+    limits = sums.select(*by, value.alias("value")).groupBy(*by).agg(F.percentile("value", F.array(F.lit(0.025), F.lit(0.975))).alias("ci"))
+    estimates, same = icc.unionByName(shift).alias("e"), F.lit(True)
+    for c in by:
+        same = same & F.col(f"e.{c}").eqNullSafe(F.col(f"l.{c}"))
+    return estimates.join(limits.alias("l"), same, "left").select(
+        *[f"e.{c}" for c in by], "estimate", F.col("ci")[0].alias("ci_low"), F.col("ci")[1].alias("ci_high"))

@@ -14,6 +14,7 @@ from paneljet.operators import daily as D
 from paneljet.operators.clean import normalise_missing_tokens, spine_rules
 from paneljet.operators import missingness as M
 from paneljet.operators import sequence as S
+from paneljet.operators.phases import estimate_phases
 from paneljet.operators.symptoms import cycle_temperature_shift, next_day_network, phase_levels
 from paneljet.operators.percentiles import column_percentiles
 from paneljet.sources import sinks
@@ -229,6 +230,11 @@ def temperature_shift(spark: SparkSession, root: str, min_days: int = 3) -> Data
     return cycle_temperature_shift(complete_cycles(spark, root), temperatures, "temp_temperature_diff_from_baseline_mean", min_days=min_days)
 
 
+def phase_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """The likeliest cycle phase of every diary day, so that days without a label can enter the phase analyses."""
+    return estimate_phases(first_days(spark, root).select(*KEY, "phase"))
+
+
 # Reference SQL (DuckDB dialect) stating what each diary job returns. File
 # order is the scan order, numbered with row_number() over ().
 _K = "id, study_interval, day_in_study"

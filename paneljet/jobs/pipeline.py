@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paneljet.functions.columns import is_decimal
 from paneljet.operators import missingness as M
 from paneljet.operators import profile as P
 from paneljet.operators import stats as ST
 from paneljet.operators.assemble import join_base_wins
+from paneljet.operators.clean import coerce_numeric
 from paneljet.operators.daily import daily_stress_distinct
+from paneljet.operators.quality import text_column_contents
 from paneljet.plans.build import build_daily_panel as build
 from paneljet.plans.filter import filter_panel as filter_stage
 from paneljet.plans.pipeline import run_to
 from paneljet.plans.transform import plan_actions
 from paneljet.plans.transform import transform_panel as transform_stage
 from paneljet.sources import sinks
+from paneljet.sources.csv import read_csv
 from paneljet.sources.schemas import DEVICE_SUMMARIES
 from paneljet.sources.tables import read_tables
-from paneljet.spec import KEY
+from paneljet.spec import KEY, ORDER
 
 PANEL_TABLES = ("daily_survey", "subject_info", "body_measures", "heart_rate", "glucose", "steps", "stress_score",
                 "active_zone_minutes", "exercise_log", "resting_heart_rate", "hrv_details", *DEVICE_SUMMARIES)
@@ -175,3 +179,18 @@ def merge_corrected_diary(spark: SparkSession, diary: DataFrame, panel: DataFram
     """
     path = sinks.fresh_dir(f"{sinks.shared_dir(spark)}/paneljet/merged-panels")
     return sinks.write_and_reload(spark, join_base_wins(diary, panel), path)
+
+
+def import_panel(spark: SparkSession, path: str) -> DataFrame:
+    """Take in a panel that comes as CSV, and report what each of its columns holds.
+
+    Writes the panel with numeric columns as numbers, other text in them being null. A
+    column is numeric if it holds more numbers than other text.
+    """
+    run = sinks.fresh_dir(f"{sinks.shared_dir(spark)}/paneljet/imported-panels")
+    panel = sinks.write_and_reload(spark, read_csv(spark, path, multiline=True).drop(ORDER), f"{run}/text")
+    contents = sinks.write_and_reload(spark, text_column_contents(panel), f"{run}/contents")
+    numeric = [r["variable"] for r in contents.where("n_number > n_text").select("variable").collect()]
+    numbers = panel.withColumns({c: F.when(is_decimal(c), F.col(c)) for c in numeric})
+    sinks.write_parquet(coerce_numeric(numbers, numeric), f"{run}/panel")
+    return contents

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneljet import presets
-from paneljet.functions.columns import is_missing
+from paneljet.functions.columns import is_decimal, is_missing
 from paneljet.operators.dedup import surplus_counts
 from paneljet.operators.missingness import double_columns
 from paneljet.spec import KEY, ORDER
@@ -102,3 +102,21 @@ def merge_residue(df: DataFrame, stems: Sequence[str] = presets.HORMONES) -> Dat
     counts = df.groupBy().agg(*zeros).collect()[0].asDict() if zeros else {}
     rows = [(c, c[-2:], hormone[c], counts.get(c)) for c in suffixed]
     return df.sparkSession.createDataFrame(rows, schema)
+
+
+def text_column_contents(df: DataFrame) -> DataFrame:
+    """Per text column: missing cells (null), numbers, other text, zeros and the sum of the numbers.
+
+    ``merge_leftover`` marks names ending in ``_x`` or ``_y``, which a merge of two tables
+    gives to columns that both have.
+    """
+    cols = [c for c in df.columns if c != ORDER]
+    cell, name = F.col("cell"), F.col("variable")
+    number = F.when(is_decimal(cell), cell.try_cast("double"))
+    counts = df.unpivot([], [F.col(f"`{c}`") for c in cols], "variable", "cell").withColumn("number", number).groupBy("variable").agg(
+        F.count_if(cell.isNull()).alias("n_missing"), F.count("number").alias("n_number"),
+        F.count_if(cell.isNotNull() & F.col("number").isNull()).alias("n_text"), F.count_if(F.col("number") == 0).alias("n_zero"),
+        F.sum("number").alias("total"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "variable STRING")
+    return names.join(counts, "variable", "left").fillna(0, ["n_missing", "n_number", "n_text", "n_zero"]) \
+        .withColumn("merge_leftover", name.endswith("_x") | name.endswith("_y"))

@@ -23,11 +23,18 @@ from paneljet.operators.sequence import fdr_adjust
 from paneljet.sources.sinks import checkpointed
 
 
+def entity_moments(wide: DataFrame, cols: Sequence[str], entity: str = "id") -> DataFrame:
+    """Mean ``_m``, sample variance ``_v`` and number ``_c`` of each entity's values per variable."""
+    return long_values(wide, cols, [entity]).groupBy("variable", entity).agg(
+        F.avg("value").alias("_m"), F.var_samp("value").alias("_v"), F.count("value").alias("_c"))
+
+
 def icc(wide: DataFrame, cols: Sequence[str], entity: str = "id", min_ids: int = 5, least: float = 0.0) -> DataFrame:
     """Between-entity variance of entity means vs mean within-entity variance; variances below ``least`` are rounding, so 0."""
-    long = long_values(wide, cols, [entity])
-    per = long.groupBy("variable", entity).agg(F.avg("value").alias("_m"), F.var_samp("value").alias("_v"),
-                                               F.count("value").alias("_c"))
+    return icc_of_moments(entity_moments(wide, cols, entity), min_ids, least)
+
+
+def icc_of_moments(per: DataFrame, min_ids: int = 5, least: float = 0.0) -> DataFrame:
     out = per.groupBy("variable").agg(F.count(F.lit(1)).alias("n_ids"), F.var_samp("_m").alias("var_between"),
                                       F.avg(F.when(F.col("_c") >= 2, F.col("_v"))).alias("var_within"))
     out = out.where(F.col("n_ids") >= min_ids)

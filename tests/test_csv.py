@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from paneljet.jobs import pipeline
 from paneljet.operators import daily as D
 from paneljet.sources import csv as C
 from paneljet.sources.schemas import SCHEMAS
@@ -130,3 +131,10 @@ def test_text_survives_writing(spark, tmp_path):
     path = write_csv(spark.createDataFrame(rows, "i INT, t STRING").coalesce(1), str(tmp_path / "out.csv"))
     with open(next((tmp_path / "out.csv").glob("*.csv")), newline="") as f:
         assert [tuple(r) for r in csv.reader(f)] == [("i", "t"), *((str(i), t or "") for i, t in rows)], path
+
+
+def test_imported_panel(spark, tmp_path):
+    # made-up cells: numbers in several spellings, words that only look like numbers, and missing-value tokens
+    (tmp_path / "panel.csv").write_text('id,lh_x,note\n1, 2.5 ,"a, b"\n2,-.5e1,NA\n3,Infinity,1d\n4,0,\n5,NaN,7\n')
+    got = {r["variable"]: tuple(r)[1:] for r in pipeline.import_panel(spark, str(tmp_path / "panel.csv")).collect()}
+    assert got == {"id": (0, 5, 0, 0, 15.0, False), "lh_x": (1, 3, 1, 1, -2.5, True), "note": (2, 1, 2, 0, 7.0, False)}
