@@ -217,10 +217,11 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
     are lower-cased and white space counts as one space.
 
     A null text scores as an empty one, whose only token is the end. Repeated rows
-    count and are scored each. Without training texts every byte is equally likely.
+    count and are scored each. Where ``held_out`` is null, as for a fold of a null
+    doc_id, the text is a training text. Without training texts every byte is equally likely.
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
-    docs = texts(docs, held_out.alias("held_out")).fillna("", "text")
+    docs = texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out")).fillna("", "text")
     blocks = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
 

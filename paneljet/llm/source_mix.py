@@ -25,7 +25,10 @@ from paneljet.sources.tables import broadcast_if_small
 
 # Blocks of all sources together, in proportion to their sizes; a source has one at least.
 BLOCKS = 1 << 14
+# Shards of a small mix; a large one has more, so that a shard stays within some 3 GB of text.
 SHARDS = 64
+SHARD_WORDS = 500_000_000
+BLOCKS_PER_SHARD = 16
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -39,6 +42,11 @@ def targets(sizes: Sequence[int], weights: Sequence[float], most: float) -> np.n
     return np.minimum(caps, weights * level.max(initial=0))
 
 
+def shard_count(words: int) -> int:
+    """Shards for a mix of so many words."""
+    return max(SHARDS, -(-words // SHARD_WORDS))
+
+
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> list[np.ndarray]:
     """Deal the blocks of each source to ``shards`` shards of equal size, at random and without remainder."""
     if shards == 1:
@@ -68,13 +76,14 @@ def _placed(docs: DataFrame, sources: DataFrame, n_sources: int, seed: int) -> D
         .withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id"))
 
 
-def mix_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3, shards: int = SHARDS,
+def mix_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3, shards: int | None = None,
              seed: int = 7) -> DataFrame:
     """How often, and for which shards, the mix takes each document.
 
     A document's size is its number of words (null text: 0). Sources in order of
     their names, null last, take the ``weights`` in turn and share the size of
-    the whole corpus; no source is taken more than ``most`` times over. Adds to
+    the whole corpus; no source is taken more than ``most`` times over. The number of
+    ``shards`` follows from that size unless it is given. Adds to
     ``docs``: ``size``, ``source_size``, ``target`` (words the mix wants from the
     source) and ``shards`` (one number per copy taken; empty where none is).
     Those names and the ones that start with an underscore are replaced if
@@ -89,7 +98,8 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float
     found = sorted(sized.groupBy("_source").agg(F.sum("size")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     names, sizes = [r[0] for r in found], np.array([r[1] for r in found], np.int64)
     wanted = targets(sizes, np.resize(np.asarray(weights, float), len(sizes)), most)
-    blocks = np.maximum(1, np.rint(BLOCKS * sizes / max(1, sizes.sum()))).astype(np.int64)
+    shards = shards or shard_count(int(sizes.sum()))
+    blocks = np.maximum(1, np.rint(max(BLOCKS, BLOCKS_PER_SHARD * shards) * sizes / max(1, sizes.sum()))).astype(np.int64)
     sources = spark.createDataFrame(
         list(zip(names, range(len(names)), blocks.tolist(), sizes.tolist(), wanted.tolist())),
         "_named STRING, _no INT, _blocks BIGINT, source_size BIGINT, target DOUBLE")

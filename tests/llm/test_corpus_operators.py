@@ -1,12 +1,15 @@
 """Corpus operators against brute force, on small documents made up for the tests."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from paneljet.llm import decontamination, hamming_search, language_model, license_scan, line_repeats, near_duplicates, source_mix, token_files
 from paneljet.llm.quality import quality_score, train_quality
@@ -198,6 +201,26 @@ def test_nearest_codes(spark):
         assert got[i] == sorted(zip(apart.tolist(), range(300)))[:7]
 
 
+def test_document_scores(spark, rows, nothing):
+    docs = spark.createDataFrame([*rows, (None, "one Two", "a", None, None)], SCHEMA).repartition(3)
+    tokens = lambda text: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
+    counts = Counter(t for i, text, *_ in [*rows, (None, "one Two")] if i is None or i % 3 for t in tokens(text))
+    n, different = counts.total(), len(counts)
+    got = language_model.score_documents(docs, F.col("doc_id") % 3 == 0).collect()
+    assert len(got) == len(rows) + 1
+    for r in got:
+        own = tokens("one Two" if r["doc_id"] is None else rows[r["doc_id"]][1])
+        assert r["held_out"] == (r["doc_id"] is not None and r["doc_id"] % 3 == 0)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(counts[t] > 0 for t in own), n)
+        assert r["base_score"] == pytest.approx(sum(math.log10((counts[t] + 0.1) / (n + 0.1 * (different + 1))) for t in own))
+        assert -math.inf < r["score"] < 0
+    assert language_model.score_documents(nothing, F.col("doc_id") % 3 == 0).count() == 0
+
+
+def test_larger_mixes_have_more_shards():
+    assert source_mix.shard_count(0) == source_mix.shard_count(10**9) < source_mix.shard_count(10**12) < source_mix.shard_count(10**13)
+
+
 def test_language_model_sums_to_one():
     grams, _ = language_model.byte_grams(pa.array(["abab abc", "ba", None]), 3)
     seen, counts = np.unique(grams, return_counts=True)
