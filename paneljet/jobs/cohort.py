@@ -1,4 +1,7 @@
-"""Reports on the filtered daily panel: what the filter did, who qualifies, and how signals shift over the cycle."""
+"""Reports on the filtered daily panel: what the filter did, who qualifies, and how signals shift over the cycle.
+
+Reports that get the same ``run_dir`` share one panel: only the first builds it from the raw tables.
+"""
 
 from __future__ import annotations
 
@@ -43,37 +46,37 @@ PHASE_SIGNALS = (*presets.HORMONES, "hr_bpm_mean", "rhr_value", "hrv_rmssd_mean"
                  "sleep_score_overall_score", "steps_daily", "stress_stress_score")
 
 
-def _panels(spark: SparkSession, root: str, job: str) -> tuple[dict[str, DataFrame], str]:
-    """The built and the filtered panel, written to a new folder, and that folder."""
-    run = sinks.fresh_dir(sinks.job_dir(spark, job, root))
-    return run_to(spark, read_tables(spark, root, PANEL_TABLES), run, "v2"), run
+def _panels(spark: SparkSession, root: str, job: str, run_dir: str | None = None) -> tuple[dict[str, DataFrame], str]:
+    """The built and the filtered panel, taken from ``run_dir`` if it holds them, and a new folder for the job's other tables."""
+    own = sinks.fresh_dir(sinks.job_dir(spark, job, root))
+    return run_to(spark, read_tables(spark, root, PANEL_TABLES), run_dir or own, "v2"), own
 
 
 def _held(panel: DataFrame, names) -> list[str]:
     return [c for c in names if c in panel.columns]
 
 
-def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+def filter_audit(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Per panel column: implausible values masked, missing percent afterwards and the drop decision."""
-    panels, _ = _panels(spark, root, "filter_audit")
+    panels, _ = _panels(spark, root, "filter_audit", run_dir)
     return column_account(with_body(panels["v1"], read_tables(spark, root, ["body_measures"])["body_measures"]))
 
 
-def icc_panel_versions(spark: SparkSession, root: str) -> DataFrame:
+def icc_panel_versions(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Between-person share of variance of each variable before and after the log transforms."""
-    v2 = _panels(spark, root, "icc_panel_versions")[0]["v2"]
+    v2 = _panels(spark, root, "icc_panel_versions", run_dir)[0]["v2"]
     cols = [c for c, t in v2.dtypes if t in NUMERIC and c not in KEY]
     before, after = (ST.icc(panel, cols, least=VARIANCE_ROUNDING).select(F.lit(name).alias("dataset"), "variable", "var_between", "var_within", "icc")
                      for name, panel in (("v2_raw", v2), ("v3_transformed", transform_panel(v2))))
     return before.unionByName(after)
 
 
-def final_panel_missingness(spark: SparkSession, root: str, flag_percent: float = 30.0) -> DataFrame:
+def final_panel_missingness(spark: SparkSession, root: str, flag_percent: float = 30.0, run_dir: str | None = None) -> DataFrame:
     """Missing percent of the model variables per participant with enough cycle starts.
 
     Writes the missing share per participant and variable.
     """
-    panels, run = _panels(spark, root, "final_panel_missingness")
+    panels, run = _panels(spark, root, "final_panel_missingness", run_dir)
     ids = diary.survey(spark, root).select("id").where(F.col("id").isNotNull()).distinct()
     kept = S.eligible_participants(diary.first_days(spark, root), ids).where("keep").select("id")
     panel = panels["v2"].join(kept, "id", "left_semi")
@@ -95,9 +98,9 @@ def final_panel_missingness(spark: SparkSession, root: str, flag_percent: float
 
 
 def eligibility_cohort_summary(spark: SparkSession, root: str, primary: float = 0.50, sensitivity: float = 0.40,
-                               min_days: int = 30) -> DataFrame:
+                               min_days: int = 30, run_dir: str | None = None) -> DataFrame:
     """Participants kept under each rule on incomplete days, with the mean and median share of such days."""
-    panel = _panels(spark, root, "eligibility_cohort_summary")[0]["v2"]
+    panel = _panels(spark, root, "eligibility_cohort_summary", run_dir)[0]["v2"]
     people = M.complete_day_eligibility(panel, _held(panel, COMPLETE_DAY), min_days, primary, sensitivity)
     share = (F.col("n_days") - F.col("n_complete_days")) / F.col("n_days")
     # The median's buffer holds distinct shares, which the number of study days bounds.
@@ -123,20 +126,20 @@ def _phase_deviations(spark: SparkSession, panel: DataFrame, run: str) -> DataFr
         F.count(F.lit(1)).alias("n"), F.avg("deviation").alias("mean"))
 
 
-def phase_deviation_profile(spark: SparkSession, root: str) -> DataFrame:
+def phase_deviation_profile(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Mean deviation from each person's own mean, by variable and cycle phase; every person counts once.
 
     Writes the person means and deviations of each person-day.
     """
-    panels, run = _panels(spark, root, "phase_deviation_profile")
+    panels, run = _panels(spark, root, "phase_deviation_profile", run_dir)
     people = _phase_deviations(spark, transform_panel(panels["v2"]), run)
     return people.groupBy("variable", "phase").agg(
         F.count(F.lit(1)).alias("n_ids"), F.sum("n").alias("n_days"), F.avg("mean").alias("mean_deviation"))
 
 
-def bootstrap_intervals(spark: SparkSession, root: str, n_resamples: int = 2000, seed: int = 1) -> DataFrame:
+def bootstrap_intervals(spark: SparkSession, root: str, n_resamples: int = 2000, seed: int = 1, run_dir: str | None = None) -> DataFrame:
     """95 percent intervals of the between-person shares of variance and of the phase shifts, by resampling participants."""
-    panels, run = _panels(spark, root, "bootstrap_intervals")
+    panels, run = _panels(spark, root, "bootstrap_intervals", run_dir)
     panel = transform_panel(panels["v2"])
     cols = [c for c, t in panel.dtypes if t in NUMERIC and c not in KEY]
     moments = sinks.write_and_reload(spark, ST.entity_moments(panel, cols), f"{run}/moments")

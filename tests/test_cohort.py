@@ -80,3 +80,10 @@ def test_device_summary_panel(spark, request, which):
     both = panel.set_index(keys).sleep_score_overall_score.to_frame("got").join(want)
     pd.testing.assert_series_equal(both.got, both.overall_score, check_names=False)
     assert diary.symptom_dynamics(spark, root).where(F.col("n_pairs") >= F.col("n_days")).count() == 0
+
+
+def test_reports_share_a_panel(spark, odd, tmp_path):
+    first = cohort.icc_panel_versions(spark, odd, run_dir=str(tmp_path)).toPandas()
+    again = cohort.icc_panel_versions(spark, odd, run_dir=str(tmp_path)).toPandas()
+    assert len(first) == len(again) > 0
+    assert [len(list((tmp_path / version).iterdir())) for version in ("v1", "v2")] == [1, 1]
