@@ -2,11 +2,11 @@
 
 Three passes find which words, then which pairs of them, then which longer phrases are
 frequent, by hash. These fold into bitmaps, so that the last, exact pass keeps only
-phrases that can be frequent. There, each task puts its sorted phrases into acyclic
-automata whose states carry counts and are shared between equal endings. Automata of one range of
-first words are united and their counts summed. A path through the result passes the
-counts of all beginnings of its phrase; automata of the reversed phrases give the
-counts of all endings.
+phrases that can be frequent. Each task spells these out once, and their counts are summed
+over all tasks. The frequent phrases of one range of first words then go into acyclic
+automata whose states carry counts and are shared between equal endings. A path through
+an automaton passes the counts of all beginnings of its phrase; automata of the reversed
+phrases give the counts of all endings.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ LEAST = 100
 LONGEST = 5
 # Bitmap of frequent words, pairs or longer phrases: 16 bits for each up to 64 MB in all; beyond that more infrequent phrases pass it and are counted in vain.
 BITS_EACH, MOST_BITS = 16, 1 << 29
-# Frequent pairs whose phrases are united in one task, and automata that one task holds at a time.
+# Frequent pairs whose phrases go into one automaton, and automata of parts of them that are held at a time.
 PAIRS_IN_RANGE, HELD = 1 << 14, 32
 # Words worked on at a time, and different phrases that a task counts before it writes them out.
 _BLOCK_WORDS, _FLUSH = 1 << 17, 1 << 19
@@ -138,12 +139,13 @@ def _passes(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sums(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    hashes, counts = (np.concatenate(x) for x in zip(*parts))
+def _sums(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Each hash once, with the sum of its counts and, of further columns, one of its rows."""
+    hashes, counts, *more = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
+    hashes = hashes[order]
     first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-    return hashes[first], np.add.reduceat(counts, first)
+    return hashes[first], np.add.reduceat(counts[order], first), *(x[order[first]] for x in more)
 
 
 def _likely(found: _Words, a: int, starts: int, hashes: np.ndarray, bitmaps: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -159,7 +161,7 @@ def _likely(found: _Words, a: int, starts: int, hashes: np.ndarray, bitmaps: lis
         keys = grams(hashes, n)[:starts] if n > 1 else hashes[:starts]
         end = len(keys)
         fits = found.together(a, n, starts)[:end]
-        if words is not None and n < 3:
+        if words is not None:
             for i in range(n):
                 fits &= words[i:i + end]
         if pairs is not None:
@@ -219,76 +221,58 @@ def _bitmap(frequent: DataFrame) -> np.ndarray:
     return bitmap
 
 
-AUTOMATON = "backward BOOLEAN, range BIGINT, counts ARRAY<BIGINT>, arcs ARRAY<INT>, words ARRAY<STRING>, targets ARRAY<INT>"
-
-
-def _row(backward: bool, number: int, states: list[State]) -> dict:
-    arcs = [arc for _, own in states for arc in own]
-    return {"backward": backward, "range": number, "counts": [n for n, _ in states], "arcs": [len(own) for _, own in states],
-            "words": [w for w, _ in arcs], "targets": [t for _, t in arcs]}
-
-
-def _states(row: dict) -> list[State]:
-    arcs = zip(row["words"], row["targets"])
-    return [(count, tuple(next(arcs) for _ in range(n))) for count, n in zip(row["counts"], row["arcs"])]
-
-
-def _automata(bitmaps: list[np.ndarray], longest: int, range_bits: int):
-    """Count phrases that may be frequent, in automata of one range of first words, or of last words for the reversed phrases."""
-    schema = pa.schema([("backward", pa.bool_()), ("range", pa.int64()), ("counts", pa.list_(pa.int64())), ("arcs", pa.list_(pa.int32())),
-                        ("words", pa.list_(pa.string())), ("targets", pa.list_(pa.int32()))])
-
-    def rows(phrases, held):
-        counts = dict(zip(*(x.tolist() for x in _sums(held)))) if held else {}
-        for reverse in (False, True):
-            some = sorted((last, (words[0], *words[:0:-1]), counts[key]) if reverse else (first, words, counts[key])
-                          for key, (words, first, last) in phrases.items())
-            for number, own in groupby(some, itemgetter(0)):
-                yield pa.RecordBatch.from_pylist([_row(reverse, number, build((w, n) for _, w, n in own))], schema)
+def _spelled(bitmaps: list[np.ndarray], longest: int):
+    """Phrases that may be frequent and their counts, each once per task as far as its memory allows."""
+    def rows(names, keys, counts, words):
+        known = np.sort(np.fromiter(names, np.uint64, len(names)))
+        langs, spelled = (pa.array(x, pa.string()) for x in zip(*map(names.get, known.tolist())))
+        places = [pa.array(np.searchsorted(known, column), mask=column == 0) for column in words.T]
+        phrases = pc.binary_join_element_wise(*map(spelled.take, places), " ", null_handling="skip")
+        return pa.RecordBatch.from_arrays([langs.take(places[0]), phrases, pa.array(counts)], ["lang", "phrase", "n"])
 
     def run(batches):
-        known: dict[int, str] = {}
-        phrases, seen, held = {}, np.zeros(0, np.uint64), []
+        names: dict[int, tuple[str, str]] = {}
+        held = []
         for batch in text_parts(batches):
             found = _Words(batch)
             for a, starts, hashes in found.blocks():
                 for n, at, keys in _likely(found, a, starts, hashes, bitmaps, longest):
                     keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                    held.append((keys, counts))
-                    new = ~np.isin(keys, seen, assume_unique=True)
-                    for key, i in zip(keys[new].tolist(), at[first[new]].tolist()):
-                        own = hashes[i:i + n].tolist()
-                        for j, word in enumerate(own, a + i):
-                            if word not in known:
-                                known[word] = found.word(j)
-                        phrases[key] = (found.langs[found.row[a + i]], *map(known.get, own)), own[0] >> 64 - range_bits, own[-1] >> 64 - range_bits
-                    seen = np.concatenate((seen, keys[new]))
-                if sum(len(h) for h, _ in held) > 1 << 21:
+                    at = at[first]
+                    if n == 1:  # phrases also end in words that belong to the next block
+                        own = np.concatenate((at, np.arange(starts, len(hashes))))
+                        for key, i in zip(hashes[own].tolist(), (a + own).tolist()):
+                            if key not in names:
+                                names[key] = found.langs[found.row[i]], found.word(i)
+                    words = np.zeros((len(keys), longest), np.uint64)
+                    words[:, :n] = hashes[at[:, None] + np.arange(n)]
+                    held.append((keys, counts, words))
+                if sum(len(part[0]) for part in held) > 2 * _FLUSH:
                     held = [_sums(held)]
-            if len(phrases) > _FLUSH:
-                yield from rows(phrases, held)
-                phrases, seen, held = {}, np.zeros(0, np.uint64), []
-        yield from rows(phrases, held)
+                    if len(held[0][0]) > _FLUSH:
+                        yield rows(names, *held.pop())
+                        names = {}
+        if names:
+            yield rows(names, *_sums(held))
 
     return run
 
 
-def _united(least: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, backward = [], False
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            backward = row["backward"]
-            held.append(_states(row))
-            if len(held) == HELD:
-                held = [unite(held)]
-        found = [(words[0], words[:0:-1] if backward else words[1:], counts[2:]) for words, counts in paths(unite(held))
-                 if len(words) > 2 and counts[-1] >= least]
-        lang, words, counts = zip(*found) if found else ((), (), ())
-        yield pa.RecordBatch.from_arrays([
-            pa.array([backward] * len(lang), pa.bool_()), pa.array(lang, pa.string()), pa.array(words, pa.list_(pa.string())),
-            pa.array(counts, pa.list_(pa.int64()))], ["backward", "lang", "words", "counts"])
-
-    return run
+def _part_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of all beginnings of the phrases of one range, or of all endings if they come reversed."""
+    held, backward = [], False
+    for batch in batches:
+        rows = batch.to_pylist()
+        backward = rows[0]["backward"] if rows else backward
+        held.append(build(sorted(((row["lang"], *row["words"]), row["n"]) for row in rows)))
+        if len(held) == HELD:
+            held = [unite(held)]
+    found = [(words[0], words[:0:-1] if backward else words[1:], counts[2:])
+             for words, counts in paths(unite(held) if len(held) > 1 else held[0]) if len(words) > 2]
+    lang, words, counts = zip(*found) if found else ((), (), ())
+    yield pa.RecordBatch.from_arrays([
+        pa.array([backward] * len(lang), pa.bool_()), pa.array(lang, pa.string()), pa.array(words, pa.list_(pa.string())),
+        pa.array(counts, pa.list_(pa.int64()))], ["backward", "lang", "words", "counts"])
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
@@ -306,10 +290,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     for _ in range(3):
         frequent.append(_frequent(docs, least, longest, bitmaps))
         bitmaps = [*bitmaps, _bitmap(frequent[-1])]
-    range_bits = max(6, (frequent[1].count() // PAIRS_IN_RANGE).bit_length())
-    automata = docs.mapInArrow(_automata(bitmaps, longest, range_bits), AUTOMATON)
-    counted = stored(automata.groupBy("backward", "range").applyInArrow(
-        _united(least), "backward BOOLEAN, lang STRING, words ARRAY<STRING>, counts ARRAY<BIGINT>"), "phrases")
+    ranges = max(64, frequent[1].count() // PAIRS_IN_RANGE)
+    spelled = docs.mapInArrow(_spelled(bitmaps, longest), "lang STRING, phrase STRING, n BIGINT") \
+        .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    words = F.split("phrase", " ")
+    both = spelled.select("lang", "n", F.inline(F.array(
+        F.struct(F.lit(False).alias("backward"), words.alias("words")), F.struct(F.lit(True).alias("backward"), F.reverse(words).alias("words")))))
+    counted = stored(both.groupBy("backward", F.pmod(F.xxhash64("lang", F.col("words")[0]), F.lit(ranges)).alias("range")).applyInArrow(
+        _part_counts, "backward BOOLEAN, lang STRING, words ARRAY<STRING>, counts ARRAY<BIGINT>"), "phrases")
     beginnings, endings = (counted.where(F.col("backward") == b).select("lang", "words", F.col("counts").alias(name))
                            for b, name in ((False, "beginnings"), (True, "endings")))
     return beginnings.join(endings, ["lang", "words"]).join(frequent[0].where("lang IS NOT NULL").select("lang", "n"), "lang")

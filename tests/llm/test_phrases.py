@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from paneljet.llm.phrases import build, collocations, paths, unite
+from paneljet.llm.phrases import _spelled, build, collocations, paths, unite
 
 
 def counted(rows, least, longest):
@@ -62,3 +64,12 @@ def test_automata_share_endings_and_add_up():
     both = unite([one, build([(("a",), 5), (("d", "b", "c"), 1)])])
     assert list(paths(both)) == [(("a",), (0, 5)), (("a", "b", "c"), (0, 5, 0, 2)), (("d",), (0, 1)), (("d", "b", "c"), (0, 1, 0, 3)), (("d", "e"), (0, 1, 7))]
     assert list(paths(unite([]))) == []
+
+
+def test_a_task_hands_on_each_phrase_once():
+    texts = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": ["New York City", "new york; city"]})
+    everything = [np.full(1 << 10, 255, np.uint8)] * 3
+    found = [row for batch in _spelled(everything, 3)(iter([texts] * 50)) for row in batch.to_pylist()]
+    assert {(r["lang"], r["phrase"]): r["n"] for r in found} == {
+        ("en", "new"): 100, ("en", "york"): 100, ("en", "city"): 100, ("en", "new york"): 100, ("en", "york city"): 50, ("en", "new york city"): 50}
+    assert len(found) == 6
