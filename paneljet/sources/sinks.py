@@ -46,6 +46,15 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> str:
     return path
 
 
+def gathered(df: DataFrame, partition: str) -> DataFrame:
+    """Rows of one partition folder side by side, so that a write makes few files.
+
+    Otherwise every task writes a file into every folder. Spark splits large
+    folders among several tasks and joins small ones in one.
+    """
+    return df.hint("rebalance", F.col(partition))
+
+
 def write_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write, then read back: later steps start from the file, not the lineage."""
     write_parquet(df, path, partition_by)
@@ -71,6 +80,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders in ``folder``, sorted."""
     fs, p, _ = _fs(spark, folder)

@@ -39,6 +39,11 @@ def broadcast_if_small(df: DataFrame, size_bytes: int, limit: int = BROADCAST_LI
     return F.broadcast(df) if size_bytes <= limit else df
 
 
+def pack_order(file_rank, row):
+    """One long that orders rows by file, then by their place in it."""
+    return F.shiftleft(file_rank, _ROW_BITS) + (F.col(row) if isinstance(row, str) else row)
+
+
 def with_file_order(spark: SparkSession, scan: DataFrame) -> DataFrame:
     """Add ``_seq`` (file rank * 2**40 + row index) to a fresh Parquet scan.
 
@@ -54,7 +59,7 @@ def with_file_order(spark: SparkSession, scan: DataFrame) -> DataFrame:
     ranks = ranks.select(_normalise_path(F.col("_file")).alias("_file"), "_file_rank")
     tagged = scan.withColumn("_file", _normalise_path(F.col("_metadata.file_path"))).withColumn("_row", row)
     joined = tagged.join(broadcast_if_small(ranks, sum(len(f) + 16 for f in files)), "_file", "left")
-    seq = F.shiftleft(F.coalesce(F.col("_file_rank"), F.lit(len(files))), _ROW_BITS) + F.col("_row")
+    seq = pack_order(F.coalesce(F.col("_file_rank"), F.lit(len(files))), "_row")
     return joined.withColumn(ORDER, seq).drop("_file", "_file_rank", "_row")
 
 

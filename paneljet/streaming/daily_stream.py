@@ -1,19 +1,16 @@
 """Daily heart rate and steps maintained as readings arrive (Structured Streaming).
 
-The stream keeps, in Spark's state store (RocksDB by default, since the state
-grows with the readings), the first-arrived reading of every (person-day,
-timestamp) with no watermark, so late syncs for old days are still
-deduplicated and counted. ``min_by(..., _seq)`` makes "first" exact even
-inside one micro-batch, with ``_seq`` = (time of the micro-batch, file path,
-row index). File times play no part: a file older than any before it, by an
-hour or by years, counts when it arrives.
-
-In update mode each micro-batch emits the (person-day, timestamp) keys it
-touched. A key whose first reading came from this batch has a ``_seq`` above
-every earlier batch's high-water mark; only those add to the per-day partial
-sums. Each batch writes its partial sums and its mark into a fresh attempt
-folder; the mark is written last and commits the attempt, and readers take
-one committed attempt per batch. A batch replayed after a stop therefore never
+The first-arrived reading of every (person-day, timestamp) is kept with no
+watermark, so late syncs for old days are still deduplicated and counted.
+Each micro-batch takes the first of its own readings in the order (file path,
+row index), drops those that an earlier batch already has, and writes the rest
+to a log partitioned by study week. It looks only into the weeks that it touches.
+File times play no part: a file older than any before it, by an hour or by
+years, counts when it arrives.
+
+The new readings of a batch add to the per-day partial sums. Both are written
+to fresh attempt folders that ``_SUCCESS`` commits, and readers take one
+committed attempt per batch. A batch replayed after a stop therefore never
 counts twice, and Spark's checkpoint resumes the stream where it stopped.
 """
 
@@ -22,13 +19,17 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet import presets
 from paneljet.functions.columns import keys_present, mask_range
+from paneljet.operators.dedup import keep_first
 from paneljet.sources.schemas import SCHEMAS
-from paneljet.spec import KEY
+from paneljet.sources.sinks import committed_attempt, exists, gathered, list_names, write_parquet
+from paneljet.sources.tables import pack_order
+from paneljet.spec import KEY, ORDER
+from paneljet.streaming.upsert import PART, log_part
 
 
 @dataclass(frozen=True)
@@ -46,116 +47,69 @@ STEPS = DailySignal("steps", "steps", *presets.STEPS_RECORD_RANGE)
 # The file source skips files older than this, counted back from the newest one; its default is a week.
 NO_FILE_TOO_OLD = "36500d"
 
+READINGS = f"id BIGINT, study_interval INT, day_in_study INT, timestamp STRING, value DOUBLE, {PART} STRING"
 
-def _arrival_order() -> Column:
-    # In a stream, current_timestamp is the start of the micro-batch, also when the batch is replayed.
-    return F.struct(F.current_timestamp().alias("arrived"),
-                    F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
 
-
-def first_readings_stream(spark: SparkSession, source_dir: str, signal: DailySignal,
-                          max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming aggregation: first-arrived reading per (person-day, timestamp)."""
+def readings_stream(spark: SparkSession, source_dir: str, signal: DailySignal, max_files_per_trigger: int = 1) -> DataFrame:
+    """Readings as they arrive, with their place in the files."""
     stream = (spark.readStream.schema(SCHEMAS[signal.table]).option("maxFilesPerTrigger", max_files_per_trigger)
               .option("recursiveFileLookup", "true").option("maxFileAge", NO_FILE_TOO_OLD)
               .parquet(source_dir))
-    rows = stream.select(*KEY, "timestamp", signal.value, _arrival_order().alias("_seq")).where(keys_present(KEY))
-    return rows.groupBy(*KEY, "timestamp").agg(
-        F.min_by(F.col(signal.value), F.col("_seq")).alias("value"), F.min("_seq").alias("first_seq"))
-
-
-def _jfs(spark):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jvm, conf
-
-
-def _exists(spark, path: str) -> bool:
-    jvm, conf = _jfs(spark)
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
+    return stream.where(keys_present(KEY)).select(
+        *KEY, "timestamp", F.col(signal.value).alias("value"), log_part(1).alias(PART),
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
 
-def _list_dirs(spark, path: str) -> list[str]:
-    jvm, conf = _jfs(spark)
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
+def _committed(spark: SparkSession, folder: str) -> list[str]:
+    """The committed attempt folder of each batch under ``folder``."""
+    batches = list_names(spark, folder) if exists(spark, folder) else []
+    return [a for b in batches if (a := committed_attempt(spark, f"{folder}/{b}"))]
 
-def committed_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
-    """batch id -> its first committed attempt folder."""
-    out = {}
-    for b in _list_dirs(spark, f"{state_dir}/batches"):
-        bid = int(b.rstrip("/").rsplit("-", 1)[1])
-        for a in _list_dirs(spark, b):
-            if _exists(spark, f"{a}/mark/_SUCCESS"):
-                out[bid] = a
-                break
-    return out
 
-
-def _seq_literal(seq) -> Column:
-    return F.struct(F.lit(seq["arrived"]).alias("arrived"), F.lit(seq["path"]).alias("path"),
-                    F.lit(seq["row"]).cast("bigint").alias("row"))
+def _new_readings(batch: DataFrame, log: str) -> DataFrame:
+    """First reading of each (person-day, timestamp) that the log does not have yet."""
+    spark = batch.sparkSession
+    # One value per file and week, whatever the number of readings.
+    found = batch.select("path", PART).distinct().collect()
+    ranks = spark.createDataFrame([(path, i) for i, path in enumerate(sorted({r["path"] for r in found}))], "path STRING, rank BIGINT")
+    rows = batch.join(F.broadcast(ranks), "path").withColumn(ORDER, pack_order("rank", "row")).drop("path", "rank", "row")
+    first = keep_first(rows, [*KEY, "timestamp", PART]).drop(ORDER)
+    earlier = _committed(spark, log)
+    if not earlier:
+        return first
+    seen = spark.read.schema(READINGS).option("basePath", log).parquet(*earlier).where(F.col(PART).isin(sorted({r[PART] for r in found})))
+    same = [first[c].eqNullSafe(seen[c]) for c in (*KEY, "timestamp")]
+    return first.join(seen, same, "left_anti")
 
 
 def make_batch_writer(state_dir: str, signal: DailySignal):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = committed_batches(spark, state_dir)
-        if batch_id in done:
+        log, name, attempt = f"{state_dir}/readings", f"batch={batch_id:09d}", f"attempt={uuid.uuid4().hex[:12]}"
+        if committed_attempt(spark, f"{state_dir}/days/{name}"):
             return
-        earlier = [a for b, a in done.items() if b < batch_id]
-        fresh = batch
-        if earlier:
-            marks = spark.read.parquet(*[f"{a}/mark" for a in earlier]).where(F.col("max_seq").isNotNull())
-            hw = marks.agg(F.max("max_seq").alias("hw")).collect()[0]["hw"]
-            if hw is not None:
-                fresh = batch.where(F.col("first_seq") > _seq_literal(hw))
+        if not committed_attempt(spark, f"{log}/{name}"):
+            write_parquet(gathered(_new_readings(batch, log), PART), f"{log}/{name}/{attempt}", [PART])
+        fresh = spark.read.schema(READINGS).parquet(committed_attempt(spark, f"{log}/{name}"))
         v = mask_range("value", signal.low, signal.high)
-        partial = fresh.groupBy(*KEY).agg(F.sum(v).alias("value_sum"), F.count(v).alias("value_n"),
-                                          F.count(F.lit(1)).alias("rows"))
-        attempt = f"{state_dir}/batches/batch-{batch_id:09d}/attempt-{uuid.uuid4().hex[:12]}"
-        partial.write.mode("errorifexists").parquet(f"{attempt}/partials")
-        batch.agg(F.max("first_seq").alias("max_seq")).write.mode("errorifexists").parquet(f"{attempt}/mark")
+        partial = fresh.groupBy(*KEY).agg(F.sum(v).alias("value_sum"), F.count(v).alias("value_n"))
+        write_parquet(partial, f"{state_dir}/days/{name}/{attempt}")
 
     return write_batch
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on executor disk, with changelog checkpoints.
-
-    The keep-first state holds one entry per (person-day, timestamp) ever seen,
-    so it grows with the readings, not with the days; the default store keeps
-    all of it on the JVM heap. A query records its store in its checkpoint, so
-    a restarted query keeps the store it started with.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-
-
 def run_daily_stream(spark: SparkSession, source_dir: str, state_dir: str, signal: DailySignal,
-                     max_files_per_trigger: int = 1, rocksdb_state: bool = True) -> None:
+                     max_files_per_trigger: int = 1) -> None:
     """Process every file now in ``source_dir`` that earlier runs did not, then stop."""
-    if rocksdb_state:
-        use_rocksdb_state(spark)
-    first = first_readings_stream(spark, source_dir, signal, max_files_per_trigger)
-    query = (first.writeStream.outputMode("update").foreachBatch(make_batch_writer(state_dir, signal))
+    readings = readings_stream(spark, source_dir, signal, max_files_per_trigger)
+    query = (readings.writeStream.foreachBatch(make_batch_writer(state_dir, signal))
              .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def _partials(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    done = committed_batches(spark, state_dir)
-    if not done:
-        return None
-    return spark.read.parquet(*[f"{a}/partials" for a in done.values()])
+    done = _committed(spark, f"{state_dir}/days")
+    return spark.read.option("basePath", f"{state_dir}/days").parquet(*done) if done else None
 
 
 def current_daily_heart_rate(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -58,3 +58,16 @@ def test_files_older_than_earlier_arrivals_count(spark):
             os.utime(os.path.join(folder, file), (time.time() - age,) * 2)
         now = stream_daily_heart_rate(spark, source, state)
     assert {r["id"]: (r["hr_bpm_mean"], r["hr_bpm_n"]) for r in now.collect()} == {1: (60.0, 1), 2: (70.0, 1), 3: (80.0, 1)}
+
+
+def test_readings_seen_are_kept_by_week(spark):
+    run = tempfile.mkdtemp(prefix="stream-")
+    source, state = os.path.join(run, "source"), os.path.join(run, "state")
+    # made-up readings; the second arrival repeats one and adds one
+    for name, minutes in (("a", (0, 1)), ("b", (1, 2))):
+        spark.createDataFrame([(1, 2022, 1, f"08:0{m}", 60.0 + m) for m in minutes], SCHEMA).coalesce(1).write.parquet(os.path.join(source, name))
+        now = stream_daily_heart_rate(spark, source, state)
+    assert [(r["hr_bpm_mean"], r["hr_bpm_n"]) for r in now.collect()] == [(61.0, 3)]
+    seen = spark.read.parquet(os.path.join(state, "readings"))
+    assert sorted((r["batch"], r["log_part"], r["timestamp"]) for r in seen.collect()) == [
+        (0, "2022w0b0", "08:00"), (0, "2022w0b0", "08:01"), (1, "2022w0b0", "08:02")]
