@@ -28,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from paneljet.functions.columns import keys_present
 from paneljet.operators import daily as D
 from paneljet.operators.assemble import join_spine
-from paneljet.sources.sinks import committed_attempt, write_and_reload
+from paneljet.sources.sinks import committed_attempt, gathered, write_and_reload, write_parquet
 from paneljet.spec import KEY, ORDER
 
 SPINE = "daily_survey"
@@ -80,7 +80,7 @@ class PanelUpsert:
         if self._committed(f"raw/{table}", batch_id):
             return
         path = f"{self._batch_dir(f'raw/{table}', batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-        rows.withColumn(PART, log_part(self.buckets)).write.mode("errorifexists").partitionBy(PART).parquet(path)
+        write_parquet(gathered(rows.withColumn(PART, log_part(self.buckets)), PART), path, [PART])
 
     def _written_keys(self, table: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Person-days of the rows that the batch added to the log, with their part of it."""

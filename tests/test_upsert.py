@@ -1,5 +1,6 @@
 """Merge-on-read upsert of the daily panel, on small batches built here."""
 
+import glob
 import os
 import tempfile
 
@@ -49,3 +50,11 @@ def test_late_sync_merges_by_key_and_reads_only_touched_parts(spark):
     up.merge_batch(1, {"heart_rate": _hr(spark, [(1, 2022, 1, "08:10", 200.0, 12)])})
     again = {(r["id"], r["day_in_study"]): r for r in up.current().collect()}
     assert again[(1, 1)]["hr_bpm_mean"] == 70.0
+
+
+def test_the_log_has_one_small_file_per_part(spark):
+    table = tempfile.mkdtemp(prefix="upsert-")
+    # made-up readings of one person-day, spread over many tasks
+    readings = _hr(spark, [(1, 2022, 1, f"08:{i:02}", 60.0, i) for i in range(60)]).repartition(8)
+    PanelUpsert(spark, table).merge_batch(0, {"heart_rate": readings})
+    assert len(glob.glob(f"{table}/raw/heart_rate/**/*.parquet", recursive=True)) == 1
