@@ -1,21 +1,23 @@
 """Keep-first deduplication and duplicate profiles.
 
-Keep-first is an aggregation, not a window: ``min_by(row, _seq)`` is merged
+Keep-first is an aggregation: ``min_by(row, _seq)`` is merged
 map-side, so a key repeated in a third of all rows still leaves each map task
-with one candidate and never lands whole in a single task.
+with one candidate and never lands whole in a single task. Readings, whose keys
+are nearly unique, are sorted by person-day instead (see ``within``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneljet.spec import ORDER
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: str = ORDER, count: str | None = None) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: str = ORDER, count: str | None = None,
+               within: Sequence[str] | None = None) -> DataFrame:
     """First row in ``order`` per key; null key parts compare equal. ``count`` names a column for the key's number of rows.
 
     One ``min_by`` per column (order values are unique, so all come from the
@@ -23,8 +25,21 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = ORDER, count: st
     fixed-width and Spark plans a hash aggregate with a map-side partial step;
     callers therefore encode text they only test (zone, status) as numbers or
     booleans before deduplicating.
+
+    ``within`` names the keys that the caller groups or joins by next. Rows then meet
+    by these and are sorted, so that repeats follow each other, and the next step needs
+    no shuffle of its own. It suits keys that rarely repeat, such as the readings of a
+    day: an aggregate would hold every row of a task in memory, before the shuffle and
+    after it, while a sort can spill.
     """
     keys = list(keys)
+    if within:
+        rest = [c for c in keys if c not in within]
+        w = Window.partitionBy(*within).orderBy(*rest, order)
+        first = F.lag(order).over(w).isNull()
+        for c in rest:
+            first = first | ~F.lag(c).over(w).eqNullSafe(F.col(c))
+        return df.withColumn("_first", first).where("_first").drop("_first")
     rest = [c for c in df.columns if c not in keys and c != order]
     aggs = [F.min_by(F.col(c), F.col(order)).alias(c) for c in rest] + [F.min(order).alias(order)]
     if count:

@@ -1,5 +1,6 @@
 """Physical plans: scans read only the columns a job uses, key filters reach the Parquet
-scan, and keep-first stays a hash aggregate with a map-side partial step."""
+scan, and keep-first stays a hash aggregate with a map-side partial step, or for readings
+one shuffle by person-day."""
 
 import re
 
@@ -19,6 +20,10 @@ def _scanned_columns(plan: str) -> list[str]:
     return [f.split("#")[0] for f in scans[0].split(",")]
 
 
+def _shuffles(plan: str) -> list[str]:
+    return [re.sub(r"#\d+L?", "", s) for s in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)]
+
+
 @pytest.mark.parametrize("job,unused", [
     (daily.daily_hrv, {"coverage"}),
     (daily.daily_exercise, {"activityname", "calories"}),
@@ -35,4 +40,7 @@ def test_scans_prune_columns_and_push_key_filters(spark, sf001, job, unused):
 def test_keep_first_is_a_hash_aggregate_with_partial_step(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "SortAggregate" not in plan
-    assert "partial_min_by" in plan, plan
+    if job is daily.daily_heart_rate:  # readings rarely repeat: they are sorted after one shuffle
+        assert _shuffles(plan) == ["id, study_interval, day_in_study, 8"] and "min_by" not in plan, plan
+    else:
+        assert "partial_min_by" in plan, plan

@@ -40,6 +40,15 @@ def test_keep_first_matches_python_and_ignores_partitioning(spark, data):
         assert got == want
 
 
+@SETTINGS
+@given(data=rows)
+def test_keep_first_is_the_same_within_days(spark, data):
+    df, keys = _frame(spark, data).repartition(3), ["id", "day_in_study", "timestamp"]
+    one, two = (sorted((r["_seq"], r["id"], r["day_in_study"], r["timestamp"] or "", str(_norm(r["v"]))) for r in found.collect())
+                for found in (keep_first(df, keys), keep_first(df, keys, within=keys[:2])))
+    assert one == two
+
+
 @SETTINGS
 @given(data=rows)
 def test_surplus_counts_match_python(spark, data):
