@@ -5,6 +5,7 @@ watermark, so late syncs for old days are still deduplicated and counted.
 Each micro-batch takes the first of its own readings in the order (file path,
 row index), drops those that an earlier batch already has, and writes the rest
 to a log partitioned by study week. It looks only into the weeks that it touches.
+Both happen in one aggregation, in which the readings of earlier batches come first.
 File times play no part: a file older than any before it, by an hour or by
 years, counts when it arrives.
 
@@ -47,6 +48,9 @@ STEPS = DailySignal("steps", "steps", *presets.STEPS_RECORD_RANGE)
 # The file source skips files older than this, counted back from the newest one; its default is a week.
 NO_FILE_TOO_OLD = "36500d"
 
+# Place of a reading that an earlier batch has, before all places in files.
+SEEN = -1
+
 READINGS = f"id BIGINT, study_interval INT, day_in_study INT, timestamp STRING, value DOUBLE, {PART} STRING"
 
 
@@ -56,7 +60,7 @@ def readings_stream(spark: SparkSession, source_dir: str, signal: DailySignal, m
               .option("recursiveFileLookup", "true").option("maxFileAge", NO_FILE_TOO_OLD)
               .parquet(source_dir))
     return stream.where(keys_present(KEY)).select(
-        *KEY, "timestamp", F.col(signal.value).alias("value"), log_part(1).alias(PART),
+        *KEY, "timestamp", F.col(signal.value).alias("value"),
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
 
 
@@ -70,16 +74,14 @@ def _new_readings(batch: DataFrame, log: str) -> DataFrame:
     """First reading of each (person-day, timestamp) that the log does not have yet."""
     spark = batch.sparkSession
     # One value per file and week, whatever the number of readings.
-    found = batch.select("path", PART).distinct().collect()
+    found = batch.select("path", log_part(1).alias(PART)).distinct().collect()
     ranks = spark.createDataFrame([(path, i) for i, path in enumerate(sorted({r["path"] for r in found}))], "path STRING, rank BIGINT")
     rows = batch.join(F.broadcast(ranks), "path").withColumn(ORDER, pack_order("rank", "row")).drop("path", "rank", "row")
-    first = keep_first(rows, [*KEY, "timestamp", PART]).drop(ORDER)
-    earlier = _committed(spark, log)
-    if not earlier:
-        return first
-    seen = spark.read.schema(READINGS).option("basePath", log).parquet(*earlier).where(F.col(PART).isin(sorted({r[PART] for r in found})))
-    same = [first[c].eqNullSafe(seen[c]) for c in (*KEY, "timestamp")]
-    return first.join(seen, same, "left_anti")
+    if earlier := _committed(spark, log):
+        seen = spark.read.schema(READINGS).option("basePath", log).parquet(*earlier).where(F.col(PART).isin(sorted({r[PART] for r in found})))
+        rows = rows.unionByName(seen.select(*KEY, "timestamp", "value", F.lit(SEEN).alias(ORDER)))
+    first = keep_first(rows, [*KEY, "timestamp"], within=KEY)
+    return first.where(F.col(ORDER) != SEEN).drop(ORDER).withColumn(PART, log_part(1))
 
 
 def make_batch_writer(state_dir: str, signal: DailySignal):

@@ -52,7 +52,7 @@ def log_part(buckets: int):
     (those rows never reach a daily aggregate, so no batch needs to read them back)."""
     week = F.floor((F.col("day_in_study") - 1) / 7).cast("int")
     bucket = F.pmod(F.xxhash64(F.col("id").cast("bigint")), F.lit(buckets))
-    return F.when(keys_present(KEY), F.format_string("%dw%db%d", "study_interval", week, bucket))
+    return F.when(keys_present(KEY), F.concat(*[c.cast("string") for c in (F.col("study_interval"), F.lit("w"), week, F.lit("b"), bucket)]))
 
 
 class PanelUpsert:

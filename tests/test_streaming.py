@@ -5,7 +5,7 @@ import tempfile
 import time
 
 from paneljet.operators import daily as D
-from paneljet.streaming.daily_stream import stream_daily_heart_rate
+from paneljet.streaming.daily_stream import _new_readings, stream_daily_heart_rate
 from tests.oracle import assert_frames_close
 
 SCHEMA = "id BIGINT, study_interval INT, day_in_study INT, timestamp STRING, bpm DOUBLE"
@@ -71,3 +71,16 @@ def test_readings_seen_are_kept_by_week(spark):
     seen = spark.read.parquet(os.path.join(state, "readings"))
     assert sorted((r["batch"], r["log_part"], r["timestamp"]) for r in seen.collect()) == [
         (0, "2022w0b0", "08:00"), (0, "2022w0b0", "08:01"), (1, "2022w0b0", "08:02")]
+
+
+def test_seen_readings_are_dropped_without_a_join(spark):
+    run = tempfile.mkdtemp(prefix="stream-")
+    source, state = os.path.join(run, "source"), os.path.join(run, "state")
+    # made-up readings; the first is in the log already
+    spark.createDataFrame([(1, 2022, 1, "08:00", 60.0)], SCHEMA).coalesce(1).write.parquet(os.path.join(source, "a"))
+    stream_daily_heart_rate(spark, source, state)
+    batch = spark.createDataFrame([(1, 2022, 1, "08:00", 99.0, "b", 0), (1, 2022, 1, "08:01", 61.0, "b", 1)],
+                                  "id BIGINT, study_interval INT, day_in_study INT, timestamp STRING, value DOUBLE, path STRING, row BIGINT")
+    new = _new_readings(batch, os.path.join(state, "readings"))
+    assert [(r["timestamp"], r["value"], r["log_part"]) for r in new.collect()] == [("08:01", 61.0, "2022w0b0")]
+    assert "LeftAnti" not in new._jdf.queryExecution().optimizedPlan().toString()
