@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paneljet import presets
 from paneljet.functions.columns import nan_to_null, safe_log, safe_log1p
-from paneljet.operators.percentiles import column_percentiles
+from paneljet.operators.percentiles import column_percentiles, value_counts
 from paneljet.spec import KEY
 
 NUMERIC = ("double", "float", "int", "bigint", "smallint", "tinyint")
@@ -65,7 +65,10 @@ def transform_panel(v2: DataFrame, rules: Sequence[Rule] = PANEL_RULES) -> DataF
 
 
 def transform_audit(v2: DataFrame, rules: Sequence[Rule] = PANEL_RULES) -> DataFrame:
-    """One row per numeric column: action, reason, before/after min, p50, p95, max and masked counts."""
+    """One row per numeric column: action, reason, before/after min, p50, p95, max and masked counts.
+
+    The panel's values are counted once; all figures follow from these counts.
+    """
     plan = plan_actions(v2, rules)
     spark = v2.sparkSession
     before = v2.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c, _, _ in plan])
@@ -74,18 +77,20 @@ def transform_audit(v2: DataFrame, rules: Sequence[Rule] = PANEL_RULES) -> DataF
     long_b = before.unpivot([], [c for c, _, _ in plan], "variable", "value").withColumn("stage", F.lit("before"))
     long_a = after.select(*changed).unpivot([], changed, "variable", "value").withColumn("stage", F.lit("after")) \
         if changed else None
-    long = long_b if long_a is None else long_b.unionByName(long_a)
+    counts = value_counts(long_b if long_a is None else long_b.unionByName(long_a), ["stage", "variable"], "value")
     v = F.col("value")
-    stats = long.groupBy("stage", "variable").agg(F.min(v).alias("min"), F.max(v).alias("max"),
-                                                  F.count(v).alias("n_present"), F.count(F.lit(1)).alias("n_total"))
-    pct = column_percentiles(long, ["stage", "variable"], "value", [0.5, 0.95], ["p50", "p95"])
+    stats = counts.groupBy("stage", "variable").agg(F.min(v).alias("min"), F.max(v).alias("max"), F.sum("_w").alias("n_present"))
+    pct = column_percentiles(counts, ["stage", "variable"], "value", [0.5, 0.95], ["p50", "p95"])
     stats = stats.join(pct, ["stage", "variable"], "left")
     wide = stats.groupBy("variable").pivot("stage", ["before", "after"]).agg(
-        *[F.first(c).alias(c) for c in ["min", "p50", "p95", "max", "n_present", "n_total"]])
-    meta = spark.createDataFrame(plan, "variable STRING, action STRING, reason STRING")
+        *[F.first(c).alias(c) for c in ["min", "p50", "p95", "max", "n_present"]])
+    n_rows = v2.count()
+    # An empty panel has no counts at all.
+    meta = spark.createDataFrame(plan, "variable STRING, action STRING, reason STRING") \
+        .withColumn("before_n_total", F.lit(n_rows or None).cast("bigint"))
     out = meta.join(wide, "variable", "left")
-    na_before = F.col("before_n_total") - F.col("before_n_present")
-    na_after = F.when(F.col("action").isin("log", "log1p"), F.col("after_n_total") - F.col("after_n_present"))
+    na_before = F.col("before_n_total") - F.coalesce("before_n_present", F.lit(0))
+    na_after = F.when(F.col("action").isin("log", "log1p"), F.col("before_n_total") - F.coalesce("after_n_present", F.lit(0)))
     return out.select(
         "variable", "action", "reason",
         *[F.col(f"before_{s}").alias(f"before_{s}") for s in ["min", "p50", "p95", "max"]],

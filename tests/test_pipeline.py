@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from paneljet.jobs.pipeline import PANEL_TABLES
 from paneljet.plans.pipeline import run_to
+from paneljet.plans.transform import transform_audit
 from paneljet.sources.tables import read_tables
 from paneljet.spec import KEY
 
@@ -46,3 +47,11 @@ def test_transform_keeps_names_and_logs(spark, sf001):
     assert audit["id"]["action"] == "skip" and audit["bmi"]["reason"] == "constant per person"
     lh = audit["lh"]
     assert lh["n_na_after"] == lh["n_na_before"] + lh["n_nonpositive_to_nan"]
+
+
+def test_audit_reads_counted_values_only(spark):
+    panel = spark.range(1, 6).select("id", F.col("id").cast("double").alias("lh"))
+    audit = transform_audit(panel)
+    assert "Range" not in audit._jdf.queryExecution().optimizedPlan().toString()
+    row = audit.where("variable = 'lh'").first()
+    assert (row["before_min"], row["before_p50"], row["before_max"], row["n_total"], row["n_na_after"]) == (1.0, 3.0, 5.0, 5, 0)
