@@ -1,8 +1,7 @@
 """Joins that assemble the person-day panel.
 
 Every daily table is keyed by (id, study_interval, day_in_study) with the same
-names and types, so the spine's left joins reuse the hash partitioning the
-daily aggregations already produced. No side is forced to broadcast: entity
+names and types, so the spine's left joins share one hash partitioning. No side is forced to broadcast: entity
 and day tables grow with the cohort, and AQE switches a join to broadcast
 only after measuring the side at run time.
 """
@@ -11,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneljet.functions.columns import keys_present, nan_to_null
@@ -30,22 +29,27 @@ def unique_by_key(df: DataFrame, keys: Sequence[str] = KEY, what: str = "panel")
     """Fail the job if a key repeats; otherwise return the rows unchanged.
 
     The check is part of the plan (a count per key that raises), so it costs
-    no extra pass: the preceding key-partitioned joins satisfy its grouping.
+    no extra pass or sort: the preceding key-partitioned joins satisfy its window.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *[F.any_value(c).alias(c) for c in rest])
+    counted = df.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     message = F.concat(F.lit(f"repeated key in {what}: "), F.to_json(F.struct(*keys)))
-    checked = grouped.withColumn("_ok", F.when(F.col("_rows") > 1, F.raise_error(message)).otherwise(F.lit(True)))
+    checked = counted.withColumn("_ok", F.when(F.col("_rows") > 1, F.raise_error(message)).otherwise(F.lit(True)))
     return checked.where(F.col("_ok")).select(*keys, *rest)
 
 
 def join_spine(spine: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str] = KEY,
                check_unique: bool = True) -> DataFrame:
-    """Left-join each daily table onto the spine; unmatched values stay null."""
+    """Left-join each daily table onto the spine; unmatched values stay null.
+
+    The finished daily tables are shuffled, which costs little at one row a day. So each
+    signal is aggregated in tasks of its own, and no task holds the readings of all. It
+    takes a hint, as Spark drops a plain repartition by keys that already part the rows.
+    """
     out = spine
     for t in tables:
-        out = out.join(t, list(keys), "left")
+        out = out.join(t.hint("rebalance", *[F.col(k) for k in keys]), list(keys), "left")
     return unique_by_key(out, keys) if check_unique else out
 
 

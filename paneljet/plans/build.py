@@ -2,7 +2,7 @@
 
 Every signal is aggregated to the person-day grain before any join, and all
 daily tables share the key names and types, so the left joins onto the spine
-are co-partitioned by the aggregations' own exchanges.
+share one partitioning by key.
 """
 
 from __future__ import annotations

@@ -8,6 +8,8 @@ no operator asks for it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def _normalise_path(col):
     return F.regexp_replace(col, r"^file:/+", "/")
 
 
+def _spellings(file: str) -> set[str]:
+    """How Spark may name a file in its rows: a local one has one slash there and three in the file list."""
+    return {file, re.sub(r"^file:/+", "file:/", file)}
+
+
 # Largest lookup table, in bytes, shipped whole to every executor.
 BROADCAST_LIMIT = 256 * 1024 * 1024
 
@@ -49,16 +56,17 @@ def with_file_order(spark: SparkSession, scan: DataFrame) -> DataFrame:
 
     A single-file table needs no lookup. For a folder of files the rank comes
     from a join against the sorted file list, whose size (file count times path
-    length) is known on the driver: it is broadcast below ``BROADCAST_LIMIT``.
+    length) is known on the driver: it is broadcast below ``BROADCAST_LIMIT``. It
+    lists every spelling of a path, so that no row's path has to be rewritten.
     """
     files = sorted(scan.inputFiles())
     row = F.col("_metadata.row_index")
     if len(files) <= 1:
         return scan.withColumn(ORDER, row)
-    ranks = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "_file STRING, _file_rank LONG")
-    ranks = ranks.select(_normalise_path(F.col("_file")).alias("_file"), "_file_rank")
-    tagged = scan.withColumn("_file", _normalise_path(F.col("_metadata.file_path"))).withColumn("_row", row)
-    joined = tagged.join(broadcast_if_small(ranks, sum(len(f) + 16 for f in files)), "_file", "left")
+    named = [(name, i) for i, f in enumerate(files) for name in _spellings(f)]
+    ranks = spark.createDataFrame(named, "_file STRING, _file_rank LONG")
+    tagged = scan.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", row)
+    joined = tagged.join(broadcast_if_small(ranks, sum(len(f) + 16 for f, _ in named)), "_file", "left")
     seq = pack_order(F.coalesce(F.col("_file_rank"), F.lit(len(files))), "_row")
     return joined.withColumn(ORDER, seq).drop("_file", "_file_rank", "_row")
 
