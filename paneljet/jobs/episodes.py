@@ -11,7 +11,8 @@ from paneljet.sources.tables import read_table
 def episode_heart_rate(spark: SparkSession, root: str) -> DataFrame:
     """Heart rate during each sleep and each workout."""
     spans = E.episodes(read_table(spark, root, "sleep_episodes"), read_table(spark, root, "exercise_log"))
-    return E.heart_rate_within(spans, E.valid_heart_rate(read_table(spark, root, "heart_rate")))
+    readings = read_table(spark, root, "heart_rate")
+    return E.heart_rate_within(spans, E.valid_heart_rate(readings, hourly=True), E.recorded_hours(readings))
 
 
 def glucose_before_workout(spark: SparkSession, root: str) -> DataFrame:

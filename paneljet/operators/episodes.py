@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneljet import presets
@@ -19,11 +19,31 @@ HOUR_MILLIS = 3_600_000
 EPISODE = ("episode", *KEY, "start", "duration")
 
 
-def valid_heart_rate(readings: DataFrame, low: float = presets.HR_RANGE[0], high: float = presets.HR_RANGE[1]) -> DataFrame:
-    """Key, time ``at`` in milliseconds and ``bpm`` of the readings behind the daily mean that have a readable time."""
+def clock_hour(at) -> Column:
+    """Hours from 1970 to a time in milliseconds."""
+    return F.floor(at / HOUR_MILLIS)
+
+
+def valid_heart_rate(readings: DataFrame, low: float = presets.HR_RANGE[0], high: float = presets.HR_RANGE[1],
+                     hourly: bool = False) -> DataFrame:
+    """Key, time ``at`` in milliseconds and ``bpm`` of the readings behind the daily mean that have a readable time.
+
+    With ``hourly``, also their ``hour`` of the clock. They then lie together by participant
+    and hour instead of by day, ready for a join on these.
+    """
     rows = readings.where(keys_present(K)).select(*K, "timestamp", "bpm", ORDER)
-    first = keep_first(rows, [*K, "timestamp"]).withColumn("bpm", mask_range("bpm", low, high))
-    return first.select(*K, local_millis("timestamp").alias("at"), "bpm").where("at IS NOT NULL AND bpm IS NOT NULL")
+    hour = ["hour"] if hourly else []
+    if hourly:
+        rows = rows.withColumn("hour", clock_hour(local_millis("timestamp")))
+    first = keep_first(rows, [*K, "timestamp", *hour], within=[ENTITY, *hour] if hourly else K)
+    return first.select(*K, local_millis("timestamp").alias("at"), mask_range("bpm", low, high).alias("bpm"), *hour) \
+        .where("at IS NOT NULL AND bpm IS NOT NULL")
+
+
+def recorded_hours(readings: DataFrame) -> DataFrame:
+    """First and last hour of the clock in which each participant has readings, valid or not."""
+    hours = readings.select(ENTITY, clock_hour(local_millis("timestamp")).alias("hour"))
+    return hours.groupBy(ENTITY).agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))
 
 
 def valid_glucose(readings: DataFrame, mgdl_ids=presets.GLUCOSE_MGDL_IDS, divisor: float = presets.GLUCOSE_MGDL_DIVISOR,
@@ -44,16 +64,20 @@ def episodes(sleeps: DataFrame, workouts: DataFrame) -> DataFrame:
         .unionByName(named(workouts, "workout", "start_day_in_study", "start_timestamp")).distinct()
 
 
-def heart_rate_within(spans: DataFrame, readings: DataFrame) -> DataFrame:
+def heart_rate_within(spans: DataFrame, readings: DataFrame, recorded: DataFrame | None = None) -> DataFrame:
     """Count, mean, lowest and highest heart rate from the start of each episode to before its end.
 
     Readings meet episodes by participant and hour of the clock, so a long recording is
     spread over many tasks and no reading is compared with episodes of other hours. An
     episode reaches over the hours in which its participant has readings at most, so a
     wrong duration costs nothing. Episodes without readings, start or duration stay.
+    ``recorded`` gives these hours (see ``recorded_hours``), which saves deriving them
+    from the finished readings.
     """
-    readings = readings.withColumn("hour", F.floor(F.col("at") / HOUR_MILLIS))
-    recorded = readings.groupBy(ENTITY).agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))
+    if "hour" not in readings.columns:
+        readings = readings.withColumn("hour", clock_hour(F.col("at")))
+    if recorded is None:
+        recorded = readings.groupBy(ENTITY).agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))
     timed = spans.withColumn("from", local_millis("start")).withColumn("to", F.col("from") + nan_to_null("duration")) \
         .where("to > from").join(recorded, ENTITY) \
         .withColumn("first_hour", F.greatest("first_hour", F.floor(F.col("from") / HOUR_MILLIS))) \

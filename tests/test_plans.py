@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from paneljet.jobs import daily
+from paneljet.jobs import daily, episodes
+from paneljet.operators.assemble import unique_by_key
 
 
 def _plan(df) -> str:
@@ -44,3 +45,14 @@ def test_keep_first_is_a_hash_aggregate_with_partial_step(spark, sf001, job):
         assert _shuffles(plan) == ["id, study_interval, day_in_study, 8"] and "min_by" not in plan, plan
     else:
         assert "partial_min_by" in plan, plan
+
+
+def test_panel_check_keeps_rows_out_of_aggregates(spark):
+    days = spark.range(3).selectExpr("id", "2022 AS study_interval", "1 AS day_in_study", "'x' AS note")
+    plan = _plan(unique_by_key(days))
+    assert "Window" in plan and "Aggregate" not in plan, plan
+
+
+def test_episode_readings_meet_by_hour_in_their_only_shuffle(spark, sf001):
+    keys = _shuffles(_plan(episodes.episode_heart_rate(spark, sf001)))
+    assert any(k.startswith("id, hour") for k in keys) and not any("timestamp" in k for k in keys), keys
