@@ -1,9 +1,10 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-Three passes find which words, then which pairs of them, then which longer phrases are
-frequent, by hash. These fold into bitmaps, so that the last, exact pass keeps only
-phrases that can be frequent. Each task spells these out once, and their counts are summed
-over all tasks. The frequent phrases of one range of first words then go into acyclic
+Three passes count words, then pairs of frequent ones, then longer phrases, by their
+64-bit hashes. With its count, each hash keeps the place of one text that holds the
+phrase. The frequent ones fold into bitmaps, so that a last pass spells out each frequent
+phrase from the texts of that place only, however many tasks meet it. The frequent
+phrases of one range of first words then go into acyclic
 automata whose states carry counts and are shared between equal endings. A path through
 an automaton passes the counts of all beginnings of its phrase; automata of the reversed
 phrases give the counts of all endings.
@@ -14,12 +15,12 @@ from __future__ import annotations
 import hashlib
 import heapq
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +33,10 @@ LONGEST = 5
 BITS_EACH, MOST_BITS = 16, 1 << 29
 # Frequent pairs whose phrases go into one automaton, and automata of parts of them that are held at a time.
 PAIRS_IN_RANGE, HELD = 1 << 14, 32
-# Words worked on at a time, and different phrases that a task counts before it writes them out.
-_BLOCK_WORDS, _FLUSH = 1 << 17, 1 << 19
+# Words worked on at a time, and spelled phrases that a task remembers so as not to repeat them.
+_BLOCK_WORDS, _REMEMBERED = 1 << 17, 1 << 19
+# Texts are dealt over this many places by their hash. Multiplied by _SPREAD, a place changes both halves of a phrase's hash.
+PLACES, _SPREAD = 1 << 16, (1 << 32) + 1
 
 _WORD, _BREAK = 1, 2
 _KINDS = np.full(256, _WORD, np.uint8)
@@ -94,6 +97,7 @@ class _Words:
         data, self.rows = utf8_bytes(batch.column("text"))
         self.data = LOWER_ASCII[data]
         self.langs = batch.column("lang").to_pylist()
+        self.places = batch.column("place").to_numpy()
         codes = {lang: int.from_bytes(hashlib.sha256(lang.encode()).digest()[:8], "little") for lang in set(self.langs)}
         self.codes = np.array([codes[lang] for lang in self.langs], np.uint64)
         heads, tails, breaks, before = [], [], [self.rows], False
@@ -176,9 +180,10 @@ def _likely(found: _Words, a: int, starts: int, hashes: np.ndarray, bitmaps: lis
 
 
 def _hash_counts(bitmaps: list[np.ndarray], longest: int):
-    """Counts of the next phrases by hash and, with the words, their number per language."""
-    def rows(lang, hashes, counts):
-        return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(hashes.view(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
+    """Counts of the next phrases by hash, with a place that has them, and, with the words, their number per language."""
+    def rows(lang, hashes, counts, places):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(lang, pa.string()), pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(places)], ["lang", "gram", "n", "place"])
 
     def run(batches):
         held, totals = [], {}
@@ -187,29 +192,29 @@ def _hash_counts(bitmaps: list[np.ndarray], longest: int):
             for lang, n in zip(found.langs, np.bincount(found.row, minlength=batch.num_rows).tolist()):
                 totals[lang] = totals.get(lang, 0) + n
             for a, starts, hashes in found.blocks():
-                held += [np.unique(keys, return_counts=True) for _, _, keys in _likely(found, a, starts, hashes, bitmaps, longest) if len(keys)]
-            if sum(len(h) for h, _ in held) > 1 << 21:
+                held += [_sums([(keys, np.ones(len(keys), np.int64), found.places[found.row[a + at]])])
+                         for _, at, keys in _likely(found, a, starts, hashes, bitmaps, longest) if len(keys)]
+            if sum(len(part[0]) for part in held) > 1 << 21:
                 held = [_sums(held)]
                 if len(held[0][0]) > 1 << 20:
                     yield rows([None] * len(held[0][0]), *held.pop())
         if held:
-            hashes, counts = _sums(held)
-            yield rows([None] * len(hashes), hashes, counts)
+            hashes, *more = _sums(held)
+            yield rows([None] * len(hashes), hashes, *more)
         if not bitmaps:
-            yield rows(list(totals), np.zeros(len(totals), np.uint64), np.array(list(totals.values()), np.int64))
+            yield rows(list(totals), np.zeros(len(totals), np.uint64), np.array(list(totals.values()), np.int64), np.zeros(len(totals), np.int32))
 
     return run
 
 
 def _frequent(docs: DataFrame, least: int, longest: int, bitmaps: list[np.ndarray]) -> DataFrame:
     """Hashes that occur ``least`` times, and rows with a ``lang`` that hold its number of words."""
-    counts = docs.mapInArrow(_hash_counts(bitmaps, longest), "lang STRING, gram BIGINT, n BIGINT")
-    return stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("lang").isNotNull()), "frequent-grams")
+    counts = docs.mapInArrow(_hash_counts(bitmaps, longest), "lang STRING, gram BIGINT, n BIGINT, place INT")
+    return stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.min("place").alias("place")).where((F.col("n") >= least) | F.col("lang").isNotNull()), "frequent-grams")
 
 
 def _bitmap(frequent: DataFrame) -> np.ndarray:
     """Fold hashes into a bitmap, two bits for each; its size follows their number up to a bound."""
-    frequent = frequent.where("lang IS NULL")
     bits = min(MOST_BITS, 1 << max(20, (BITS_EACH * frequent.count() - 1).bit_length()))
     parts = frequent.select(F.explode(F.array("gram", F.shiftrightunsigned("gram", 32))).alias("gram")) \
         .select((F.col("gram").bitwiseAND(F.lit(bits - 1)) + 1).alias("spot")) \
@@ -221,39 +226,24 @@ def _bitmap(frequent: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _spelled(bitmaps: list[np.ndarray], longest: int):
-    """Phrases that may be frequent and their counts, each once per task as far as its memory allows."""
-    def rows(names, keys, counts, words):
-        known = np.sort(np.fromiter(names, np.uint64, len(names)))
-        langs, spelled = (pa.array(x, pa.string()) for x in zip(*map(names.get, known.tolist())))
-        places = [pa.array(np.searchsorted(known, column), mask=column == 0) for column in words.T]
-        phrases = pc.binary_join_element_wise(*map(spelled.take, places), " ", null_handling="skip")
-        return pa.RecordBatch.from_arrays([langs.take(places[0]), phrases, pa.array(counts)], ["lang", "phrase", "n"])
-
+def _spelled(bitmaps: list[np.ndarray], owned: np.ndarray, longest: int):
+    """Phrases that may be frequent and their hashes, from texts in the place that ``owned`` holds with the hash."""
     def run(batches):
-        names: dict[int, tuple[str, str]] = {}
-        held = []
+        known: set[int] = set()
         for batch in text_parts(batches):
-            found = _Words(batch)
+            found, out = _Words(batch), []
             for a, starts, hashes in found.blocks():
                 for n, at, keys in _likely(found, a, starts, hashes, bitmaps, longest):
-                    keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                    at = at[first]
-                    if n == 1:  # phrases also end in words that belong to the next block
-                        own = np.concatenate((at, np.arange(starts, len(hashes))))
-                        for key, i in zip(hashes[own].tolist(), (a + own).tolist()):
-                            if key not in names:
-                                names[key] = found.langs[found.row[i]], found.word(i)
-                    words = np.zeros((len(keys), longest), np.uint64)
-                    words[:, :n] = hashes[at[:, None] + np.arange(n)]
-                    held.append((keys, counts, words))
-                if sum(len(part[0]) for part in held) > 2 * _FLUSH:
-                    held = [_sums(held)]
-                    if len(held[0][0]) > _FLUSH:
-                        yield rows(names, *held.pop())
-                        names = {}
-        if names:
-            yield rows(names, *_sums(held))
+                    at = at + a
+                    own = _passes(keys ^ found.places[found.row[at]].astype(np.uint64) * np.uint64(_SPREAD), owned)
+                    for key, i in zip(keys[own].view(np.int64).tolist(), at[own].tolist()):
+                        if key not in known:
+                            known.add(key)
+                            out.append((found.langs[found.row[i]], " ".join(map(found.word, range(i, i + n))), key))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*out)], ["lang", "phrase", "gram"])
+            if len(known) > _REMEMBERED:
+                known = set()
 
     return run
 
@@ -285,14 +275,17 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     """
     if not 2 <= longest <= LONGEST:
         raise ValueError(f"longest must be from 2 to {LONGEST}")
-    docs = texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
+    docs = texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
+                 F.pmod(F.xxhash64("text"), F.lit(PLACES)).cast("int").alias("place"))
     bitmaps, frequent = [], []
     for _ in range(3):
         frequent.append(_frequent(docs, least, longest, bitmaps))
-        bitmaps = [*bitmaps, _bitmap(frequent[-1])]
+        bitmaps = [*bitmaps, _bitmap(frequent[-1].where("lang IS NULL"))]
     ranges = max(64, frequent[1].count() // PAIRS_IN_RANGE)
-    spelled = docs.mapInArrow(_spelled(bitmaps, longest), "lang STRING, phrase STRING, n BIGINT") \
-        .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    grams_found = reduce(DataFrame.union, frequent).where("lang IS NULL").drop("lang")
+    owned = _bitmap(grams_found.select(F.col("gram").bitwiseXOR(F.col("place") * F.lit(_SPREAD)).alias("gram")))
+    spelled = docs.mapInArrow(_spelled(bitmaps, owned, longest), "lang STRING, phrase STRING, gram BIGINT").distinct() \
+        .join(grams_found.select("gram", "n"), "gram")
     words = F.split("phrase", " ")
     both = spelled.select("lang", "n", F.inline(F.array(
         F.struct(F.lit(False).alias("backward"), words.alias("words")), F.struct(F.lit(True).alias("backward"), F.reverse(words).alias("words")))))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from paneljet.llm.phrases import _spelled, build, collocations, paths, unite
+from paneljet.llm.phrases import PLACES, _hash_counts, _spelled, build, collocations, frequent_phrases, paths, unite
 
 
 def counted(rows, least, longest):
@@ -67,9 +67,28 @@ def test_automata_share_endings_and_add_up():
 
 
 def test_a_task_hands_on_each_phrase_once():
-    texts = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": ["New York City", "new york; city"]})
+    texts = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": ["New York City", "new york; city"], "place": pa.array([3, PLACES - 1], pa.int32())})
     everything = [np.full(1 << 10, 255, np.uint8)] * 3
-    found = [row for batch in _spelled(everything, 3)(iter([texts] * 50)) for row in batch.to_pylist()]
-    assert {(r["lang"], r["phrase"]): r["n"] for r in found} == {
+    counts = {r["gram"]: r["n"] for i in range(3) for batch in _hash_counts(everything[:i], 3)(iter([texts] * 50)) for r in batch.to_pylist() if r["lang"] is None}
+    found = [row for batch in _spelled(everything, everything[0], 3)(iter([texts] * 50)) for row in batch.to_pylist()]
+    assert {(r["lang"], r["phrase"]): counts[r["gram"]] for r in found} == {
         ("en", "new"): 100, ("en", "york"): 100, ("en", "city"): 100, ("en", "new york"): 100, ("en", "york city"): 50, ("en", "new york city"): 50}
     assert len(found) == 6
+
+
+def test_a_phrase_of_many_tasks_is_spelled_by_few(spark, monkeypatch):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counting(*args):
+        run = _spelled(*args)
+
+        def counted_run(batches):
+            for batch in run(batches):
+                rows.add(batch.num_rows)
+                yield batch
+        return counted_run
+
+    monkeypatch.setattr("paneljet.llm.phrases._spelled", counting)
+    docs = spark.createDataFrame([(i, "en", f"one two three four {i}") for i in range(400)], "doc_id BIGINT, lang STRING, text STRING").repartition(20)
+    assert frequent_phrases(docs, 100, 4).count() == 6
+    assert rows.value < 2 * 10  # 4 words and 6 phrases; all 20 tasks hold each of them
