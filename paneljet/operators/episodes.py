@@ -28,15 +28,16 @@ def valid_heart_rate(readings: DataFrame, low: float = presets.HR_RANGE[0], high
                      hourly: bool = False) -> DataFrame:
     """Key, time ``at`` in milliseconds and ``bpm`` of the readings behind the daily mean that have a readable time.
 
-    With ``hourly``, also their ``hour`` of the clock. They then lie together by participant
-    and hour instead of by day, ready for a join on these.
+    They come sorted by time within each day. With ``hourly``, also their ``hour`` of the
+    clock. They then lie together by participant and hour instead of by day, ready for a
+    join on these.
     """
-    rows = readings.where(keys_present(K)).select(*K, "timestamp", "bpm", ORDER)
+    rows = readings.where(keys_present(K)).select(*K, local_millis("timestamp").alias("at"), "timestamp", "bpm", ORDER)
     hour = ["hour"] if hourly else []
     if hourly:
-        rows = rows.withColumn("hour", clock_hour(local_millis("timestamp")))
-    first = keep_first(rows, [*K, "timestamp", *hour], within=[ENTITY, *hour] if hourly else K)
-    return first.select(*K, local_millis("timestamp").alias("at"), mask_range("bpm", low, high).alias("bpm"), *hour) \
+        rows = rows.withColumn("hour", clock_hour(F.col("at")))
+    first = keep_first(rows, [*K, "at", "timestamp", *hour], within=[ENTITY, *hour] if hourly else K)
+    return first.select(*K, "at", mask_range("bpm", low, high).alias("bpm"), *hour) \
         .where("at IS NOT NULL AND bpm IS NOT NULL")
 
 

@@ -56,3 +56,8 @@ def test_panel_check_keeps_rows_out_of_aggregates(spark):
 def test_episode_readings_meet_by_hour_in_their_only_shuffle(spark, sf001):
     keys = _shuffles(_plan(episodes.episode_heart_rate(spark, sf001)))
     assert any(k.startswith("id, hour") for k in keys) and not any("timestamp" in k for k in keys), keys
+
+
+def test_wear_time_sorts_readings_once(spark, sf001):
+    plan = _plan(episodes.daily_wear_time(spark, sf001))
+    assert len(re.findall(r"\bSort \[", plan)) == 1, plan
