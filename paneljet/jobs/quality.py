@@ -233,6 +233,8 @@ def daily_consistency_flags(spark: SparkSession, root: str) -> DataFrame:
     hrv = D.daily_hrv(read_table(spark, root, "hrv_details")).select(*KEY, "hrv_n_points")
     hr = D.daily_heart_rate(read_table(spark, root, "heart_rate"))
     glu = D.daily_glucose(read_table(spark, root, "glucose")).select(*KEY, "glucose_median", "glucose_n")
+    # Finished days are shuffled, so that no task sorts the readings of several signals at once.
+    ex, hrv, hr, glu = (days.hint("rebalance", *[F.col(k) for k in KEY]) for days in (ex, hrv, hr, glu))
     days = ex.join(hrv, list(KEY), "full").join(hr, list(KEY), "full").join(glu, list(KEY), "full")
     rules = {
         "workouts_without_duration": (F.col("exercise_workout_count") > 0)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from paneljet.jobs import daily, episodes
+from paneljet.jobs import daily, episodes, quality
 from paneljet.operators.assemble import unique_by_key
 
 
@@ -61,3 +61,8 @@ def test_episode_readings_meet_by_hour_in_their_only_shuffle(spark, sf001):
 def test_wear_time_sorts_readings_once(spark, sf001):
     plan = _plan(episodes.daily_wear_time(spark, sf001))
     assert len(re.findall(r"\bSort \[", plan)) == 1, plan
+
+
+def test_consistency_check_parts_signals_before_joining(spark, sf001):
+    plan = _plan(quality.daily_consistency_flags(spark, sf001))
+    assert plan.count("REBALANCE_PARTITIONS_BY_COL") == 4, plan
