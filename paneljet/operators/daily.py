@@ -19,7 +19,7 @@ from paneljet import presets
 from paneljet.functions.columns import (
     keys_present, mask_equal, mask_range, nan_to_null, stage_minutes,
 )
-from paneljet.operators.dedup import keep_first
+from paneljet.operators.dedup import first_readings, keep_first
 from paneljet.sources.schemas import BREATHING_MEASURES
 from paneljet.spec import KEY, ORDER
 
@@ -34,7 +34,7 @@ def _rows(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = KEY) -> Data
 def daily_heart_rate(hr: DataFrame, low: float = presets.HR_RANGE[0], high: float = presets.HR_RANGE[1],
                      prefix: str = "hr_bpm") -> DataFrame:
     """Mean and count of valid heart-rate samples per person-day."""
-    first = keep_first(_rows(hr, ["timestamp", "bpm"]), [*K, "timestamp"], within=K)
+    first = first_readings(_rows(hr, ["timestamp", "bpm"]), [*K, "timestamp"], K)
     bpm = mask_range("bpm", low, high)
     return first.groupBy(*K).agg(F.avg(bpm).alias(f"{prefix}_mean"), F.count(bpm).alias(f"{prefix}_n"))
 
@@ -48,7 +48,7 @@ def convert_units(value, entity="id", ids=presets.GLUCOSE_MGDL_IDS, divisor=pres
 def daily_glucose(glu: DataFrame, mgdl_ids=presets.GLUCOSE_MGDL_IDS, divisor=presets.GLUCOSE_MGDL_DIVISOR,
                   high: float = presets.GLUCOSE_MAX) -> DataFrame:
     """Median, mean and count of valid glucose readings (mmol/L) per person-day."""
-    first = keep_first(_rows(glu, ["timestamp", "glucose_value"]), [*K, "timestamp"], within=K)
+    first = first_readings(_rows(glu, ["timestamp", "glucose_value"]), [*K, "timestamp"], K)
     v = nan_to_null(convert_units("glucose_value", ids=mgdl_ids, divisor=divisor))
     v = F.when((v > 0) & (v <= F.lit(high)), v)
     return first.groupBy(*K).agg(
@@ -57,7 +57,7 @@ def daily_glucose(glu: DataFrame, mgdl_ids=presets.GLUCOSE_MGDL_IDS, divisor=pre
 
 def daily_hrv(hrv: DataFrame) -> DataFrame:
     """Means and medians of RMSSD and the two frequency bands; zero RMSSD is a placeholder."""
-    first = keep_first(_rows(hrv, ["timestamp", "rmssd", "high_frequency", "low_frequency"]), [*K, "timestamp"], within=K)
+    first = first_readings(_rows(hrv, ["timestamp", "rmssd", "high_frequency", "low_frequency"]), [*K, "timestamp"], K)
     r = mask_equal("rmssd", 0.0)
     hf = nan_to_null("high_frequency")
     lf = nan_to_null("low_frequency")
@@ -71,7 +71,7 @@ def daily_hrv(hrv: DataFrame) -> DataFrame:
 def daily_steps(steps: DataFrame, record_range=presets.STEPS_RECORD_RANGE,
                 daily_max: float = presets.STEPS_DAILY_MAX) -> DataFrame:
     """Daily step totals of valid minute records; runaway days above ``daily_max`` are removed."""
-    first = keep_first(_rows(steps, ["timestamp", "steps"]), [*K, "timestamp"], within=K)
+    first = first_readings(_rows(steps, ["timestamp", "steps"]), [*K, "timestamp"], K)
     v = mask_range("steps", *record_range)
     daily = first.groupBy(*K).agg(F.sum(v).alias("steps_daily"))
     return daily.where(F.col("steps_daily").isNull() | (F.col("steps_daily") <= F.lit(daily_max)))
@@ -226,7 +226,7 @@ SLEEP_SCORES = ("overall_score", "duration_score", "deep_sleep_in_minutes", "res
 
 def daily_sleep_scores(scores: DataFrame) -> DataFrame:
     """Mean of each sleep score and its parts per day, first row per timestamp, nothing masked."""
-    first = keep_first(_rows(scores, ["timestamp", *SLEEP_SCORES]), [*K, "timestamp"], within=K)
+    first = first_readings(_rows(scores, ["timestamp", *SLEEP_SCORES]), [*K, "timestamp"], K)
     return first.groupBy(*K).agg(*[F.avg(nan_to_null(c)).alias(f"sleep_score_{c}") for c in SLEEP_SCORES])
 
 
@@ -267,7 +267,7 @@ def limit_breaches(readings: DataFrame, value: str, record_limits: Sequence[int]
 def daily_wrist_temperature(readings: DataFrame, low: float = -15.0, high: float = 15.0) -> DataFrame:
     """Mean and count of a day's valid wrist-temperature deviations, first reading per timestamp."""
     value = "temperature_diff_from_baseline"
-    first = keep_first(_rows(readings, ["timestamp", value]), [*K, "timestamp"], within=K)
+    first = first_readings(_rows(readings, ["timestamp", value]), [*K, "timestamp"], K)
     v = mask_range(value, low, high)
     return first.groupBy(*K).agg(F.avg(v).alias(f"temp_{value}_mean"), F.count(v).alias(f"temp_{value}_n"))
 

@@ -13,8 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paneljet.sources.tables import bytes_on_disk
 from paneljet.spec import ORDER
 
+# Bytes of Parquet readings that one task sorts: nearly two million heart rates.
+SORTED_BYTES = 8 * 1024 * 1024
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str = ORDER, count: str | None = None,
                within: Sequence[str] | None = None) -> DataFrame:
@@ -47,6 +51,18 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = ORDER, count: st
     return df.groupBy(*keys).agg(*aggs)
 
 
+def first_readings(df: DataFrame, keys: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """``keep_first`` for tables of readings, in more parts than the session's shuffle partitions if their files are large.
+
+    That number is fixed, so a task's share, and the memory that sorting it takes,
+    would otherwise grow with the table.
+    """
+    parts = -(-bytes_on_disk(df) // SORTED_BYTES)
+    if parts > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        df = df.repartition(parts, *within)
+    return keep_first(df, keys, within=within)
+
+
 def drop_exact_duplicates(df: DataFrame, order: str = ORDER) -> DataFrame:
     """Rows equal in every data column collapse to one (the first in order)."""
     cols = [c for c in df.columns if c != order]

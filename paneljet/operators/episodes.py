@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paneljet import presets
 from paneljet.functions.columns import keys_present, local_millis, mask_range, nan_to_null
 from paneljet.operators.daily import convert_units
-from paneljet.operators.dedup import drop_exact_duplicates, keep_first
+from paneljet.operators.dedup import drop_exact_duplicates, first_readings, keep_first
 from paneljet.spec import ENTITY, KEY, ORDER, PERIOD
 
 K = list(KEY)
@@ -36,7 +36,7 @@ def valid_heart_rate(readings: DataFrame, low: float = presets.HR_RANGE[0], high
     hour = ["hour"] if hourly else []
     if hourly:
         rows = rows.withColumn("hour", clock_hour(F.col("at")))
-    first = keep_first(rows, [*K, "at", "timestamp", *hour], within=[ENTITY, *hour] if hourly else K)
+    first = first_readings(rows, [*K, "at", "timestamp", *hour], [ENTITY, *hour] if hourly else K)
     return first.select(*K, "at", mask_range("bpm", low, high).alias("bpm"), *hour) \
         .where("at IS NOT NULL AND bpm IS NOT NULL")
 

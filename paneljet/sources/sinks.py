@@ -85,6 +85,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files in a folder."""
+    fs, p, _ = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders in ``folder``, sorted."""
     fs, p, _ = _fs(spark, folder)

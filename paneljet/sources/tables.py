@@ -9,11 +9,13 @@ no operator asks for it.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.sources.schemas import SCHEMAS
+from paneljet.sources.sinks import stored_bytes
 from paneljet.spec import ORDER
 
 # Rows per file must stay below 2**40 for the packed order key.
@@ -46,6 +48,13 @@ def broadcast_if_small(df: DataFrame, size_bytes: int, limit: int = BROADCAST_LI
     return F.broadcast(df) if size_bytes <= limit else df
 
 
+def bytes_on_disk(df: DataFrame) -> int:
+    """Size of the files behind ``df``, whole folders where it reads several files; 0 if it reads none."""
+    files = [unquote(f) for f in df.inputFiles()]
+    places = files if len(files) == 1 else {f.rsplit("/", 1)[0] for f in files}
+    return sum(stored_bytes(df.sparkSession, p) for p in places)
+
+
 def pack_order(file_rank, row):
     """One long that orders rows by file, then by their place in it."""
     return F.shiftleft(file_rank, _ROW_BITS) + (F.col(row) if isinstance(row, str) else row)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from paneljet.jobs import daily, episodes, quality
+from paneljet.operators import dedup
 from paneljet.operators.assemble import unique_by_key
 
 
@@ -66,3 +67,17 @@ def test_wear_time_sorts_readings_once(spark, sf001):
 def test_consistency_check_parts_signals_before_joining(spark, sf001):
     plan = _plan(quality.daily_consistency_flags(spark, sf001))
     assert plan.count("REBALANCE_PARTITIONS_BY_COL") == 4, plan
+
+
+def test_larger_files_are_sorted_in_more_parts(spark, tmp_path, monkeypatch):
+    keys = ["id", "day", "at"]
+    rows = spark.range(3000).selectExpr("id % 7 AS id", "id % 50 AS day", "id % 1000 AS at", "id AS _seq")
+    rows.repartition(3).write.parquet(f"{tmp_path}/some readings")
+    readings = spark.read.parquet(f"{tmp_path}/some readings")
+    few = dedup.first_readings(readings, keys, keys[:2])
+    monkeypatch.setattr(dedup, "SORTED_BYTES", 1000)
+    many = dedup.first_readings(readings, keys, keys[:2])
+    assert _shuffles(_plan(few)) == ["id, day, 8"]
+    (shuffle,) = _shuffles(_plan(many.groupBy("id", "day").count()))
+    assert int(shuffle.split(", ")[-1]) > 8, shuffle
+    assert sorted(many.collect()) == sorted(few.collect())
