@@ -21,6 +21,8 @@ from paneljet.operators.sequence import fill_within_group
 from paneljet.spec import KEY
 
 BODY = ("height_cm", "weight_kg")
+# Columns that the body measures change.
+BODY_DERIVED = (*BODY, "age", "bmi")
 
 
 def overlay_body(panel: DataFrame, body: DataFrame | None) -> DataFrame:
@@ -101,7 +103,13 @@ def column_account(panel: DataFrame, rules=presets.IMPLAUSIBLE_RULES, threshold:
 
 
 def filter_panel(v1: DataFrame, body: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """v2 and the masking audit. Row count is unchanged."""
+    """v2 and the masking audit. Row count is unchanged.
+
+    Filling in body measures sorts the panel by person. To find the sparse columns, only
+    the few that depend on these measures are sorted; the others are counted as they lie.
+    """
     masked, audit = recode_implausible(with_body(v1, body))
-    drop = sparse_columns(masked)
+    few = with_body(v1.select(*[c for c in v1.columns if c in (*KEY, "birth_year", *BODY_DERIVED)]), body)
+    few = few.select(*[c for c in few.columns if c in BODY_DERIVED])
+    drop = [c for part in (v1.drop(*BODY_DERIVED), few) for c in sparse_columns(recode_implausible(part)[0])]
     return masked.drop(*drop), audit

@@ -9,6 +9,7 @@ import pytest
 from paneljet.jobs import daily, episodes, quality
 from paneljet.operators import dedup
 from paneljet.operators.assemble import unique_by_key
+from paneljet.plans import filter as panel_filter
 
 
 def _plan(df) -> str:
@@ -81,3 +82,15 @@ def test_larger_files_are_sorted_in_more_parts(spark, tmp_path, monkeypatch):
     (shuffle,) = _shuffles(_plan(many.groupBy("id", "day").count()))
     assert int(shuffle.split(", ")[-1]) > 8, shuffle
     assert sorted(many.collect()) == sorted(few.collect())
+
+
+def test_sparse_columns_are_counted_without_sorting_the_panel(spark, monkeypatch):
+    days = spark.createDataFrame(
+        [(1, 2022, d, 2000, 170.0 if d == 2 else None, 60.0, None, 1.0 if d == 1 else None, 2.0) for d in range(1, 5)],
+        "id LONG, study_interval INT, day_in_study INT, birth_year INT, height_cm DOUBLE, weight_kg DOUBLE, bmi DOUBLE, rare DOUBLE, steps DOUBLE")
+    counted, count = [], panel_filter.sparse_columns
+    monkeypatch.setattr(panel_filter, "sparse_columns", lambda panel: counted.append(panel) or count(panel))
+    kept = panel_filter.filter_panel(days)[0]
+    assert "rare" not in kept.columns and {"height_cm", "bmi", "steps"} <= set(kept.columns)
+    sorted_columns = [c for panel in counted if "Window" in _plan(panel) for c in panel.columns]
+    assert set(sorted_columns) <= {"height_cm", "weight_kg", "age", "bmi"}, sorted_columns
